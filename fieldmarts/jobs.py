@@ -58,7 +58,7 @@ from fieldmarts.plans.telemetry.feed import telemetry_feed_load
 from fieldmarts.plans.telemetry.ranges import approx_sensor_quantiles, repeated_outlier_clipping
 from fieldmarts.plans.telemetry.timeline import downtime_episodes, telemetry_gaps, telemetry_hourly_grid
 from fieldmarts.plans.wells.pads import well_pad_clusters
-from fieldmarts.plans.wells.performance import mart_ml_dataset, mart_well_kpi
+from fieldmarts.plans.wells.performance import daily_telemetry, mart_ml_dataset, mart_well_kpi
 from fieldmarts.plans.wells.reports import (
     best_worst_well,
     pressure_flow_heatmap,
@@ -90,6 +90,7 @@ __all__ = [
     "clean_telemetry",
     "column_stats",
     "cost_vs_distance",
+    "daily_telemetry",
     "database_mart_publish",
     "delay_factor_importance",
     "delivery_inbox_load",

@@ -38,14 +38,18 @@ def with_average_rank(df: DataFrame, column: str, name: str) -> DataFrame:
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows of each group.
 
-    Every task keeps only its own first rows per group before the shuffle, so a hot group arrives
-    already thinned. Spark does that up to a limit, beyond which `with_row_number` is the tool.
+    A hot group is thinned in parallel before its rows meet. For small counts Spark does that in
+    every task ahead of the shuffle; larger ones take the first rows of random parts beforehand.
     """
-    setting = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if count > int(df.sparkSession.conf.get(setting)):
-        raise ValueError(f"Raise {setting} to {count}, or a hot group would be sorted in one task")
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
+
+    def first_of(rows: DataFrame, *parts: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys, *parts).orderBy(*order))
+        return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
+
+    conf = df.sparkSession.conf
+    if count > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        df = first_of(df, F.pmod(F.hash(*df.columns), F.lit(int(conf.get("spark.sql.shuffle.partitions")))))
+    return first_of(df)
 
 
 def group_quantiles(counts: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:

@@ -61,11 +61,12 @@ def moments(value: Column | str) -> Fold:
 
     def of_values(x: Column, scope: Scope) -> Column:
         count = scope(F.count(x))
-        return _moments(count, scope(F.avg(x)), scope(F.var_pop(x)) * count)
+        return _moments(count, scope(F.avg(x)), F.zeroifnull(scope(F.var_pop(x))) * count)
 
     def of_partials(part: Column, scope: Scope) -> Column:
         anchor = scope(F.first(part["mean"], ignorenulls=True))
-        shift = part["mean"] - anchor
+        # The first part may see no anchor yet; it is about to become it.
+        shift = F.zeroifnull(part["mean"] - anchor)
         count = scope(F.sum(part["count"]))
         mean_shift = F.try_divide(scope(F.sum(part["count"] * shift)), count)
         squares = scope(F.sum(part["squares"] + part["count"] * shift * shift))

@@ -68,11 +68,11 @@ def trailing(
     Time is cut into periods as long as the window, so every window is the end of one period plus
     the beginning of the next. Each value appears twice: where it is, for a forward sweep, and one
     period later, for a backward sweep. Nothing has to leave an aggregate, so minima work as well as
-    sums, and an extreme value outside a window can't disturb it.
+    sums, and an extreme value outside a window can't disturb it. A null key matches nothing.
     """
     delayed = F.col("_delayed")
     copies = _on_timeline(
-        values.withColumn("_delayed", F.explode(F.lit([False, True]))),
+        values.dropna(subset=[key, time]).withColumn("_delayed", F.explode(F.lit([False, True]))),
         at=F.when(delayed, F.col(time) + hours(length_hours)).otherwise(F.col(time)),
         side=F.when(delayed, _AFTER if include_start else _BEFORE).otherwise(_BEFORE if include_end else _AFTER),
     )

@@ -212,6 +212,7 @@ DELIVERY_INBOX = Table(
 )
 
 RAW_TABLES = (WELLS, PRODUCTION, TELEMETRY, WELL_TARGETS, PUMP_SENSORS, PUMP_FAILURES, DELIVERIES)
+LANDING_TABLES = (SENSOR_ADJUSTMENTS, TELEMETRY_FEED, PRODUCTION_INBOX, DELIVERY_INBOX)
 
 PRODUCTION_AMOUNTS = ("oil_tons", "water_tons", "gas_m3")
 GAUGE_MEASURES = ("flow_rate_tpd", "pressure_bar", "temperature_c", "power_kw")
