@@ -1,7 +1,8 @@
 """Reading JSON objects without the guesses that `from_json` makes by default.
 
-It accepts single quotes, NaN and text after the object, turns numbers into strings, and can't tell
-an omitted key from a null. Read as variants, values keep their JSON type and a null stays visible.
+It accepts single quotes, NaN and text after the object, reads on after a broken value, turns numbers
+into strings, and can't tell an omitted key from a null. So validity is checked on its own, and values
+are read as variants, which keep their JSON type and show a null.
 """
 
 from __future__ import annotations
@@ -12,25 +13,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL = "_seal"
 _JSON_TYPES = {"VOID": "null", "STRING": "string", "BIGINT": "integer", "DECIMAL": "number", "DOUBLE": "number"}
 
 
-def parse_sealed(text: Column, keys: Sequence[str]) -> Column:
-    """Parse `text` as the first element of an array whose second element is a seal.
+def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one valid JSON object. Never null.
 
-    The parser gets to the seal only if the text is exactly one value. The seal is the text's own
-    hash, so the text can't bring one with it. Pass the result to `sealed_object`.
+    The text is parsed as the first element of an array whose second is a seal, which the parser
+    reaches only if nothing else follows. The seal is the text's own hash, so it can't be brought along.
     """
-    fields = ", ".join(f"`{key}` variant" for key in keys)
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
-    return F.from_json(sealed, f"array<struct<{fields}, {_SEAL} string>>", _STRICT)
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":'), seal, F.lit("}]}"))
+    schema = "items array<struct<seal string>>, error string"
+    parsed = F.from_json(sealed, schema, {**_STRICT, "columnNameOfCorruptRecord": "error"})
 
+    def is_intact(result: Column) -> Column:
+        first, second = F.get(result["items"], 0), F.get(result["items"], 1)
+        return result["error"].isNull() & first.isNotNull() & (second["seal"] == seal)
 
-def sealed_object(parsed: Column, text: Column) -> Column:
-    """A struct with a variant per key, null where omitted; all null unless `text` is one JSON object."""
-    intact = (F.size(parsed) == 2) & (F.get(parsed, 1)[_SEAL] == F.xxhash64(text).cast("string"))
-    return F.when(intact, F.get(parsed, 0))
+    # Going through `exists` names the result, so that the text is parsed once and not once per use.
+    return F.coalesce(F.exists(F.array(parsed), is_intact), F.lit(False))
+
+
+def variant_values(text: Column, keys: Sequence[str]) -> Column:
+    """A struct with a variant for each key of a valid object, null where the key is omitted."""
+    return F.from_json(text, ", ".join(f"`{key}` variant" for key in keys), _STRICT)
 
 
 def raw_values(text: Column, keys: Sequence[str]) -> Column:

@@ -9,30 +9,18 @@ from fieldmarts.plans.telemetry.sql import FINITE_TELEMETRY
 from fieldmarts.plans.wells.sql import MART_ML_DATASET, MART_WELL_KPI
 from fieldmarts.schemas import RAW_TABLES
 
-# Each analytical mart's statement, and its column names in code point order.
-_MARTS = {
-    "mart_production": (MART_PRODUCTION, "prod_date,total_oil_tons,total_water_tons"),
-    "mart_well_kpi": (MART_WELL_KPI, "avg_flow_tpd,avg_pressure_bar,avg_temperature_c,downtime_pct,rank_flow,well_id"),
-    "mart_ml_dataset": (
-        MART_ML_DATASET,
-        "avg_flow,avg_power,avg_pressure,avg_temperature,daily_flow_tpd,downtime_min,downtime_pct,"
-        "feature_date,id,target_date,well_id",
-    ),
-    "mart_logistics": (
-        MART_LOGISTICS,
-        "avg_cost_per_km,avg_delay_hours,deliveries_count,driver_id,total_volume_m3,weather",
-    ),
-    "mart_failures": (
-        MART_FAILURES,
-        "current_a,failure_ts,hours_to_failure,id,is_anomaly,pump_id,rpm,temperature_c,ts,"
-        "vibration_mm_s,vibration_z,well_id",
-    ),
+MART_STATEMENTS = {
+    "mart_production": MART_PRODUCTION,
+    "mart_well_kpi": MART_WELL_KPI,
+    "mart_ml_dataset": MART_ML_DATASET,
+    "mart_logistics": MART_LOGISTICS,
+    "mart_failures": MART_FAILURES,
 }
 
 _REFRESH_OUTPUTS = {
     "lake": {table.name: f"FROM {table.name}" for table in RAW_TABLES},
     "mart": {
-        **{name: statement for name, (statement, _) in _MARTS.items()},
+        **MART_STATEMENTS,
         "mart_flow_predictions": f"""
             FROM ({MART_ML_DATASET}) WHERE avg_pressure + avg_temperature + avg_power IS NOT NULL
         """,
@@ -63,8 +51,12 @@ QUALIFY ts >= max(ts) OVER () - INTERVAL 168 HOURS AND ts < max(ts) OVER () AND
 """
 
 BUILD_MARTS = union_all(
-    f"SELECT '{name}' AS mart_name, count(*) AS row_count, '{columns}' AS column_names FROM ({statement})"
-    for name, (statement, columns) in _MARTS.items()
+    f"""
+    SELECT '{name}' AS mart_name, (SELECT count(*) FROM ({statement})) AS row_count,
+           string_agg(column_name, ',' ORDER BY column_name) AS column_names
+    FROM (DESCRIBE {statement})
+    """
+    for name, statement in MART_STATEMENTS.items()
 )
 
 FULL_REFRESH = union_all(

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldmarts.functions.numeric import all_of
+from fieldmarts.functions.numeric import all_of, flag, sum_or_zero
 from fieldmarts.operators.constraints import column_fault, repeated_keys, with_defaults
 from fieldmarts.operators.frames import labelled_union, union_all
 from fieldmarts.schemas import RAW_TABLES, WELLS, Table
 from fieldmarts.session import in_parallel
 from fieldmarts.sources import catalog, files
+from fieldmarts.sources.files import Location
 from fieldmarts.sources.scratch import materialize
 from fieldmarts.sources.tables import Source, read_present_columns
 from fieldmarts.sources.warehouse import Warehouse
 from fieldmarts.sources.workspace import Target, Workspace
 
+_CATALOG = "catalog"
+_REJECTED = "rejected"
+
 
 def screen(
     rows: DataFrame, table: Table, wells: DataFrame | None = None, stored: DataFrame | None = None
@@ -46,36 +50,54 @@ def screen(
     return _without(rows, rejected, table), rejected
 
 
-def load_table(
-    rows: DataFrame, table: Table, workspace: Workspace, namespace: str, wells: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Append the valid rows to a catalog table and quarantine the rest. Returns both stores."""
+def load_table(rows: DataFrame, table: Table, target: Location, namespace: str, wells: DataFrame | None) -> DataFrame:
+    """Append the valid rows to a catalog table, quarantine the others, and return the table.
+
+    Both stores are compared with the input first, so a rerun after a stop adds only what is missing.
+    """
     spark = rows.sparkSession
-    location = workspace.path("catalog", namespace, table.name)
+    location = files.join(target, _CATALOG, namespace, table.name)
     name = catalog.create_table(spark, namespace, table.name, table.schema, location)
     reader = spark.read.schema(table.schema)
-    valid, rejected = screen(rows, table, wells, reader.parquet(location) if files.list_names(spark, location) else None)
-    with Warehouse(spark, workspace.path("catalog", "quarantine", namespace, table.name)).release() as quarantine:
-        _keep_rejected(quarantine, rejected)
+    stored = reader.parquet(location) if files.list_names(spark, location) else None
+    valid, rejected = screen(rows, table, wells, stored)
+    with _quarantine(spark, target, table, namespace).release() as quarantine:
+        if _REJECTED in quarantine:
+            rejected = rejected.exceptAll(quarantine.read(_REJECTED))
+        quarantine.append(_REJECTED, rejected)
     valid.write.insertInto(name)
-    return reader.parquet(location), quarantine.read("rejected")
+    return reader.parquet(location)
+
+
+def rejected_rows(spark: SparkSession, target: Location, table: Table, namespace: str = "raw") -> DataFrame:
+    """The rows that loading has kept out of a table, each with its `reason`."""
+    return _quarantine(spark, target, table, namespace).read(_REJECTED)
 
 
 def raw_tables_load(spark: SparkSession, source: Source, target: Target = None, namespace: str = "raw") -> DataFrame:
     """Create the seven raw tables in the catalog, load what obeys their rules, and count the rest."""
-    workspace = Workspace(spark, target)
+    root = Workspace(spark, target).root
     for each in (namespace, "marts"):
-        catalog.create_namespace(spark, each, workspace.path("catalog", each))
+        catalog.create_namespace(spark, each, files.join(root, _CATALOG, each))
 
-    def load(table: Table, wells: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-        return load_table(read_present_columns(spark, source, table), table, workspace, namespace, wells)
+    def load(table: Table, wells: DataFrame | None = None) -> DataFrame:
+        return load_table(read_present_columns(spark, source, table), table, root, namespace, wells)
 
     register = load(WELLS)
-    stores = [register, *in_parallel(spark, lambda table: load(table, register[0]), RAW_TABLES[1:])]
-    return labelled_union({table.name: _summary(*each) for table, each in zip(RAW_TABLES, stores)}, "table_name")
 
+    def summary(table: Table) -> DataFrame:
+        stored = register if table is WELLS else load(table, register)
+        return _summary(stored, rejected_rows(spark, root, table, namespace))
 
-def _identical(table: Table):
+    summaries = in_parallel(spark, summary, RAW_TABLES)
+    return labelled_union({table.name: each for table, each in zip(RAW_TABLES, summaries)}, "table_name")
+
+
+def _quarantine(spark: SparkSession, target: Location, table: Table, namespace: str) -> Warehouse:
+    return Warehouse(spark, files.join(target, "quarantine", namespace, table.name))
+
+
+def _identical(table: Table) -> Column:
     return all_of(F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in table.columns)
 
 
@@ -94,13 +116,10 @@ def _outranked(rows: DataFrame, held: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _keep_rejected(quarantine, rejected: DataFrame) -> None:
-    quarantine.append("rejected", rejected.exceptAll(quarantine.read("rejected")) if "rejected" in quarantine else rejected)
-
-
 def _summary(stored: DataFrame, rejected: DataFrame) -> DataFrame:
-    nulls = sum(F.count_if(F.col(name).isNull()) for name in stored.columns)
-    figures = union_all(
-        [stored.agg(F.count("*").alias("loaded_rows"), nulls.alias("null_cells")), rejected.agg(F.count("*").alias("rejected_rows"))]
+    nulls = stored.select(sum(flag(F.col(name).isNull()) for name in stored.columns).alias("nulls"))
+    return union_all([nulls, rejected.select("reason")]).agg(
+        F.count("nulls").alias("loaded_rows"),
+        F.count("reason").alias("rejected_rows"),
+        sum_or_zero("nulls").alias("null_cells"),
     )
-    return figures.select([F.max(name).alias(name) for name in ("loaded_rows", "rejected_rows", "null_cells")])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from fieldmarts.functions.numeric import all_of, finite
-from fieldmarts.functions.strict_json import as_type, json_type, parse_sealed, raw_values, sealed_object
+from fieldmarts.functions.strict_json import as_type, is_json_object, json_type, raw_values, variant_values
 from fieldmarts.operators.constraints import with_match
 from fieldmarts.operators.frames import union_all
 from fieldmarts.schemas import DEFAULTS, GAUGE_MEASURES, TELEMETRY, TELEMETRY_FEED, TEXT, WELLS, Table
@@ -30,15 +30,13 @@ _TIME_PATTERN = r"\A(?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 def parse_messages(feed: DataFrame) -> DataFrame:
     """Add the payload's typed fields, and the `reason` why it breaks the schema, null if it doesn't."""
     payload = F.col("payload")
-    message = sealed_object(F.col("parsed"), payload)
     typed = (
-        feed.withColumns({"parsed": parse_sealed(payload, FIELDS), "raw": raw_values(payload, FIELDS)})
-        .withColumn("message", message)
+        feed.withColumns({"message": variant_values(payload, FIELDS), "raw": raw_values(payload, FIELDS)})
         .withColumns({f"{name}_type": json_type(F.col("message")[name], F.col("raw")[name]) for name in FIELDS})
         .withColumns(_typed_fields())
     )
     fits = all_of(F.col(name).isNotNull() | F.col(f"{name}_type").isin("null", "omitted") for name in FIELDS)
-    reason = F.when(F.col("message").isNull(), "malformed").when(F.col("ts").isNull(), "bad_ts").when(~fits, "bad_value")
+    reason = F.when(~is_json_object(payload), "malformed").when(F.col("ts").isNull(), "bad_ts").when(~fits, "bad_value")
     return typed.select(*feed.columns, *FIELDS, reason.alias("reason"))
 
 

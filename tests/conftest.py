@@ -50,7 +50,7 @@ def hostile(tiny, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def blank(tiny, tmp_path_factory) -> str:
-    """The tiny tables with null in every column that allows it."""
+    """The tiny tables with null in every optional column but the well."""
     return datasets.blank_copy(tiny, tmp_path_factory.mktemp("blank"))
 
 

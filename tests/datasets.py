@@ -45,10 +45,11 @@ def altered_copy(source: str, folder: Path, **rows: Iterable[Mapping]) -> str:
 
 
 def blank_copy(source: str, folder: Path) -> str:
-    blanked = {
-        table.name: [row | dict.fromkeys(_optional(table)) for row in load_rows(source, table)] for table in TABLES
-    }
-    return write_source(folder, **blanked)
+    def blanked(table: Table) -> list[dict]:
+        nulls = dict.fromkeys(set(_optional(table)) - {"well_id"})
+        return [row | nulls for row in load_rows(source, table)]
+
+    return write_source(folder, **{table.name: blanked(table) for table in TABLES})
 
 
 def hostile_copy(source: str, folder: Path, seed: int = 7) -> str:

@@ -29,15 +29,15 @@ VALUES = """
     "0000-01-01T00:00:00" "0001-01-01T00:00:00" "1582-10-10T00:00:00" "9999-12-31T23:59:59" "２０２５-04-01T06:00:00"
 """.split()
 
-WRAPPERS = ["%s", " \n\t%s\r ", "%s x", "%s,", "%s]", "%s}", "%s{}", "%s,{}", "[%s]", '%s,{"_seal":1}]', "\ufeff%s", "%s\0"]
+WRAPPERS = ["%s", " \n\t%s\r ", "%s x", "%s,", "%s]", "%s}", "%s{}", "%s,{}", "[%s]", '%s,{"seal":1}]', "\ufeff%s", "%s\0"]
 
 
 def payloads():
     chance = random.Random(3)
-    yield from (None, "", " ", "null", "42", '"text"', "{}", "{" + TIME.upper() + "}", "{" + TIME + ',"_seal":{}}')
+    yield from (None, "", " ", "null", "42", '"text"', "{}", "{" + TIME.upper() + "}", "{" + TIME + ',"seal":{}}')
     yield from (wrapper % VALID for wrapper in WRAPPERS)
     yield from (VALID[:length] for length in range(len(VALID)))
-    for key in (*feed.FIELDS, "other", "Well_ID"):
+    for key in (*feed.FIELDS, "seal", "Well_ID"):
         for value in VALUES:
             yield f'{{{TIME},"{key}":{value}}}'
             yield f'{{"{key}":{chance.choice(VALUES)}, {TIME}, "{key}" : {value}}}'
