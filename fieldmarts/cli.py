@@ -15,10 +15,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldmarts import jobs
-from fieldmarts.ml.regression import ForestSize
+from fieldmarts.ml.forest import ForestSize
 from fieldmarts.session import build_session
 from fieldmarts.sources.database import Database
 from fieldmarts.sources.lake import Lake
+from fieldmarts.sources.scratch import scratch_scope
 from fieldmarts.sources.tables import Source
 from fieldmarts.streaming.runner import Pace
 
@@ -81,11 +82,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("fieldmarts").setLevel(logging.INFO)
-    result = getattr(jobs, name)(spark or build_session(f"fieldmarts {name}"), **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(shown, truncate=False)
+    spark = spark or build_session(f"fieldmarts {name}")
+    with scratch_scope(spark):
+        result = getattr(jobs, name)(spark, **options)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(shown, truncate=False)
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:

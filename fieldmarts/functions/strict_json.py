@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_TYPES = {"VOID": "null", "STRING": "string", "BIGINT": "integer", "DECIMAL": "number", "DOUBLE": "number"}
 
 
 def is_json_object(text: Column) -> Column:
@@ -49,14 +48,13 @@ def raw_values(text: Column, keys: Sequence[str]) -> Column:
     return F.from_json(F.when(text.like("%{%{%"), text), schema, _STRICT)
 
 
-def json_type(value: Column, raw: Column) -> Column:
-    """'omitted', 'null', 'string', 'integer', 'number' or 'other', given the entry of `raw_values`."""
-    spark_type = F.substring_index(F.schema_of_variant(value), "(", 1)
-    names = F.create_map(*[F.lit(name) for pair in _JSON_TYPES.items() for name in pair])
-    is_that_text = (spark_type == "STRING") & (as_type(value, "string") == raw)
-    is_container = F.substring(raw, 1, 1).isin("{", "[") & ~is_that_text.eqNullSafe(True)
-    known = F.when(value.isNull(), "omitted").otherwise(F.try_element_at(names, spark_type))
-    return F.coalesce(F.when(is_container, "other"), known, F.lit("other"))
+def value_type(value: Column, raw: Column) -> Column:
+    """A variant's type, given its entry of `raw_values`: null if it was omitted, VOID for a JSON null.
+
+    Integer literals are BIGINT, other numbers DOUBLE or a DECIMAL, and text is STRING.
+    """
+    is_container = F.substring(raw, 1, 1).isin("{", "[") & ~raw.eqNullSafe(as_type(value, "string"))
+    return F.when(is_container, "CONTAINER").otherwise(F.substring_index(F.schema_of_variant(value), "(", 1))
 
 
 def as_type(value: Column, data_type: str) -> Column:

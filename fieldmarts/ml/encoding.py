@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldmarts.ml.regression import derived_columns
-
 # Every category widens every row's vector, so a column with more than this is a mistake.
 MAX_CATEGORIES = 100_000
 
@@ -37,7 +35,7 @@ class OneHot:
     def of(cls, model: PipelineModel, column: str) -> OneHot:
         """The encoding that a pipeline holds for the column."""
         for stage in model.stages:
-            if isinstance(stage, CountVectorizerModel) and stage.getInputCol() == f"_{column}_tokens":
+            if isinstance(stage, CountVectorizerModel) and stage.getInputCol() == cls(column, ()).words:
                 return cls(column, tuple(stage.vocabulary))
         return cls(column, ())
 
@@ -51,15 +49,22 @@ class OneHot:
         zeros = F.array_repeat(F.lit(0.0), len(self.tokens))
         return F.transform(zeros, lambda zero, index: F.when(index == slot, 1.0).otherwise(zero))
 
-    def stages(self, output: str) -> list[Transformer]:
-        """The same encoding as pipeline stages: the counts of a one-word text over a fixed vocabulary."""
-        if not self.tokens:
-            return []
-        words = f"_{self.column}_tokens"
-        return [
-            derived_columns({words: f"array({_token(self.column)})"}),
-            CountVectorizerModel.from_vocabulary(list(self.tokens), words, output),
-        ]
+    @property
+    def words(self) -> str:
+        return f"_{self.column}_words"
+
+    @property
+    def words_sql(self) -> str:
+        """The row's category as a text of one word, for the column `words`."""
+        return f"array({_token(self.column)})"
+
+    @property
+    def vector(self) -> str:
+        return f"_{self.column}_vector"
+
+    def vectorizer(self) -> CountVectorizerModel:
+        """The same indicators as a pipeline stage, from the column `words` to the column `vector`."""
+        return CountVectorizerModel.from_vocabulary(list(self.tokens), self.words, self.vector)
 
 
 def _token(column: str) -> str:

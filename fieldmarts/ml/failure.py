@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from fieldmarts.functions.numeric import all_finite, flag
 from fieldmarts.functions.temporal import local_time
+from fieldmarts.ml.forest import ForestSize, fit_forest, predict_table
 from fieldmarts.ml.isolation import SCORE, calibrate, grow_forest
-from fieldmarts.ml.regression import ForestSize, Problem, fit_forest, predict
+from fieldmarts.ml.regression import Problem
 from fieldmarts.ml.store import save_model, update_metrics, write_report
 from fieldmarts.operators.running import running, total
 from fieldmarts.plans.pumps.failures import (
@@ -30,7 +31,7 @@ from fieldmarts.sources.warehouse import Release
 from fieldmarts.sources.workspace import Target, Workspace
 
 RISK = Problem(features=PUMP_MEASURES, label=FAILURE_LABEL, prediction="risk_score", key=("id", "failure_ts"))
-FOREST = ForestSize(trees=50, depth=6)
+FOREST = ForestSize(trees=50, depth=6, bins=20)
 BACKTEST_CUTOFF = datetime(2025, 3, 22)
 
 RISK_MODEL = "failure_risk"
@@ -61,7 +62,7 @@ def train_failure_models(failure_mart: DataFrame, models: Release, marts: Releas
 
     outlier = flag(isolation.is_outlier(F.col(SCORE)))
     flagged = scored.withColumns({"anomaly_score": 1 - 2 * outlier, "is_anomaly_iso": outlier}).drop(SCORE)
-    marts.replace(PREDICTIONS, predict(risk_model, flagged, RISK))
+    marts.replace(PREDICTIONS, predict_table(risk_model, flagged, RISK))
     return anomaly_figures(marts.read(PREDICTIONS))
 
 
@@ -88,7 +89,7 @@ def backtest_risk(readings: DataFrame, failures: DataFrame, cutoff: datetime, si
     examples = with_failure_label(readings.where(all_finite(PUMP_MEASURES)), failures)
     past = examples.where(F.col("ts") < local_time(cutoff - timedelta(hours=HORIZON_HOURS)))
     future = examples.where(F.col("ts") >= local_time(cutoff))
-    scored = predict(fit_forest(past, problem, size), future, problem)
+    scored = predict_table(fit_forest(past, problem, size), future, problem)
     return scored.select("id", "pump_id", "ts", FAILURE_LABEL, RISK.prediction)
 
 

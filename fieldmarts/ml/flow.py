@@ -10,7 +10,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldmarts.ml.regression import ForestSize, Problem, error_figures, fit_forest, fit_linear, predict
+from fieldmarts.ml.forest import ForestSize, fit_forest
+from fieldmarts.ml.regression import Problem, error_figures, fit_linear, predict
 from fieldmarts.ml.store import load_model, save_model, update_metrics
 from fieldmarts.operators.ranking import with_row_number
 from fieldmarts.operators.sampling import lot, with_holdout
@@ -55,7 +56,8 @@ def train_forest(
     save_model(models, FOREST_MODEL, fit_forest(examples.where(~F.col("is_test")), FLOW, size))
     model = load_model(models, FOREST_MODEL)
     scored = with_prediction(model, dataset.dropna(subset=list(FLOW.features)))
-    marts.replace(PREDICTIONS, scored.select("well_id", "feature_date", FLOW.label, FLOW.prediction, "prediction_error"))
+    columns = ["well_id", "feature_date", FLOW.label, FLOW.prediction, "prediction_error"]
+    marts.replace(PREDICTIONS, scored.select(columns))
     return _held_out_errors(model, examples)
 
 

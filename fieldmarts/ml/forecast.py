@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmarts.functions.numeric import clamp, finite, is_finite
@@ -88,5 +88,5 @@ def next_day_flow_forecast(spark: SparkSession, source: Source, target: Target =
     return forecasts
 
 
-def _day_after():
+def _day_after() -> Column:
     return F.date_add(F.col("ts").cast("date"), 1).alias("target_date")

@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmarts.functions.numeric import all_finite, steady_mean
-from fieldmarts.ml.regression import FEATURES, fixed_layout
+from fieldmarts.ml.cells import fixed_layout, weighted_cells
+from fieldmarts.ml.regression import FEATURES
 from fieldmarts.operators.sampling import SEED
 from fieldmarts.operators.statistics import spreads
 from fieldmarts.schemas import PUMP_MEASURES, PUMP_SENSORS
+from fieldmarts.session import in_parallel
 from fieldmarts.sources.tables import Source, read_table
 
 REGIMES = 4
+STARTS = 4
+
+# The width of a grid cell, in standard deviations.
+GRID_STEP = 0.5
 
 # Regimes are settled once at most this share of the readings is nearer to another regime's mean.
 RESTLESS_SHARE = 0.01
@@ -29,11 +35,9 @@ def operating_regimes(readings: DataFrame, regimes: int = REGIMES) -> DataFrame:
     complete = readings.where(all_finite(PUMP_MEASURES))
     figures = spreads(complete, PUMP_MEASURES)
     points = complete.withColumns({name: F.zeroifnull(each.z(name)) for name, each in figures.items()})
-    rows = figures[PUMP_MEASURES[0]].count
     centres = means = [(0.0,) * len(PUMP_MEASURES)]
-    if rows:
-        with fixed_layout(points.select("id", *PUMP_MEASURES), ["id"], rows) as arranged:
-            centres, means = _settle(arranged, _initial_centres(arranged, regimes), regimes)
+    if count := figures[PUMP_MEASURES[0]].count:
+        centres, means = _settle(points, _initial_centres(points, count, regimes), regimes)
     ordered = sorted(range(len(means)), key=lambda index: means[index])
     nearest = F.col("nearest")
     return points.withColumn("nearest", _nearest(centres)).select(
@@ -50,16 +54,26 @@ def pump_operating_regimes(spark: SparkSession, source: Source, regimes: int = R
     return operating_regimes(read_table(spark, source, PUMP_SENSORS), regimes)
 
 
-def _initial_centres(points: DataFrame, regimes: int) -> list[Point]:
-    vectors = points.select(array_to_vector(F.array(*PUMP_MEASURES)).alias(FEATURES))
-    model = KMeans(k=regimes, seed=SEED, tol=0.02).fit(vectors)
-    return [tuple(centre.tolist()) for centre in model.clusterCenters()]
+def _initial_centres(points: DataFrame, count: int, regimes: int) -> list[Point]:
+    """The best of several k-means runs on weighted grid cells, which spares the table their iterations."""
+    cell = {f"{name}_cell": F.floor(F.col(name) / GRID_STEP) for name in PUMP_MEASURES}
+    middle = F.array(*map(F.avg, PUMP_MEASURES)).alias("middle")
+    cells = weighted_cells(points.withColumns(cell), list(cell), middle, count)
+    with fixed_layout(cells.withColumn(FEATURES, array_to_vector("middle")), list(cell)) as arranged:
+
+        def run(seed: int) -> KMeansModel:
+            return KMeans(k=regimes, weightCol="weight", seed=seed, tol=0.02).fit(arranged)
+
+        models = in_parallel(points.sparkSession, run, range(SEED, SEED + STARTS))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [tuple(centre.tolist()) for centre in best.clusterCenters()]
 
 
 def _settle(points: DataFrame, centres: list[Point], regimes: int) -> tuple[list[Point], list[Point]]:
     """Centres that divide the points into stable, non-empty regimes, and those regimes' true means.
 
-    Spark's k-means may stop early, and finds too few centres when nearly all points are equal.
+    These are k-means steps on the points themselves. If regimes are lacking, as when nearly all points
+    share a cell, the point farthest from any mean founds another.
     """
     while True:
         grouped = points.groupBy(_nearest(centres)).agg(*map(steady_mean, PUMP_MEASURES)).collect()

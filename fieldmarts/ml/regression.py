@@ -1,27 +1,22 @@
-"""Fitting and applying regression pipelines, repeatably."""
+"""What the regression models share, and the linear model."""
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldmarts.operators.sampling import SEED
 from fieldmarts.operators.statistics import Spread, spreads
 
 log = logging.getLogger(__name__)
 
 FEATURES = "features"
-ROWS_PER_PARTITION = 500_000
-MIN_PARTITIONS = 8
 
 # A feature whose deviation is this small beside its mean is constant but for rounding.
 _ROUNDING_NOISE = 1e-12
@@ -29,64 +24,13 @@ _ROUNDING_NOISE = 1e-12
 
 @dataclass(frozen=True)
 class Problem:
-    """What is predicted from what. `key` identifies an example."""
+    """What is predicted from which numeric `features` and text `categories`. `key` identifies an example."""
 
     features: tuple[str, ...]
     label: str
     prediction: str
     key: tuple[str, ...]
-
-
-@dataclass(frozen=True)
-class ForestSize:
-    """Spark grows trees level by level over binned features, so depth and bins are bounded."""
-
-    trees: int
-    depth: int
-    bins: int = 64
-
-
-@contextmanager
-def fixed_layout(df: DataFrame, key: Sequence[str], rows: int) -> Iterator[DataFrame]:
-    """`df`, cached, in partitions and an order that depend on its rows alone.
-
-    Spark ML seeds its random draws per partition, so this makes a fit the same whatever the input
-    files and the cluster's size, and when a lost partition is computed again.
-    """
-    partitions = max(MIN_PARTITIONS, math.ceil(rows / ROWS_PER_PARTITION))
-    arranged = df.repartition(partitions, *key).sortWithinPartitions(*key).persist()
-    try:
-        yield arranged
-    finally:
-        arranged.unpersist()
-
-
-def fit_forest(
-    examples: DataFrame, problem: Problem, size: ForestSize, encoding: Sequence[Transformer] = ()
-) -> PipelineModel:
-    """A random regression forest that considers every feature at every split.
-
-    `encoding` stages derive the features from the input columns and become part of the model.
-    """
-    rows, low, high = examples.agg(F.count("*"), F.min(problem.label), F.max(problem.label)).collect()[0]
-    if not rows:
-        return _untrained(problem)
-    stages = [*encoding, VectorAssembler(inputCols=list(problem.features), outputCol=FEATURES)]
-    estimator = RandomForestRegressor(
-        labelCol=problem.label,
-        predictionCol="_tree_mean",
-        numTrees=size.trees,
-        maxDepth=size.depth,
-        maxBins=size.bins,
-        featureSubsetStrategy="all",
-        seed=SEED,
-    )
-    encoded = PipelineModel(stages).transform(examples).select(*problem.key, FEATURES, problem.label)
-    with fixed_layout(encoded, problem.key, rows) as arranged:
-        forest = estimator.fit(arranged)
-    # A mean of labels can leave their range by a rounding error.
-    in_range = f"least(greatest(_tree_mean, {sql_double(low)}), {sql_double(high)})"
-    return PipelineModel([*stages, forest, derived_columns({problem.prediction: in_range})])
+    categories: tuple[str, ...] = ()
 
 
 def fit_linear(examples: DataFrame, problem: Problem) -> PipelineModel:
@@ -97,7 +41,7 @@ def fit_linear(examples: DataFrame, problem: Problem) -> PipelineModel:
     """
     figures = spreads(examples, problem.features)
     if not any(each.count for each in figures.values()):
-        return _untrained(problem)
+        return untrained(problem)
     centred = {f"_centred_{name}": _centring(name, each) for name, each in figures.items()}
     stages = [derived_columns(centred), VectorAssembler(inputCols=list(centred), outputCol=FEATURES)]
     # The tolerance matters only for collinear features, where Spark falls back to iterating.
@@ -126,14 +70,14 @@ def derived_columns(expressions: dict[str, str]) -> SQLTransformer:
 
 
 def sql_double(value: float) -> str:
-    return f"CAST('{float(value)!r}' AS DOUBLE)"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"DOUBLE('{value}')"
 
 
 def _centring(name: str, figures: Spread) -> str:
     informative = figures.varies and figures.stddev > abs(figures.mean) * _ROUNDING_NOISE
-    return f"{name} - {sql_double(figures.mean)}" if informative else sql_double(0)
+    return f"{name} - ({sql_double(figures.mean)})" if informative else sql_double(0)
 
 
-def _untrained(problem: Problem) -> PipelineModel:
+def untrained(problem: Problem) -> PipelineModel:
     log.warning("There are no examples to learn %s from; its predictions will be null", problem.label)
     return PipelineModel([derived_columns({problem.prediction: "CAST(NULL AS DOUBLE)"})])

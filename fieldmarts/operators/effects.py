@@ -9,19 +9,20 @@ which needs one join and one pair of sums per step.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from itertools import combinations
+from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldmarts.functions.numeric import double
+from fieldmarts.operators.frames import union_all
 from fieldmarts.sources.scratch import materialize
 
 # The steps end once no level's errors average more than this, or rounding allows no better.
 TOLERANCE = 1e-9
 _RELATIVE_PRECISION = 1e-13
 
-_STATE = ("rows", "raw_mean", "effect", "residual", "direction", "direction_image")
+_STATE = ("rows", "effect", "residual", "direction", "direction_image")
 
 
 def additive_effects(df: DataFrame, factors: Mapping[str, str], value: str) -> DataFrame:
@@ -35,11 +36,13 @@ def additive_effects(df: DataFrame, factors: Mapping[str, str], value: str) -> D
         df.select(F.explode(F.array(*keys)).alias("key"), value)
         .groupBy("key")
         .agg(F.count("*").alias("rows"), F.avg(value).alias("raw_mean"))
+        .select(F.monotonically_increasing_id().alias("id"), "key", "key.factor", "rows", "raw_mean")
     )
     overall = _factor_means(levels, "raw_mean", len(factors))
-    solved = _solve(_co_occurrences(df, keys), levels, F.col("rows") * (F.col("raw_mean") - overall))
+    start = levels.select("id", "rows", (F.col("rows") * (F.col("raw_mean") - overall)).alias("residual"))
+    solved = levels.join(_solve(_co_occurrences(df, keys, levels), start), "id")
     return solved.select(
-        F.lit(list(factors))[F.col("key.factor")].alias("factor"),
+        F.lit(list(factors))[F.col("factor")].alias("factor"),
         F.col("key.level").alias("level"),
         "rows",
         "raw_mean",
@@ -54,33 +57,33 @@ def _level_key(index: int, column: str) -> Column:
 def _factor_means(levels: DataFrame, column: str, factor_count: int) -> Column:
     """For each level, the row-weighted mean of `column` over the levels of its factor."""
     mean = F.sum(F.col("rows") * F.col(column)) / F.sum("rows")
-    means = dict(levels.groupBy("key.factor").agg(mean).collect())
-    return F.array(*[double(means.get(index)) for index in range(factor_count)])[F.col("key.factor")]
+    means = dict(levels.groupBy("factor").agg(mean).collect())
+    return F.array(*[double(means.get(index)) for index in range(factor_count)])[F.col("factor")]
 
 
-def _co_occurrences(df: DataFrame, keys: list[Column]) -> DataFrame:
-    """The normal matrix without its diagonal, as (key, partner, together)."""
-    pairs = [F.struct(a.alias("key"), b.alias("partner")) for a, b in combinations(keys, 2)]
-    upper = df.select(F.inline(F.array(*pairs))).groupBy("key", "partner").agg(F.count("*").alias("together"))
-    mirrored = F.struct(F.col("partner").alias("key"), F.col("key").alias("partner"))
-    return materialize(upper.select(F.inline(F.array(F.struct("key", "partner"), mirrored)), "together"))
+def _co_occurrences(df: DataFrame, keys: list[Column], levels: DataFrame) -> DataFrame:
+    """The normal matrix without its diagonal, as (id, partner, together)."""
+    pairs = [F.struct(a.alias("a"), b.alias("b")) for a, b in combinations(keys, 2)]
+    upper = df.select(F.inline(F.array(*pairs))).groupBy("a", "b").agg(F.count("*").alias("together"))
+    for end in ("a", "b"):
+        upper = upper.join(levels.select(F.col("key").alias(end), F.col("id").alias(f"{end}_id")), end)
+    both_ways = [F.struct(F.col(a).alias("id"), F.col(b).alias("partner")) for a, b in permutations(["a_id", "b_id"])]
+    return materialize(upper.select(F.inline(F.array(*both_ways)), "together"))
 
 
-def _solve(matrix: DataFrame, levels: DataFrame, right_side: Column) -> DataFrame:
+def _solve(matrix: DataFrame, start: DataFrame) -> DataFrame:
+    """(id, effect) from (id, rows, residual): the matrix's diagonal and the equations' right side."""
     mean_error = F.col("residual") / F.col("rows")
-    zero = F.lit(0.0)
-    state = levels.withColumns({"effect": zero, "residual": right_side, "direction": zero, "direction_image": zero})
+    state = start.withColumns(dict.fromkeys(["effect", "direction", "direction_image"], F.lit(0.0)))
     goal = previous_energy = step = None
     while True:
         state = materialize(_with_image(matrix, state, mean_error))
         worst, energy, curvature = state.agg(
             F.max(F.abs(mean_error)), F.sum(F.col("residual") * mean_error), F.sum(F.col("image") * mean_error)
         ).collect()[0]
-        if worst is None:
-            return state
-        goal = goal or max(TOLERANCE, worst * _RELATIVE_PRECISION)
-        if not worst > goal:
-            return state
+        goal = goal or max(TOLERANCE, (worst or 0.0) * _RELATIVE_PRECISION)
+        if worst is None or not worst > goal:
+            return state.select("id", "effect")
         turn = energy / previous_energy if previous_energy else 0.0
         step = energy / (curvature - (turn * energy / step if step else 0.0))
         previous_energy = energy
@@ -98,12 +101,12 @@ def _solve(matrix: DataFrame, levels: DataFrame, right_side: Column) -> DataFram
 
 def _with_image(matrix: DataFrame, state: DataFrame, vector: Column) -> DataFrame:
     """The state with `image`, the normal matrix times `vector`."""
-    own = state.select("key", *_STATE, (F.col("rows") * vector).alias("term"))
-    shared = matrix.join(state.select("key", vector.alias("entry")), "key").select(
-        F.col("partner").alias("key"), (F.col("together") * F.col("entry")).alias("term")
+    own = state.select("id", *_STATE, (F.col("rows") * vector).alias("term"))
+    shared = matrix.join(state.select("id", vector.alias("entry")), "id").select(
+        F.col("partner").alias("id"), (F.col("together") * F.col("entry")).alias("term")
     )
     return (
-        own.unionByName(shared, allowMissingColumns=True)
-        .groupBy("key")
+        union_all([own, shared])
+        .groupBy("id")
         .agg(*[F.max(name).alias(name) for name in _STATE], F.sum("term").alias("image"))
     )

@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 
 from fieldmarts.session import small_frame
 
+TASKS_PER_BUNDLE = 256
+
+
+def task_bundle() -> Column:
+    """An extra grouping key for a first step of merging, when each task's partial result is bulky.
+
+    Without it, the partial results of all tasks for one group meet in a single task.
+    """
+    return F.floor(F.spark_partition_id() / TASKS_PER_BUNDLE)
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name. A column that a frame lacks is null there."""

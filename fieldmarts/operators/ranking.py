@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldmarts.functions.numeric import as_column
+from fieldmarts.operators.frames import task_bundle
 from fieldmarts.operators.running import running, total
 
+_FEW_ROWS = 32
+
 
 def descending(column: str) -> list[Column]:
     """Ascending sort keys that put the largest number first and null last."""
@@ -38,17 +41,20 @@ def with_average_rank(df: DataFrame, column: str, name: str) -> DataFrame:
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows of each group.
 
-    A hot group is thinned in parallel before its rows meet. For small counts Spark does that in
-    every task ahead of the shuffle; larger ones take the first rows of random parts beforehand.
+    Every task keeps only its own first rows ahead of the shuffle, which Spark does for counts up to
+    a threshold. Where that could still be many rows for a hot group, parts of it are thinned first.
     """
 
-    def first_of(rows: DataFrame, *parts: Column) -> DataFrame:
+    def first_of(rows: DataFrame, *parts: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*keys, *parts).orderBy(*order))
-        return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
+        return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place", *parts)
 
     conf = df.sparkSession.conf
     if count > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        df = first_of(df, F.pmod(F.hash(*df.columns), F.lit(int(conf.get("spark.sql.shuffle.partitions")))))
+        salt = F.pmod(F.hash(*df.columns), F.lit(int(conf.get("spark.sql.shuffle.partitions"))))
+        df = first_of(df.withColumn("_part", salt), "_part")
+    elif count > _FEW_ROWS:
+        df = first_of(df.withColumn("_part", task_bundle()), "_part")
     return first_of(df)
 
 

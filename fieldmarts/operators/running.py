@@ -9,10 +9,10 @@ the work is divided, never the result. Rows are shuffled once.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -97,7 +97,7 @@ def running(
     """
     directions = [(folds, sort) for folds, sort in ((forward, F.asc), (backward, F.desc)) if folds]
     cuts = _Cuts.sample(df, keys, order)
-    sliced = df.withColumn(_SLICE, cuts.slice_number())
+    sliced = cuts.with_slice(df)
     within = sliced.withColumns(
         {
             name: fold.of_values(fold.value, _scope([*keys, _SLICE], map(sort, order), Window.currentRow))
@@ -148,6 +148,7 @@ class _Cuts:
         slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * SLICES_PER_PARTITION
         fraction = min(1.0, slices * SAMPLE_ROWS_PER_SLICE / max(df.count(), 1))
         place = F.row_number().over(Window.partitionBy("_key").orderBy(*order))
+        # The sample's size follows the number of shuffle partitions, so one task can sort it.
         encoded = (
             positions.sample(fraction, seed=0)
             .repartition(1)
@@ -168,14 +169,18 @@ class _Cuts:
     def divides_key(self) -> Column:
         return self.position["_key"].isin(sorted(self.key_hashes)) if self.keyed else F.lit(True)
 
-    def slice_number(self) -> Column:
-        """How many cuts lie at or before the row, by binary search; 0 for keys that aren't cut."""
+    def with_slice(self, df: DataFrame) -> DataFrame:
+        """Add how many cuts lie at or before each row, or 0 if its key isn't cut.
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self.points, passed + stride - 1) <= self.position, passed + stride).otherwise(passed)
-
-        strides = F.lit([1 << bit for bit in reversed(range(max(self.count, 1).bit_length()))])
-        return F.when(self.divides_key(), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+        This is a binary search with a projection per step, which unlike a lambda stays in generated code.
+        """
+        passed = F.col(_SLICE)
+        rows = df.withColumns({"_position": F.when(self.divides_key(), self.position), _SLICE: F.lit(0)})
+        for bit in reversed(range(self.count.bit_length())):
+            further = passed + (1 << bit)
+            is_passed = F.get(self.points, further - 1) <= F.col("_position")
+            rows = rows.withColumn(_SLICE, F.when(is_passed, further).otherwise(passed))
+        return rows.drop("_position")
 
 
 def _plain_fold(
@@ -191,6 +196,6 @@ def _moments(count: Column, mean: Column, squares: Column) -> Column:
     return F.struct(count.alias("count"), mean.alias("mean"), squares.alias("squares"))
 
 
-def _scope(keys: Sequence[str], order, last_row: int) -> Scope:
-    window: WindowSpec = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
+def _scope(keys: Sequence[str], order: Iterable[Column], last_row: int) -> Scope:
+    window = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
     return lambda aggregate: aggregate.over(window)

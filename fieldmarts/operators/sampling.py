@@ -27,6 +27,13 @@ def is_drawn(row_lot: Column, chance: float) -> Column:
     return F.lit(True) if chance >= 1 else row_lot < math.floor(chance * 2**64) - 2**63
 
 
+def keyed_sample(df: DataFrame, key: Sequence[str], columns: Sequence[str], size: int, seed: int = SEED) -> DataFrame:
+    """About `size` random rows, or all if there are fewer, as `lot` and `columns`. Copies come once."""
+    rows = df.select(lot(F.struct(*key), seed).alias("lot"), *columns)
+    population = rows.agg(F.approx_count_distinct("lot")).collect()[0][0]
+    return rows.where(is_drawn(F.col("lot"), size / max(population, 1))).distinct()
+
+
 def with_holdout(df: DataFrame, key: str, share: Fraction, name: str, seed: int = SEED) -> DataFrame:
     """Mark exactly ceil(share * n) random rows: those with the lowest lots. No row is shuffled."""
     lots = df.select(lot(key, seed).alias("lot"))

@@ -12,6 +12,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -116,7 +117,7 @@ def describe(df: DataFrame, columns: Sequence[str]) -> dict[str, Distribution]:
     """
     value = F.col("value")
     histogram = (
-        _stacked(df, [finite(name) for name in columns])
+        _stacked(df, [(F.lit(series), finite(name)) for series, name in enumerate(columns)])
         .groupBy("series", F.signum(value), F.floor(F.log2(F.abs(value.cast("double"))) * BUCKETS_PER_DOUBLING))
         .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("rows"), *_spread_of("value"))
         .collect()
@@ -183,10 +184,9 @@ def medians(df: DataFrame, described: Mapping[str, Distribution], rank_error: fl
     return {name: median for name, (median,) in quantiles(df, described, [0.5], rank_error).items()}
 
 
-def _stacked(df: DataFrame, values: Sequence[Column]) -> DataFrame:
-    """Several columns below one another, as (series, value)."""
-    cells = [cell for series, value in enumerate(values) for cell in (F.lit(series), value)]
-    return df.select(F.stack(F.lit(len(values)), *cells).alias("series", "value"))
+def _stacked(df: DataFrame, pairs: Sequence[tuple[Column, Column]]) -> DataFrame:
+    """Several (series, value) pairs of columns below one another."""
+    return df.select(F.stack(F.lit(len(pairs)), *chain.from_iterable(pairs)).alias("series", "value"))
 
 
 def _locate(buckets: Iterable[Bucket], rank: int) -> tuple[Bucket, int]:
@@ -199,14 +199,17 @@ def _locate(buckets: Iterable[Bucket], rank: int) -> tuple[Bucket, int]:
 
 
 def _divide(df: DataFrame, ranges: Sequence[tuple[str, Bucket]]) -> dict[tuple[str, Bucket], list[Bucket]]:
-    """Equal-width histograms of the given buckets, in one pass."""
-    inside = [F.col(name).between(bucket.low, bucket.high) for name, bucket in ranges]
-    values = [F.when(within, F.col(name)) for within, (name, _) in zip(inside, ranges)]
+    """Equal-width histograms of the given buckets, in one pass. A column's buckets don't overlap."""
+    inside, choices = [], defaultdict(list)
+    for series, (name, bucket) in enumerate(ranges):
+        inside.append(F.col(name).between(bucket.low, bucket.high))
+        choices[name].append(F.when(inside[-1], series))
+    pairs = [(F.coalesce(*options), F.col(name)) for name, options in choices.items()]
     low = F.lit([bucket.low for _, bucket in ranges])[F.col("series")]
     width = F.lit([float(bucket.high - bucket.low) for _, bucket in ranges])[F.col("series")]
     histogram = (
-        _stacked(df.where(any_of(inside)), values)
-        .where(F.col("value").isNotNull())
+        _stacked(df.where(any_of(inside)), pairs)
+        .where(F.col("series").isNotNull())
         .groupBy("series", F.floor((F.col("value") - low) / width * BUCKETS_PER_PASS))
         .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
     )

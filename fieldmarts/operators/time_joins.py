@@ -86,11 +86,9 @@ def trailing(
         forward={f"_late_{name}": fold.where(~delayed) for name, fold in folds.items()},
         backward={f"_early_{name}": fold.where(delayed) for name, fold in folds.items()},
     )
-    return swept.where(F.col("_side") == _PROBE).select(
-        key,
-        "_probe.*",
-        *[fold.combine(F.col(f"_early_{name}"), F.col(f"_late_{name}")).alias(name) for name, fold in folds.items()],
-    )
+    whole = [fold.combine(F.col(f"_early_{name}"), F.col(f"_late_{name}")).alias(name) for name, fold in folds.items()]
+    # Behind a generator, the results aren't expanded into every later filter, which outgrows the JIT.
+    return swept.where(F.col("_side") == _PROBE).select(key, "_probe.*", F.inline(F.array(F.struct(*whole))))
 
 
 def covering_totals(

@@ -25,20 +25,22 @@ QUARANTINE = "production_quarantine"
 _VERSION = ("received_at", "report_id")
 
 
-def judge_reports(inbox: DataFrame, wells: DataFrame) -> DataFrame:
-    """Each distinct report with the `reason` to reject it, which is null for a valid one."""
+def invalid_reports(inbox: DataFrame, wells: DataFrame) -> DataFrame:
+    """The reports without a date or a registered well, each with that `reason`."""
     reason = (
         F.when(F.col("prod_date").isNull(), "missing_date")
         .when(F.col("well_id").isNull(), "missing_well")
         .when(~F.col("known"), "unknown_well")
     )
-    return with_match(inbox.distinct(), wells, "well_id", "known").select(*inbox.columns, reason.alias("reason"))
+    judged = with_match(inbox, wells, "well_id", "known").select(*inbox.columns, reason.alias("reason"))
+    return judged.where(F.col("reason").isNotNull())
 
 
-def winning_reports(judged: DataFrame) -> DataFrame:
-    """The latest valid report of each well and day."""
+def winning_reports(inbox: DataFrame, wells: DataFrame) -> DataFrame:
+    """The latest valid report of each well and day. Only the winners are looked up in the register."""
     latest = F.max(F.struct(*_VERSION, *PRODUCTION_AMOUNTS)).alias("latest")
-    return judged.where(F.col("reason").isNull()).groupBy(WELL_DAY).agg(latest).select(*WELL_DAY, "latest.*")
+    winners = inbox.dropna(subset=WELL_DAY).groupBy(WELL_DAY).agg(latest)
+    return winners.join(wells, "well_id", "left_semi").select(*WELL_DAY, "latest.*")
 
 
 def merge_reports(production: DataFrame, winners: DataFrame) -> DataFrame:
@@ -66,13 +68,13 @@ def upsert_reports(release: Release, production: DataFrame, inbox: DataFrame, we
     Only the days with a valid report are read and written, and those are returned. If there is no
     stored table yet, it starts as a copy of `production`, and None stands for all days.
     """
-    judged = materialize(judge_reports(inbox, wells))
-    release.append_unseen(QUARANTINE, judged.where(F.col("reason").isNotNull()))
+    release.append_unseen(QUARANTINE, invalid_reports(inbox, wells))
+    winners = materialize(winning_reports(inbox, wells))
     days = None
     if PRODUCTION.name in release:
-        days = distinct_days(judged.where(F.col("reason").isNull()), "prod_date")
+        days = distinct_days(winners, "prod_date")
         production = release.read(PRODUCTION.name, days)
-    merged = null_non_finite(merge_reports(production, winning_reports(judged)))
+    merged = null_non_finite(merge_reports(production, winners))
     release.replace_partitions(PRODUCTION.name, merged, F.col("prod_date"))
     return days
 
@@ -130,5 +132,4 @@ def mart_production_restatement(spark: SparkSession, source: Source, target: Tar
 
 
 def _read_winners(spark: SparkSession, source: Source) -> DataFrame:
-    judged = judge_reports(read_table(spark, source, PRODUCTION_INBOX), read_table(spark, source, WELLS))
-    return materialize(winning_reports(judged))
+    return materialize(winning_reports(read_table(spark, source, PRODUCTION_INBOX), read_table(spark, source, WELLS)))

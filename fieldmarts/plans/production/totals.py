@@ -9,7 +9,7 @@ from fieldmarts.functions.numeric import finite
 from fieldmarts.operators.cleaning import OUTLIER_LIMIT, drop_outliers, fill_missing
 from fieldmarts.operators.statistics import spread
 from fieldmarts.schemas import PRODUCTION, PRODUCTION_AMOUNTS
-from fieldmarts.sources.tables import Source, read_table
+from fieldmarts.sources.tables import Source, check_source, read_table
 from fieldmarts.sources.workspace import Target, Workspace
 
 
@@ -48,6 +48,7 @@ def numbered_days(totals: DataFrame) -> DataFrame:
 
 def mart_production(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Publish the daily oil and water totals over all wells."""
+    check_source(spark, source, [PRODUCTION])
     totals = daily_totals(read_table(spark, source, PRODUCTION))
     return Workspace(spark, target).marts.publish("mart_production", totals)
 

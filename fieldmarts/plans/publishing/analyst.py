@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldmarts.plans.wells.performance import mart_well_kpi
+from fieldmarts.ml.delay import mart_logistics_predictions
+from fieldmarts.ml.failure import mart_failure_predictions
+from fieldmarts.ml.flow import mart_flow_predictions
+from fieldmarts.plans.logistics.kpis import mart_logistics
+from fieldmarts.plans.production.totals import mart_production
+from fieldmarts.plans.pumps.failures import mart_failures
+from fieldmarts.plans.wells.performance import mart_ml_dataset, mart_well_kpi
 from fieldmarts.schemas import RAW_TABLES
 from fieldmarts.sources.tables import Source, read_table
 from fieldmarts.sources.workspace import Target, Workspace
@@ -20,30 +28,48 @@ FROM wells w LEFT JOIN mart_well_kpi k ON k.well_id = w.well_id
 GROUP BY w.field_name, w.status
 """
 
+# The job that publishes a mart has the mart's name.
+MART_JOBS = (
+    mart_production,
+    mart_well_kpi,
+    mart_ml_dataset,
+    mart_logistics,
+    mart_failures,
+    mart_flow_predictions,
+    mart_failure_predictions,
+    mart_logistics_predictions,
+)
 
-def run_sql(spark: SparkSession, source: Source, target: Target, sql: str) -> DataFrame:
-    """Answer a statement that names raw tables and published marts, such as `wells` or `mart_logistics`.
+# A string literal or comment, which is to be kept, or a schema in front of one of its own tables.
+_LITERAL_OR_SCHEMA = re.compile(
+    r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--.*)"""
+    rf"|\braw\.(?=(?:{'|'.join(table.name for table in RAW_TABLES)})\b)"
+    rf"|\bmarts\.(?=(?:{'|'.join(job.__name__ for job in MART_JOBS)})\b)",
+    re.IGNORECASE,
+)
 
-    They become temporary views, the marts all from one release. Raw tables whose names don't occur
-    in the text aren't opened.
-    """
-    marts = Workspace(spark, target).marts.snapshot()
-    for name in marts.tables:
-        marts.read(name).createOrReplaceTempView(name)
+
+def expose(spark: SparkSession, source: Source, target: Target, names: set[str]) -> None:
+    """Make the named raw tables and marts temporary views. A mart that the target lacks is published first."""
+    workspace = Workspace(spark, target)
+    marts = workspace.marts.snapshot()
+    for job in MART_JOBS:
+        if (name := job.__name__) in names:
+            mart = marts.read(name) if name in marts else job(spark, source, workspace.root)
+            mart.createOrReplaceTempView(name)
     for table in RAW_TABLES:
-        if table.name in sql.lower():
+        if table.name in names:
             read_table(spark, source, table).createOrReplaceTempView(table.name)
-    return spark.sql(sql)
 
 
 def sql_over_marts(
     spark: SparkSession, source: Source, target: Target = None, sql: str = WELL_PERFORMANCE_BY_FIELD
 ) -> DataFrame:
-    """Answer an analyst's SQL, by default how wells perform by field and status.
+    """Answer an analyst's SQL over raw tables and marts, by default how wells perform by field and status.
 
-    The well KPIs are published first if the statement needs them and the target lacks them.
+    Tables go by their plain names or by those that they have in the database, such as `raw.wells`
+    and `marts.mart_logistics`.
     """
-    workspace = Workspace(spark, target)
-    if "mart_well_kpi" in sql.lower() and "mart_well_kpi" not in workspace.marts.snapshot():
-        mart_well_kpi(spark, source, workspace.root)
-    return run_sql(spark, source, workspace.root, sql)
+    plain = _LITERAL_OR_SCHEMA.sub(lambda match: match[1] or "", sql)
+    expose(spark, source, target, set(re.findall(r"\w+", plain.lower())))
+    return spark.sql(plain)

@@ -14,14 +14,19 @@ from fieldmarts.plans.publishing.lake import export_tables
 from fieldmarts.plans.publishing.marts import ANALYTICAL_MARTS, publish_marts
 from fieldmarts.schemas import DELIVERIES, RAW_TABLES
 from fieldmarts.session import in_parallel, small_frame
+from fieldmarts.sources.database import Database
 from fieldmarts.sources.tables import Source, check_source, read_table
 from fieldmarts.sources.warehouse import Warehouse
 from fieldmarts.sources.workspace import Target, Workspace
 
 log = logging.getLogger(__name__)
 
+MARTS = (*ANALYTICAL_MARTS, *PREDICTION_MARTS)
 
-def run_stages(spark: SparkSession, source: Source, workspace: Workspace, run_id: str | None = None) -> None:
+
+def run_stages(
+    spark: SparkSession, source: Source, workspace: Workspace, run_id: str | None, database: Database | None
+) -> None:
     """Run the stages in order, up to the first that fails.
 
     Every stage replaces its outputs, so starting over is always safe. Under a `run_id`, a second
@@ -32,6 +37,8 @@ def run_stages(spark: SparkSession, source: Source, workspace: Workspace, run_id
         "marts": lambda: publish_marts(spark, source, workspace.marts),
         "models": lambda: publish_models(read_table(spark, source, DELIVERIES), workspace.marts, workspace.models),
     }
+    if database:
+        stages["database"] = lambda: database.publish(spark, {name: workspace.marts.read(name) for name in MARTS})
     progress = Warehouse(spark, workspace.path("refresh"))
     for name, stage in stages.items():
         with progress.release() as record:
@@ -57,16 +64,25 @@ def output_inventory(spark: SparkSession, workspace: Workspace) -> DataFrame:
 
     outputs = {
         "lake": counted({table.name: workspace.lake.read(spark, table) for table in RAW_TABLES}),
-        "mart": counted({name: marts.read(name) for name in (*ANALYTICAL_MARTS, *PREDICTION_MARTS)}),
+        "mart": counted({name: marts.read(name) for name in MARTS}),
         "model": loaded(reload_model, MODELS),
         "report": loaded(read_report, (METRICS,)),
     }
     return labelled_union(outputs, "output_kind")
 
 
-def full_refresh(spark: SparkSession, source: Source, target: Target = None, run_id: str | None = None) -> DataFrame:
-    """Export the lake, publish the eight marts and save the five models with their report."""
+def full_refresh(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    run_id: str | None = None,
+    database: Database | None = None,
+) -> DataFrame:
+    """Export the lake, publish the eight marts and save the five models with their report.
+
+    With a `database`, the marts are finally copied there too, for dashboards that query it.
+    """
     check_source(spark, source, RAW_TABLES)
     workspace = Workspace(spark, target)
-    run_stages(spark, source, workspace, run_id)
+    run_stages(spark, source, workspace, run_id, database)
     return output_inventory(spark, workspace)

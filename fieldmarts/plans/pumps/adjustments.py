@@ -31,8 +31,8 @@ def with_offsets(readings: DataFrame, adjustments: DataFrame) -> DataFrame:
     matched = covering_totals(
         null_non_finite(readings), adjustments, "well_id", "ts", "start_ts", "end_ts", amounts, count="matches"
     )
-    sums = {**OFFSETS, "adjustments": "matches"}
-    return matched.withColumns({name: F.col(name) + F.col(more) for name, more in sums.items()}).select(readings.columns)
+    sums = {name: F.col(name) + F.col(more) for name, more in {**OFFSETS, "adjustments": "matches"}.items()}
+    return matched.withColumns(sums).select(readings.columns)
 
 
 def apply_pending(release: Release, readings: DataFrame, adjustments: DataFrame) -> None:

@@ -45,7 +45,8 @@ def local_anomalies(
     return (
         trailing(measured, measured, "pump_id", "ts", baseline_hours, folds, include_end=False)
         .where((count >= min_readings) & (F.col("lowest") < F.col("highest")))
-        .select(*measured.columns, count.alias("baseline_readings"), mean.alias("baseline_mean"), local_z.alias("local_z"))
+        .withColumns({"baseline_readings": count, "baseline_mean": mean, "local_z": local_z})
+        .drop(*folds)
         .where(F.abs("local_z") > limit + Z_TOLERANCE)
     )
 

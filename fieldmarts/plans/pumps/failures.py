@@ -11,7 +11,7 @@ from fieldmarts.operators.time_joins import asof_join
 from fieldmarts.plans.pumps.alarms import with_alarm
 from fieldmarts.schemas import PUMP_FAILURES, PUMP_SENSORS
 from fieldmarts.sources.scratch import materialize
-from fieldmarts.sources.tables import Source, read_table
+from fieldmarts.sources.tables import Source, check_source, read_table
 from fieldmarts.sources.workspace import Target, Workspace
 
 HORIZON_HOURS = 48
@@ -95,6 +95,7 @@ def read_pump_tables(spark: SparkSession, source: Source) -> tuple[DataFrame, Da
 
 def mart_failures(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Publish the pump readings with their vibration alarm and their distance to each failure."""
+    check_source(spark, source, [PUMP_SENSORS, PUMP_FAILURES])
     paired = readings_by_failure(*read_pump_tables(spark, source))
     return Workspace(spark, target).marts.publish("mart_failures", paired)
 

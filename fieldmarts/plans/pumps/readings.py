@@ -28,7 +28,9 @@ def newest_per_pump(readings: DataFrame, count: int) -> DataFrame:
     """Each pump's last readings with their alarm flag, numbered from the oldest of them."""
     newest = first_per_group(with_alarm(readings), ["pump_id"], [F.desc("ts"), F.desc("id")], count)
     number = F.row_number().over(Window.partitionBy("pump_id").orderBy("ts", "id"))
-    return newest.select("pump_id", number.alias("reading_number"), "id", "ts", VIBRATION, "temperature_c", "is_anomaly")
+    return newest.select(
+        "pump_id", number.alias("reading_number"), "id", "ts", VIBRATION, "temperature_c", "is_anomaly"
+    )
 
 
 def busiest_pump(readings: DataFrame) -> str | None:
@@ -52,12 +54,13 @@ def slot_coverage(wells: DataFrame, readings: DataFrame, start: datetime, end: d
     slots = math.ceil((hour_number_of(end) - first_hour) / REPORTING_INTERVAL_HOURS)
     words = {f"slots_from_{base}": base for base in range(0, slots, _SLOTS_PER_WORD)}
     slot = F.col("slot")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % _SLOTS_PER_WORD).cast("int"))
+    place = slot % _SLOTS_PER_WORD
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
     heard = (
         readings.where((F.col("ts") >= local_time(start)) & (F.col("ts") < local_time(end)))
         .withColumn("slot", F.floor((hour_number("ts") - first_hour) / REPORTING_INTERVAL_HOURS))
         .groupBy("pump_id")
-        .agg(*[F.bit_or(F.when(slot - slot % _SLOTS_PER_WORD == base, bit)).alias(word) for word, base in words.items()])
+        .agg(*[F.bit_or(F.when(slot - place == base, bit)).alias(word) for word, base in words.items()])
     )
     first_gaps = []
     for word, base in words.items():

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmarts.functions.numeric import flag, is_finite, null_non_finite
-from fieldmarts.functions.temporal import hours, hours_between, period_number
+from fieldmarts.functions.temporal import hours, hours_between
 from fieldmarts.operators.running import lowest, total
 from fieldmarts.operators.time_joins import trailing
 from fieldmarts.plans.pumps.alarms import VIBRATION, fleet_baseline, with_alarm
@@ -110,7 +110,7 @@ def failure_profiles(readings: DataFrame, failures: DataFrame) -> DataFrame:
     last_ends = step_ends([HORIZON_HOURS]).drop("failure_id")
     edges = last_ends.groupBy(last_ends.columns).agg(F.count("*").alias("failures")).join(instants, ["pump_id", "ts"])
 
-    def over_failures(name: str):
+    def over_failures(name: str) -> Column:
         return F.sum(F.col(name) * F.col("failures"))
 
     return (

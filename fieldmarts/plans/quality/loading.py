@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmarts.functions.numeric import all_of, flag, sum_or_zero
@@ -33,7 +33,7 @@ def screen(
     rows = with_defaults(rows, table)
     held = rows.limit(0) if stored is None else stored
     if stored is not None:
-        rows = materialize(rows.alias("new").join(stored.alias("old"), _identical(table), "left_anti"))
+        rows = materialize(_not_in(rows, stored, table))
 
     contested = materialize(repeated_keys(union_all([rows, held]), [table.key]))
     judged = rows.join(contested, table.key, "left")
@@ -63,7 +63,7 @@ def load_table(rows: DataFrame, table: Table, target: Location, namespace: str,
     valid, rejected = screen(rows, table, wells, stored)
     with _quarantine(spark, target, table, namespace).release() as quarantine:
         if _REJECTED in quarantine:
-            rejected = rejected.exceptAll(quarantine.read(_REJECTED))
+            rejected = _not_in(rejected, quarantine.read(_REJECTED), table)
         quarantine.append(_REJECTED, rejected)
     valid.write.insertInto(name)
     return reader.parquet(location)
@@ -97,8 +97,9 @@ def _quarantine(spark: SparkSession, target: Location, table: Table, namespace:
     return Warehouse(spark, files.join(target, "quarantine", namespace, table.name))
 
 
-def _identical(table: Table) -> Column:
-    return all_of(F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in table.columns)
+def _not_in(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    identical = all_of(F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in table.columns)
+    return rows.alias("new").join(stored.select(table.columns).distinct().alias("old"), identical, "left_anti")
 
 
 def _without(rows: DataFrame, rejected: DataFrame, table: Table) -> DataFrame:

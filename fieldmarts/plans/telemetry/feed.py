@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from fieldmarts.functions.numeric import all_of, finite
-from fieldmarts.functions.strict_json import as_type, is_json_object, json_type, raw_values, variant_values
+from fieldmarts.functions.strict_json import as_type, is_json_object, raw_values, value_type, variant_values
 from fieldmarts.operators.constraints import with_match
 from fieldmarts.operators.frames import union_all
 from fieldmarts.schemas import DEFAULTS, GAUGE_MEASURES, TELEMETRY, TELEMETRY_FEED, TEXT, WELLS, Table
@@ -32,10 +32,10 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     payload = F.col("payload")
     typed = (
         feed.withColumns({"message": variant_values(payload, FIELDS), "raw": raw_values(payload, FIELDS)})
-        .withColumns({f"{name}_type": json_type(F.col("message")[name], F.col("raw")[name]) for name in FIELDS})
+        .withColumns({f"{name}_type": value_type(F.col("message")[name], F.col("raw")[name]) for name in FIELDS})
         .withColumns(_typed_fields())
     )
-    fits = all_of(F.col(name).isNotNull() | F.col(f"{name}_type").isin("null", "omitted") for name in FIELDS)
+    fits = all_of(F.col(name).isNotNull() | F.coalesce(F.col(f"{name}_type") == "VOID", F.lit(True)) for name in FIELDS)
     reason = F.when(~is_json_object(payload), "malformed").when(F.col("ts").isNull(), "bad_ts").when(~fits, "bad_value")
     return typed.select(*feed.columns, *FIELDS, reason.alias("reason"))
 
@@ -88,14 +88,14 @@ def telemetry_feed_load(spark: SparkSession, source: Source, target: Target = No
 def _typed_fields() -> dict[str, Column]:
     """Each field's value, which is null unless the payload gives it with the right JSON type."""
 
-    def given_as(name: str, data_type: str, *json_types: str) -> Column:
-        return F.when(F.col(f"{name}_type").isin(*json_types), as_type(F.col("message")[name], data_type))
+    def given_as(name: str, data_type: str, *value_types: str) -> Column:
+        return F.when(F.col(f"{name}_type").isin(*value_types), as_type(F.col("message")[name], data_type))
 
-    time_text = given_as("ts", "string", "string")
-    is_omitted = F.col("downtime_min_type") == "omitted"
+    time_text = given_as("ts", "string", "STRING")
+    is_omitted = F.col("downtime_min_type").isNull()
     return {
-        "well_id": given_as("well_id", "string", "string"),
+        "well_id": given_as("well_id", "string", "STRING"),
         "ts": F.when(time_text.rlike(_TIME_PATTERN), time_text.try_cast("timestamp_ntz")),
-        **{name: finite(given_as(name, "double", "integer", "number")) for name in GAUGE_MEASURES},
-        "downtime_min": given_as("downtime_min", "int", "integer").when(is_omitted, DEFAULTS["downtime_min"]),
+        **{name: finite(given_as(name, "double", "BIGINT", "DECIMAL", "DOUBLE")) for name in GAUGE_MEASURES},
+        "downtime_min": given_as("downtime_min", "int", "BIGINT").when(is_omitted, DEFAULTS["downtime_min"]),
     }

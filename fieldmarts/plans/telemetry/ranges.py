@@ -8,31 +8,36 @@ from pyspark.sql import functions as F
 from fieldmarts.functions.numeric import finite
 from fieldmarts.operators.cleaning import OUTLIER_LIMIT
 from fieldmarts.operators.clipping import clip_until_stable
+from fieldmarts.operators.frames import task_bundle
 from fieldmarts.schemas import GAUGE_MEASURES, TELEMETRY
 from fieldmarts.session import small_frame
 from fieldmarts.sources.tables import Source, read_table
 
 BANDS = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
-# The sketch's nominal rank error is a quarter of the 0.001 that is promised, as merging loosens it.
-SKETCH_ACCURACY = 4000
+# A KLL sketch of this size errs by less than 0.0003 in rank 99 times in 100; 0.001 is promised.
+SKETCH_SIZE = 10_000
 
 
 def daily_bands(telemetry: DataFrame) -> DataFrame:
-    """Approximate quantiles per day and measure. Tasks exchange sketches of a fixed size, not rows."""
-    bands = [
+    """Approximate quantiles per day and measure. Tasks exchange sketches of a bounded size, not rows."""
+    sketches = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count(finite(name)).alias("value_count"),
-            F.percentile_approx(finite(name), list(BANDS.values()), SKETCH_ACCURACY).alias("estimates"),
+            F.count(finite(name)).alias("size"),
+            F.kll_sketch_agg_double(finite(name), SKETCH_SIZE).alias("sketch"),
         )
         for name in GAUGE_MEASURES
     ]
+    estimates = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), F.lit(list(BANDS.values())))
     return (
-        telemetry.groupBy(F.col("ts").cast("date").alias("reading_date"))
-        .agg(F.array(*bands).alias("bands"))
-        .select("reading_date", F.inline("bands"))
-        .where(F.col("value_count") > 0)
+        telemetry.withColumn("bundle", task_bundle())
+        .groupBy(F.col("ts").cast("date").alias("reading_date"), "bundle")
+        .agg(F.array(*sketches).alias("sketches"))
+        .select("reading_date", F.inline("sketches"))
+        .where(F.col("size") > 0)
+        .groupBy("reading_date", "column_name")
+        .agg(F.sum("size").alias("value_count"), estimates.alias("estimates"))
         .withColumns({name: F.col("estimates")[index] for index, name in enumerate(BANDS)})
         .drop("estimates")
     )

@@ -13,7 +13,7 @@ from fieldmarts.operators.ranking import with_average_rank
 from fieldmarts.plans.telemetry.cleaning import clean_readings
 from fieldmarts.schemas import GAUGE_MEASURES, TELEMETRY, WELL_TARGETS
 from fieldmarts.sources.scratch import materialize
-from fieldmarts.sources.tables import Source, read_table
+from fieldmarts.sources.tables import Source, check_source, read_table
 from fieldmarts.sources.workspace import Target, Workspace
 
 # The name of each gauge measure's daily mean.
@@ -75,9 +75,11 @@ def daily_telemetry(spark: SparkSession, source: Source) -> DataFrame:
 
 def mart_well_kpi(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Publish each well's mean flow, pressure, temperature and downtime share, ranked by flow."""
+    check_source(spark, source, [TELEMETRY])
     return Workspace(spark, target).marts.publish("mart_well_kpi", read_well_kpis(spark, source))
 
 
 def mart_ml_dataset(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Publish the flow models' training set: daily features with the same day's measured flow."""
+    check_source(spark, source, [TELEMETRY, WELL_TARGETS])
     return Workspace(spark, target).marts.publish("mart_ml_dataset", read_flow_dataset(spark, source))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 Location = str | os.PathLike
@@ -18,25 +19,26 @@ def unique_name() -> str:
     return uuid.uuid4().hex
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The location with its scheme and an absolute path, for comparing two spellings of one place."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.exists(path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is absent."""
-    system, path = _resolve(spark, folder)
+    system, path = resolve(spark, folder)
     if not system.exists(path):
         return []
     names = (status.getPath().getName() for status in system.listStatus(path))
@@ -44,7 +46,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, location: str) -> str:
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     stream = system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -54,8 +56,8 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a file that appears whole or not at all. An existing file is never replaced."""
-    system, path = _resolve(spark, location)
-    _, draft = _resolve(spark, join(path.getParent().toString(), f".{unique_name()}"))
+    system, path = resolve(spark, location)
+    _, draft = resolve(spark, join(path.getParent().toString(), f".{unique_name()}"))
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())

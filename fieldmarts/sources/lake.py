@@ -15,6 +15,7 @@ from fieldmarts.functions.temporal import local_time
 from fieldmarts.schemas import DATE, Table
 from fieldmarts.session import small_frame
 from fieldmarts.sources import files
+from fieldmarts.sources.scratch import materialize
 
 DAY = "date"
 _DAY_FOLDER = re.compile(rf"{DAY}=(\d{{4}}-\d{{2}}-\d{{2}})")
@@ -76,7 +77,8 @@ class Lake:
     def write(self, df: DataFrame, table: Table) -> None:
         """Replace the days that occur in `df` and leave all others as they are."""
         if table.time_column is None:
-            df.select(table.columns).write.mode("overwrite").parquet(self.path(table))
+            # Spark empties a flat folder before it reads the input, so the input is secured first.
+            materialize(df.select(table.columns)).write.mode("overwrite").parquet(self.path(table))
         else:
             writer = _by_day(df, table).mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.path(table))
@@ -91,7 +93,7 @@ class Lake:
         So the rows go to a journal first, from which `recover` can finish the swap.
         """
         spark = df.sparkSession
-        number = len(files.list_names(spark, self._journal(table))) + 1
+        number = max(map(int, files.list_names(spark, self._journal(table))), default=0) + 1
         entry = files.join(self._journal(table), f"{number:010d}")
         df.select(table.columns).write.parquet(files.join(entry, "rows"))
         files.create_text(spark, files.join(entry, "ready"), "")

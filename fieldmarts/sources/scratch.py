@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from fieldmarts.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def is_single_process(spark: SparkSession) -> bool:
     master = spark.sparkContext.master
@@ -40,4 +45,22 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(df.sparkSession)
     df.write.parquet(folder)
+    _made_in_scope.get([]).append(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that `materialize` made within the block, and only those.
+
+    DataFrames that were built in the block may be unusable after it.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            system, path = files.resolve(spark, folder)
+            system.delete(path, True)

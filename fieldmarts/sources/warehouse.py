@@ -81,7 +81,7 @@ class Release(Snapshot):
         self.append(name, df)
 
     def append(self, name: str, df: DataFrame) -> None:
-        version = _new_version(name)
+        version = self._new_version(name)
         df.write.parquet(files.join(self.root, version))
         self._folders_of(name, df).setdefault(_WHOLE, []).append(version)
 
@@ -124,16 +124,19 @@ class Release(Snapshot):
 
     def reserve(self, name: str) -> str:
         """A new folder for something that isn't a table, such as a model."""
-        version = _new_version(name)
+        version = self._new_version(name)
         self.manifest["entries"][name] = {"folders": {_WHOLE: [version]}}
         return files.join(self.root, version)
 
+    def _new_version(self, name: str) -> str:
+        return f"{name}/{self.number}-{files.unique_name()}"
+
     def _folders_of(self, name: str, df: DataFrame) -> dict[str, list[str]]:
         entry = {"schema": df.schema.toNullable().jsonValue(), "folders": {}}
         return self.manifest["entries"].setdefault(name, entry)["folders"]
 
     def _write_partitions(self, name: str, df: DataFrame, partition: Column) -> dict[str, str]:
-        version = _new_version(name)
+        version = self._new_version(name)
         location = files.join(self.root, version)
         df.withColumn(_PART, partition).hint("rebalance", _PART).write.partitionBy(_PART).parquet(location)
         written = files.list_names(self.spark, location)
@@ -170,9 +173,10 @@ class Warehouse:
         return release.read(name)
 
     def superseded(self, keep_releases: int = 2) -> list[str]:
-        """Version folders that none of the latest releases uses. Ask while no job is writing."""
+        """Version folders that none of the latest releases uses, nor the one that is being prepared."""
+        kept = self._release_numbers()[-max(keep_releases, 1) :]
         in_use = set()
-        for number in self._release_numbers()[-keep_releases:]:
+        for number in kept:
             for entry in self._open(number).manifest["entries"].values():
                 for folders in entry["folders"].values():
                     in_use.update(tuple(folder.split("/")[:2]) for folder in folders)
@@ -180,7 +184,7 @@ class Warehouse:
             files.join(self.root, name, version)
             for name in files.list_names(self.spark, files.join(self.root))
             for version in files.list_names(self.spark, files.join(self.root, name))
-            if (name, version) not in in_use
+            if (name, version) not in in_use and int(version.split("-")[0]) <= max(kept, default=0)
         ]
 
     def _release_numbers(self) -> list[int]:
@@ -195,7 +199,3 @@ class Warehouse:
             return Snapshot(self.spark, self.root, 0, {"entries": {}, "marks": {}})
         manifest = json.loads(files.read_text(self.spark, self._manifest_path(number)))
         return Snapshot(self.spark, self.root, number, manifest)
-
-
-def _new_version(name: str) -> str:
-    return f"{name}/{files.unique_name()}"

@@ -81,7 +81,8 @@ def stream_failure_precursors(
 ) -> DataFrame:
     """Collect the readings of the 48 hours before each failure, as fresh examples for the risk model."""
     stream = Stream(spark, "failure_precursors", source, target, pace)
-    events = union_all([stream.arriving(PUMP_SENSORS).select(*_READING), stream.arriving(PUMP_FAILURES).select(*_FAILURE)])
+    readings, failures = stream.arriving(PUMP_SENSORS), stream.arriving(PUMP_FAILURES)
+    events = union_all([readings.select(*_READING), failures.select(*_FAILURE)])
     return stream.maintain(events, add_events).read(PAIRS)
 
 

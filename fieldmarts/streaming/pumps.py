@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from fieldmarts.functions.numeric import all_finite, null_non_finite
 from fieldmarts.functions.temporal import hours
 from fieldmarts.ml.failure import FOREST, RISK, RISK_MODEL, risk_examples
-from fieldmarts.ml.regression import fit_forest, predict
+from fieldmarts.ml.forest import fit_forest
+from fieldmarts.ml.regression import predict
 from fieldmarts.ml.store import load_model, save_model
-from fieldmarts.operators.cleaning import fill_missing
 from fieldmarts.plans.pumps.failures import read_pump_tables, readings_by_failure
 from fieldmarts.plans.pumps.readings import REPORTING_INTERVAL_HOURS
 from fieldmarts.schemas import PUMP_MEASURES, PUMP_SENSORS
@@ -51,12 +51,9 @@ def with_silence(board: DataFrame) -> DataFrame:
 
 def score_readings(model: PipelineModel, readings: DataFrame) -> DataFrame:
     """One row per reading, with a risk if it is complete. Works on tables and on streams."""
-    padded = fill_missing(
-        readings.withColumn("is_scored", F.coalesce(all_finite(PUMP_MEASURES), F.lit(False))),
-        dict.fromkeys(PUMP_MEASURES, 0.0),
-    )
-    risk = F.when(F.col("is_scored"), F.col(RISK.prediction))
-    return predict(model, padded, RISK).select("id", "pump_id", "ts", "is_scored", risk.alias(RISK.prediction))
+    is_complete = F.coalesce(all_finite(PUMP_MEASURES), F.lit(False))
+    risk = F.when(is_complete, F.col(RISK.prediction)).alias(RISK.prediction)
+    return predict(model, readings, RISK).select("id", "pump_id", "ts", is_complete.alias("is_scored"), risk)
 
 
 def stream_pump_state(spark: SparkSession, source: Location, target: Target = None, pace: Pace = CATCH_UP) -> DataFrame:

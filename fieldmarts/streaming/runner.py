@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fieldmarts.schemas import Table
 from fieldmarts.session import small_frame
 from fieldmarts.sources import files
+from fieldmarts.sources.scratch import scratch_scope
 from fieldmarts.sources.tables import ParquetFolder
 from fieldmarts.sources.warehouse import Release, Snapshot, Warehouse
 from fieldmarts.sources.workspace import Target, Workspace
@@ -61,7 +62,12 @@ class Stream:
 
     def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame], None]) -> None:
         """Hand each batch to a function for which a repeat of the batch is harmless."""
-        self._run(rows.writeStream.foreachBatch(lambda batch, _: handle(batch)))
+
+        def apply(batch: DataFrame, _: int) -> None:
+            with scratch_scope(self.spark):
+                handle(batch)
+
+        self._run(rows.writeStream.foreachBatch(apply))
 
     def maintain(self, rows: DataFrame, update: Callable[[Release, DataFrame], None], mode: str = "append") -> Snapshot:
         """Let each batch update the stream's tables, and return them as they are at the end.
@@ -71,7 +77,7 @@ class Stream:
         """
 
         def apply(batch: DataFrame, number: int) -> None:
-            with self.tables.release() as release:
+            with scratch_scope(self.spark), self.tables.release() as release:
                 if number > release.marks.get(_LAST_BATCH, -1):
                     update(release, batch)
                     release.marks[_LAST_BATCH] = number

@@ -36,7 +36,8 @@ def add_readings(release: Release, readings: DataFrame) -> None:
     )
 
     def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return _with_means(stored.unionByName(new).groupBy(*_WELL_DAY).agg(*[F.sum(each).alias(each) for each in _ADDITIVE]))
+        totals = [F.sum(name).alias(name) for name in _ADDITIVE]
+        return _with_means(stored.unionByName(new).groupBy(*_WELL_DAY).agg(*totals))
 
     release.merge(DAILY_TELEMETRY, _with_means(sums), F.col("feature_date"), add)
 
@@ -55,7 +56,8 @@ def stream_feed_to_lake(
     """Land each gauge message once, in its day folder or the quarantine; summarize both stores."""
     stream = Stream(spark, "feed_to_lake", source, target, pace)
     lake = stream.workspace.feed
-    stream.for_each_batch(stream.arriving(TELEMETRY_FEED), lambda feed: land_messages(feed, stream.standing(WELLS), lake))
+    feed = stream.arriving(TELEMETRY_FEED)
+    stream.for_each_batch(feed, lambda batch: land_messages(batch, stream.standing(WELLS), lake))
     return (
         landed_messages(spark, lake)
         .groupBy("outcome", F.col("ts").cast("date").alias("partition_date"))

@@ -56,7 +56,8 @@ def hostile_copy(source: str, folder: Path, seed: int = 7) -> str:
     chance = random.Random(seed)
     well = next(row["well_id"] for row in load_rows(source, schemas.WELLS) if row["status"] == schemas.ACTIVE)
     hot = dict.fromkeys(HOT_COLUMNS, "hot") | {"well_id": well, "pump_id": f"P-{well}"}
-    return write_source(folder, **{table.name: _spoil(load_rows(source, table), table, hot, chance) for table in TABLES})
+    spoiled = {table.name: _spoil(load_rows(source, table), table, hot, chance) for table in TABLES}
+    return write_source(folder, **spoiled)
 
 
 def _optional(table: Table) -> list[str]:
@@ -68,12 +69,13 @@ def _optional(table: Table) -> list[str]:
 
 
 def _spoil(rows: list[dict], table: Table, hot: Mapping[str, str], chance: random.Random) -> list[dict]:
-    crowded = dict(rows[len(rows) // 2])
+    middle = rows[len(rows) // 2]
+    crowded = {name: middle[name] for name in (table.time_column, "latitude", "longitude") if name in middle}
     for row in rows:
         if chance.random() < 1 / 3:
             row.update({name: value for name, value in hot.items() if name in table.columns[1:]})
             if chance.random() < 1 / 3:
-                row.update({name: crowded[name] for name in (table.time_column, "latitude", "longitude") if name in row})
+                row.update(crowded)
         for field in table.schema[1:]:
             draw = chance.random()
             if draw < 0.03 and field.name in _optional(table):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldmarts import jobs, schemas
 from fieldmarts.ml import delay, encoding
 from fieldmarts.ml.encoding import OneHot
-from fieldmarts.ml.regression import ForestSize
+from fieldmarts.ml.forest import ForestSize
 from fieldmarts.ml.store import load_model, read_report
 from fieldmarts.sources.workspace import Workspace
 from tests import datasets
@@ -59,18 +59,17 @@ def test_null_is_a_weather_and_unknown_weather_is_none(spark, tmp_path):
     past = trips(spark, [{"weather": weather, "delay_hours": hours} for weather, hours in delays.items()] * 40)
     delay.fit_delay_model(past, ForestSize(5, 3)).save(str(tmp_path / "model"))
     asked = trips(spark, [{"weather": weather, "distance_km": math.inf} for weather in (*delays, "hail")])
-    scored = {row.weather: row for row in delay.score_trips(PipelineModel.load(str(tmp_path / "model")), asked).collect()}
-    assert {weather: row.predicted_delay for weather, row in scored.items() if row.known_weather} == {None: 1, "null": 5, "": 9}
-    assert scored["hail"].predicted_delay == scored["unlabelled"].predicted_delay
+    scored = delay.score_trips(PipelineModel.load(str(tmp_path / "model")), asked)
+    assert_rows(scored.where("known_weather").select("weather", "predicted_delay"), list(delays.items())[:3])
+    assert scored.where("NOT known_weather").select("predicted_delay").distinct().count() == 1
 
 
 def test_the_pipeline_stages_encode_like_the_columns(spark):
     known = trips(spark, [{"weather": weather} for weather in (*datasets.ODD_TEXTS, None)])
     weather = OneHot.learn(known, "weather")
-    encoded = PipelineModel(weather.stages("vector")).transform(known.union(trips(spark, [{"weather": "hail"}])))
-    assert_rows(
-        encoded.select("weather", vector_to_array("vector")), encoded.select("weather", weather.indicators(weather.slot()))
-    )
+    asked = known.union(trips(spark, [{"weather": "hail"}])).withColumn(weather.words, F.expr(weather.words_sql))
+    encoded = weather.vectorizer().transform(asked).select("weather", vector_to_array(weather.vector))
+    assert_rows(encoded, asked.select("weather", weather.indicators(weather.slot())))
 
 
 def test_a_column_with_too_many_values_is_refused(spark, monkeypatch):

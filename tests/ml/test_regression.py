@@ -2,7 +2,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fieldmarts.ml.regression import ForestSize, Problem, error_figures, fit_forest, fit_linear, predict
+from fieldmarts.ml import forest
+from fieldmarts.ml.forest import ForestSize, fit_forest, predict_table
+from fieldmarts.ml.regression import Problem, error_figures, fit_linear, predict
 from tests.support import assert_rows
 
 PROBLEM = Problem(features=("a", "b", "c"), label="y", prediction="p", key=("id",))
@@ -20,6 +22,21 @@ def test_a_forest_is_the_same_under_any_partitioning(examples):
     assert_rows(predict(first, examples, PROBLEM), predict(second, examples, PROBLEM))
 
 
+@pytest.mark.parametrize("cell_limit", [10, 10_000], ids=["row by row", "by lookup"])
+def test_scoring_a_table_equals_scoring_its_rows(examples, monkeypatch, cell_limit):
+    monkeypatch.setattr(forest, "MAX_LOOKUP_CELLS", cell_limit)
+    model = fit_forest(examples, PROBLEM, SMALL)
+    gappy = examples.withColumn("a", F.when(F.col("id") % 3 > 0, F.col("a")))
+    assert_rows(predict_table(model, gappy, PROBLEM), predict(model, gappy, PROBLEM))
+
+
+def test_every_row_of_a_crowded_cell_counts(spark):
+    side = (F.col("id") % 2).cast("double")
+    crowd = spark.range(200_000).withColumns({**dict.fromkeys("abc", side), "y": 10 * side + F.col("id") % 5})
+    scored = predict(fit_forest(crowd, PROBLEM, SMALL), crowd.where("id < 2"), PROBLEM)
+    assert_rows(scored.select("a", "p"), [(0.0, 2.0), (1.0, 12.0)])
+
+
 def test_a_constant_label_is_predicted_exactly(examples):
     constant = examples.withColumn("y", F.lit(0.1))
     assert {row.p for row in predict(fit_forest(constant, PROBLEM, SMALL), constant, PROBLEM).collect()} == {0.1}

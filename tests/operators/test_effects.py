@@ -23,12 +23,14 @@ DESIGNS = {
 def test_effects_are_the_centred_least_squares_solution(spark, design):
     values = np.array([1000 + len(set(levels)) + CHANCE.gauss(0, 2) for levels in design])
     rows = [(*levels, value) for levels, value in zip(design, values)]
-    fitted = additive_effects(small_frame(spark, rows, "a string, b string, c string, y double"), FACTORS, "y").collect()
+    df = small_frame(spark, rows, "a string, b string, c string, y double")
+    fitted = additive_effects(df, FACTORS, "y").collect()
     effect = {(row.factor, row.level): row.adjusted_mean - values.mean() for row in fitted}
 
     indicators = pd.get_dummies(pd.DataFrame(design).fillna("missing")).to_numpy(float)
     best = indicators @ np.linalg.lstsq(indicators, values, rcond=None)[0]
-    assert [values.mean() + sum(map(effect.get, zip(FACTORS, levels))) for levels in design] == pytest.approx(best, abs=1e-6)
+    modelled = [values.mean() + sum(map(effect.get, zip(FACTORS, levels))) for levels in design]
+    assert modelled == pytest.approx(best, abs=1e-6)
     for factor in FACTORS:
         own = [row for row in fitted if row.factor == factor]
         assert sum(row.rows for row in own) == len(design)

@@ -40,7 +40,8 @@ def flood(nodes, edges):
 def blob(count, east_km, north_km, radius_km):
     """Points in a disc near 0° N 0° E."""
     polar = [(radius_km * CHANCE.random(), CHANCE.uniform(0, math.tau)) for _ in range(count)]
-    return [((north_km + r * math.sin(a)) * DEGREES_PER_KM, (east_km + r * math.cos(a)) * DEGREES_PER_KM) for r, a in polar]
+    planar = [(north_km + r * math.sin(angle), east_km + r * math.cos(angle)) for r, angle in polar]
+    return [(north * DEGREES_PER_KM, east * DEGREES_PER_KM) for north, east in planar]
 
 
 def test_components_of_chains_stars_and_random_edges(spark):

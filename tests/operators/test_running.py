@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fieldmarts.operators.ranking import descending, first_per_group, group_quantiles, with_average_rank, with_row_number
+from fieldmarts.operators.ranking import (
+    descending,
+    first_per_group,
+    group_quantiles,
+    with_average_rank,
+    with_row_number,
+)
 from fieldmarts.operators.running import highest, lowest, moments, running, total
 from fieldmarts.session import small_frame
 from tests.support import assert_rows, at, settings

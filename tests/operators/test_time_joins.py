@@ -54,10 +54,10 @@ def test_trailing(spark, include_start, include_end):
 def test_covering_totals(spark):
     chance = random.Random(5)
     probes = timeline(6, 900)
-    ranges = [
-        (key, ts, chance.choice([None, ts + timedelta(hours=chance.randrange(-2, 9))]), chance.choice([None, 0.1, -2.7]))
-        for _, key, ts in timeline(7, 400)
-    ]
+    ranges = []
+    for _, key, start in timeline(7, 400):
+        end = chance.choice([None, start + timedelta(hours=chance.randrange(-2, 9))])
+        ranges.append((key, start, end, chance.choice([None, 0.1, -2.7])))
     ranges += [("hot", at(3), at(5), 1e200), *[("a", at(1), at(30), 0.3)] * 2]
     expected = []
     for number, key, ts in probes:

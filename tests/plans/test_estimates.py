@@ -69,10 +69,10 @@ def test_repeating_and_reordering_trips_changes_no_fleet_count(spark, tiny, tmp_
     template = datasets.load_rows(tiny, schemas.DELIVERIES)[0]
     trips = [template | {"driver_id": str(number)} for number in range(30_000)]
     once, repeated = (
-        jobs.approx_fleet_counts(spark, datasets.write_source(tmp_path / name, deliveries=rows)).drop("deliveries_count")
+        jobs.approx_fleet_counts(spark, datasets.write_source(tmp_path / name, deliveries=rows))
         for name, rows in (("once", trips), ("repeated", trips[::-1] + trips[:999]))
     )
-    assert_rows(repeated, once)
+    assert_rows(repeated.drop("deliveries_count"), once.drop("deliveries_count"))
     assert once.first().drivers == pytest.approx(30_000, rel=0.05)
 
 
@@ -93,7 +93,10 @@ def test_delay_effects_leave_no_level_with_a_mean_error(spark, source):
     adjusted = {row[:2]: row.adjusted_delay for row in jobs.adjusted_delay_effects(spark, source).collect()}
     assert set(adjusted) == {(factor, level) for factor, column in DELAY_FACTORS.items() for level in trips[column]}
     mean = trips.delay_hours.mean()
-    effects = [np.array([adjusted[factor, level] - mean for level in trips[column]]) for factor, column in DELAY_FACTORS.items()]
+    effects = [
+        np.array([adjusted[factor, level] - mean for level in trips[column]])
+        for factor, column in DELAY_FACTORS.items()
+    ]
     errors = trips.delay_hours - mean - sum(effects)
     for column, effect in zip(DELAY_FACTORS.values(), effects):
         assert effect.sum() == pytest.approx(0, abs=1e-6)

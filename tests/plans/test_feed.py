@@ -29,7 +29,8 @@ VALUES = """
     "0000-01-01T00:00:00" "0001-01-01T00:00:00" "1582-10-10T00:00:00" "9999-12-31T23:59:59" "２０２５-04-01T06:00:00"
 """.split()
 
-WRAPPERS = ["%s", " \n\t%s\r ", "%s x", "%s,", "%s]", "%s}", "%s{}", "%s,{}", "[%s]", '%s,{"seal":1}]', "\ufeff%s", "%s\0"]
+WRAPPERS = ["%s", " \n\t%s\r ", "%s x", "%s,", "%s]", "%s}", "%s{}", "%s,{}", "[%s]"]
+WRAPPERS += ['%s,{"seal":1}]}', "\ufeff%s", "%s\0"]
 
 
 def payloads():
@@ -43,7 +44,7 @@ def payloads():
             yield f'{{"{key}":{chance.choice(VALUES)}, {TIME}, "{key}" : {value}}}'
     for _ in range(1500):
         place = chance.randrange(len(VALID))
-        yield VALID[:place] + chance.choice(['"', "\\", ",", ":", "{", "}", "]", "0", " ", "\t", "é", ""]) + VALID[place + 1 :]
+        yield VALID[:place] + chance.choice([*'"\\,:{}]0 \té', ""]) + VALID[place + 1 :]
 
 
 def refuse(constant):
@@ -84,7 +85,9 @@ def test_crafted_payloads(spark, tmp_path):
     messages = numbered(({"received_at": at(), "payload": payload} for payload in payloads()), "message_id")
     source = datasets.write_source(tmp_path, telemetry_feed=messages * 2, wells=[{"well_id": "W1"}])
     loaded = {row[0]: tuple(row) for row in jobs.telemetry_feed_load(spark, source).collect()}
-    assert [(messages[row[0] - 1]["payload"], loaded.get(row[0])) for row in expected_rows(source) if loaded.get(row[0]) != row] == []
+    for row in expected_rows(source):
+        assert loaded.pop(row[0]) == row, messages[row[0] - 1]["payload"]
+    assert not loaded
 
 
 @pytest.mark.parametrize("tables", ["ordinary", "hostile", "blank", "empty"])

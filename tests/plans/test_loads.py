@@ -83,7 +83,9 @@ def test_the_latest_report_wins_and_invalid_ones_are_quarantined(spark, tmp_path
         [(1, None, 2, "updated"), (2, None, 2, "updated"), (3, 1.0, None, "kept"), (None, 4.0, 3, "inserted")],
     )
     quarantine = Workspace(spark, tmp_path).tables.read("production_quarantine")
-    assert_rows(quarantine.select("report_id", "reason"), [(4, "unknown_well"), (5, "missing_well"), (6, "missing_date")])
+    assert_rows(
+        quarantine.select("report_id", "reason"), [(4, "unknown_well"), (5, "missing_well"), (6, "missing_date")]
+    )
 
 
 def test_a_lake_refresh_leaves_the_files_of_other_days_alone(spark, tiny, tmp_path):
@@ -141,6 +143,7 @@ def test_the_raw_tables_enforce_their_rules(spark, tmp_path, namespace):
     assert_rows(spark.sql(f"SELECT id FROM {namespace}.production"), [(1,), (3,), (4,)])
     assert_rows(
         rejected_rows(spark, tmp_path, schemas.PRODUCTION, namespace).select("id", "reason"),
-        [(0, "repeated_well_day"), (2, "repeated_well_day"), (5, "unknown_well"), (6, "too_long"), (None, "missing_value")]
+        [(5, "unknown_well"), (6, "too_long"), (None, "missing_value")]
+        + [(number, "repeated_well_day") for number in (0, 2)]
         + [(number, "repeated_key") for number in (3, 7, 7)],
     )

@@ -10,9 +10,10 @@ from fieldmarts.ml.training import reload_model
 from fieldmarts.plans.publishing import marts as mart_building
 from fieldmarts.plans.publishing import refresh
 from fieldmarts.plans.publishing.sql import BUILD_MARTS, FULL_REFRESH, MART_STATEMENTS
+from fieldmarts.sources.database import embedded_database
 from fieldmarts.sources.warehouse import Warehouse
 from fieldmarts.sources.workspace import Workspace
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, duck
 
 
 def stop(*_):
@@ -74,3 +75,16 @@ def test_the_metrics_are_what_the_saved_models_give(spark, tiny, tmp_path):
         "failure_detection": ["anomaly_rate", "samples"],
         "logistics_delay": ["mae", "rmse"],
     }
+
+
+def test_dashboard_sql_gives_the_same_over_the_marts_and_over_their_database_copies(spark, tiny, tmp_path):
+    database = embedded_database(spark, "marts")
+    jobs.full_refresh(spark, tiny, tmp_path, database=database)
+    for name in refresh.MARTS:
+        answer = jobs.sql_over_marts(spark, "no such source", tmp_path, f"SELECT * FROM marts.{name}")
+        assert_rows(answer, database.query(spark, f'SELECT * FROM "marts"."{name}"'))
+
+
+def test_only_table_names_lose_their_schema(spark, tiny):
+    sql = "SELECT 'raw.wells' AS text, count(raw.well_id) -- the well's count\nFROM RAW.Wells raw"
+    assert_rows(jobs.sql_over_marts(spark, tiny, sql=sql), [("raw.wells", len(duck(tiny).table("wells")))])

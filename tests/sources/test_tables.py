@@ -5,7 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from fieldmarts.schemas import WELL_TARGETS
-from fieldmarts.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_root
+from fieldmarts.session import in_parallel
+from fieldmarts.sources import files
+from fieldmarts.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_root, scratch_scope
 from fieldmarts.sources.tables import SchemaError, check_source, read_table
 from tests.datasets import arrow_table
 
@@ -35,6 +37,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(scratch_root(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_what_was_materialized_within_it(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inner = [materialize(earlier), *in_parallel(spark, materialize, [earlier])]
+    assert not any(files.exists(spark, file) for df in inner for file in df.inputFiles())
+    assert earlier.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -66,7 +66,9 @@ def test_superseded_versions_are_listed_and_kept(spark, warehouse):
     for count in range(3):
         warehouse.publish("mart", spark.range(count))
         locations.append(warehouse.snapshot().location("mart"))
-    assert warehouse.superseded(keep_releases=2) == locations[:1]
+    with warehouse.release() as release:
+        release.replace("mart", spark.range(9))
+        assert warehouse.superseded(keep_releases=2) == locations[:1]
     assert all(Path(location).is_dir() for location in locations)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldmarts import jobs, schemas
 from fieldmarts.ml.failure import RISK_MODEL
-from fieldmarts.ml.regression import ForestSize
+from fieldmarts.ml.forest import ForestSize
 from fieldmarts.plans.pumps.sql import FINITE_READINGS
 from fieldmarts.plans.telemetry.feed import landed_messages
 from fieldmarts.sources import files
@@ -104,7 +104,8 @@ def test_each_message_lands_once_across_batches_and_stops(spark, hostile, tmp_pa
     assert_rows(landed_messages(spark, Workspace(spark, tmp_path).feed), messages)
     groups = {}
     for _, outcome, _, ts, flow, *_, downtime in messages:
-        groups.setdefault((outcome, ts and ts.date()), []).append((1, flow is not None, downtime is not None, downtime or 0))
+        counts = (1, flow is not None, downtime is not None, downtime or 0)
+        groups.setdefault((outcome, ts and ts.date()), []).append(counts)
     assert_rows(summary, [(*key, *map(sum, zip(*counts))) for key, counts in groups.items()])
 
 
@@ -139,10 +140,12 @@ def test_streamed_risk_is_the_saved_model_s_batch_risk(spark, hostile, tmp_path)
 
     risk = dict(mart.select("id", "risk_score").collect())
     ids = [row["id"] for row in datasets.load_rows(hostile, schemas.PUMP_SENSORS)]
-    assert_rows(scores.select("id", "is_scored", "risk_score"), [(number, number in risk, risk.get(number)) for number in ids])
+    expected = [(number, number in risk, risk.get(number)) for number in ids]
+    assert_rows(scores.select("id", "is_scored", "risk_score"), expected)
     assert models.snapshot().location(RISK_MODEL) == saved
 
 
 def test_risk_scoring_trains_the_mart_s_model_if_none_is_saved(spark, tiny):
     scores = jobs.stream_risk_scoring(spark, tiny).where(F.col("is_scored"))
-    assert_rows(scores.select("id", "risk_score"), jobs.mart_failure_predictions(spark, tiny).select("id", "risk_score").distinct())
+    mart = jobs.mart_failure_predictions(spark, tiny)
+    assert_rows(scores.select("id", "risk_score"), mart.select("id", "risk_score").distinct())

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldmarts.schemas import Table
 from tests.datasets import TABLES, arrow_table
 
+Rows = DataFrame | Iterable[Sequence]
+
 START = datetime(2025, 3, 28)
 
 SPARK_TYPES = {
@@ -50,7 +52,7 @@ def duck(source: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence], ordered=False) -> None:
+def assert_rows(actual: Rows, expected: Rows, ordered: bool = False) -> None:
     """Equal rows with equal multiplicity; doubles agree to nine digits."""
     got, wanted = ([tuple(row) for row in (x.collect() if isinstance(x, DataFrame) else x)] for x in (actual, expected))
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
