@@ -6,7 +6,12 @@ from fieldmarts.ml.delay import (
     one_hot_features,
     score_new_deliveries,
 )
-from fieldmarts.ml.failure import failure_risk_backtest, isolation_scores, mart_failure_predictions
+from fieldmarts.ml.failure import (
+    failure_risk_backtest,
+    failure_risk_calibration,
+    isolation_scores,
+    mart_failure_predictions,
+)
 from fieldmarts.ml.flow import (
     flow_holdout_residuals,
     flow_linear_regression,
@@ -18,7 +23,12 @@ from fieldmarts.ml.forecast import next_day_flow_forecast
 from fieldmarts.ml.regimes import pump_operating_regimes
 from fieldmarts.ml.reports import actual_vs_predicted, anomaly_timeline, prediction_error_trend, pump_risk_summary
 from fieldmarts.ml.training import train_models
-from fieldmarts.plans.logistics.fleet import approx_fleet_counts, cost_vs_distance, delivery_scatter_sample
+from fieldmarts.plans.logistics.fleet import (
+    approx_fleet_counts,
+    cost_vs_distance,
+    delivery_scatter_sample,
+    duplicate_deliveries,
+)
 from fieldmarts.plans.logistics.inbox import delivery_inbox_load
 from fieldmarts.plans.logistics.kpis import (
     adjusted_delay_effects,
@@ -43,24 +53,27 @@ from fieldmarts.plans.production.totals import (
 )
 from fieldmarts.plans.publishing.analyst import sql_over_marts
 from fieldmarts.plans.publishing.databases import database_mart_publish
-from fieldmarts.plans.publishing.lake import lake_export, lake_range_read
+from fieldmarts.plans.publishing.lake import lake_audit, lake_export, lake_range_read
 from fieldmarts.plans.publishing.marts import build_marts
 from fieldmarts.plans.publishing.refresh import full_refresh
 from fieldmarts.plans.pumps.adjustments import adjust_readings
 from fieldmarts.plans.pumps.alarms import pump_baseline_anomalies
-from fieldmarts.plans.pumps.failures import mart_failures, next_failure_labels, pump_reliability
+from fieldmarts.plans.pumps.failures import mart_failures, next_failure_labels
+from fieldmarts.plans.pumps.maintenance import pump_reliability, pump_repair_times, pump_survival
 from fieldmarts.plans.pumps.readings import latest_readings, pump_coverage, pump_vibration_series, pump_well_context
 from fieldmarts.plans.pumps.warning_signs import alarm_threshold_sweep, failure_warning_lead, pre_failure_profile
 from fieldmarts.plans.quality.checks import check_columns, check_references, check_unique, column_stats
 from fieldmarts.plans.quality.loading import raw_tables_load
 from fieldmarts.plans.telemetry.cleaning import approx_median_imputation, clean_telemetry, drop_resent_readings
 from fieldmarts.plans.telemetry.feed import telemetry_feed_load
+from fieldmarts.plans.telemetry.health import feed_latency, gauge_faults, telemetry_drift
 from fieldmarts.plans.telemetry.ranges import approx_sensor_quantiles, repeated_outlier_clipping
 from fieldmarts.plans.telemetry.timeline import downtime_episodes, telemetry_gaps, telemetry_hourly_grid
 from fieldmarts.plans.wells.pads import well_pad_clusters
 from fieldmarts.plans.wells.performance import daily_telemetry, mart_ml_dataset, mart_well_kpi
 from fieldmarts.plans.wells.reports import (
     best_worst_well,
+    deferred_production,
     pressure_flow_heatmap,
     top_wells,
     well_daily_cycle,
@@ -92,6 +105,7 @@ __all__ = [
     "cost_vs_distance",
     "daily_telemetry",
     "database_mart_publish",
+    "deferred_production",
     "delay_factor_importance",
     "delivery_inbox_load",
     "delivery_scatter_sample",
@@ -99,14 +113,19 @@ __all__ = [
     "downtime_episodes",
     "driver_kpi",
     "drop_resent_readings",
+    "duplicate_deliveries",
     "failure_risk_backtest",
+    "failure_risk_calibration",
     "failure_warning_lead",
+    "feed_latency",
     "field_production_rollup",
     "flow_holdout_residuals",
     "flow_linear_regression",
     "flow_model_tuning",
     "full_refresh",
+    "gauge_faults",
     "isolation_scores",
+    "lake_audit",
     "lake_day_refresh",
     "lake_export",
     "lake_range_read",
@@ -135,7 +154,9 @@ __all__ = [
     "pump_coverage",
     "pump_operating_regimes",
     "pump_reliability",
+    "pump_repair_times",
     "pump_risk_summary",
+    "pump_survival",
     "pump_vibration_series",
     "pump_well_context",
     "raw_tables_load",
@@ -152,6 +173,7 @@ __all__ = [
     "stream_pump_state",
     "stream_risk_scoring",
     "stream_vibration_alerts",
+    "telemetry_drift",
     "telemetry_feed_load",
     "telemetry_gaps",
     "telemetry_hourly_grid",

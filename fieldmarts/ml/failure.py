@@ -93,6 +93,20 @@ def backtest_risk(readings: DataFrame, failures: DataFrame, cutoff: datetime, si
     return scored.select("id", "pump_id", "ts", FAILURE_LABEL, RISK.prediction)
 
 
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Predicted against observed failure rates, in equally wide bands of risk."""
+    band = F.least(F.floor(F.col(RISK.prediction) * bands), F.lit(bands - 1))
+    return (
+        scored.where(F.col(RISK.prediction).isNotNull())
+        .groupBy((band / bands).alias("risk_from"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.avg(RISK.prediction).alias("avg_risk"),
+            F.avg(FAILURE_LABEL).alias("failure_share"),
+        )
+    )
+
+
 def mart_failure_predictions(
     spark: SparkSession, source: Source, target: Target = None, size: ForestSize = FOREST
 ) -> DataFrame:
@@ -125,3 +139,8 @@ def failure_risk_backtest(
         report = {"cutoff": cutoff.isoformat(), "roc_auc": area_under_roc(scored, RISK)}
         write_report(models, "failure_risk_backtest", report)
     return scored
+
+
+def failure_risk_calibration(spark: SparkSession, source: Source, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
+    """Whether a risk score can be read as a probability, judged on readings that the model never saw."""
+    return calibration(backtest_risk(*read_pump_tables(spark, source), cutoff))

@@ -88,7 +88,8 @@ def trailing(
     )
     whole = [fold.combine(F.col(f"_early_{name}"), F.col(f"_late_{name}")).alias(name) for name, fold in folds.items()]
     # Behind a generator, the results aren't expanded into every later filter, which outgrows the JIT.
-    return swept.where(F.col("_side") == _PROBE).select(key, "_probe.*", F.inline(F.array(F.struct(*whole))))
+    answered = swept.where(F.col("_side") == _PROBE).select(key, "_probe.*", F.inline(F.array(F.struct(*whole))))
+    return answered.select(*probes.columns, *folds)
 
 
 def covering_totals(

@@ -5,7 +5,8 @@ from fieldmarts.schemas import DELIVERY_MEASURES
 
 _TRIPS = f"""
 SELECT *, cost_usd / nullif(distance_km, 0) AS cost_per_km
-FROM (SELECT delivery_id, route_id, driver_id, weather, {finite_columns(*DELIVERY_MEASURES)} FROM deliveries)
+FROM (SELECT delivery_id, route_id, driver_id, delivery_date, weather, {finite_columns(*DELIVERY_MEASURES)}
+      FROM deliveries)
 """
 
 MART_LOGISTICS = f"""
@@ -63,3 +64,10 @@ SELECT CASE grouping(month_start, delivery_date) WHEN 0 THEN 'day' WHEN 1 THEN '
 FROM (SELECT *, CAST(date_trunc('month', delivery_date) AS DATE) AS month_start FROM deliveries)
 GROUP BY ROLLUP (month_start, delivery_date)
 """
+
+DUPLICATE_DELIVERIES = f"""
+SELECT min(delivery_id) AS first_id, max(delivery_id) AS last_id, route_id, driver_id, delivery_date,
+       count(*) AS copies, (count(*) - 1) * cost_usd AS excess_cost_usd
+FROM ({_TRIPS}) GROUP BY route_id, driver_id, delivery_date, weather, {", ".join(DELIVERY_MEASURES)}
+HAVING count(*) > 1
+"""

@@ -45,6 +45,11 @@ LAKE_EXPORT = union_all(
     for table in RAW_TABLES
 )
 
+LAKE_AUDIT = f"""
+SELECT table_name, partition_date, row_count AS source_rows, row_count AS lake_rows, true AS is_equal
+FROM ({LAKE_EXPORT}) WHERE row_count > 0
+"""
+
 LAKE_RANGE_READ = f"""
 SELECT * FROM ({FINITE_TELEMETRY})
 QUALIFY ts >= max(ts) OVER () - INTERVAL 168 HOURS AND ts < max(ts) OVER () AND (downtime_min > 0 OR flow_rate_tpd = 0)

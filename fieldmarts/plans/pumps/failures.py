@@ -68,26 +68,6 @@ def with_failure_label(readings: DataFrame, failures: DataFrame) -> DataFrame:
     )
 
 
-def reliability(readings: DataFrame, failures: DataFrame) -> DataFrame:
-    """Per pump: its readings, distinct failures, mean time between them and most frequent cause."""
-    count = F.count_distinct("failure_ts")
-    activity = readings.groupBy("pump_id").agg(F.count("*").alias("readings"))
-    history = failures.groupBy("pump_id").agg(
-        count.alias("failures"),
-        F.max("failure_ts").alias("last_failure_ts"),
-        F.try_divide(hours_between(F.min("failure_ts"), F.max("failure_ts")), count - 1).alias("mtbf_hours"),
-    )
-    causes = (
-        failures.where(F.col("failure_type").isNotNull())
-        .groupBy("pump_id", "failure_type")
-        .agg(count.alias("times"))
-        .groupBy("pump_id")
-        .agg(F.min(F.struct(-F.col("times"), "failure_type"))["failure_type"].alias("main_cause"))
-    )
-    known = history.join(causes, "pump_id", "left")
-    return activity.join(known, "pump_id", "full").fillna(0, ["readings", "failures"])
-
-
 def read_pump_tables(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
     """The readings and the failures."""
     return read_table(spark, source, PUMP_SENSORS), read_table(spark, source, PUMP_FAILURES)
@@ -103,8 +83,3 @@ def mart_failures(spark: SparkSession, source: Source, target: Target = None) ->
 def next_failure_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Label every reading exactly once, by the next failure of its pump."""
     return nearest_failures(*read_pump_tables(spark, source))
-
-
-def pump_reliability(spark: SparkSession, source: Source) -> DataFrame:
-    """How often each pump fails, how long it lasts in between, and why it mostly fails."""
-    return reliability(*read_pump_tables(spark, source))

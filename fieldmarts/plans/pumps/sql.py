@@ -126,3 +126,24 @@ FROM ({FINITE_READINGS}) r
 LEFT JOIN sensor_adjustments a ON a.well_id = r.well_id AND a.start_ts <= r.ts AND r.ts < a.end_ts
 GROUP BY r.id, r.pump_id, r.well_id, r.ts, r.vibration_mm_s, r.temperature_c, r.current_a, r.rpm
 """
+
+PUMP_REPAIR_TIMES = f"""
+SELECT failure_id, f.pump_id, failure_type, failure_ts, min(r.ts) AS restart_ts,
+       {hours_between("failure_ts", "min(r.ts)")} AS repair_hours
+FROM pump_failures f LEFT JOIN ({FINITE_READINGS}) r ON r.pump_id = f.pump_id AND r.ts > failure_ts AND rpm > 0
+GROUP BY 1, 2, 3, 4
+"""
+
+PUMP_SURVIVAL = f"""
+WITH spans AS (
+    SELECT failure_ts, lead(failure_ts) OVER (PARTITION BY pump_id ORDER BY failure_ts) AS next_failure,
+           (SELECT max(ts) FROM pump_sensors r WHERE r.pump_id = f.pump_id) AS last_reading
+    FROM (SELECT DISTINCT pump_id, failure_ts FROM pump_failures) f
+), days AS (
+    SELECT CAST(floor({hours_between("failure_ts", "run_end")} / 24) AS INTEGER) AS run_days,
+           count(next_failure) AS failures, count(*) - count(next_failure) AS censored
+    FROM (SELECT *, coalesce(next_failure, last_reading) AS run_end FROM spans) WHERE run_end > failure_ts GROUP BY 1
+)
+SELECT run_days, at_risk, failures, censored, product(1 - failures / at_risk) OVER (ORDER BY run_days) AS survival
+FROM (SELECT *, CAST(sum(failures + censored) OVER (ORDER BY run_days DESC) AS BIGINT) AS at_risk FROM days)
+"""

@@ -59,3 +59,41 @@ FROM (SELECT well_id, lag(ts) OVER (PARTITION BY well_id ORDER BY ts) AS gap_sta
       FROM telemetry WHERE well_id IS NOT NULL)
 WHERE gap_end > gap_start + INTERVAL 1 HOUR
 """
+
+_GAUGE_VALUES = f"""
+SELECT well_id, CAST(ts AS DATE) AS reading_date, column_name, x
+FROM ({FINITE_TELEMETRY}) UNPIVOT INCLUDE NULLS (x FOR column_name IN ({", ".join(GAUGE_MEASURES)}))
+"""
+
+GAUGE_FAULTS = f"""
+WITH days AS (
+    SELECT well_id, column_name, reading_date, count(*) AS readings,
+           CASE WHEN count(*) >= 12 AND count(x) = 0 THEN 'dead'
+                WHEN count(x) >= 12 AND count(DISTINCT x) = 1 AND max(x) <> 0 THEN 'stuck' END AS fault
+    FROM ({_GAUGE_VALUES}) WHERE well_id IS NOT NULL GROUP BY 1, 2, 3
+), runs AS (
+    SELECT *, reading_date - CAST(row_number() OVER gauge AS INTEGER) AS run FROM days WHERE fault IS NOT NULL
+    WINDOW gauge AS (PARTITION BY well_id, column_name, fault ORDER BY reading_date)
+)
+SELECT well_id, column_name, fault, min(reading_date) AS first_date, max(reading_date) AS last_date,
+       CAST(sum(readings) AS BIGINT) AS readings
+FROM runs GROUP BY well_id, column_name, fault, run
+"""
+
+TELEMETRY_DRIFT = f"""
+WITH ranked AS (
+    SELECT *, rank() OVER (PARTITION BY column_name ORDER BY x) - 1 AS below,
+           count(*) OVER (PARTITION BY column_name) AS n
+    FROM ({_GAUGE_VALUES}) WHERE x IS NOT NULL
+), binned AS (
+    SELECT *, len([k FOR k IN range(1, 10) IF (n - 1) * k // 10 < below]) AS own_bin, unnest(range(10)) AS bin
+    FROM ranked
+), shares AS (
+    SELECT reading_date, column_name, count(*) AS value_count,
+           (count_if(own_bin = bin) + 0.5) / (count(*) + 5) AS today,
+           (sum(count_if(own_bin = bin)) OVER (PARTITION BY column_name, bin) + 0.5) / (max(n) + 5) AS usual
+    FROM binned GROUP BY reading_date, column_name, bin
+)
+SELECT reading_date, column_name, value_count, sum((today - usual) * ln(today / usual)) AS stability_index
+FROM shares GROUP BY 1, 2, 3
+"""

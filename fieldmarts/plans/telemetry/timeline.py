@@ -21,6 +21,10 @@ GRID_START = datetime(2025, 3, 18)
 GRID_END = datetime(2025, 4, 1)
 
 
+def by_well_hour(telemetry: DataFrame) -> GroupedData:
+    return telemetry.where(F.col("well_id").isNotNull()).groupBy("well_id", hour_number("ts").alias("hour"))
+
+
 def hourly_grid(wells: DataFrame, telemetry: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """One row per given well and hour from `start` up to `end`, carrying the flow over silent hours.
 
@@ -29,7 +33,7 @@ def hourly_grid(wells: DataFrame, telemetry: DataFrame, start: datetime, end: da
     """
     first, beyond = hour_number_of(start), hour_number_of(end)
     on_grid = telemetry.where((F.col("ts") >= local_time(start)) & (F.col("ts") < local_time(end)))
-    measured = _by_well_hour(on_grid).agg(
+    measured = by_well_hour(on_grid).agg(
         F.count("*").alias("readings"), F.avg(finite("flow_rate_tpd")).alias("avg_flow")
     )
     markers = wells.select("well_id", F.lit(first - 1).alias("hour"))
@@ -60,7 +64,7 @@ def hourly_grid(wells: DataFrame, telemetry: DataFrame, start: datetime, end: da
 
 def stoppages(telemetry: DataFrame) -> DataFrame:
     """Runs of consecutive hours with downtime. An hour counts its largest value, so resends don't add up."""
-    down = _by_well_hour(telemetry.where(F.col("downtime_min") > 0)).agg(F.max("downtime_min").alias("minutes"))
+    down = by_well_hour(telemetry.where(F.col("downtime_min") > 0)).agg(F.max("downtime_min").alias("minutes"))
     # Hour and position rise together exactly as long as no hour is skipped.
     run = F.col("hour") - F.row_number().over(Window.partitionBy("well_id").orderBy("hour"))
     return (
@@ -78,7 +82,7 @@ def stoppages(telemetry: DataFrame) -> DataFrame:
 
 def silences(telemetry: DataFrame) -> DataFrame:
     """Neighbouring readings more than an hour apart, which can only lie in different clock hours."""
-    edges = _by_well_hour(telemetry).agg(F.min("ts").alias("gap_end"), F.max("ts").alias("last_ts"))
+    edges = by_well_hour(telemetry).agg(F.min("ts").alias("gap_end"), F.max("ts").alias("last_ts"))
     gap_start = F.lag("last_ts").over(Window.partitionBy("well_id").orderBy("hour"))
     return (
         edges.select("well_id", gap_start.alias("gap_start"), "gap_end")
@@ -103,7 +107,3 @@ def downtime_episodes(spark: SparkSession, source: Source) -> DataFrame:
 def telemetry_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The periods in which a well's gauges sent nothing for more than an hour."""
     return silences(read_table(spark, source, TELEMETRY))
-
-
-def _by_well_hour(telemetry: DataFrame) -> GroupedData:
-    return telemetry.where(F.col("well_id").isNotNull()).groupBy("well_id", hour_number("ts").alias("hour"))

@@ -7,9 +7,11 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldmarts.functions.numeric import double, steady_mean
+from fieldmarts.functions.numeric import clamp, double, steady_mean
+from fieldmarts.functions.temporal import MINUTES_PER_DAY
 from fieldmarts.operators.ranking import descending, with_row_number
 from fieldmarts.plans.telemetry.cleaning import FLOW, clean_readings
+from fieldmarts.plans.telemetry.timeline import by_well_hour
 from fieldmarts.plans.wells.performance import daily_features, read_well_kpis, with_targets
 from fieldmarts.schemas import TELEMETRY, WELL_TARGETS
 from fieldmarts.sources.scratch import materialize
@@ -80,6 +82,25 @@ def daily_cycles(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def downtime_losses(cleaned: DataFrame) -> DataFrame:
+    """Per well, its downtime priced at its mean flow over the hours without any.
+
+    An hour counts its largest downtime, and at most 60 minutes, so resent readings don't add up.
+    """
+    minutes = clamp(F.max("downtime_min"), F.lit(0), F.lit(60))
+    running_flow = F.avg(F.when(F.col("minutes") == 0, F.col(FLOW)))
+    return (
+        by_well_hour(cleaned)
+        .agg(minutes.alias("minutes"), F.avg(FLOW).alias(FLOW))
+        .groupBy("well_id")
+        .agg(
+            (F.sum("minutes") / 60).alias("downtime_hours"),
+            running_flow.alias("running_flow_tpd"),
+            (running_flow * F.sum("minutes") / MINUTES_PER_DAY).alias("deferred_tons"),
+        )
+    )
+
+
 def well_leaderboard(spark: SparkSession, source: Source) -> DataFrame:
     """All well KPIs, best flow first, with places that stay the same from run to run."""
     return leaderboard(materialize(read_well_kpis(spark, source)))
@@ -105,3 +126,8 @@ def pressure_flow_heatmap(spark: SparkSession, source: Source, bins: int = 10) -
 def well_daily_cycle(spark: SparkSession, source: Source) -> DataFrame:
     """How strongly each well's flow swings with the time of day."""
     return daily_cycles(clean_readings(read_table(spark, source, TELEMETRY), [FLOW]))
+
+
+def deferred_production(spark: SparkSession, source: Source) -> DataFrame:
+    """The tons that downtime has cost each well, to send crews where a stoppage hurts most."""
+    return downtime_losses(clean_readings(read_table(spark, source, TELEMETRY), [FLOW]))

@@ -87,3 +87,11 @@ WITH RECURSIVE located AS (
 SELECT well_id, min(member) AS pad_id, count(*) AS pad_wells, coalesce(sum(tons), 0) AS pad_oil_tons
 FROM reached LEFT JOIN oil USING (member) GROUP BY well_id
 """
+
+DEFERRED_PRODUCTION = f"""
+SELECT well_id, sum(minutes) / 60 AS downtime_hours, avg(flow) FILTER (minutes = 0) AS running_flow_tpd,
+       avg(flow) FILTER (minutes = 0) * sum(minutes) / 1440 AS deferred_tons
+FROM (SELECT well_id, least(greatest(max(downtime_min), 0), 60) AS minutes, avg(flow_rate_tpd) AS flow
+      FROM ({CLEAN_TELEMETRY}) WHERE well_id IS NOT NULL GROUP BY well_id, date_trunc('hour', ts))
+GROUP BY well_id
+"""

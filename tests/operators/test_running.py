@@ -15,7 +15,7 @@ from fieldmarts.operators.ranking import (
 )
 from fieldmarts.operators.running import highest, lowest, moments, running, total
 from fieldmarts.session import small_frame
-from tests.support import assert_rows, at, settings
+from tests.support import assert_rows, at, final_plan, settings
 
 
 @pytest.fixture(scope="module")
@@ -105,5 +105,5 @@ def test_group_quantiles_agree_with_numpy(events, rows):
 
 def test_groups_are_thinned_before_the_shuffle(spark):
     first = first_per_group(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], [F.desc("id")], 2)
-    assert "Partial" in first._jdf.queryExecution().executedPlan().toString()
+    assert "row_number(), 2, Partial" in final_plan(first)
     assert_rows(first, [(99, 1), (97, 1), (98, 0), (96, 0)])

@@ -4,8 +4,10 @@ import json
 import math
 import random
 import re
+from collections import defaultdict
 from datetime import datetime
 
+import numpy as np
 import pytest
 
 from fieldmarts import jobs, schemas
@@ -115,3 +117,18 @@ def test_a_rerun_after_a_stop_adds_only_what_is_missing(spark, tiny, tmp_path, m
         Workspace(spark, tmp_path).feed.read(spark, feed.QUARANTINE).select("message_id", "reason", "payload"),
         [(*row[:2], payload[row[0]]) for row in expected_rows(tiny) if row[1] != "accepted"],
     )
+
+
+@pytest.mark.parametrize("tables", ["ordinary", "hostile", "empty"])
+def test_latency_per_day_of_receipt(spark, request, tables):
+    source = request.getfixturevalue(tables)
+    lags = defaultdict(dict)
+    for row in datasets.load_rows(source, schemas.TELEMETRY_FEED):
+        if expected_row(row["payload"], ())[0] in ("accepted", "unknown_well"):
+            lag = row["received_at"] - datetime.fromisoformat(json.loads(row["payload"])["ts"])
+            lags[row["received_at"].date()][row["message_id"]] = lag.total_seconds() / 3600
+    hours = {day: np.array(list(messages.values())) for day, messages in lags.items()}
+    assert_rows(
+        jobs.feed_latency(spark, source),
+        [(day, len(each), int((each > 1).sum()), *np.quantile(each, [0.5, 0.99, 1])) for day, each in hours.items()],
+    )

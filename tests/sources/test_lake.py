@@ -62,3 +62,13 @@ def test_a_rewrite_that_stops_midway_is_finished_from_the_journal(spark, lake, m
     assert ids(lake.read(spark, TELEMETRY)) == [2, 3, 4]
     lake.recover(spark, TELEMETRY)
     assert ids(lake.read(spark, TELEMETRY)) == [1, 2, 3, 4]
+
+
+def test_an_audit_finds_changed_missing_and_surplus_days(spark, tmp_path):
+    same, changed, surplus, missing = ({"id": day, "ts": at(24 * day), "pressure_bar": 1.0} for day in range(4))
+    exported = datasets.write_source(tmp_path / "then", telemetry=[same, changed, surplus])
+    moved = changed | {"pressure_bar": None, "temperature_c": 1.0}
+    current = datasets.write_source(tmp_path / "now", telemetry=[same, moved, missing])
+    jobs.lake_export(spark, exported, tmp_path)
+    audit = jobs.lake_audit(spark, current, tmp_path).orderBy("partition_date").drop("table_name", "partition_date")
+    assert_rows(audit, [(1, 1, True), (1, 1, False), (0, 1, False), (1, 0, False)], ordered=True)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import statistics
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -69,6 +70,14 @@ def assert_matches_sql(df: DataFrame, source: str, sql: str, ordered: bool = Fal
         assert_rows(df, expected.fetchall(), ordered)
 
 
+def final_plan(df: DataFrame) -> str:
+    """The physical plan as it ran, after adaptive changes."""
+    df.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def rmse(errors: Iterable[float]) -> float:
     return math.sqrt(statistics.fmean(error * error for error in errors))
 
