@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+# Adding this and taking it off again keeps only a double's digits down to 2^-20.
+_SPLITTER = 1.5 * 2**32
+
 
 def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
@@ -71,11 +74,22 @@ def sum_or_zero(column: Column | str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
-def steady_mean(column: Column | str) -> Column:
-    """A mean that is exact for constant values, so that stuck meters tie whatever their row counts."""
+def bounded_mean(column: Column | str) -> Column:
+    """A mean that rounding can't push out of the values' range, and so is exact for constant values."""
     return clamp(F.avg(column), F.min(column), F.max(column))
 
 
+def steady_mean(column: Column | str) -> Column:
+    """A `bounded_mean` that doesn't depend on the order of the rows, so that equal wells really tie.
+
+    Each value is split at 2^-20 into two parts, each of which adds up without rounding for ordinary
+    magnitudes and up to millions of rows.
+    """
+    value = as_column(column)
+    coarse = (value + _SPLITTER) - _SPLITTER
+    return clamp(F.try_divide(F.sum(coarse) + F.sum(value - coarse), F.count(value)), F.min(value), F.max(value))
+
+
 def weighted_mean(value: str, weight: str) -> Column:
     """The weighted mean over the rows that have a value."""
     return F.try_divide(

@@ -18,6 +18,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldmarts.functions.numeric import steady_mean
 from fieldmarts.ml.cells import fixed_layout, weighted_cells
 from fieldmarts.ml.encoding import OneHot
 from fieldmarts.ml.regression import FEATURES, Problem, derived_columns, predict, sql_double, untrained
@@ -71,7 +72,7 @@ def fit_forest(examples: DataFrame, problem: Problem, size: ForestSize) -> Pipel
         seed=SEED,
     )
     located = PipelineModel(locating).transform(examples)
-    cells = weighted_cells(located, cell, F.avg(problem.label).alias(problem.label), rows)
+    cells = weighted_cells(located, cell, steady_mean(problem.label).alias(problem.label), rows)
     # The bins' metadata calls them categories, which would make the trees ignore their order.
     vectors = PipelineModel(assembling).transform(cells).withMetadata(FEATURES, {})
     with fixed_layout(vectors, cell) as arranged:

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldmarts.functions.numeric import all_finite, steady_mean
+from fieldmarts.functions.numeric import all_finite, bounded_mean
 from fieldmarts.ml.cells import fixed_layout, weighted_cells
 from fieldmarts.ml.regression import FEATURES
 from fieldmarts.operators.sampling import SEED
@@ -76,7 +76,7 @@ def _settle(points: DataFrame, centres: list[Point], regimes: int) -> tuple[list
     share a cell, the point farthest from any mean founds another.
     """
     while True:
-        grouped = points.groupBy(_nearest(centres)).agg(*map(steady_mean, PUMP_MEASURES)).collect()
+        grouped = points.groupBy(_nearest(centres)).agg(*map(bounded_mean, PUMP_MEASURES)).collect()
         means = [tuple(row[1:]) for row in sorted(grouped)]
         farthest, restless = points.agg(
             F.max(F.struct(F.array_min(_squared_distances(means)), *PUMP_MEASURES)),

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldmarts.functions.numeric import steady_mean
+from fieldmarts.functions.numeric import bounded_mean
 from fieldmarts.ml import failure, flow
 from fieldmarts.plans.pumps.failures import FAILURE_LABEL
 from fieldmarts.sources.tables import Source
@@ -52,7 +52,7 @@ def risk_by_pump(predictions: DataFrame) -> DataFrame:
     return predictions.groupBy("pump_id").agg(
         F.count("*").alias("scored_rows"),
         F.sum(FAILURE_LABEL).alias("labelled_rows"),
-        steady_mean("risk_score").alias("avg_risk"),
+        bounded_mean("risk_score").alias("avg_risk"),
         F.max("risk_score").alias("max_risk"),
     )
 

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldmarts.functions.numeric import any_of, as_column, double, finite, steady_mean
+from fieldmarts.functions.numeric import any_of, as_column, bounded_mean, double, finite
 
 BUCKETS_PER_DOUBLING = 32
 BUCKETS_PER_PASS = 4096
@@ -83,7 +83,7 @@ def spread(df: DataFrame, column: str) -> Spread:
 
 def _spread_of(column: str) -> list[Column]:
     squares = F.coalesce(F.var_pop(column) * F.count(column), F.lit(0.0))
-    return [F.count(column).alias("size"), steady_mean(column).alias("mean"), squares.alias("squares")]
+    return [F.count(column).alias("size"), bounded_mean(column).alias("mean"), squares.alias("squares")]
 
 
 class Bucket(NamedTuple):

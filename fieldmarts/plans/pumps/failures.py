@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldmarts.functions.numeric import flag
 from fieldmarts.functions.temporal import hours, hours_between, period_number
+from fieldmarts.operators.fan_out import fan_out_join
 from fieldmarts.operators.time_joins import asof_join
 from fieldmarts.plans.pumps.alarms import with_alarm
 from fieldmarts.schemas import PUMP_FAILURES, PUMP_SENSORS
@@ -26,7 +27,7 @@ def within_horizon(hours_to_failure: Column) -> Column:
 def readings_by_failure(readings: DataFrame, failures: DataFrame) -> DataFrame:
     """Each flagged reading once per failure of its pump, at any time, or once if it never failed."""
     flagged = with_alarm(readings)
-    return flagged.join(failures.select("pump_id", "failure_ts"), "pump_id", "left").select(
+    return fan_out_join(flagged, failures.select("pump_id", "failure_ts"), ["pump_id"], "left").select(
         *flagged.columns, "failure_ts", hours_between("ts", "failure_ts").alias("hours_to_failure")
     )
 

@@ -35,16 +35,21 @@ def reliability(readings: DataFrame, failures: DataFrame) -> DataFrame:
 
 
 def repairs(readings: DataFrame, failures: DataFrame) -> DataFrame:
-    """Each failure with the first later reading in which its pump turns again, if there is one."""
+    """Each failure with the first later reading in which its pump turns again.
+
+    That is null unless the pump was also seen turning before, since otherwise it would only tell
+    when the pump's readings begin.
+    """
+    restart = F.when(F.col("before").isNotNull(), F.col("after.ts"))
     probes = failures.select("failure_id", "pump_id", "failure_type", F.col("failure_ts").alias("ts"))
     turning = readings.where(finite("rpm") > 0).select("pump_id", "ts", "id")
-    return asof_join(probes, turning, "pump_id", "ts", following="restart").select(
+    return asof_join(probes, turning, "pump_id", "ts", previous="before", following="after").select(
         "failure_id",
         "pump_id",
         "failure_type",
         F.col("ts").alias("failure_ts"),
-        F.col("restart.ts").alias("restart_ts"),
-        hours_between("ts", "restart.ts").alias("repair_hours"),
+        restart.alias("restart_ts"),
+        hours_between("ts", restart).alias("repair_hours"),
     )
 
 

@@ -128,10 +128,10 @@ GROUP BY r.id, r.pump_id, r.well_id, r.ts, r.vibration_mm_s, r.temperature_c, r.
 """
 
 PUMP_REPAIR_TIMES = f"""
-SELECT failure_id, f.pump_id, failure_type, failure_ts, min(r.ts) AS restart_ts,
-       {hours_between("failure_ts", "min(r.ts)")} AS repair_hours
-FROM pump_failures f LEFT JOIN ({FINITE_READINGS}) r ON r.pump_id = f.pump_id AND r.ts > failure_ts AND rpm > 0
-GROUP BY 1, 2, 3, 4
+SELECT *, {hours_between("failure_ts", "restart_ts")} AS repair_hours
+FROM (SELECT failure_id, f.pump_id, failure_type, failure_ts,
+             CASE WHEN min(r.ts) <= failure_ts THEN min(r.ts) FILTER (r.ts > failure_ts) END AS restart_ts
+      FROM pump_failures f LEFT JOIN ({FINITE_READINGS}) r ON r.pump_id = f.pump_id AND rpm > 0 GROUP BY 1, 2, 3, 4)
 """
 
 PUMP_SURVIVAL = f"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldmarts.functions.numeric import finite
 from fieldmarts.functions.temporal import hours, hours_between
+from fieldmarts.operators.fan_out import fan_out_join
 from fieldmarts.operators.frames import union_all
 from fieldmarts.plans.pumps.failures import HORIZON_HOURS
 from fieldmarts.schemas import PUMP_FAILURES, PUMP_MEASURES, PUMP_SENSORS
@@ -39,8 +40,7 @@ def precursor_pairs(readings: DataFrame, failures: DataFrame) -> DataFrame:
     start = F.col("failure_ts") - hours(HORIZON_HOURS)
     spans = failures.withColumn("day", F.explode(F.sequence(start.cast("date"), day_of(PUMP_FAILURES))))
     return (
-        readings.withColumn("day", day_of(PUMP_SENSORS))
-        .join(spans, ["pump_id", "day"])
+        fan_out_join(readings.withColumn("day", day_of(PUMP_SENSORS)), spans, ["pump_id", "day"], "inner")
         .where(F.col("ts").between(start, F.col("failure_ts")))
         .select(
             "failure_id",

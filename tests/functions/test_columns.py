@@ -1,4 +1,5 @@
 import math
+import random
 from datetime import datetime
 
 import pytest
@@ -22,6 +23,15 @@ def test_the_mean_of_equal_values_is_that_value(spark):
     assert {row.mean for row in means.collect()} == {47.3}
 
 
+def test_a_steady_mean_is_the_same_in_any_order(spark):
+    chance = random.Random(1)
+    values = [round(chance.uniform(0, 200), 2) for _ in range(300)]
+    rows = [(group, value) for group in range(40) for value in chance.sample(values, len(values))]
+    means = small_frame(spark, rows, "g int, x double").groupBy("g").agg(numeric.steady_mean("x"), F.avg("x")).collect()
+    assert {row[1] for row in means} == {math.fsum(values) / len(values)}
+    assert len({row[2] for row in means}) > 1
+
+
 def test_weighted_mean_ignores_the_weight_of_missing_values(spark):
     rows = small_frame(spark, [(1.0, 1), (4.0, 2), (None, 100)], "x double, w int")
     assert_rows(rows.agg(numeric.weighted_mean("x", "w")), [(3.0,)])
