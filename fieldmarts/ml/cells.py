@@ -17,19 +17,16 @@ MIN_PARTITIONS = 8
 _HEAVY_SHARE = 1 / 2048
 
 
-def weighted_cells(rows: DataFrame, cell: Sequence[str], summary: Column, row_count: int) -> DataFrame:
-    """Rows aggregated per cell, with their number as `weight`, stored.
+def weighted_cells(rows: DataFrame, cell: Sequence[str], summary: Column) -> DataFrame:
+    """Rows aggregated per cell, with their number as `weight`.
 
     Spark ML's random draws ignore weights. So a heavy cell is entered as several equal ones, and
     neither a bootstrap nor a choice of starting points overlooks it.
     """
-    copies = F.least(F.col("size"), F.ceil(F.col("size") / (row_count * _HEAVY_SHARE))).cast("int")
-    return materialize(
-        rows.groupBy(*cell)
-        .agg(summary, F.count("*").alias("size"))
-        .withColumn("weight", F.explode(F.array_repeat(F.col("size") / copies, copies)))
-        .drop("size")
-    )
+    cells = materialize(rows.groupBy(*cell).agg(summary, F.count("*").alias("size")))
+    total = cells.agg(F.sum("size")).collect()[0][0] or 1
+    copies = F.least(F.col("size"), F.ceil(F.col("size") / (total * _HEAVY_SHARE))).cast("int")
+    return cells.withColumn("weight", F.explode(F.array_repeat(F.col("size") / copies, copies))).drop("size")
 
 
 @contextmanager

@@ -86,7 +86,7 @@ def area_under_roc(scored: DataFrame, problem: Problem) -> float | None:
 def backtest_risk(readings: DataFrame, failures: DataFrame, cutoff: datetime, size: ForestSize = FOREST) -> DataFrame:
     """Score the readings from `cutoff` on with a forest whose labels were all known by then."""
     problem = replace(RISK, key=("id",))
-    examples = with_failure_label(readings.where(all_finite(PUMP_MEASURES)), failures)
+    examples = materialize(with_failure_label(readings.where(all_finite(PUMP_MEASURES)).drop("well_id"), failures))
     past = examples.where(F.col("ts") < local_time(cutoff - timedelta(hours=HORIZON_HOURS)))
     future = examples.where(F.col("ts") >= local_time(cutoff))
     scored = predict_table(fit_forest(past, problem, size), future, problem)

@@ -1,4 +1,4 @@
-"""Random regression forests whose training cost doesn't grow with the table.
+"""Random regression forests that are grown on a summary of bounded size.
 
 Spark ML caches every row with a bootstrap count per tree and revisits all of them for each level,
 although its trees see features only as bins. Rows that fall into the same bins are interchangeable:
@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -50,11 +51,11 @@ def fit_forest(examples: DataFrame, problem: Problem, size: ForestSize) -> Pipel
     The model scores any row: a missing number counts as the median, and unknown text belongs to no
     category. The same examples give the same model, however they are partitioned.
     """
-    rows, low, high = examples.agg(F.count("*"), F.min(problem.label), F.max(problem.label)).collect()[0]
-    if not rows:
+    sample = keyed_sample(examples, problem.key, problem.features, EDGE_SAMPLE_ROWS).toArrow()
+    if not sample.num_rows:
         return untrained(problem)
     categories = [OneHot.learn(examples, column) for column in problem.categories]
-    locating = _locating(examples, problem, categories, size.bins)
+    locating = _locating(sample, problem, categories, size.bins)
     bins = locating[-1].getOutputCols()
     cell = [*bins, *(each.words for each in categories)]
     assembling = [
@@ -72,12 +73,13 @@ def fit_forest(examples: DataFrame, problem: Problem, size: ForestSize) -> Pipel
         seed=SEED,
     )
     located = PipelineModel(locating).transform(examples)
-    cells = weighted_cells(located, cell, steady_mean(problem.label).alias(problem.label), rows)
+    cells = weighted_cells(located, cell, steady_mean(problem.label).alias(problem.label))
     # The bins' metadata calls them categories, which would make the trees ignore their order.
     vectors = PipelineModel(assembling).transform(cells).withMetadata(FEATURES, {})
     with fixed_layout(vectors, cell) as arranged:
         forest = estimator.fit(arranged)
     # A mean of labels can leave their range by a rounding error.
+    low, high = cells.agg(F.min(problem.label), F.max(problem.label)).collect()[0]
     in_range = f"least(greatest(_tree_mean, {sql_double(low)}), {sql_double(high)})"
     return PipelineModel([*locating, *assembling, forest, derived_columns({problem.prediction: in_range})])
 
@@ -98,9 +100,8 @@ def predict_table(model: PipelineModel, df: DataFrame, problem: Problem) -> Data
     return located.join(F.broadcast(scores), cell, "left").select(*df.columns, problem.prediction)
 
 
-def _locating(examples: DataFrame, problem: Problem, categories: list[OneHot], bins: int) -> list[Transformer]:
-    """The two stages that put a row into its cell. Only medians and bin edges come from a sample."""
-    sample = keyed_sample(examples, problem.key, problem.features, EDGE_SAMPLE_ROWS).toArrow()
+def _locating(sample: pa.Table, problem: Problem, categories: list[OneHot], bins: int) -> list[Transformer]:
+    """The two stages that put a row into its cell. Only medians and bin edges come from the sample."""
     filling, splits = {}, []
     for name in problem.features:
         values = sample[name].to_numpy().astype(float)

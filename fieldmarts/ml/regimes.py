@@ -36,8 +36,8 @@ def operating_regimes(readings: DataFrame, regimes: int = REGIMES) -> DataFrame:
     figures = spreads(complete, PUMP_MEASURES)
     points = complete.withColumns({name: F.zeroifnull(each.z(name)) for name, each in figures.items()})
     centres = means = [(0.0,) * len(PUMP_MEASURES)]
-    if count := figures[PUMP_MEASURES[0]].count:
-        centres, means = _settle(points, _initial_centres(points, count, regimes), regimes)
+    if figures[PUMP_MEASURES[0]].count:
+        centres, means = _settle(points, _initial_centres(points, regimes), regimes)
     ordered = sorted(range(len(means)), key=lambda index: means[index])
     nearest = F.col("nearest")
     return points.withColumn("nearest", _nearest(centres)).select(
@@ -54,11 +54,11 @@ def pump_operating_regimes(spark: SparkSession, source: Source, regimes: int = R
     return operating_regimes(read_table(spark, source, PUMP_SENSORS), regimes)
 
 
-def _initial_centres(points: DataFrame, count: int, regimes: int) -> list[Point]:
+def _initial_centres(points: DataFrame, regimes: int) -> list[Point]:
     """The best of several k-means runs on weighted grid cells, which spares the table their iterations."""
     cell = {f"{name}_cell": F.floor(F.col(name) / GRID_STEP) for name in PUMP_MEASURES}
     middle = F.array(*map(F.avg, PUMP_MEASURES)).alias("middle")
-    cells = weighted_cells(points.withColumns(cell), list(cell), middle, count)
+    cells = weighted_cells(points.withColumns(cell), list(cell), middle)
     with fixed_layout(cells.withColumn(FEATURES, array_to_vector("middle")), list(cell)) as arranged:
 
         def run(seed: int) -> KMeansModel:

@@ -43,23 +43,27 @@ def winning_reports(inbox: DataFrame, wells: DataFrame) -> DataFrame:
     return winners.join(wells, "well_id", "left_semi").select(*WELL_DAY, "latest.*")
 
 
-def merge_reports(production: DataFrame, winners: DataFrame) -> DataFrame:
+def merge_reports(production: DataFrame, winners: DataFrame, days: list[date]) -> DataFrame:
     """Overwrite the amounts of matching rows and insert the other reports, which have no `id`.
 
     Every row remembers the report that it came from. Merging into such rows applies only newer
     reports, so reports may come in any order and any number of times. A left join and an anti join
-    stand in for a full join, whose hot keys Spark couldn't split.
+    stand in for a full join, whose hot keys Spark couldn't split. Only the rows of `days`, the
+    winners' days, enter them.
     """
     stored = union_all([production, winners.limit(0)])
+    is_touched = F.col("prod_date").isin(days)
+    touched = stored.where(is_touched)
     fields = (*PRODUCTION_AMOUNTS, *_VERSION)
     report = F.col("report")
     is_newer = F.struct(*[report[name].alias(name) for name in _VERSION]) > F.struct(*_VERSION)
     updated = (
-        stored.join(winners.select(*WELL_DAY, F.struct(*fields).alias("report")), WELL_DAY, "left")
+        touched.join(winners.select(*WELL_DAY, F.struct(*fields).alias("report")), WELL_DAY, "left")
         .withColumns({name: F.when(is_newer, report[name]).otherwise(F.col(name)) for name in fields})
         .select(stored.columns)
     )
-    return union_all([updated, winners.join(production.select(WELL_DAY).distinct(), WELL_DAY, "left_anti")])
+    inserted = winners.join(touched.select(WELL_DAY).distinct(), WELL_DAY, "left_anti")
+    return union_all([stored.where(~is_touched), updated, inserted])
 
 
 def upsert_reports(release: Release, production: DataFrame, inbox: DataFrame, wells: DataFrame) -> list[date] | None:
@@ -70,13 +74,11 @@ def upsert_reports(release: Release, production: DataFrame, inbox: DataFrame, we
     """
     release.append_unseen(QUARANTINE, invalid_reports(inbox, wells))
     winners = materialize(winning_reports(inbox, wells))
-    days = None
-    if PRODUCTION.name in release:
-        days = distinct_days(winners, "prod_date")
-        production = release.read(PRODUCTION.name, days)
-    merged = null_non_finite(merge_reports(production, winners))
-    release.replace_partitions(PRODUCTION.name, merged, F.col("prod_date"))
-    return days
+    days = distinct_days(winners, "prod_date")
+    is_stored = PRODUCTION.name in release
+    merged = merge_reports(release.read(PRODUCTION.name, days) if is_stored else production, winners, days)
+    release.replace_partitions(PRODUCTION.name, null_non_finite(merged), F.col("prod_date"))
+    return days if is_stored else None
 
 
 def compare_totals(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -110,7 +112,7 @@ def lake_day_refresh(spark: SparkSession, source: Source, target: Target = None)
 
     winners = _read_winners(spark, source)
     days = distinct_days(winners, "prod_date")
-    lake.rewrite(merge_reports(lake.read_days(spark, PRODUCTION, days), winners), PRODUCTION)
+    lake.rewrite(merge_reports(lake.read_days(spark, PRODUCTION, days), winners, days), PRODUCTION)
     return (
         lake.read_with_day(spark, PRODUCTION)
         .groupBy(F.col(DAY).alias("partition_date"))
@@ -127,8 +129,9 @@ def mart_production_restatement(spark: SparkSession, source: Source, target: Tar
     marts = Workspace(spark, target).marts
     production = read_table(spark, source, PRODUCTION)
     old = marts.publish("mart_production", daily_totals(production))
-    new = marts.publish("mart_production", daily_totals(merge_reports(production, _read_winners(spark, source))))
-    return compare_totals(old, new)
+    winners = _read_winners(spark, source)
+    merged = merge_reports(production, winners, distinct_days(winners, "prod_date"))
+    return compare_totals(old, marts.publish("mart_production", daily_totals(merged)))
 
 
 def _read_winners(spark: SparkSession, source: Source) -> DataFrame:

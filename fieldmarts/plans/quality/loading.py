@@ -65,7 +65,8 @@ def load_table(rows: DataFrame, table: Table, target: Location, namespace: str,
         if _REJECTED in quarantine:
             rejected = _not_in(rejected, quarantine.read(_REJECTED), table)
         quarantine.append(_REJECTED, rejected)
-    valid.write.insertInto(name)
+    files.append_parquet(valid.select(table.columns).write, location)
+    spark.catalog.refreshTable(name)
     return reader.parquet(location)
 
 

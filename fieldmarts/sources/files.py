@@ -1,4 +1,4 @@
-"""Listings and small text files on any Hadoop file system (local, HDFS, S3A and so on)."""
+"""Listings, small text files and appends on any Hadoop file system (local, HDFS, S3A and so on)."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import os
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 Location = str | os.PathLike
 
@@ -65,3 +65,13 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
     if system.exists(path) or not system.rename(draft, path):
         raise FileExistsError(location)
+
+
+def append_parquet(writer: DataFrameWriter, location: str) -> None:
+    """Append to a folder.
+
+    Hadoop's committer would also publish the finished tasks that a killed job has left there under
+    the same attempt number, so every append takes a number of its own.
+    """
+    attempt = uuid.uuid4().int % 2**31
+    writer.mode("append").option("mapreduce.job.application.attempt.id", attempt).parquet(location)

@@ -84,7 +84,7 @@ class Lake:
             writer.parquet(self.path(table))
 
     def append(self, df: DataFrame, table: Table) -> None:
-        _by_day(df, table).mode("append").parquet(self.path(table))
+        files.append_parquet(_by_day(df, table), self.path(table))
 
     def rewrite(self, df: DataFrame, table: Table) -> None:
         """Like `write`, for rows that were computed from the very days that they replace.

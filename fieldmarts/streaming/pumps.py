@@ -16,6 +16,7 @@ from fieldmarts.plans.pumps.failures import read_pump_tables, readings_by_failur
 from fieldmarts.plans.pumps.readings import REPORTING_INTERVAL_HOURS
 from fieldmarts.schemas import PUMP_MEASURES, PUMP_SENSORS
 from fieldmarts.sources.files import Location
+from fieldmarts.sources.scratch import materialize
 from fieldmarts.sources.warehouse import Release
 from fieldmarts.sources.workspace import Target
 from fieldmarts.streaming.runner import CATCH_UP, Pace, Stream, bucket_of
@@ -74,5 +75,6 @@ def stream_risk_scoring(
     with stream.workspace.models.release() as models:
         if RISK_MODEL not in models:
             examples = risk_examples(readings_by_failure(*read_pump_tables(spark, source)))
-            save_model(models, RISK_MODEL, fit_forest(examples, RISK, FOREST))
+            needed = materialize(examples.select(*RISK.key, *RISK.features, RISK.label))
+            save_model(models, RISK_MODEL, fit_forest(needed, RISK, FOREST))
     return stream.append(score_readings(load_model(models, RISK_MODEL), stream.arriving(PUMP_SENSORS)), "scores")

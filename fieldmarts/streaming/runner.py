@@ -44,6 +44,7 @@ class Stream:
         self.source = ParquetFolder(source)
         self.workspace = Workspace(spark, target)
         self.folder = self.workspace.path("streams", name)
+        self.checkpoint = files.join(self.folder, "checkpoint")
         self.tables = Warehouse(spark, files.join(self.folder, "tables"))
         self.pace = pace
 
@@ -75,6 +76,8 @@ class Stream:
         The batch's number is published in the same release as its changes. A batch that is replayed
         after a stop is therefore recognised if it took effect, and otherwise has left no trace.
         """
+        if _LAST_BATCH in self.tables.snapshot().marks and not files.exists(self.spark, self.checkpoint):
+            raise FileNotFoundError(f"{self.checkpoint} is gone, so the tables can't be continued; use a new target")
 
         def apply(batch: DataFrame, number: int) -> None:
             with scratch_scope(self.spark), self.tables.release() as release:
@@ -93,7 +96,7 @@ class Stream:
 
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
-        query = writer.option("checkpointLocation", files.join(self.folder, "checkpoint")).trigger(**trigger).start()
+        query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:

@@ -71,4 +71,5 @@ def test_a_hot_pump_is_split_over_tasks(spark, join):
 def test_a_hot_well_day_is_split_over_tasks(spark):
     with settings(spark, MINIATURE_CLUSTER):
         winners = winning_reports(lopsided(spark, schemas.PRODUCTION_INBOX), lopsided(spark, schemas.WELLS, rows=3))
-        assert "skew=true" in final_plan(merge_reports(lopsided(spark, schemas.PRODUCTION), materialize(winners)))
+        merged = merge_reports(lopsided(spark, schemas.PRODUCTION), materialize(winners), [at().date()])
+        assert "skew=true" in final_plan(merged)

@@ -1,6 +1,7 @@
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from fieldmarts import jobs
@@ -72,3 +73,11 @@ def test_an_audit_finds_changed_missing_and_surplus_days(spark, tmp_path):
     jobs.lake_export(spark, exported, tmp_path)
     audit = jobs.lake_audit(spark, current, tmp_path).orderBy("partition_date").drop("table_name", "partition_date")
     assert_rows(audit, [(1, 1, True), (1, 1, False), (0, 1, False), (1, 0, False)], ordered=True)
+
+
+def test_an_append_ignores_the_finished_tasks_of_a_killed_job(spark, lake):
+    leftover = Path(lake.path(TELEMETRY), "_temporary/0/task_20250328_0001_m_000000/date=2025-03-28")
+    leftover.mkdir(parents=True)
+    pq.write_table(datasets.arrow_table(TELEMETRY, [{"id": 1, "ts": at(1)}]), leftover / "part-00000.parquet")
+    lake.append(readings(spark, {1: at(1)}), TELEMETRY)
+    assert ids(lake.read(spark, TELEMETRY)) == [1]

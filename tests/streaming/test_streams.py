@@ -1,6 +1,8 @@
 """A stream's result doesn't depend on the order of arrival, on batch boundaries or on stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,6 +17,7 @@ from fieldmarts.plans.pumps.sql import FINITE_READINGS
 from fieldmarts.plans.telemetry.feed import landed_messages
 from fieldmarts.sources import files
 from fieldmarts.sources.lake import Lake
+from fieldmarts.sources.warehouse import Warehouse
 from fieldmarts.sources.workspace import Workspace
 from fieldmarts.streaming import sql
 from fieldmarts.streaming.alerts import add_alarms
@@ -54,7 +57,9 @@ class Arrivals:
     def deliver(self, *parts: int) -> str:
         for place, tables in self.pending.items():
             for part in parts:
-                pq.write_table(tables[part], place / f"{part}.parquet")
+                # A running stream must not see a file before it is complete.
+                pq.write_table(tables[part], place / ".arriving")
+                (place / ".arriving").rename(place / f"{part}.parquet")
         return self.source
 
 
@@ -149,3 +154,28 @@ def test_risk_scoring_trains_the_mart_s_model_if_none_is_saved(spark, tiny):
     scores = jobs.stream_risk_scoring(spark, tiny).where(F.col("is_scored"))
     mart = jobs.mart_failure_predictions(spark, tiny)
     assert_rows(scores.select("id", "risk_score"), mart.select("id", "risk_score").distinct())
+
+
+def test_tables_are_not_continued_without_their_checkpoint(spark, tiny, tmp_path):
+    with Warehouse(spark, tmp_path / "streams/daily_telemetry/tables").release() as release:
+        release.marks["last_batch"] = 3
+    with pytest.raises(FileNotFoundError, match="can't be continued"):
+        jobs.stream_daily_telemetry(spark, tiny, tmp_path)
+
+
+def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, tiny, tmp_path):
+    arrivals = Arrivals(tiny, tmp_path / "source", [schemas.TELEMETRY])
+    commits = tmp_path / "streams/daily_telemetry/checkpoint/commits"
+    with ThreadPoolExecutor() as pool:
+        run = pool.submit(jobs.stream_daily_telemetry, spark, arrivals.source, tmp_path, Pace(interval="1 second"))
+        try:
+            for part in range(PARTS):
+                arrivals.deliver(part)
+                deadline = time.monotonic() + 120
+                while not (commits / str(part)).exists():
+                    assert time.monotonic() < deadline and not run.done()
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_matches_sql(run.result(), tiny, sql.STREAM_DAILY_TELEMETRY)
