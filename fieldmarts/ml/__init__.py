@@ -1 +1 @@
-"""Models for daily flow, pump failures and delivery delay, and the jobs that train and judge them."""
+"""Models for daily flow, pump failures and delivery delay, and the jobs that train and evaluate them."""

@@ -142,5 +142,5 @@ def failure_risk_backtest(
 
 
 def failure_risk_calibration(spark: SparkSession, source: Source, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
-    """Whether a risk score can be read as a probability, judged on readings that the model never saw."""
+    """Whether a risk score can be read as a probability, going by readings that the model never saw."""
     return calibration(backtest_risk(*read_pump_tables(spark, source), cutoff))

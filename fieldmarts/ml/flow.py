@@ -81,7 +81,7 @@ def cross_validate(dataset: DataFrame, forests: Sequence[ForestSize], folds: int
     dealt = with_row_number(wells, [lot("well_id"), "well_id"], "turn")
     examples = materialize(complete.join(dealt, "well_id"))
 
-    def judge(size: ForestSize | None) -> tuple:
+    def evaluate(size: ForestSize | None) -> tuple:
         def errors_in(fold: int) -> dict:
             split = examples.withColumn("is_test", F.col("turn") % folds == fold)
             training = split.where(~F.col("is_test"))
@@ -92,10 +92,10 @@ def cross_validate(dataset: DataFrame, forests: Sequence[ForestSize], folds: int
         shape = ("RandomForest", size.trees, size.depth) if size else ("LinearRegression", None, None)
         return (*shape, folds, statistics.fmean(mae), statistics.stdev(rmse), statistics.fmean(rmse))
 
-    judged = sorted(in_parallel(spark, judge, [None, *forests] if folds > 1 else []), key=lambda row: row[-1])
+    ranking = sorted(in_parallel(spark, evaluate, [None, *forests] if folds > 1 else []), key=lambda row: row[-1])
     return small_frame(
         spark,
-        [(*row, place == 0) for place, row in enumerate(judged)],
+        [(*row, place == 0) for place, row in enumerate(ranking)],
         "model string, trees int, max_depth int, folds int, "
         "mean_mae double, rmse_stddev double, mean_rmse double, is_best boolean",
     )

@@ -40,7 +40,9 @@ def additive_effects(df: DataFrame, factors: Mapping[str, str], value: str) -> D
     )
     overall = _factor_means(levels, "raw_mean", len(factors))
     start = levels.select("id", "rows", (F.col("rows") * (F.col("raw_mean") - overall)).alias("residual"))
-    solved = levels.join(_solve(_co_occurrences(df, keys, levels), start), "id")
+    magnitude = levels.agg(F.max(F.abs("raw_mean"))).collect()[0][0] or 0.0
+    goal = max(TOLERANCE, magnitude * _RELATIVE_PRECISION)
+    solved = levels.join(_solve(_co_occurrences(df, keys, levels), start, goal), "id")
     return solved.select(
         F.lit(list(factors))[F.col("factor")].alias("factor"),
         F.col("key.level").alias("level"),
@@ -71,17 +73,16 @@ def _co_occurrences(df: DataFrame, keys: list[Column], levels: DataFrame) -> Dat
     return materialize(upper.select(F.inline(F.array(*both_ways)), "together"))
 
 
-def _solve(matrix: DataFrame, start: DataFrame) -> DataFrame:
+def _solve(matrix: DataFrame, start: DataFrame, goal: float) -> DataFrame:
     """(id, effect) from (id, rows, residual): the matrix's diagonal and the equations' right side."""
     mean_error = F.col("residual") / F.col("rows")
     state = start.withColumns(dict.fromkeys(["effect", "direction", "direction_image"], F.lit(0.0)))
-    goal = previous_energy = step = None
+    previous_energy = step = None
     while True:
         state = materialize(_with_image(matrix, state, mean_error))
         worst, energy, curvature = state.agg(
             F.max(F.abs(mean_error)), F.sum(F.col("residual") * mean_error), F.sum(F.col("image") * mean_error)
         ).collect()[0]
-        goal = goal or max(TOLERANCE, (worst or 0.0) * _RELATIVE_PRECISION)
         if worst is None or not worst > goal:
             return state.select("id", "effect")
         turn = energy / previous_energy if previous_energy else 0.0

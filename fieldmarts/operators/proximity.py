@@ -56,10 +56,10 @@ def _links(spots: DataFrame, cells: DataFrame, side: float, chord: float) -> Dat
     pairs = _nearby_pairs(cells)
     links = None
     while True:
-        judged = materialize(_judge(pairs, chord))
-        found = judged.where("linked").select("a", "b")
+        classified = materialize(_classify(pairs, chord))
+        found = classified.where("linked").select("a", "b")
         links = found if links is None else links.union(found)
-        undecided = judged.where(~F.col("linked")).join(found, ["a", "b"], "left_anti")
+        undecided = classified.where(~F.col("linked")).join(found, ["a", "b"], "left_anti")
         if undecided.isEmpty():
             return links
         involved = undecided.select(F.explode(F.array("one", "other")).alias("cell"))
@@ -106,7 +106,7 @@ def _pairs_of_parts(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     return pairs
 
 
-def _judge(pairs: DataFrame, chord: float) -> DataFrame:
+def _classify(pairs: DataFrame, chord: float) -> DataFrame:
     """Keep the pairs of cells that are `linked`, and those that may be but don't show it."""
     one, other = F.col("one"), F.col("other")
 

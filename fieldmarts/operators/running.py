@@ -11,6 +11,8 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -147,21 +149,15 @@ class _Cuts:
         positions = df.select(key_hash, *order)
         slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * SLICES_PER_PARTITION
         fraction = min(1.0, slices * SAMPLE_ROWS_PER_SLICE / max(df.count(), 1))
-        place = F.row_number().over(Window.partitionBy("_key").orderBy(*order))
-        # The sample's size follows the number of shuffle partitions, so one task can sort it.
-        encoded = (
-            positions.sample(fraction, seed=0)
-            .repartition(1)
-            .select(F.struct("_key", *order).alias("point"), place.alias("place"))
-            .where(F.col("place") % SAMPLE_ROWS_PER_SLICE == 0)
-            .select(F.to_json(F.sort_array(F.collect_set("point")), _JSON_OPTIONS))
-            .collect()[0][0]
-        )
-        points = json.loads(encoded)
+        # The sample's size follows the number of shuffle partitions, not the data.
+        in_order = F.to_json(F.sort_array(F.collect_list(F.struct("*"))), _JSON_OPTIONS)
+        sample = json.loads(positions.sample(fraction, seed=0).select(in_order).collect()[0][0])
+        step = SAMPLE_ROWS_PER_SLICE
+        points = [point for _, own in groupby(sample, itemgetter("_key")) for point in list(own)[step - 1 :: step]]
         return cls(
             keyed=bool(keys),
             position=F.struct(key_hash, *order),
-            points=F.from_json(F.lit(encoded), ArrayType(positions.schema), _JSON_OPTIONS),
+            points=F.from_json(F.lit(json.dumps(points)), ArrayType(positions.schema), _JSON_OPTIONS),
             count=len(points),
             key_hashes=frozenset(point["_key"] for point in points),
         )

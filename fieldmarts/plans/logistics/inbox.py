@@ -18,7 +18,7 @@ LOADED = "loaded"
 QUARANTINE = "delivery_quarantine"
 
 
-def judge_trips(inbox: DataFrame, taken: DataFrame) -> DataFrame:
+def validate_trips(inbox: DataFrame, taken: DataFrame) -> DataFrame:
     """Each distinct inbox row in the shape of `deliveries`, with its `outcome`.
 
     `taken` lists the ids that are in use. Different trips that claim one free id are all rejected,
@@ -50,13 +50,13 @@ def admit_trips(release: Release, deliveries: DataFrame, inbox: DataFrame) -> Da
     if stored is not None:
         claimed = stored.join(inbox.select("delivery_id").distinct(), "delivery_id", "left_semi")
         taken = union_all([deliveries, claimed.select(inbox.columns).subtract(null_non_finite(inbox).distinct())])
-    judged = materialize(judge_trips(inbox, taken))
-    loaded = judged.where(F.col("outcome") == LOADED).drop("outcome")
+    checked = materialize(validate_trips(inbox, taken))
+    loaded = checked.where(F.col("outcome") == LOADED).drop("outcome")
     additions = deliveries.unionByName(loaded) if stored is None else loaded.join(stored, "delivery_id", "left_anti")
     release.append(DELIVERIES.name, additions)
-    rejected = judged.where(F.col("outcome") != LOADED).select(*inbox.columns, F.col("outcome").alias("reason"))
+    rejected = checked.where(F.col("outcome") != LOADED).select(*inbox.columns, F.col("outcome").alias("reason"))
     release.append_unseen(QUARANTINE, rejected)
-    return judged
+    return checked
 
 
 def delivery_inbox_load(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

@@ -46,13 +46,13 @@ WITH trips AS (
                    WHEN greatest(length(route_id), length(driver_id), length(weather)) > 32 THEN 'too_long'
                    WHEN delivery_id IN (SELECT delivery_id FROM deliveries) THEN 'id_taken' END AS fault
     FROM trips
-), judged AS (
+), classified AS (
     SELECT *, coalesce(fault, if(count(*) OVER (PARTITION BY delivery_id, fault) > 1, 'conflict', 'loaded')) AS outcome
     FROM checked
 )
 SELECT delivery_id, route_id, driver_id, delivery_date, distance_km, volume_m3, cost_usd,
        CASE WHEN outcome = 'loaded' THEN 0e0 END AS delay_hours, weather, outcome
-FROM judged
+FROM classified
 """
 
 # What `approx_fleet_counts` estimates.

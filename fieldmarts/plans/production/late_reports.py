@@ -32,8 +32,8 @@ def invalid_reports(inbox: DataFrame, wells: DataFrame) -> DataFrame:
         .when(F.col("well_id").isNull(), "missing_well")
         .when(~F.col("known"), "unknown_well")
     )
-    judged = with_match(inbox, wells, "well_id", "known").select(*inbox.columns, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    checked = with_match(inbox, wells, "well_id", "known").select(*inbox.columns, reason.alias("reason"))
+    return checked.where(F.col("reason").isNotNull())
 
 
 def winning_reports(inbox: DataFrame, wells: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from fieldmarts.plans.publishing.lake import export_tables
 from fieldmarts.plans.publishing.marts import ANALYTICAL_MARTS, publish_marts
 from fieldmarts.schemas import DELIVERIES, RAW_TABLES
 from fieldmarts.session import in_parallel, small_frame
+from fieldmarts.sources.catalog import point_views
 from fieldmarts.sources.database import Database
 from fieldmarts.sources.tables import Source, check_source, read_table
 from fieldmarts.sources.warehouse import Warehouse
@@ -24,21 +26,12 @@ log = logging.getLogger(__name__)
 MARTS = (*ANALYTICAL_MARTS, *PREDICTION_MARTS)
 
 
-def run_stages(
-    spark: SparkSession, source: Source, workspace: Workspace, run_id: str | None, database: Database | None
-) -> None:
+def run_stages(spark: SparkSession, stages: Mapping[str, Callable], workspace: Workspace, run_id: str | None) -> None:
     """Run the stages in order, up to the first that fails.
 
     Every stage replaces its outputs, so starting over is always safe. Under a `run_id`, a second
     start also skips the stages that this run has finished.
     """
-    stages = {
-        "lake": lambda: export_tables(spark, source, workspace.lake),
-        "marts": lambda: publish_marts(spark, source, workspace.marts),
-        "models": lambda: publish_models(read_table(spark, source, DELIVERIES), workspace.marts, workspace.models),
-    }
-    if database:
-        stages["database"] = lambda: database.publish(spark, {name: workspace.marts.read(name) for name in MARTS})
     progress = Warehouse(spark, workspace.path("refresh"))
     for name, stage in stages.items():
         with progress.release() as record:
@@ -77,12 +70,23 @@ def full_refresh(
     target: Target = None,
     run_id: str | None = None,
     database: Database | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Export the lake, publish the eight marts and save the five models with their report.
 
-    With a `database`, the marts are finally copied there too, for dashboards that query it.
+    For dashboards, the marts are finally copied to a `database` or shown as views in a `namespace`
+    of Spark's catalog, if either is given.
     """
     check_source(spark, source, RAW_TABLES)
     workspace = Workspace(spark, target)
-    run_stages(spark, source, workspace, run_id, database)
+    stages = {
+        "lake": lambda: export_tables(spark, source, workspace.lake),
+        "marts": lambda: publish_marts(spark, source, workspace.marts),
+        "models": lambda: publish_models(read_table(spark, source, DELIVERIES), workspace.marts, workspace.models),
+    }
+    if database:
+        stages["database"] = lambda: database.publish(spark, {name: workspace.marts.read(name) for name in MARTS})
+    if namespace:
+        stages["views"] = lambda: point_views(workspace.marts.snapshot(), namespace)
+    run_stages(spark, stages, workspace, run_id)
     return output_inventory(spark, workspace)

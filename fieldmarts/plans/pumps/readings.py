@@ -95,9 +95,10 @@ def with_well_conditions(readings: DataFrame, telemetry: DataFrame) -> DataFrame
     )
 
 
-def latest_readings(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
-    """Every pump's most recent readings, oldest first, with their vibration alarm."""
-    return newest_per_pump(read_table(spark, source, PUMP_SENSORS), count)
+def latest_readings(spark: SparkSession, source: Source, count: int = 10, pump_id: str | None = None) -> DataFrame:
+    """The most recent readings of every pump, or of one, oldest first and with their vibration alarm."""
+    newest = newest_per_pump(read_table(spark, source, PUMP_SENSORS), count)
+    return newest if pump_id is None else newest.where(F.col("pump_id") == pump_id)
 
 
 def pump_vibration_series(spark: SparkSession, source: Source, pump_id: str | None = None) -> DataFrame:

@@ -46,7 +46,7 @@ FROM pump_failures f LEFT JOIN ({FLAGGED_READINGS}) r ON {PRECEDES_FAILURE} GROU
 """
 
 ALARM_THRESHOLD_SWEEP = f"""
-WITH judged AS (
+WITH classified AS (
     SELECT coalesce(abs(vibration_z), 0) AS z,
            EXISTS (SELECT 1 FROM pump_failures f WHERE {PRECEDES_FAILURE}) AS is_positive
     FROM ({FLAGGED_READINGS}) r WHERE vibration_mm_s IS NOT NULL
@@ -54,10 +54,10 @@ WITH judged AS (
 SELECT *, true_alarms / nullif(true_alarms + false_alarms, 0) AS alarm_precision,
        true_alarms / nullif(true_alarms + missed, 0) AS alarm_recall
 FROM (SELECT threshold,
-             (SELECT count(*) FROM judged WHERE z > threshold AND is_positive) AS true_alarms,
-             (SELECT count(*) FROM judged WHERE z > threshold AND NOT is_positive) AS false_alarms,
-             (SELECT count(*) FROM judged WHERE z <= threshold AND is_positive) AS missed,
-             (SELECT count(*) FROM judged WHERE z <= threshold AND NOT is_positive) AS quiet
+             (SELECT count(*) FROM classified WHERE z > threshold AND is_positive) AS true_alarms,
+             (SELECT count(*) FROM classified WHERE z > threshold AND NOT is_positive) AS false_alarms,
+             (SELECT count(*) FROM classified WHERE z <= threshold AND is_positive) AS missed,
+             (SELECT count(*) FROM classified WHERE z <= threshold AND NOT is_positive) AS quiet
       FROM (SELECT halves / 2 AS threshold FROM generate_series(2, 10) steps(halves)))
 """
 

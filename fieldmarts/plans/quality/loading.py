@@ -36,13 +36,13 @@ def screen(
         rows = materialize(_not_in(rows, stored, table))
 
     contested = materialize(repeated_keys(union_all([rows, held]), [table.key]))
-    judged = rows.join(contested, table.key, "left")
+    checked = rows.join(contested, table.key, "left")
     reason = column_fault(table).when(F.col("copies").isNotNull(), "repeated_key")
     if table.names_a_well:
         strangers = materialize(rows.select("well_id").distinct().dropna().join(wells, "well_id", "left_anti"))
-        judged = judged.join(strangers.withColumn("is_stranger", F.lit(True)), "well_id", "left")
+        checked = checked.join(strangers.withColumn("is_stranger", F.lit(True)), "well_id", "left")
         reason = reason.when(F.col("is_stranger"), "unknown_well")
-    rejected = materialize(judged.select(*table.columns, reason.alias("reason")).dropna(subset="reason"))
+    rejected = materialize(checked.select(*table.columns, reason.alias("reason")).dropna(subset="reason"))
 
     if table.unique:
         outranked = materialize(_outranked(_without(rows, rejected, table), held, table))

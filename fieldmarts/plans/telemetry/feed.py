@@ -40,7 +40,7 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     return typed.select(*feed.columns, *FIELDS, reason.alias("reason"))
 
 
-def judge_messages(feed: DataFrame, wells: DataFrame) -> DataFrame:
+def validate_messages(feed: DataFrame, wells: DataFrame) -> DataFrame:
     """`parse_messages` for each distinct message, also rejecting wells that aren't registered."""
     parsed = with_match(parse_messages(feed.distinct()), wells, "well_id", "known")
     unknown = F.when(F.col("well_id").isNotNull() & ~F.col("known"), "unknown_well")
@@ -55,16 +55,16 @@ def land_messages(feed: DataFrame, wells: DataFrame, lake: Lake) -> None:
     those day folders are searched.
     """
     spark = feed.sparkSession
-    judged = materialize(judge_messages(feed, wells))
+    checked = materialize(validate_messages(feed, wells))
     handled = [
-        lake.read_days(spark, table, distinct_days(judged, table.time_column)).select("message_id")
+        lake.read_days(spark, table, distinct_days(checked, table.time_column)).select("message_id")
         for table in (READINGS, QUARANTINE)
         if lake.days(spark, table)
     ]
     if handled:
-        judged = materialize(judged.join(union_all(handled), "message_id", "left_anti"))
+        checked = materialize(checked.join(union_all(handled), "message_id", "left_anti"))
     routes = [(READINGS, F.col("reason").isNull()), (QUARANTINE, F.col("reason").isNotNull())]
-    in_parallel(spark, lambda route: lake.append(judged.where(route[1]), route[0]), routes)
+    in_parallel(spark, lambda route: lake.append(checked.where(route[1]), route[0]), routes)
 
 
 def landed_messages(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -108,5 +108,5 @@ def telemetry_drift(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def feed_latency(spark: SparkSession, source: Source) -> DataFrame:
-    """How late gauge messages arrive, to judge when a day's figures are complete."""
+    """How late gauge messages arrive, to tell when a day's figures are complete."""
     return arrival_delays(read_table(spark, source, TELEMETRY_FEED))

@@ -1,4 +1,4 @@
-"""Typed Parquet tables in Spark's catalog, so that SQL can name them as `raw.wells` and the like."""
+"""Entries in Spark's catalog, so that any session's SQL can name `raw.wells` or `marts.mart_production`."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from fieldmarts.sources import files
 from fieldmarts.sources.scratch import scratch_root
+from fieldmarts.sources.warehouse import Snapshot
 
 
 def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
@@ -31,6 +32,15 @@ def create_table(spark: SparkSession, namespace: str, name: str, schema: StructT
     return table
 
 
+def point_views(release: Snapshot, namespace: str) -> None:
+    """Create or replace a view on each table of a release. The views stay with that release."""
+    spark = release.spark
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)}")
+    for name in release.tables:
+        folder = _identifier(files.qualified(spark, release.location(name)))
+        spark.sql(f"CREATE OR REPLACE VIEW {_identifier(namespace)}.{_identifier(name)} AS TABLE parquet.{folder}")
+
+
 def _location_of(spark: SparkSession, table: str) -> str:
     details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
     return files.qualified(spark, details["Location"])

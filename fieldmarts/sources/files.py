@@ -1,4 +1,4 @@
-"""Listings, small text files and appends on any Hadoop file system (local, HDFS, S3A and so on)."""
+"""Listings, small text files and Parquet writes on any Hadoop file system (local, HDFS, S3A and so on)."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import os
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 Location = str | os.PathLike
 
@@ -67,6 +67,16 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(location)
 
 
+def partitioned_writer(df: DataFrame, column: str) -> DataFrameWriter:
+    """A writer that makes a folder per value of `column`, with few files in each.
+
+    Rebalancing spreads a large partition over as many tasks as its size needs. Spark ignores it
+    without adaptive execution, as in a stateful stream, and every task would write to every folder.
+    """
+    is_adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return (df.hint("rebalance", column) if is_adaptive else df.repartition(column)).write.partitionBy(column)
+
+
 def append_parquet(writer: DataFrameWriter, location: str) -> None:
     """Append to a folder.
 

@@ -113,6 +113,4 @@ class Lake:
 
 
 def _by_day(df: DataFrame, table: Table) -> DataFrameWriter:
-    # Unlike `repartition`, rebalancing spreads a large day over as many tasks as its size needs.
-    rows = df.select(*table.columns, day_of(table).alias(DAY))
-    return rows.hint("rebalance", DAY).write.partitionBy(DAY)
+    return files.partitioned_writer(df.select(*table.columns, day_of(table).alias(DAY)), DAY)

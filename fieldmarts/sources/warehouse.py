@@ -138,7 +138,7 @@ class Release(Snapshot):
     def _write_partitions(self, name: str, df: DataFrame, partition: Column) -> dict[str, str]:
         version = self._new_version(name)
         location = files.join(self.root, version)
-        df.withColumn(_PART, partition).hint("rebalance", _PART).write.partitionBy(_PART).parquet(location)
+        files.partitioned_writer(df.withColumn(_PART, partition), _PART).parquet(location)
         written = files.list_names(self.spark, location)
         return {folder.removeprefix(f"{_PART}="): f"{version}/{folder}" for folder in written}
 

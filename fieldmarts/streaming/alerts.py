@@ -23,7 +23,7 @@ _BASELINE = "vibration_baseline"
 
 
 def arriving_alarms(stream: Stream) -> DataFrame:
-    """The anomalous readings, judged by a baseline that is taken at the first start and then kept."""
+    """The anomalous readings, measured against a baseline that is taken at the first start and then kept."""
     with stream.tables.release() as release:
         if not release.marks.get(_BASELINE, {}).get("count"):
             release.marks[_BASELINE] = asdict(fleet_baseline(stream.standing(PUMP_SENSORS)))

@@ -36,3 +36,10 @@ def test_effects_are_the_centred_least_squares_solution(spark, design):
         assert sum(row.rows for row in own) == len(design)
         assert sum(row.rows * effect[factor, row.level] for row in own) == pytest.approx(0, abs=1e-6)
         assert sum(row.rows * row.raw_mean for row in own) == pytest.approx(values.sum())
+
+
+def test_the_steps_end_even_where_rounding_exceeds_the_tolerance(spark):
+    rows = [(f"a{n % 2}", f"b{n % 3}", f"c{n % 7}", 1e11 + 10 * (n % 2) + CHANCE.random() / 1000) for n in range(100)]
+    fitted = additive_effects(small_frame(spark, rows, "a string, b string, c string, y double"), FACTORS, "y")
+    adjusted = {row.level: row.adjusted_mean for row in fitted.collect()}
+    assert adjusted["a1"] - adjusted["a0"] == pytest.approx(10, abs=0.05)

@@ -5,7 +5,7 @@ from datetime import date
 
 from fieldmarts import schemas
 from fieldmarts.plans.logistics import kpis
-from fieldmarts.plans.logistics.inbox import judge_trips
+from fieldmarts.plans.logistics.inbox import validate_trips
 from fieldmarts.plans.production import analysis, totals
 from fieldmarts.plans.pumps import alarms, failures, maintenance, readings, warning_signs
 from fieldmarts.plans.quality import checks
@@ -106,7 +106,7 @@ def test_a_trip_gets_the_first_outcome_that_applies(spark):
     inbox = rows_of(spark, schemas.DELIVERY_INBOX, columns, *trips, driver_id="", delivery_date=DAY)
     rejected = [(1, "missing_value"), (1, "too_long"), (1, "id_taken"), *[(2, "conflict")] * 2, (3, "missing_value")]
     assert_rows(
-        judge_trips(inbox, spark.range(2).toDF("delivery_id")).select("delivery_id", "outcome", "delay_hours"),
+        validate_trips(inbox, spark.range(2).toDF("delivery_id")).select("delivery_id", "outcome", "delay_hours"),
         [(3, "loaded", 0.0), *[(*row, None) for row in rejected]],
     )
 

@@ -58,6 +58,7 @@ def test_scans_read_only_the_columns_in_use(spark, ordinary):
 def test_filters_reach_the_scan(spark, ordinary):
     labels = flow_labels(read_table(spark, ordinary, schemas.PRODUCTION), date(2025, 2, 1))
     assert "GreaterThanOrEqual(prod_date,2025-02-01)" in final_plan(labels)
+    assert "EqualTo(pump_id,P-1)" in final_plan(jobs.latest_readings(spark, ordinary, pump_id="P-1"))
     assert "GreaterThan(downtime_min,0)" in final_plan(jobs.downtime_episodes(spark, ordinary))
 
 

@@ -77,12 +77,13 @@ def test_the_metrics_are_what_the_saved_models_give(spark, tiny, tmp_path):
     }
 
 
-def test_dashboard_sql_gives_the_same_over_the_marts_and_over_their_database_copies(spark, tiny, tmp_path):
+def test_dashboard_sql_gives_the_same_over_the_marts_their_views_and_their_database_copies(spark, tiny, tmp_path):
     database = embedded_database(spark, "marts")
-    jobs.full_refresh(spark, tiny, tmp_path, database=database)
+    jobs.full_refresh(spark, tiny, tmp_path, database=database, namespace="dashboards")
     for name in refresh.MARTS:
         answer = jobs.sql_over_marts(spark, "no such source", tmp_path, f"SELECT * FROM marts.{name}")
         assert_rows(answer, database.query(spark, f'SELECT * FROM "marts"."{name}"'))
+        assert_rows(answer, spark.table(f"dashboards.{name}"))
 
 
 def test_only_table_names_lose_their_schema(spark, tiny):

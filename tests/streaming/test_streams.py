@@ -179,3 +179,8 @@ def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, ti
             for query in spark.streams.active:
                 query.stop()
     assert_matches_sql(run.result(), tiny, sql.STREAM_DAILY_TELEMETRY)
+
+
+def test_a_stateful_stream_writes_one_file_per_bucket(spark, ordinary):
+    stored = [Path(file) for file in jobs.stream_logistics_mart(spark, ordinary).inputFiles()]
+    assert len(stored) == len({file.parent for file in stored})
