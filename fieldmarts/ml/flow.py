@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmarts.ml.forest import ForestSize, fit_forest
 from fieldmarts.ml.regression import Problem, error_figures, fit_linear, predict
 from fieldmarts.ml.store import load_model, save_model, update_metrics
-from fieldmarts.operators.ranking import with_row_number
-from fieldmarts.operators.sampling import lot, with_holdout
+from fieldmarts.operators.sampling import group_folds, with_holdout
 from fieldmarts.plans.wells.performance import read_flow_dataset
 from fieldmarts.session import in_parallel, small_frame
 from fieldmarts.sources.scratch import materialize
@@ -72,27 +71,24 @@ def cross_validate(dataset: DataFrame, forests: Sequence[ForestSize], folds: int
     """The linear model's and each forest's errors on wells that it has never seen, best first.
 
     Days of one well resemble each other, so a split by rows would flatter the larger forests.
-    Wells are dealt to the folds in turn, in random order, which leaves no fold empty.
     """
     spark = dataset.sparkSession
-    complete = dataset.dropna(subset=[*FLOW.features, FLOW.label])
-    wells = materialize(complete.select("well_id").distinct())
-    folds = min(folds, wells.count())
-    dealt = with_row_number(wells, [lot("well_id"), "well_id"], "turn")
-    examples = materialize(complete.join(dealt, "well_id"))
+    examples = dataset.dropna(subset=[*FLOW.features, FLOW.label])
+    held_out = group_folds(examples, "well_id", folds)
 
     def evaluate(size: ForestSize | None) -> tuple:
-        def errors_in(fold: int) -> dict:
-            split = examples.withColumn("is_test", F.col("turn") % folds == fold)
+        def errors_in(fold: Column) -> dict:
+            split = examples.withColumn("is_test", fold)
             training = split.where(~F.col("is_test"))
             return _held_out_errors(fit_forest(training, FLOW, size) if size else fit_linear(training, FLOW), split)
 
-        errors = in_parallel(spark, errors_in, range(folds))
+        errors = in_parallel(spark, errors_in, held_out)
         mae, rmse = ([each[name] for each in errors] for name in ("mae", "rmse"))
         shape = ("RandomForest", size.trees, size.depth) if size else ("LinearRegression", None, None)
-        return (*shape, folds, statistics.fmean(mae), statistics.stdev(rmse), statistics.fmean(rmse))
+        return (*shape, len(held_out), statistics.fmean(mae), statistics.stdev(rmse), statistics.fmean(rmse))
 
-    ranking = sorted(in_parallel(spark, evaluate, [None, *forests] if folds > 1 else []), key=lambda row: row[-1])
+    candidates = [None, *forests] if len(held_out) > 1 else []
+    ranking = sorted(in_parallel(spark, evaluate, candidates), key=lambda row: row[-1])
     return small_frame(
         spark,
         [(*row, place == 0) for place, row in enumerate(ranking)],

@@ -21,8 +21,8 @@ def fill_missing(df: DataFrame, values: Mapping[str, float | None]) -> DataFrame
 def fill_with_medians(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, Spread]]:
     """Replace missing values by their column's exact median; also return the filled columns' spreads."""
     described = describe(df, columns)
-    fills = medians(df, described)
-    return fill_missing(df, fills), {name: described[name].spread_when_filled(fills[name]) for name in columns}
+    fills = medians(df, {name: each for name, each in described.items() if each.missing})
+    return fill_missing(df, fills), {name: described[name].spread_when_filled(fills.get(name)) for name in columns}
 
 
 def drop_outliers(df: DataFrame, column: str, limit: float = OUTLIER_LIMIT, known: Spread | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fieldmarts.functions.numeric import all_of
 from fieldmarts.operators.ranking import first_per_group
 from fieldmarts.operators.statistics import describe, values_at
+from fieldmarts.sources.scratch import materialize
 
 SEED = 42
 ROWS_PER_SHUFFLE_GROUP = 1000
@@ -45,6 +46,17 @@ def with_holdout(df: DataFrame, key: str, share: Fraction, name: str, seed: int
     return df.withColumn(name, lot(key, seed) <= last)
 
 
+def group_folds(df: DataFrame, group: str, folds: int, seed: int = SEED) -> list[Column]:
+    """A condition per fold. Each fold has an equal number of whole random groups, and none is empty."""
+    lots = materialize(df.select(lot(group, seed).alias("lot")).distinct())
+    described = describe(lots, ["lot"])
+    count = described["lot"].count
+    ranks = {("lot", count * fold // folds) for fold in range(folds) if count}
+    starts = sorted(values_at(lots, described, ranks).values())
+    ends = [start - 1 for start in starts[1:]] + [2**63 - 1]
+    return [lot(group, seed).between(start, end) for start, end in zip(starts, ends)]
+
+
 def stratified_sample(
     df: DataFrame, strata: Sequence[str], key: str, size: int, weight: str, seed: int = SEED
 ) -> DataFrame:

@@ -72,7 +72,7 @@ def upsert_reports(release: Release, production: DataFrame, inbox: DataFrame, we
     Only the days with a valid report are read and written, and those are returned. If there is no
     stored table yet, it starts as a copy of `production`, and None stands for all days.
     """
-    release.append_unseen(QUARANTINE, invalid_reports(inbox, wells))
+    release.append_unseen(QUARANTINE, materialize(invalid_reports(inbox, wells)))
     winners = materialize(winning_reports(inbox, wells))
     days = distinct_days(winners, "prod_date")
     is_stored = PRODUCTION.name in release

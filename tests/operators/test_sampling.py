@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fieldmarts.operators.sampling import is_drawn, lot, stratified_sample, with_holdout, with_permuted
+from fieldmarts.operators.sampling import group_folds, is_drawn, lot, stratified_sample, with_holdout, with_permuted
 from tests.support import assert_rows
 
 
@@ -20,6 +20,14 @@ def test_the_holdout_has_an_exact_size_under_any_partitioning(spark, count):
     assert held_out(spark.range(count - 1, -1, -1, 3)) == chosen
 
 
+@pytest.mark.parametrize(("groups", "sizes"), [(10, [3, 3, 4]), (2, [1, 1]), (1, [1])])
+def test_folds_share_out_whole_groups_evenly(spark, groups, sizes):
+    df = spark.range(100).select((F.col("id") % groups).alias("group"))
+    folds = [df.where(condition) for condition in group_folds(df, "group", 3)]
+    assert [fold.distinct().count() for fold in folds] == sizes
+    assert sum(fold.count() for fold in folds) == 100
+
+
 def test_lots_are_drawn_at_the_given_rate(spark):
     assert spark.range(100_000).where(is_drawn(lot("id"), 0.1)).count() == pytest.approx(10_000, rel=0.03)
 
