@@ -24,7 +24,7 @@ from fieldmarts.plans.pumps.failures import (
     within_horizon,
 )
 from fieldmarts.schemas import PUMP_MEASURES, PUMP_SENSORS
-from fieldmarts.session import in_parallel
+from fieldmarts.session import side_by_side
 from fieldmarts.sources.scratch import materialize
 from fieldmarts.sources.tables import Source, read_table
 from fieldmarts.sources.warehouse import Release
@@ -52,17 +52,16 @@ def train_failure_models(failure_mart: DataFrame, models: Release, marts: Releas
     """Fit and save both models, and publish their verdicts on the rows that they were fitted to."""
     spark = failure_mart.sparkSession
     examples = risk_examples(failure_mart)
-    fits = [
+    risk_model, (isolation, scored) = side_by_side(
+        spark,
         lambda: fit_forest(examples, RISK, size),
         lambda: calibrate(grow_forest(examples, PUMP_MEASURES, RISK.key), examples),
-    ]
-    risk_model, (isolation, scored) = in_parallel(spark, lambda fit: fit(), fits)
-    save_model(models, RISK_MODEL, risk_model)
-    isolation.save(spark, models.reserve(ISOLATION_MODEL))
-
+    )
     outlier = flag(isolation.is_outlier(F.col(SCORE)))
     flagged = scored.withColumns({"anomaly_score": 1 - 2 * outlier, "is_anomaly_iso": outlier}).drop(SCORE)
     marts.replace(PREDICTIONS, predict_table(risk_model, flagged, RISK))
+    save_model(models, RISK_MODEL, risk_model)
+    isolation.save(spark, models.reserve(ISOLATION_MODEL))
     return anomaly_figures(marts.read(PREDICTIONS))
 
 

@@ -168,15 +168,20 @@ class _Cuts:
     def with_slice(self, df: DataFrame) -> DataFrame:
         """Add how many cuts lie at or before each row, or 0 if its key isn't cut.
 
-        This is a binary search with a projection per step, which unlike a lambda stays in generated code.
+        The binary search is a single expression. As a projection per step it would run a little faster,
+        but the optimizer expands such a chain exponentially.
         """
-        passed = F.col(_SLICE)
-        rows = df.withColumns({"_position": F.when(self.divides_key(), self.position), _SLICE: F.lit(0)})
-        for bit in reversed(range(self.count.bit_length())):
-            further = passed + (1 << bit)
-            is_passed = F.get(self.points, further - 1) <= F.col("_position")
-            rows = rows.withColumn(_SLICE, F.when(is_passed, further).otherwise(passed))
-        return rows.drop("_position")
+        position = F.col("_position")
+
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(self.points, passed + stride - 1) <= position, passed + stride).otherwise(passed)
+
+        strides = F.lit([1 << bit for bit in reversed(range(max(self.count, 1).bit_length()))])
+        return (
+            df.withColumn("_position", F.when(self.divides_key(), self.position))
+            .withColumn(_SLICE, F.when(position.isNull(), 0).otherwise(F.aggregate(strides, F.lit(0), advance)))
+            .drop("_position")
+        )
 
 
 def _plain_fold(

@@ -11,7 +11,7 @@ from fieldmarts.functions.strict_json import as_type, is_json_object, raw_values
 from fieldmarts.operators.constraints import with_match
 from fieldmarts.operators.frames import union_all
 from fieldmarts.schemas import DEFAULTS, GAUGE_MEASURES, TELEMETRY, TELEMETRY_FEED, TEXT, WELLS, Table
-from fieldmarts.session import in_parallel
+from fieldmarts.session import side_by_side
 from fieldmarts.sources.lake import Lake, distinct_days
 from fieldmarts.sources.scratch import materialize
 from fieldmarts.sources.tables import Source, read_table
@@ -63,8 +63,11 @@ def land_messages(feed: DataFrame, wells: DataFrame, lake: Lake) -> None:
     ]
     if handled:
         checked = materialize(checked.join(union_all(handled), "message_id", "left_anti"))
-    routes = [(READINGS, F.col("reason").isNull()), (QUARANTINE, F.col("reason").isNotNull())]
-    in_parallel(spark, lambda route: lake.append(checked.where(route[1]), route[0]), routes)
+    side_by_side(
+        spark,
+        lambda: lake.append(checked.where(F.col("reason").isNull()), READINGS),
+        lambda: lake.append(checked.where(F.col("reason").isNotNull()), QUARANTINE),
+    )
 
 
 def landed_messages(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Session set-up, and two helpers that need nothing but a session."""
+"""Session set-up, and helpers that need nothing but a session."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -41,6 +41,11 @@ def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iter
     return [future.result() for future in futures]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """`in_parallel` for steps of different kinds."""
+    return in_parallel(spark, lambda step: step(), steps)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few summary rows as a DataFrame that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -20,7 +20,7 @@ from fieldmarts.operators.fan_out import fan_out_join
 from fieldmarts.operators.frames import union_all
 from fieldmarts.plans.pumps.failures import HORIZON_HOURS
 from fieldmarts.schemas import PUMP_FAILURES, PUMP_MEASURES, PUMP_SENSORS
-from fieldmarts.session import in_parallel
+from fieldmarts.session import side_by_side
 from fieldmarts.sources.files import Location
 from fieldmarts.sources.lake import day_of, distinct_days
 from fieldmarts.sources.scratch import materialize
@@ -68,12 +68,12 @@ def add_events(release: Release, events: DataFrame) -> None:
         pairs = precursor_pairs(readings, failures.unionByName(ahead)).unionByName(precursor_pairs(behind, failures))
     else:
         pairs = precursor_pairs(readings, failures)
-    writes = [
+    side_by_side(
+        events.sparkSession,
         lambda: release.append(PAIRS, pairs),
         lambda: release.append_partitions(PUMP_SENSORS.name, readings, day_of(PUMP_SENSORS)),
         lambda: release.append_partitions(PUMP_FAILURES.name, failures, day_of(PUMP_FAILURES)),
-    ]
-    in_parallel(events.sparkSession, lambda write: write(), writes)
+    )
 
 
 def stream_failure_precursors(

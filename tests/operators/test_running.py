@@ -70,6 +70,12 @@ def test_no_task_gets_a_hot_key_whole(spark, events, keys):
     assert max(task.rows for task in tasks) < events.count() / 6
 
 
+def test_thousands_of_slices_can_be_planned(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "8000"}):
+        placed = with_row_number(spark.range(400_000).where("id > 9"), ["id"], "place")
+        assert placed.where("place <> id - 9").count() == 0
+
+
 def test_moments_keep_their_precision_far_from_zero(spark):
     values = [1e9 + (number % 7) / 64 for number in range(2000)]
     df = small_frame(spark, enumerate(values), "id bigint, x double")
