@@ -12,7 +12,7 @@ from fieldmarts.operators.constraints import with_match
 from fieldmarts.operators.frames import union_all
 from fieldmarts.plans.production.totals import daily_totals
 from fieldmarts.schemas import PRODUCTION, PRODUCTION_AMOUNTS, PRODUCTION_INBOX, WELLS
-from fieldmarts.sources.lake import DAY, distinct_days
+from fieldmarts.sources.lake import DAY, day_of, distinct_days
 from fieldmarts.sources.scratch import materialize
 from fieldmarts.sources.tables import Source, read_table
 from fieldmarts.sources.warehouse import Release
@@ -72,7 +72,8 @@ def upsert_reports(release: Release, production: DataFrame, inbox: DataFrame, we
     Only the days with a valid report are read and written, and those are returned. If there is no
     stored table yet, it starts as a copy of `production`, and None stands for all days.
     """
-    release.append_unseen(QUARANTINE, materialize(invalid_reports(inbox, wells)))
+    invalid = materialize(invalid_reports(inbox, wells)).distinct()
+    release.upsert(QUARANTINE, invalid, ["report_id"], day_of(PRODUCTION_INBOX))
     winners = materialize(winning_reports(inbox, wells))
     days = distinct_days(winners, "prod_date")
     is_stored = PRODUCTION.name in release

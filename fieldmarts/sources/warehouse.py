@@ -95,6 +95,14 @@ class Release(Snapshot):
             {part: [folder] for part, folder in self._write_partitions(name, df, partition).items()}
         )
 
+    def take_partitions(self, name: str, partitions: Iterable) -> DataFrame:
+        """Take partitions out of a table and return their rows, for rows that may move to other ones."""
+        partitions = list(map(str, partitions))
+        rows = self.read(name, partitions)
+        for part in partitions:
+            self.manifest["entries"][name]["folders"].pop(part, None)
+        return rows
+
     def append_partitions(self, name: str, df: DataFrame, partition: Column) -> None:
         folders = self._folders_of(name, df)
         for part, folder in self._write_partitions(name, df, partition).items():

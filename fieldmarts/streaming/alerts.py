@@ -12,9 +12,10 @@ from fieldmarts.operators.statistics import Spread
 from fieldmarts.plans.pumps.alarms import VIBRATION, fleet_baseline, with_alarm
 from fieldmarts.schemas import PUMP_SENSORS, WELLS
 from fieldmarts.sources.files import Location
+from fieldmarts.sources.scratch import materialize
 from fieldmarts.sources.warehouse import Release
 from fieldmarts.sources.workspace import Target
-from fieldmarts.streaming.runner import CATCH_UP, Pace, Stream, bucket_of
+from fieldmarts.streaming.runner import CATCH_UP, Pace, Stream
 
 EPISODES = "alert_episodes"
 EPISODE_GAP_HOURS = 6
@@ -64,13 +65,18 @@ def episodes_of(alarms: DataFrame) -> DataFrame:
 
 
 def add_alarms(release: Release, alarms: DataFrame) -> None:
-    """Let new alarms open, extend and bridge the stored episodes."""
-    release.merge(
-        EPISODES,
-        episodes_of(alarms),
-        bucket_of(release, "pump_id"),
-        lambda stored, new: join_episodes(stored.unionByName(new)),
-    )
+    """Let new alarms open, extend and bridge the stored episodes.
+
+    Episodes are stored by the day on which they end. Those that ended more than the gap before the
+    earliest new alarm can't change, so their days are neither read nor written.
+    """
+    episodes = episodes_of(alarms)
+    if EPISODES in release:
+        new = materialize(episodes)
+        reach = new.agg((F.min("first_ts") - hours(EPISODE_GAP_HOURS)).cast("date")).collect()[0][0]
+        recent = [day for day in release.partitions(EPISODES) if reach and day >= str(reach)]
+        episodes = join_episodes(release.take_partitions(EPISODES, recent).unionByName(new))
+    release.replace_partitions(EPISODES, episodes, F.col("last_ts").cast("date"))
 
 
 def stream_vibration_alerts(

@@ -70,7 +70,7 @@ def add_events(release: Release, events: DataFrame) -> None:
         pairs = precursor_pairs(readings, failures)
     side_by_side(
         events.sparkSession,
-        lambda: release.append(PAIRS, pairs),
+        lambda: release.append_partitions(PAIRS, pairs, day_of(PUMP_FAILURES)),
         lambda: release.append_partitions(PUMP_SENSORS.name, readings, day_of(PUMP_SENSORS)),
         lambda: release.append_partitions(PUMP_FAILURES.name, failures, day_of(PUMP_FAILURES)),
     )

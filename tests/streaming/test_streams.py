@@ -124,7 +124,7 @@ def test_alerts_keep_the_baseline_of_their_first_start(spark, tiny, tmp_path):
     assert_rows(alerts.select("id", "vibration_z"), expected)
 
 
-def test_a_late_alarm_joins_two_episodes(spark, tmp_path):
+def test_alarms_join_and_extend_episodes_without_rewriting_old_days(spark, tmp_path):
     def add(*times):
         alarms = [{"pump_id": "P", "ts": ts, "vibration_mm_s": float(ts.hour)} for ts in times]
         with Workspace(spark, tmp_path).tables.release() as release:
@@ -134,6 +134,11 @@ def test_a_late_alarm_joins_two_episodes(spark, tmp_path):
     assert add(at(0), at(12), at(18, 1)).count() == 3
     assert_rows(add(at(6)), [(at(0), at(12), 3, 12.0), (at(18, 1), at(18, 1), 1, 18.0)])
 
+    old_files = {file for file in add(at(71)).inputFiles() if "2025-03-28" in file}
+    past_midnight = add(at(77))
+    assert old_files and old_files < set(past_midnight.inputFiles())
+    assert_rows(past_midnight.where("last_ts > '2025-03-29'"), [(at(71), at(77), 2, 23.0)])
+
 
 def test_streamed_risk_is_the_saved_model_s_batch_risk(spark, hostile, tmp_path):
     mart = jobs.mart_failure_predictions(spark, hostile, tmp_path, ForestSize(5, 4))
