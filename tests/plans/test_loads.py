@@ -121,6 +121,14 @@ def test_loading_the_raw_tables_again_doubles_nothing(spark, hostile, tmp_path,
         jobs.raw_tables_load(spark, hostile, tmp_path / "elsewhere", namespace)
 
 
+def test_an_omitted_downtime_column_takes_its_default(spark, tmp_path, namespace):
+    source = datasets.write_source(tmp_path)
+    readings = datasets.arrow_table(schemas.TELEMETRY, [{"id": 1, "ts": at()}])
+    pq.write_table(readings.drop_columns(["downtime_min", "power_kw"]), tmp_path / "telemetry.parquet")
+    jobs.raw_tables_load(spark, source, tmp_path, namespace)
+    assert_rows(spark.sql(f"SELECT id, power_kw, downtime_min FROM {namespace}.telemetry"), [(1, None, 0)])
+
+
 def test_the_raw_tables_enforce_their_rules(spark, tmp_path, namespace):
     well = {"well_name": "n", "field_name": "f"}
     wells = [well | {"well_id": "W1"}, well | {"well_id": "W2", "field_name": "f" * 65}]

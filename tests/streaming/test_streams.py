@@ -98,6 +98,14 @@ def test_files_that_arrive_between_runs(spark, tiny, tmp_path, name):
     assert_matches_sql(result, tiny, getattr(sql, name.upper()))
 
 
+@pytest.mark.parametrize("late", [schemas.PUMP_SENSORS, schemas.PUMP_FAILURES], ids=lambda table: table.name)
+def test_precursors_are_paired_when_one_side_comes_wholly_after_the_other(spark, tiny, tmp_path, late):
+    arrivals = Arrivals(tiny, tmp_path / "source", [late])
+    assert jobs.stream_failure_precursors(spark, arrivals.source, tmp_path).isEmpty()
+    pairs = jobs.stream_failure_precursors(spark, arrivals.deliver(*range(PARTS)), tmp_path)
+    assert_matches_sql(pairs, tiny, sql.STREAM_FAILURE_PRECURSORS)
+
+
 def test_each_message_lands_once_across_batches_and_stops(spark, hostile, tmp_path, monkeypatch):
     source = Arrivals(hostile, tmp_path / "source", [schemas.TELEMETRY_FEED]).deliver(*range(PARTS))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
