@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from fieldmarts.operators.sampling import lot
 from fieldmarts.sources.scratch import materialize
 
+# While the lots stay the same, a star of any size collapses in two steps. New lots keep chains shrinking.
+STEPS_PER_DRAW = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for each node that the undirected edges (a, b) link to another node.
@@ -23,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_without_loops(edges))
     renamings = []
     while not edges.isEmpty():
-        names = materialize(_choose_names(edges, seed=len(renamings)))
+        names = materialize(_choose_names(edges, seed=len(renamings) // STEPS_PER_DRAW))
         renamings.append(names)
         edges = materialize(_without_loops(_rename(_rename(edges, "a", names), "b", names)))
     if not renamings:
