@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -34,11 +37,25 @@ def create_table(spark: SparkSession, namespace: str, name: str, schema: StructT
 
 def point_views(release: Snapshot, namespace: str) -> None:
     """Create or replace a view on each table of a release. The views stay with that release."""
-    spark = release.spark
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)}")
     for name in release.tables:
-        folder = _identifier(files.qualified(spark, release.location(name)))
-        spark.sql(f"CREATE OR REPLACE VIEW {_identifier(namespace)}.{_identifier(name)} AS TABLE parquet.{folder}")
+        _create_view(release.spark, namespace, name, release.location(name), release.read(name).columns)
+
+
+@contextmanager
+def passing_view(spark: SparkSession, namespace: str, name: str, location: str, columns: list[str]) -> Iterator[None]:
+    """A view on Parquet files for the length of a block. Queries that were analysed in it stay usable."""
+    view = _create_view(spark, namespace, name, location, columns)
+    try:
+        yield
+    finally:
+        spark.sql(f"DROP VIEW {view}")
+
+
+def _create_view(spark: SparkSession, namespace: str, name: str, location: str, columns: list[str]) -> str:
+    view, folder = f"{_identifier(namespace)}.{_identifier(name)}", _identifier(files.qualified(spark, location))
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(map(_identifier, columns))} FROM parquet.{folder}")
+    return view
 
 
 def _location_of(spark: SparkSession, table: str) -> str:

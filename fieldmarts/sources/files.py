@@ -1,9 +1,10 @@
-"""Listings, small text files and Parquet writes on any Hadoop file system (local, HDFS, S3A and so on)."""
+"""Listings, small files and Parquet writes on any Hadoop file system (local, HDFS, S3A and so on)."""
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -55,26 +56,31 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
+    create_bytes(spark, location, text.encode())
+
+
+def create_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a file that appears whole or not at all. An existing file is never replaced."""
     system, path = resolve(spark, location)
     _, draft = resolve(spark, join(path.getParent().toString(), f".{unique_name()}"))
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(path) or not system.rename(draft, path):
         raise FileExistsError(location)
 
 
-def partitioned_writer(df: DataFrame, column: str) -> DataFrameWriter:
-    """A writer that makes a folder per value of `column`, with few files in each.
+def partitioned_writer(df: DataFrame, column: str, order: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that makes a folder per value of `column`, with few files in each, sorted by `order`.
 
     Rebalancing spreads a large partition over as many tasks as its size needs. Spark ignores it
     without adaptive execution, as in a stateful stream, and every task would write to every folder.
     """
     is_adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
-    return (df.hint("rebalance", column) if is_adaptive else df.repartition(column)).write.partitionBy(column)
+    gathered = df.hint("rebalance", column) if is_adaptive else df.repartition(column)
+    return (gathered.sortWithinPartitions(column, *order) if order else gathered).write.partitionBy(column)
 
 
 def append_parquet(writer: DataFrameWriter, location: str) -> None:

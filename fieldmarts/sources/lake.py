@@ -113,4 +113,6 @@ class Lake:
 
 
 def _by_day(df: DataFrame, table: Table) -> DataFrameWriter:
-    return files.partitioned_writer(df.select(*table.columns, day_of(table).alias(DAY)), DAY)
+    # Sorted files let a filter on one pump, well or driver skip most row groups.
+    subject = [name for name in ("pump_id", "well_id", "driver_id") if name in table.columns][:1]
+    return files.partitioned_writer(df.select(*table.columns, day_of(table).alias(DAY)), DAY, subject)

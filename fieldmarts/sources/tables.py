@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -42,12 +43,19 @@ class ParquetFolder:
         return spark.read.schema(table.schema).parquet(self.path(table))
 
     def stored_schema(self, spark: SparkSession, table: Table) -> StructType:
-        return spark.read.parquet(self.path(table)).schema
+        try:
+            return spark.read.parquet(self.path(table)).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            # The folder is there, but no file has arrived yet.
+            return table.schema
 
     def stream(self, spark: SparkSession, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table's files, present and future, as a stream."""
         if not files.exists(spark, self.path(table)):
             raise FileNotFoundError(self.path(table))
+        check_schema(self.stored_schema(spark, table), table)
         reader = spark.readStream.schema(table.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -55,12 +63,34 @@ class ParquetFolder:
         return reader.parquet(files.join(self.root, f"{{{table.name}}}.parquet"))
 
 
+class ReadOnce:
+    """A source that hands every reader of a table the same DataFrame, so that a run extracts it only once."""
+
+    def __init__(self, source: Source):
+        self._source = open_source(source)
+        self._frames: dict[str, DataFrame] = {}
+        self._schemas: dict[str, StructType] = {}
+
+    def read(self, spark: SparkSession, table: Table) -> DataFrame:
+        if table.name not in self._frames:
+            self._frames[table.name] = self._source.read(spark, table)
+        return self._frames[table.name]
+
+    def stored_schema(self, spark: SparkSession, table: Table) -> StructType:
+        if table.name not in self._schemas:
+            self._schemas[table.name] = self._source.stored_schema(spark, table)
+        return self._schemas[table.name]
+
+
 def open_source(source: Source) -> TableSource:
     return ParquetFolder(source) if isinstance(source, files.Location) else source
 
 
 def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
-    return open_source(source).read(spark, table)
+    """The table's rows. Its columns are checked first, since a missing one would read as nulls."""
+    opened = open_source(source)
+    check_schema(opened.stored_schema(spark, table), table)
+    return opened.read(spark, table)
 
 
 def check_schema(found: StructType, table: Table, may_omit: Iterable[str] = ()) -> None:
@@ -79,10 +109,11 @@ def check_schema(found: StructType, table: Table, may_omit: Iterable[str] = ())
         raise SchemaError(f"{table.name}: {'; '.join(problems)}")
 
 
-def check_source(spark: SparkSession, source: Source, tables: Iterable[Table]) -> None:
-    """Fail early if a table is unreadable or lacks a column, which would otherwise read as nulls."""
-    opened = open_source(source)
+def check_source(spark: SparkSession, source: Source, tables: Iterable[Table]) -> TableSource:
+    """Fail before a run's first write if any of its tables is unreadable; else return the source to run on."""
+    opened = ReadOnce(source)
     in_parallel(spark, lambda table: check_schema(opened.stored_schema(spark, table), table), tables)
+    return opened
 
 
 def read_present_columns(spark: SparkSession, source: Source, table: Table) -> DataFrame:

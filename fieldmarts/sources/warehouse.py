@@ -71,6 +71,10 @@ class Snapshot:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def unseen(self, name: str, df: DataFrame, key: str) -> DataFrame:
+        """The rows of `df` whose key the table doesn't hold, which are all if there is no such table yet."""
+        return materialize(df.join(self.read(name).select(key), key, "left_anti")) if name in self else df
+
 
 class Release(Snapshot):
     """The next release while it is being prepared. It reads its own writes."""
@@ -90,7 +94,7 @@ class Release(Snapshot):
         self.append(name, df.distinct().subtract(self.read(name)) if name in self else df.distinct())
 
     def replace_partitions(self, name: str, df: DataFrame, partition: Column) -> None:
-        """Replace the partitions that occur in `df`. `partition` is a date or a bucket number."""
+        """Replace the partitions that occur in `df`. `partition` is a date."""
         self._folders_of(name, df).update(
             {part: [folder] for part, folder in self._write_partitions(name, df, partition).items()}
         )

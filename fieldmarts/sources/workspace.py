@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fieldmarts.sources import files
 from fieldmarts.sources.lake import Lake
@@ -22,6 +22,13 @@ class Workspace:
         self.tables = Warehouse(spark, self.path("tables"))
         self.marts = Warehouse(spark, self.path("marts"))
         self.models = Warehouse(spark, self.path("models"))
+        self.dashboards = Warehouse(spark, self.path("dashboards"))
 
     def path(self, *parts: str) -> str:
         return files.join(self.root, *parts)
+
+
+def published_mart(spark: SparkSession, target: Target, name: str) -> DataFrame | None:
+    """The mart as it is published under a target, or None if it isn't."""
+    marts = target and Workspace(spark, target).marts.snapshot()
+    return marts.read(name) if marts and name in marts else None
