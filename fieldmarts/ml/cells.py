@@ -1,4 +1,4 @@
-"""Preparing small, weighted and repeatable training sets for Spark ML's iterative estimators."""
+"""Preparing repeatable, and if need be weighted, training sets for Spark ML's iterative estimators."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ def weighted_cells(rows: DataFrame, cell: Sequence[str], summary: Column) -> Dat
     """Rows aggregated per cell, with their number as `weight`.
 
     Spark ML's random draws ignore weights. So a heavy cell is entered as several equal ones, and
-    neither a bootstrap nor a choice of starting points overlooks it.
+    no choice of starting points overlooks it.
     """
     cells = materialize(rows.groupBy(*cell).agg(summary, F.count("*").alias("size")))
     total = cells.agg(F.sum("size")).collect()[0][0] or 1

@@ -9,7 +9,10 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Every category widens every row's vector, so a column with more than this is a mistake.
+from fieldmarts.operators.ranking import with_row_number
+from fieldmarts.sources.scratch import materialize
+
+# By default, the most categories that a model holds. Tables of categories have no limit.
 MAX_CATEGORIES = 100_000
 
 # Texts are marked with a prefix, so that no text can be mistaken for the token that stands for null.
@@ -19,16 +22,16 @@ _NULL_TOKEN = "null"
 
 @dataclass(frozen=True)
 class OneHot:
-    """The categories of a text column, in code point order with null last."""
+    """A model's categories of a text column, in code point order with null last."""
 
     column: str
     tokens: tuple[str, ...]
 
     @classmethod
-    def learn(cls, df: DataFrame, column: str) -> OneHot:
-        found = df.selectExpr(_token(column)).distinct().limit(MAX_CATEGORIES + 1).collect()
-        if len(found) > MAX_CATEGORIES:
-            raise ValueError(f"{column} has over {MAX_CATEGORIES} distinct values, too many to one-hot encode")
+    def learn(cls, df: DataFrame, column: str, max_categories: int = MAX_CATEGORIES) -> OneHot:
+        found = df.selectExpr(_token(column)).distinct().limit(max_categories + 1).collect()
+        if len(found) > max_categories:
+            raise ValueError(f"{column} has over {max_categories} distinct values, too many for the model")
         return cls(column, tuple(sorted(row[0] for row in found)))
 
     @classmethod
@@ -44,11 +47,6 @@ class OneHot:
         tokens = F.lit(list(self.tokens)).cast("array<string>")
         return (F.nullifzero(F.array_position(tokens, F.expr(_token(self.column)))) - 1).cast("int")
 
-    def indicators(self, slot: Column) -> Column:
-        """An array with 1 at `slot` and 0 for every other category."""
-        zeros = F.array_repeat(F.lit(0.0), len(self.tokens))
-        return F.transform(zeros, lambda zero, index: F.when(index == slot, 1.0).otherwise(zero))
-
     @property
     def words(self) -> str:
         return f"_{self.column}_words"
@@ -67,5 +65,17 @@ class OneHot:
         return CountVectorizerModel.from_vocabulary(list(self.tokens), self.words, self.vector)
 
 
+def category_slots(df: DataFrame, column: str) -> DataFrame:
+    """A stored row (category, slot) per distinct value, numbered from 0 in the order of `OneHot`."""
+    values = materialize(df.select(F.col(column).alias("category")).distinct())
+    numbered = with_row_number(values, [F.isnull("category"), "category"], "slot")
+    return materialize(numbered.withColumn("slot", (F.col("slot") - 1).cast("int")))
+
+
+def indicators(slot: Column, count: int) -> Column:
+    """An array with 1 at `slot` and 0 for every other one of `count` categories."""
+    return F.transform(F.array_repeat(F.lit(0.0), count), lambda zero, at: F.when(at == slot, 1.0).otherwise(zero))
+
+
 def _token(column: str) -> str:
     return f"coalesce(concat('{_TEXT_MARK}', {column}), '{_NULL_TOKEN}')"

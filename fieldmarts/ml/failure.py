@@ -5,21 +5,23 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime, timedelta
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmarts.functions.numeric import all_finite, flag
 from fieldmarts.functions.temporal import local_time
-from fieldmarts.ml.forest import ForestSize, fit_forest, predict_table
+from fieldmarts.ml.forest import ForestSize, fit_forest
 from fieldmarts.ml.isolation import SCORE, calibrate, grow_forest
-from fieldmarts.ml.regression import Problem
+from fieldmarts.ml.regression import Problem, predict
 from fieldmarts.ml.store import save_model, update_metrics, write_report
 from fieldmarts.operators.running import running, total
+from fieldmarts.plans.pumps.alarms import with_alarm
 from fieldmarts.plans.pumps.failures import (
     FAILURE_LABEL,
     HORIZON_HOURS,
+    pair_with_failures,
     read_pump_tables,
-    readings_by_failure,
     with_failure_label,
     within_horizon,
 )
@@ -31,7 +33,7 @@ from fieldmarts.sources.warehouse import Release
 from fieldmarts.sources.workspace import Target, Workspace
 
 RISK = Problem(features=PUMP_MEASURES, label=FAILURE_LABEL, prediction="risk_score", key=("id", "failure_ts"))
-FOREST = ForestSize(trees=50, depth=6, bins=20)
+FOREST = ForestSize(trees=50)
 BACKTEST_CUTOFF = datetime(2025, 3, 22)
 
 RISK_MODEL = "failure_risk"
@@ -41,25 +43,37 @@ PREDICTIONS = "mart_failure_predictions"
 REPORT_SECTION = "failure_detection"
 
 
-def risk_examples(failure_mart: DataFrame) -> DataFrame:
-    """The mart's rows with all four measures, each labelled by its own failure."""
-    return failure_mart.where(all_finite(PUMP_MEASURES)).withColumn(
-        FAILURE_LABEL, within_horizon(F.col("hours_to_failure"))
-    )
+def labelled_pairs(readings: DataFrame, failures: DataFrame) -> DataFrame:
+    """Each reading once per failure of its pump, labelled by that failure."""
+    return pair_with_failures(readings, failures).withColumn(FAILURE_LABEL, within_horizon(F.col("hours_to_failure")))
+
+
+def fit_risk_model(readings: DataFrame, failures: DataFrame, size: ForestSize = FOREST) -> PipelineModel:
+    """The forest for the labelled pairs of all readings that have their four measures."""
+    return fit_forest(labelled_pairs(readings.where(all_finite(PUMP_MEASURES)), failures), RISK, size)
 
 
-def train_failure_models(failure_mart: DataFrame, models: Release, marts: Release, size: ForestSize = FOREST) -> dict:
-    """Fit and save both models, and publish their verdicts on the rows that they were fitted to."""
-    spark = failure_mart.sparkSession
-    examples = risk_examples(failure_mart)
+def train_failure_models(
+    flagged: DataFrame, failures: DataFrame, models: Release, marts: Release, size: ForestSize = FOREST
+) -> dict:
+    """Fit and save both models, and publish their verdicts on the rows that they were fitted to.
+
+    A verdict depends on the reading alone. So each is scored once, and only then paired with its failures.
+    """
+    spark = flagged.sparkSession
+    readings = flagged.where(all_finite(PUMP_MEASURES))
+    counted = readings.join(failures.groupBy("pump_id").count(), "pump_id", "left")
+    counted = counted.select(*readings.columns, F.coalesce("count", F.lit(1)).cast("int").alias("copies"))
     risk_model, (isolation, scored) = side_by_side(
         spark,
-        lambda: fit_forest(examples, RISK, size),
-        lambda: calibrate(grow_forest(examples, PUMP_MEASURES, RISK.key), examples),
+        lambda: fit_risk_model(readings, failures, size),
+        lambda: calibrate(grow_forest(readings, PUMP_MEASURES, ["id"]), counted, copies="copies"),
     )
     outlier = flag(isolation.is_outlier(F.col(SCORE)))
-    flagged = scored.withColumns({"anomaly_score": 1 - 2 * outlier, "is_anomaly_iso": outlier}).drop(SCORE)
-    marts.replace(PREDICTIONS, predict_table(risk_model, flagged, RISK))
+    verdicts = [(1 - 2 * outlier).alias("anomaly_score"), outlier.alias("is_anomaly_iso"), RISK.prediction]
+    pairs = labelled_pairs(predict(risk_model, scored, RISK), failures)
+    pairing = ["failure_ts", "hours_to_failure", FAILURE_LABEL]
+    marts.replace(PREDICTIONS, pairs.select(*readings.columns, *pairing, *verdicts))
     save_model(models, RISK_MODEL, risk_model)
     isolation.save(spark, models.reserve(ISOLATION_MODEL))
     return anomaly_figures(marts.read(PREDICTIONS))
@@ -88,7 +102,7 @@ def backtest_risk(readings: DataFrame, failures: DataFrame, cutoff: datetime, si
     examples = materialize(with_failure_label(readings.where(all_finite(PUMP_MEASURES)).drop("well_id"), failures))
     past = examples.where(F.col("ts") < local_time(cutoff - timedelta(hours=HORIZON_HOURS)))
     future = examples.where(F.col("ts") >= local_time(cutoff))
-    scored = predict_table(fit_forest(past, problem, size), future, problem)
+    scored = predict(fit_forest(past, problem, size), future, problem)
     return scored.select("id", "pump_id", "ts", FAILURE_LABEL, RISK.prediction)
 
 
@@ -114,9 +128,10 @@ def mart_failure_predictions(
     The risk is scored on the training rows themselves; `failure_risk_backtest` tells what it is worth.
     """
     workspace = Workspace(spark, target)
-    failure_mart = materialize(readings_by_failure(*read_pump_tables(spark, source)))
+    readings, failures = read_pump_tables(spark, source)
     with workspace.marts.release() as marts, workspace.models.release() as models:
-        update_metrics(models, {REPORT_SECTION: train_failure_models(failure_mart, models, marts, size)})
+        figures = train_failure_models(with_alarm(readings), failures, models, marts, size)
+        update_metrics(models, {REPORT_SECTION: figures})
     return marts.read(PREDICTIONS)
 
 

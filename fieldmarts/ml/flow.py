@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import statistics
 from collections.abc import Sequence
+from dataclasses import asdict
 from fractions import Fraction
 
 from pyspark.ml import PipelineModel
@@ -14,6 +15,7 @@ from fieldmarts.ml.forest import ForestSize, fit_forest
 from fieldmarts.ml.regression import Problem, error_figures, fit_linear, predict
 from fieldmarts.ml.store import load_model, save_model, update_metrics
 from fieldmarts.operators.sampling import group_folds, with_holdout
+from fieldmarts.plans.telemetry.cleaning import CLEANING, Cleaning
 from fieldmarts.plans.wells.performance import read_flow_dataset
 from fieldmarts.session import in_parallel, small_frame
 from fieldmarts.sources.scratch import materialize
@@ -27,7 +29,7 @@ FLOW = Problem(
     prediction="predicted_flow",
     key=("id",),
 )
-FOREST = ForestSize(trees=100, depth=7)
+FOREST = ForestSize(trees=100)
 TEST_SHARE = Fraction(1, 5)
 
 FOREST_MODEL = "flow_random_forest"
@@ -48,11 +50,28 @@ def with_prediction(model: PipelineModel, well_days: DataFrame) -> DataFrame:
     return predict(model, well_days, FLOW).withColumn("prediction_error", error)
 
 
+def learning_data(spark: SparkSession, source: Source) -> tuple[DataFrame, Cleaning]:
+    """The stored flow dataset, and the figures by which it was cleaned."""
+    dataset, cleaning = read_flow_dataset(spark, source)
+    return materialize(dataset), cleaning
+
+
+def save_forest(examples: DataFrame, cleaning: Cleaning | None, models: Release, size: ForestSize) -> None:
+    """Fit the forest to the training side and save it, with its examples' cleaning figures if they are known."""
+    save_model(models, FOREST_MODEL, fit_forest(examples.where(~F.col("is_test")), FLOW, size))
+    models.marks[CLEANING] = cleaning and asdict(cleaning)
+
+
 def train_forest(
-    dataset: DataFrame, examples: DataFrame, models: Release, marts: Release, size: ForestSize = FOREST
+    dataset: DataFrame,
+    cleaning: Cleaning | None,
+    examples: DataFrame,
+    models: Release,
+    marts: Release,
+    size: ForestSize = FOREST,
 ) -> dict:
     """Fit and save the forest, let the saved copy score the whole dataset, and return its held-out errors."""
-    save_model(models, FOREST_MODEL, fit_forest(examples.where(~F.col("is_test")), FLOW, size))
+    save_forest(examples, cleaning, models, size)
     model = load_model(models, FOREST_MODEL)
     scored = with_prediction(model, dataset.dropna(subset=list(FLOW.features)))
     columns = ["well_id", "feature_date", FLOW.label, FLOW.prediction, "prediction_error"]
@@ -106,9 +125,10 @@ def mart_flow_predictions(
     spark: SparkSession, source: Source, target: Target = None, size: ForestSize = FOREST
 ) -> DataFrame:
     """Train the flow forest and publish its prediction and error for every well-day."""
-    workspace, dataset = Workspace(spark, target), _dataset(spark, source)
+    workspace, (dataset, cleaning) = Workspace(spark, target), learning_data(spark, source)
     with workspace.marts.release() as marts, workspace.models.release() as models:
-        update_metrics(models, {REPORT_SECTION: train_forest(dataset, split_examples(dataset), models, marts, size)})
+        errors = train_forest(dataset, cleaning, split_examples(dataset), models, marts, size)
+        update_metrics(models, {REPORT_SECTION: errors})
     return marts.read(PREDICTIONS)
 
 
@@ -144,7 +164,7 @@ def flow_model_tuning(
 
 
 def _dataset(spark: SparkSession, source: Source) -> DataFrame:
-    return materialize(read_flow_dataset(spark, source))
+    return learning_data(spark, source)[0]
 
 
 def _held_out_errors(model: PipelineModel, examples: DataFrame) -> dict:

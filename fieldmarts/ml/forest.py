@@ -1,70 +1,44 @@
-"""Random regression forests that are grown on a summary of bounded size.
-
-Spark ML caches every row with a bootstrap count per tree and revisits all of them for each level,
-although its trees see features only as bins. Rows that fall into the same bins are interchangeable:
-a squared-error split depends just on their number and their mean label. So the table is first
-aggregated into such cells, in one pass with a map-side combine, and the forest is grown on the
-weighted cells. Every row counts, and the bootstrap draws cells instead of rows.
-"""
+"""Random regression forests on all rows, saved together with the filling and encoding of their inputs."""
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from fieldmarts.functions.numeric import steady_mean
-from fieldmarts.ml.cells import fixed_layout, weighted_cells
-from fieldmarts.ml.encoding import OneHot
-from fieldmarts.ml.regression import FEATURES, Problem, derived_columns, predict, sql_double, untrained
-from fieldmarts.operators.sampling import SEED, keyed_sample
-from fieldmarts.sources.scratch import materialize
-
-EDGE_SAMPLE_ROWS = 10_000
-
-# Bin edges lie at quantiles that are evenly spaced in log-odds up to this value. That spends more
-# bins on the tails, where failures and long delays are, than equal shares would.
-_TAIL_LOG_ODDS = 6
 
-# The most scored cells that are broadcast, a few tens of megabytes.
-MAX_LOOKUP_CELLS = 500_000
+from fieldmarts.ml.cells import fixed_layout
+from fieldmarts.ml.encoding import MAX_CATEGORIES, OneHot
+from fieldmarts.ml.regression import FEATURES, Problem, derived_columns, sql_double, untrained
+from fieldmarts.operators.sampling import SEED
+from fieldmarts.operators.statistics import describe, medians
 
 
 @dataclass(frozen=True)
 class ForestSize:
-    """How many trees, how deep, and into how many bins each number is divided."""
+    """How many trees, how deep, and into how many bins each number is divided.
+
+    Each value of a text feature becomes a column of every tree node's statistics, so a feature with more
+    than `max_categories` values is refused. Raise that limit together with the executors' memory.
+    """
 
     trees: int
-    depth: int
-    bins: int = 48
+    depth: int = 8
+    bins: int = 64
+    max_categories: int = MAX_CATEGORIES
 
 
 def fit_forest(examples: DataFrame, problem: Problem, size: ForestSize) -> PipelineModel:
     """A forest that considers every feature at every split, with its encoding, as one model.
 
-    The model scores any row: a missing number counts as the median, and unknown text belongs to no
-    category. The same examples give the same model, however they are partitioned.
+    The model scores any row: a missing number counts as the examples' exact median, and unknown text
+    belongs to no category. The same examples give the same model, however they are partitioned.
     """
-    sample = keyed_sample(examples, problem.key, problem.features, EDGE_SAMPLE_ROWS).toArrow()
-    if not sample.num_rows:
-        return untrained(problem)
-    categories = [OneHot.learn(examples, column) for column in problem.categories]
-    locating = _locating(sample, problem, categories, size.bins)
-    bins = locating[-1].getOutputCols()
-    cell = [*bins, *(each.words for each in categories)]
-    assembling = [
-        *[each.vectorizer() for each in categories],
-        VectorAssembler(inputCols=[*(each.vector for each in categories), *bins], outputCol=FEATURES),
-    ]
     estimator = RandomForestRegressor(
         labelCol=problem.label,
-        weightCol="weight",
         predictionCol="_tree_mean",
         numTrees=size.trees,
         maxDepth=size.depth,
@@ -72,56 +46,28 @@ def fit_forest(examples: DataFrame, problem: Problem, size: ForestSize) -> Pipel
         featureSubsetStrategy="all",
         seed=SEED,
     )
-    located = PipelineModel(locating).transform(examples)
-    cells = weighted_cells(located, cell, steady_mean(problem.label).alias(problem.label))
-    # The bins' metadata calls them categories, which would make the trees ignore their order.
-    vectors = PipelineModel(assembling).transform(cells).withMetadata(FEATURES, {})
-    with fixed_layout(vectors, cell) as arranged:
-        forest = estimator.fit(arranged)
+    numbers = [*problem.features, problem.label]
+    needed = examples.select(*problem.key, *problem.categories, *[examples[name].cast("double") for name in numbers])
+    with fixed_layout(needed, problem.key) as rows:
+        described = describe(rows, numbers)
+        labels = described.pop(problem.label).buckets
+        if not labels:
+            return untrained(problem)
+        categories = [OneHot.learn(rows, column, size.max_categories) for column in problem.categories]
+        encoding = _encoding(medians(rows, described), categories)
+        forest = estimator.fit(PipelineModel(encoding).transform(rows))
     # A mean of labels can leave their range by a rounding error.
-    low, high = cells.agg(F.min(problem.label), F.max(problem.label)).collect()[0]
-    in_range = f"least(greatest(_tree_mean, {sql_double(low)}), {sql_double(high)})"
-    return PipelineModel([*locating, *assembling, forest, derived_columns({problem.prediction: in_range})])
+    in_range = f"least(greatest(_tree_mean, {sql_double(labels[0].low)}), {sql_double(labels[-1].high)})"
+    return PipelineModel([*encoding, forest, derived_columns({problem.prediction: in_range})])
 
 
-def predict_table(model: PipelineModel, df: DataFrame, problem: Problem) -> DataFrame:
-    """`predict` for a large table: the trees are walked once per cell, and rows look their cell up.
-
-    If the table fills too many cells to broadcast, every row is scored directly instead.
-    """
-    locating, scoring = model.stages[:2], model.stages[2:]
-    if not scoring:
-        return predict(model, df, problem)
-    located = PipelineModel(locating).transform(df)
-    cell = located.drop(*df.columns, *locating[-1].getInputCols()).columns
-    scores = materialize(predict(PipelineModel(scoring), located.select(cell).distinct(), problem))
-    if scores.count() > MAX_LOOKUP_CELLS:
-        return predict(model, df, problem)
-    return located.join(F.broadcast(scores), cell, "left").select(*df.columns, problem.prediction)
-
-
-def _locating(sample: pa.Table, problem: Problem, categories: list[OneHot], bins: int) -> list[Transformer]:
-    """The two stages that put a row into its cell. Only medians and bin edges come from the sample."""
-    filling, splits = {}, []
-    for name in problem.features:
-        values = sample[name].to_numpy().astype(float)
-        values = values[np.isfinite(values)] if np.isfinite(values).any() else np.zeros(1)
-        filling[f"_{name}_filled"] = f"IF(abs({name}) < {sql_double(np.inf)}, {name}, {sql_double(np.median(values))})"
-        splits.append([-np.inf, *_edges(values, bins).tolist(), np.inf])
+def _encoding(fills: dict[str, float | None], categories: list[OneHot]) -> list[Transformer]:
+    filling = {
+        f"_{name}_filled": f"IF(abs({name}) < {sql_double(math.inf)}, {name}, {sql_double(fill or 0)})"
+        for name, fill in fills.items()
+    }
     return [
         derived_columns(filling | {each.words: each.words_sql for each in categories}),
-        Bucketizer(splitsArray=splits, inputCols=list(filling), outputCols=[f"{name}_bin" for name in filling]),
+        *[each.vectorizer() for each in categories],
+        VectorAssembler(inputCols=[*(each.vector for each in categories), *filling], outputCol=FEATURES),
     ]
-
-
-def _edges(values: np.ndarray, bins: int) -> np.ndarray:
-    """Midpoints between neighbouring distinct values: all of them, or those next to the quantiles."""
-    distinct = np.unique(values)
-    if len(distinct) == 1:
-        return distinct
-    midpoints = distinct[:-1] / 2 + distinct[1:] / 2
-    if len(distinct) > bins:
-        shares = 1 / (1 + np.exp(np.linspace(_TAIL_LOG_ODDS, -_TAIL_LOG_ODDS, bins + 1)[1:-1]))
-        places = np.searchsorted(distinct, np.quantile(values, shares, method="lower"))
-        midpoints = midpoints[np.minimum(places, len(midpoints) - 1)]
-    return np.unique(midpoints)

@@ -12,7 +12,7 @@ from fieldmarts.operators.time_joins import asof_join
 from fieldmarts.plans.pumps.alarms import with_alarm
 from fieldmarts.schemas import PUMP_FAILURES, PUMP_SENSORS
 from fieldmarts.sources.scratch import materialize
-from fieldmarts.sources.tables import Source, check_source, read_table
+from fieldmarts.sources.tables import Source, read_table
 from fieldmarts.sources.workspace import Target, Workspace
 
 HORIZON_HOURS = 48
@@ -25,11 +25,26 @@ def within_horizon(hours_to_failure: Column) -> Column:
 
 
 def readings_by_failure(readings: DataFrame, failures: DataFrame) -> DataFrame:
-    """Each flagged reading once per failure of its pump, at any time, or once if it never failed."""
-    flagged = with_alarm(readings)
-    return fan_out_join(flagged, failures.select("pump_id", "failure_ts"), ["pump_id"], "left").select(
-        *flagged.columns, "failure_ts", hours_between("ts", "failure_ts").alias("hours_to_failure")
+    """The failure mart: the readings with their alarm flag, paired with their failures."""
+    return pair_with_failures(with_alarm(readings), failures)
+
+
+def pair_with_failures(readings: DataFrame, failures: DataFrame) -> DataFrame:
+    """Each reading once per failure of its pump, at any time, or once if it never failed."""
+    return fan_out_join(readings, failures.select("pump_id", "failure_ts"), ["pump_id"], "left").select(
+        *readings.columns, "failure_ts", hours_between("ts", "failure_ts").alias("hours_to_failure")
+    )
+
+
+def unpair(failure_mart: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The flagged readings and the failures whose pairs make up the mart. Copies merge before any shuffle."""
+    readings = materialize(failure_mart.drop("failure_ts", "hours_to_failure").distinct())
+    pairs = failure_mart.dropna(subset="failure_ts").groupBy("pump_id", "failure_ts").agg(F.count("*").alias("pairs"))
+    times_logged = (F.col("pairs") / F.col("count")).cast("int")
+    failures = pairs.join(readings.groupBy("pump_id").count(), "pump_id").select(
+        "pump_id", F.explode(F.array_repeat("failure_ts", times_logged)).alias("failure_ts")
     )
+    return readings, materialize(failures)
 
 
 def nearest_failures(readings: DataFrame, failures: DataFrame) -> DataFrame:
@@ -76,7 +91,6 @@ def read_pump_tables(spark: SparkSession, source: Source) -> tuple[DataFrame, Da
 
 def mart_failures(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Publish the pump readings with their vibration alarm and their distance to each failure."""
-    check_source(spark, source, [PUMP_SENSORS, PUMP_FAILURES])
     paired = readings_by_failure(*read_pump_tables(spark, source))
     return Workspace(spark, target).marts.publish("mart_failures", paired)
 

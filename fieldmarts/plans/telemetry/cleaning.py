@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmarts.functions.numeric import finite, null_non_finite
 from fieldmarts.operators.cleaning import OUTLIER_LIMIT, drop_outliers, fill_missing, fill_with_medians
-from fieldmarts.operators.statistics import describe, medians
+from fieldmarts.operators.statistics import Spread, describe, medians
 from fieldmarts.schemas import GAUGE_MEASURES, TELEMETRY
 from fieldmarts.sources.tables import Source, read_table
 from fieldmarts.sources.workspace import Target, Workspace
@@ -17,19 +18,48 @@ from fieldmarts.sources.workspace import Target, Workspace
 FLOW = "flow_rate_tpd"
 MEDIAN_RANK_ERROR = 0.001
 
+# The mark under which a release keeps the figures that its flow dataset or flow forest rests on.
+CLEANING = "telemetry_cleaning"
+
+
+@dataclass(frozen=True)
+class Cleaning:
+    """The figures by which telemetry is cleaned: each measure's median, and the spread of the filled flow."""
+
+    fills: dict[str, float | None]
+    flow: Spread
+
+    @classmethod
+    def of(cls, telemetry: DataFrame, measures: Sequence[str] = GAUGE_MEASURES) -> Cleaning:
+        described = describe(telemetry, measures)
+        fills = medians(telemetry, described)
+        return cls(fills, described[FLOW].spread_when_filled(fills[FLOW]))
+
+    @classmethod
+    def from_mark(cls, mark: Mapping | None) -> Cleaning | None:
+        return mark and cls(mark["fills"], Spread(**mark["flow"]))
+
 
 def clean_readings(
-    telemetry: DataFrame, measures: Sequence[str] = GAUGE_MEASURES, limit: float = OUTLIER_LIMIT
+    telemetry: DataFrame,
+    measures: Sequence[str] = GAUGE_MEASURES,
+    limit: float = OUTLIER_LIMIT,
+    cleaning: Cleaning | None = None,
 ) -> DataFrame:
     """Fill gaps with exact medians, and downtime with 0; then drop readings with an outlying flow.
 
     `filled_values` counts the columns that a reading had filled. Gauge measures that aren't listed
-    in `measures`, which must include the flow, are left out, and no median is sought for them.
+    in `measures`, which must include the flow, are left out, and no median is sought for them. The
+    figures are the telemetry's own, unless those of an earlier `cleaning` are given.
     """
     columns = [*measures, "downtime_min"]
     needed = telemetry.drop(*set(GAUGE_MEASURES).difference(measures))
     present = sum(finite(name).isNotNull().cast("int") for name in columns)
-    filled, spreads = fill_with_medians(needed.withColumn("_present", present), measures)
+    marked = needed.withColumn("_present", present)
+    if cleaning:
+        filled, spreads = fill_missing(marked, cleaning.fills), {FLOW: cleaning.flow}
+    else:
+        filled, spreads = fill_with_medians(marked, measures)
     filled = fill_missing(filled, {"downtime_min": 0})
     counted = filled.withColumn("filled_values", present - F.col("_present")).drop("_present")
     return drop_outliers(counted, FLOW, limit, spreads[FLOW])

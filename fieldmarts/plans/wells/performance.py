@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from fieldmarts.functions.numeric import finite, steady_mean
 from fieldmarts.functions.temporal import percent_of_day
 from fieldmarts.operators.ranking import with_average_rank
-from fieldmarts.plans.telemetry.cleaning import clean_readings
+from fieldmarts.plans.telemetry.cleaning import CLEANING, Cleaning, clean_readings
 from fieldmarts.schemas import GAUGE_MEASURES, TELEMETRY, WELL_TARGETS
 from fieldmarts.sources.scratch import materialize
-from fieldmarts.sources.tables import Source, check_source, read_table
+from fieldmarts.sources.tables import Source, read_table
 from fieldmarts.sources.workspace import Target, Workspace
 
 # The name of each gauge measure's daily mean.
@@ -27,20 +28,30 @@ DAILY_MEANS = {
 KPI_MEASURES = ("flow_rate_tpd", "pressure_bar", "temperature_c")
 
 
-def daily_features(telemetry: DataFrame, measures: Sequence[str] = GAUGE_MEASURES) -> DataFrame:
-    """Per well and calendar day, the means of the cleaned `measures` and the downtime."""
+def counted_days(
+    telemetry: DataFrame, measures: Sequence[str] = GAUGE_MEASURES, cleaning: Cleaning | None = None
+) -> DataFrame:
+    """Per well and calendar day, the number of cleaned readings, the means of their `measures` and their downtime."""
     return (
-        clean_readings(telemetry, measures)
+        clean_readings(telemetry, measures, cleaning=cleaning)
         .where(F.col("well_id").isNotNull())
         .groupBy("well_id", F.col("ts").cast("date").alias("feature_date"))
         .agg(
+            F.count("*").alias("readings"),
             *[steady_mean(name).alias(DAILY_MEANS[name]) for name in measures],
             F.sum("downtime_min").alias("downtime_min"),
         )
-        .withColumn("downtime_pct", percent_of_day("downtime_min"))
     )
 
 
+def daily_features(
+    telemetry: DataFrame, measures: Sequence[str] = GAUGE_MEASURES, cleaning: Cleaning | None = None
+) -> DataFrame:
+    """The means and the downtime of `counted_days`, with the downtime's share of the day."""
+    days = counted_days(telemetry, measures, cleaning).drop("readings")
+    return days.withColumn("downtime_pct", percent_of_day("downtime_min"))
+
+
 def well_kpis(daily: DataFrame) -> DataFrame:
     """Per well, the means of its days and its rank by flow. A day weighs the same however many readings it has."""
     means = daily.groupBy("well_id").agg(
@@ -64,8 +75,11 @@ def read_well_kpis(spark: SparkSession, source: Source) -> DataFrame:
     return well_kpis(daily_features(read_table(spark, source, TELEMETRY), KPI_MEASURES))
 
 
-def read_flow_dataset(spark: SparkSession, source: Source) -> DataFrame:
-    return with_targets(daily_telemetry(spark, source), read_table(spark, source, WELL_TARGETS))
+def read_flow_dataset(spark: SparkSession, source: Source) -> tuple[DataFrame, Cleaning]:
+    """The flow models' training set, and the figures by which its telemetry was cleaned."""
+    telemetry = read_table(spark, source, TELEMETRY)
+    cleaning = Cleaning.of(telemetry)
+    return with_targets(daily_features(telemetry, cleaning=cleaning), read_table(spark, source, WELL_TARGETS)), cleaning
 
 
 def daily_telemetry(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,11 +89,13 @@ def daily_telemetry(spark: SparkSession, source: Source) -> DataFrame:
 
 def mart_well_kpi(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Publish each well's mean flow, pressure, temperature and downtime share, ranked by flow."""
-    check_source(spark, source, [TELEMETRY])
     return Workspace(spark, target).marts.publish("mart_well_kpi", read_well_kpis(spark, source))
 
 
 def mart_ml_dataset(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Publish the flow models' training set: daily features with the same day's measured flow."""
-    check_source(spark, source, [TELEMETRY, WELL_TARGETS])
-    return Workspace(spark, target).marts.publish("mart_ml_dataset", read_flow_dataset(spark, source))
+    dataset, cleaning = read_flow_dataset(spark, source)
+    with Workspace(spark, target).marts.release() as release:
+        release.replace("mart_ml_dataset", dataset)
+        release.marks[CLEANING] = asdict(cleaning)
+    return release.read("mart_ml_dataset")

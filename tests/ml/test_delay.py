@@ -6,8 +6,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from fieldmarts import jobs, schemas
-from fieldmarts.ml import delay, encoding
-from fieldmarts.ml.encoding import OneHot
+from fieldmarts.ml import delay
+from fieldmarts.ml.encoding import OneHot, category_slots, indicators
 from fieldmarts.ml.forest import ForestSize
 from fieldmarts.ml.store import load_model, read_report
 from fieldmarts.sources.workspace import Workspace
@@ -69,13 +69,18 @@ def test_the_pipeline_stages_encode_like_the_columns(spark):
     weather = OneHot.learn(known, "weather")
     asked = known.union(trips(spark, [{"weather": "hail"}])).withColumn(weather.words, F.expr(weather.words_sql))
     encoded = weather.vectorizer().transform(asked).select("weather", vector_to_array(weather.vector))
-    assert_rows(encoded, asked.select("weather", weather.indicators(weather.slot())))
+    assert_rows(encoded, asked.select("weather", indicators(weather.slot(), len(weather.tokens))))
 
 
-def test_a_column_with_too_many_values_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 10)
+def test_a_model_refuses_more_categories_than_its_limit(spark):
+    past = trips(spark, [{"weather": str(number), "delay_hours": 1.0} for number in range(11)])
     with pytest.raises(ValueError, match="too many"):
-        OneHot.learn(spark.range(11).select(F.col("id").cast("string")), "id")
+        delay.fit_delay_model(past, ForestSize(5, max_categories=10))
+
+
+def test_a_table_of_categories_has_no_limit(spark):
+    slots = category_slots(spark.range(120_000).select(F.lpad("id", 6, "0").alias("text")), "text")
+    assert slots.where(F.col("slot") == F.col("category").cast("int")).count() == 120_000
 
 
 def test_weather_matters_most(spark, ordinary, trained):

@@ -2,8 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fieldmarts.ml import forest
-from fieldmarts.ml.forest import ForestSize, fit_forest, predict_table
+from fieldmarts.ml.forest import ForestSize, fit_forest
 from fieldmarts.ml.regression import Problem, error_figures, fit_linear, predict
 from tests.support import assert_rows
 
@@ -22,19 +21,19 @@ def test_a_forest_is_the_same_under_any_partitioning(examples):
     assert_rows(predict(first, examples, PROBLEM), predict(second, examples, PROBLEM))
 
 
-@pytest.mark.parametrize("cell_limit", [10, 10_000], ids=["row by row", "by lookup"])
-def test_scoring_a_table_equals_scoring_its_rows(examples, monkeypatch, cell_limit):
-    monkeypatch.setattr(forest, "MAX_LOOKUP_CELLS", cell_limit)
-    model = fit_forest(examples, PROBLEM, SMALL)
-    gappy = examples.withColumn("a", F.when(F.col("id") % 3 > 0, F.col("a")))
-    assert_rows(predict_table(model, gappy, PROBLEM), predict(model, gappy, PROBLEM))
+def test_a_missing_number_counts_as_the_exact_median_of_all_examples(spark):
+    value = F.when(F.col("id") < 30_000, F.pow("id", 2))
+    many = spark.range(31_000).withColumns({"a": value, "b": value / 2, "c": F.lit(np.nan), "y": F.col("id") / 10})
+    asked = spark.range(1).withColumns({"a": F.lit(None).cast("double"), "b": F.lit(np.inf), "c": F.lit(np.nan)})
+    median = (14_999**2 + 15_000**2) / 2
+    assert list(fit_forest(many, PROBLEM, SMALL).transform(asked).first().features) == [median, median / 2, 0]
 
 
-def test_every_row_of_a_crowded_cell_counts(spark):
+def test_every_one_of_many_equal_rows_counts(spark):
     side = (F.col("id") % 2).cast("double")
     crowd = spark.range(200_000).withColumns({**dict.fromkeys("abc", side), "y": 10 * side + F.col("id") % 5})
     scored = predict(fit_forest(crowd, PROBLEM, SMALL), crowd.where("id < 2"), PROBLEM)
-    assert_rows(scored.select("a", "p"), [(0.0, 2.0), (1.0, 12.0)])
+    assert dict(scored.select("a", "p").collect()) == pytest.approx({0.0: 2.0, 1.0: 12.0}, abs=0.01)
 
 
 def test_a_constant_label_is_predicted_exactly(examples):
