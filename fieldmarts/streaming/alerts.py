@@ -12,6 +12,7 @@ from fieldmarts.operators.statistics import Spread
 from fieldmarts.plans.pumps.alarms import VIBRATION, fleet_baseline, with_alarm
 from fieldmarts.schemas import PUMP_SENSORS, WELLS
 from fieldmarts.sources.files import Location
+from fieldmarts.sources.lake import distinct_days
 from fieldmarts.sources.scratch import materialize
 from fieldmarts.sources.warehouse import Release
 from fieldmarts.sources.workspace import Target
@@ -19,6 +20,7 @@ from fieldmarts.streaming.runner import CATCH_UP, Pace, Stream
 
 EPISODES = "alert_episodes"
 EPISODE_GAP_HOURS = 6
+WELL_SALTS = 16
 
 _BASELINE = "vibration_baseline"
 
@@ -31,6 +33,13 @@ def arriving_alarms(stream: Stream) -> DataFrame:
     return with_alarm(stream.arriving(PUMP_SENSORS), Spread(**release.marks[_BASELINE])).where("is_anomaly")
 
 
+def with_field(alarms: DataFrame, wells: DataFrame) -> DataFrame:
+    """Add the well's `field_name`. A stream can't count on adaptive execution, so the join is salted."""
+    copies = wells.select("well_id", "field_name", F.explode(F.sequence(F.lit(0), F.lit(WELL_SALTS - 1))).alias("salt"))
+    salted = alarms.withColumn("salt", F.pmod(F.hash("id"), F.lit(WELL_SALTS)))
+    return salted.join(copies, ["well_id", "salt"], "left").drop("salt")
+
+
 def join_episodes(pieces: DataFrame) -> DataFrame:
     """Merge each pump's episodes that overlap or lie at most the gap apart."""
     in_order = Window.partitionBy("pump_id").orderBy("first_ts", "last_ts")
@@ -68,14 +77,19 @@ def add_alarms(release: Release, alarms: DataFrame) -> None:
     """Let new alarms open, extend and bridge the stored episodes.
 
     Episodes are stored by the day on which they end. Those that ended more than the gap before the
-    earliest new alarm can't change, so their days are neither read nor written.
+    earliest new alarm can't change, so their days aren't read. Only the alarmed pumps' episodes are merged,
+    and only the days on which an episode comes or goes are written.
     """
     episodes = episodes_of(alarms)
     if EPISODES in release:
         new = materialize(episodes)
         reach = new.agg((F.min("first_ts") - hours(EPISODE_GAP_HOURS)).cast("date")).collect()[0][0]
         recent = [day for day in release.partitions(EPISODES) if reach and day >= str(reach)]
-        episodes = join_episodes(release.take_partitions(EPISODES, recent).unionByName(new))
+        before = materialize(release.read(EPISODES, recent).join(new, "pump_id", "left_semi"))
+        after = materialize(join_episodes(before.unionByName(new)))
+        gone, come = before.subtract(after), after.subtract(before)
+        stored = release.take_partitions(EPISODES, distinct_days(gone.union(come), "last_ts"))
+        episodes = stored.join(gone, ["pump_id", "first_ts"], "left_anti").unionByName(come)
     release.replace_partitions(EPISODES, episodes, F.col("last_ts").cast("date"))
 
 
@@ -84,7 +98,7 @@ def stream_vibration_alerts(
 ) -> DataFrame:
     """Append an alert, with the well's field, for each reading whose vibration is far from the fleet's."""
     stream = Stream(spark, "vibration_alerts", source, target, pace)
-    alerts = arriving_alarms(stream).join(stream.standing(WELLS), "well_id", "left")
+    alerts = with_field(arriving_alarms(stream), stream.standing(WELLS))
     columns = ["id", "pump_id", "well_id", "ts", VIBRATION, "vibration_z", "field_name"]
     return stream.append(alerts.select(columns), "alerts")
 

@@ -9,9 +9,10 @@ from fieldmarts.schemas import DELIVERIES
 from fieldmarts.sources.files import Location
 from fieldmarts.sources.warehouse import Release
 from fieldmarts.sources.workspace import Target
-from fieldmarts.streaming.runner import CATCH_UP, Pace, Stream, bucket_of
+from fieldmarts.streaming.runner import CATCH_UP, Pace, Stream, current_rows, store_changes
 
 MART = "mart_logistics"
+KEYS = ("driver_id", "weather")
 
 
 def stream_logistics_mart(
@@ -21,6 +22,7 @@ def stream_logistics_mart(
     stream = Stream(spark, "logistics_mart", source, target, pace)
 
     def upsert(release: Release, changed: DataFrame) -> None:
-        release.upsert(MART, changed, ["driver_id", "weather"], bucket_of(release, "driver_id"))
+        store_changes(release, MART, changed, KEYS)
 
-    return stream.maintain(driver_weather_kpis(stream.arriving(DELIVERIES)), upsert, mode="update").read(MART)
+    tables = stream.maintain(driver_weather_kpis(stream.arriving(DELIVERIES)), upsert, mode="update")
+    return current_rows(tables, MART, KEYS)

@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 
 from fieldmarts.functions.numeric import all_finite, null_non_finite
 from fieldmarts.functions.temporal import hours
-from fieldmarts.ml.failure import FOREST, RISK, RISK_MODEL, risk_examples
-from fieldmarts.ml.forest import fit_forest
+from fieldmarts.ml.failure import RISK, RISK_MODEL, fit_risk_model
 from fieldmarts.ml.regression import predict
 from fieldmarts.ml.store import load_model, save_model
-from fieldmarts.plans.pumps.failures import read_pump_tables, readings_by_failure
+from fieldmarts.plans.pumps.failures import read_pump_tables
 from fieldmarts.plans.pumps.readings import REPORTING_INTERVAL_HOURS
 from fieldmarts.schemas import PUMP_MEASURES, PUMP_SENSORS
 from fieldmarts.sources.files import Location
-from fieldmarts.sources.scratch import materialize
 from fieldmarts.sources.warehouse import Release
 from fieldmarts.sources.workspace import Target
-from fieldmarts.streaming.runner import CATCH_UP, Pace, Stream, bucket_of
+from fieldmarts.streaming.runner import CATCH_UP, Pace, Stream, current_rows, store_changes
 
 BOARD = "pump_state"
 
@@ -62,9 +60,10 @@ def stream_pump_state(spark: SparkSession, source: Location, target: Target = No
     stream = Stream(spark, "pump_state", source, target, pace)
 
     def upsert(release: Release, changed: DataFrame) -> None:
-        release.upsert(BOARD, changed, ["pump_id"], bucket_of(release, "pump_id"))
+        store_changes(release, BOARD, changed, ["pump_id"])
 
-    return with_silence(stream.maintain(latest_state(stream.arriving(PUMP_SENSORS)), upsert, mode="update").read(BOARD))
+    tables = stream.maintain(latest_state(stream.arriving(PUMP_SENSORS)), upsert, mode="update")
+    return with_silence(current_rows(tables, BOARD, ["pump_id"]))
 
 
 def stream_risk_scoring(
@@ -74,7 +73,5 @@ def stream_risk_scoring(
     stream = Stream(spark, "risk_scoring", source, target, pace)
     with stream.workspace.models.release() as models:
         if RISK_MODEL not in models:
-            examples = risk_examples(readings_by_failure(*read_pump_tables(spark, source)))
-            needed = materialize(examples.select(*RISK.key, *RISK.features, RISK.label))
-            save_model(models, RISK_MODEL, fit_forest(needed, RISK, FOREST))
+            save_model(models, RISK_MODEL, fit_risk_model(*read_pump_tables(spark, source)))
     return stream.append(score_readings(load_model(models, RISK_MODEL), stream.arriving(PUMP_SENSORS)), "scores")

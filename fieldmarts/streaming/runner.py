@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,12 +13,15 @@ from fieldmarts.schemas import Table
 from fieldmarts.session import small_frame
 from fieldmarts.sources import files
 from fieldmarts.sources.scratch import scratch_scope
-from fieldmarts.sources.tables import ParquetFolder
+from fieldmarts.sources.tables import ParquetFolder, read_table
 from fieldmarts.sources.warehouse import Release, Snapshot, Warehouse
 from fieldmarts.sources.workspace import Target, Workspace
 
+# A table of changed rows is folded into one version after this many batches.
+BATCHES_PER_FOLD = 64
+
 _LAST_BATCH = "last_batch"
-_BUCKETS = "buckets"
+_VERSION = "_version"
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,7 @@ class Stream:
 
     def standing(self, table: Table) -> DataFrame:
         """A table as it is now, for lookups."""
-        return self.source.read(self.spark, table)
+        return read_table(self.spark, self.source, table)
 
     def append(self, rows: DataFrame, name: str) -> DataFrame:
         """Append to a Parquet folder whose commit log hides the files of unfinished batches."""
@@ -103,7 +106,15 @@ class Stream:
             query.stop()
 
 
-def bucket_of(release: Release, key: str) -> Column:
-    """A partition by hash, for tables without a date. The first batch fixes the number of buckets."""
-    count = release.marks.setdefault(_BUCKETS, int(release.spark.conf.get("spark.sql.shuffle.partitions")))
-    return F.pmod(F.xxhash64(key), F.lit(count))
+def store_changes(release: Release, name: str, changed: DataFrame, keys: Sequence[str]) -> None:
+    """Upsert into a table without a date, by writing only the changed rows. Read it with `current_rows`."""
+    if name in release and len(release.folders(name)) > BATCHES_PER_FOLD:
+        release.replace(name, current_rows(release, name, keys).withColumn(_VERSION, F.lit(0)))
+    release.append(name, changed.withColumn(_VERSION, F.lit(release.number)))
+
+
+def current_rows(tables: Snapshot, name: str, keys: Sequence[str]) -> DataFrame:
+    """The latest row of each key that `store_changes` has written."""
+    versions = tables.read(name)
+    latest = F.max_by(F.struct(*versions.drop(_VERSION).columns), _VERSION).alias("latest")
+    return versions.groupBy(*keys).agg(latest).select("latest.*")

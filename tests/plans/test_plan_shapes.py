@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from fieldmarts import jobs, schemas
 from fieldmarts.functions.temporal import hours, local_time
 from fieldmarts.plans.logistics.kpis import driver_weather_kpis
-from fieldmarts.plans.production.late_reports import merge_reports, winning_reports
+from fieldmarts.plans.production.late_reports import invalid_reports, merge_reports, winning_reports
 from fieldmarts.plans.production.targets import flow_labels
 from fieldmarts.plans.production.totals import daily_totals
 from fieldmarts.plans.pumps.failures import read_pump_tables, readings_by_failure, with_failure_label
+from fieldmarts.plans.telemetry.feed import validate_messages
 from fieldmarts.plans.wells.performance import read_flow_dataset, read_well_kpis
 from fieldmarts.sources.scratch import materialize
 from fieldmarts.sources.tables import read_table
+from fieldmarts.streaming.alerts import with_field
 from fieldmarts.streaming.precursors import precursor_pairs
 from tests.support import at, final_plan, settings
 
@@ -32,7 +34,7 @@ MARTS = {
     "logistics": lambda spark, source: driver_weather_kpis(read_table(spark, source, schemas.DELIVERIES)),
     "failures": lambda spark, source: readings_by_failure(*read_pump_tables(spark, source)),
     "well KPIs": read_well_kpis,
-    "flow dataset": read_flow_dataset,
+    "flow dataset": lambda spark, source: read_flow_dataset(spark, source)[0],
 }
 
 
@@ -74,3 +76,20 @@ def test_a_hot_well_day_is_split_over_tasks(spark):
         winners = winning_reports(lopsided(spark, schemas.PRODUCTION_INBOX), lopsided(spark, schemas.WELLS, rows=3))
         merged = merge_reports(lopsided(spark, schemas.PRODUCTION), materialize(winners), [at().date()])
         assert "skew=true" in final_plan(merged)
+
+
+def test_a_hot_well_of_either_inbox_is_split_over_tasks(spark):
+    wells = lopsided(spark, schemas.WELLS, rows=3)
+    payload = F.to_json(F.struct(F.col("payload").alias("well_id")))
+    feed = lopsided(spark, schemas.TELEMETRY_FEED, rows=15_000).withColumn("payload", payload)
+    with settings(spark, MINIATURE_CLUSTER):
+        assert "skew=true" in final_plan(invalid_reports(lopsided(spark, schemas.PRODUCTION_INBOX, 15_000), wells))
+        assert "skew=true" in final_plan(validate_messages(feed, wells))
+
+
+def test_a_hot_well_s_alerts_are_spread_even_without_adaptive_execution(spark):
+    with settings(spark, MINIATURE_CLUSTER | {"spark.sql.adaptive.enabled": "false"}):
+        alerts = with_field(lopsided(spark, schemas.PUMP_SENSORS), lopsided(spark, schemas.WELLS, rows=3))
+        tasks = alerts.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("field_name")).collect()
+    assert [sum(task[n] for task in tasks) for n in (1, 2)] == [60_000, 20_002]
+    assert max(task[1] for task in tasks) < 6000

@@ -19,7 +19,7 @@ from fieldmarts.sources import files
 from fieldmarts.sources.lake import Lake
 from fieldmarts.sources.warehouse import Warehouse
 from fieldmarts.sources.workspace import Workspace
-from fieldmarts.streaming import sql
+from fieldmarts.streaming import runner, sql
 from fieldmarts.streaming.alerts import add_alarms
 from fieldmarts.streaming.runner import Pace
 from tests import datasets
@@ -194,6 +194,25 @@ def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, ti
     assert_matches_sql(run.result(), tiny, sql.STREAM_DAILY_TELEMETRY)
 
 
-def test_a_stateful_stream_writes_one_file_per_bucket(spark, ordinary):
-    stored = [Path(file) for file in jobs.stream_logistics_mart(spark, ordinary).inputFiles()]
-    assert len(stored) == len({file.parent for file in stored})
+def test_a_batch_writes_only_its_changes_until_they_are_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_FOLD", 2)
+    stored_rows = []
+    for batch, size in enumerate([100, 3, 2, 1]):
+        with Warehouse(spark, tmp_path).release() as release:
+            runner.store_changes(release, "board", spark.range(size).withColumn("batch", F.lit(batch)), ["id"])
+        stored_rows.append(release.read("board").count())
+    assert stored_rows == [100, 103, 105, 101]
+    assert_rows(runner.current_rows(release, "board", ["id"]), [(key, max(3 - key, 0)) for key in range(100)])
+
+
+def test_one_late_alarm_rewrites_only_the_day_that_it_changes(spark, tmp_path):
+    def add(pump, *times):
+        alarms = [{"pump_id": pump, "ts": at(hours), "vibration_mm_s": 9.0} for hours in times]
+        with Workspace(spark, tmp_path).tables.release() as release:
+            add_alarms(release, table_of(spark, schemas.PUMP_SENSORS, alarms))
+        return release.read("alert_episodes")
+
+    add("other", 1, 30, 60)
+    before, after = add("late", 2, 61), add("late", 0)
+    assert all("2025-03-28" in file for file in set(before.inputFiles()) ^ set(after.inputFiles()))
+    assert sorted(row.alarms for row in after.collect()) == [1, 1, 1, 1, 2]
