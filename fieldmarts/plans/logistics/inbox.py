@@ -9,6 +9,7 @@ from fieldmarts.functions.numeric import null_non_finite
 from fieldmarts.operators.constraints import column_fault, with_defaults
 from fieldmarts.operators.frames import union_all
 from fieldmarts.schemas import DELIVERIES, DELIVERY_INBOX
+from fieldmarts.sources.lake import day_of, distinct_days
 from fieldmarts.sources.scratch import materialize
 from fieldmarts.sources.tables import Source, read_table
 from fieldmarts.sources.warehouse import Release
@@ -16,6 +17,7 @@ from fieldmarts.sources.workspace import Target, Workspace
 
 LOADED = "loaded"
 QUARANTINE = "delivery_quarantine"
+DISPATCHED = "dispatched_trips"
 
 
 def validate_trips(inbox: DataFrame, taken: DataFrame) -> DataFrame:
@@ -39,21 +41,32 @@ def validate_trips(inbox: DataFrame, taken: DataFrame) -> DataFrame:
     )
 
 
+def follow_source(release: Release, deliveries: DataFrame) -> None:
+    """Store the source's trips that the table lacks. One that was loaded from the inbox gives way to them."""
+    if DISPATCHED in release:
+        finished = materialize(release.read(DISPATCHED).join(deliveries, "delivery_id", "left_semi"))
+        if days := distinct_days(finished, "delivery_date"):
+            remaining = release.take_partitions(DELIVERIES.name, days).join(finished, "delivery_id", "left_anti")
+            release.append_partitions(DELIVERIES.name, remaining, day_of(DELIVERIES))
+            release.replace(DISPATCHED, release.read(DISPATCHED).join(finished, "delivery_id", "left_anti"))
+    new_trips = release.unseen(DELIVERIES.name, deliveries, "delivery_id")
+    release.append_partitions(DELIVERIES.name, new_trips, day_of(DELIVERIES))
+
+
 def admit_trips(release: Release, deliveries: DataFrame, inbox: DataFrame) -> DataFrame:
-    """Append the valid trips to the stored table, which starts as a copy of `deliveries`.
+    """Append the valid trips to the stored table, which also holds every row of `deliveries`.
 
     A trip that an earlier run loaded keeps its outcome and isn't stored again, while a different
     trip under its id finds the id taken. Rejected rows go to the quarantine. Returns the verdicts.
     """
-    stored = release.read(DELIVERIES.name) if DELIVERIES.name in release else None
+    follow_source(release, deliveries)
     taken = deliveries
-    if stored is not None:
-        claimed = stored.join(inbox.select("delivery_id").distinct(), "delivery_id", "left_semi")
-        taken = union_all([deliveries, claimed.select(inbox.columns).subtract(null_non_finite(inbox).distinct())])
+    if DISPATCHED in release:
+        taken = union_all([deliveries, release.read(DISPATCHED).subtract(null_non_finite(inbox).distinct())])
     checked = materialize(validate_trips(inbox, taken))
-    loaded = checked.where(F.col("outcome") == LOADED).drop("outcome")
-    additions = deliveries.unionByName(loaded) if stored is None else loaded.join(stored, "delivery_id", "left_anti")
-    release.append(DELIVERIES.name, additions)
+    loaded = release.unseen(DISPATCHED, checked.where(F.col("outcome") == LOADED).drop("outcome"), "delivery_id")
+    release.append_partitions(DELIVERIES.name, loaded, day_of(DELIVERIES))
+    release.append(DISPATCHED, loaded.select(inbox.columns))
     rejected = checked.where(F.col("outcome") != LOADED).select(*inbox.columns, F.col("outcome").alias("reason"))
     release.append_unseen(QUARANTINE, rejected)
     return checked

@@ -20,6 +20,9 @@ from fieldmarts.sources.workspace import Target, Workspace
 
 WELL_DAY = ["well_id", "prod_date"]
 QUARANTINE = "production_quarantine"
+LAKE_REPORTS = "lake_production_reports"
+
+_UNWRITTEN_DAYS = "lake_production_unwritten"
 
 # Of two reports for one well and day, the one that is greater in these columns wins.
 _VERSION = ("received_at", "report_id")
@@ -38,9 +41,12 @@ def invalid_reports(inbox: DataFrame, wells: DataFrame) -> DataFrame:
 
 def winning_reports(inbox: DataFrame, wells: DataFrame) -> DataFrame:
     """The latest valid report of each well and day. Only the winners are looked up in the register."""
+    return latest_reports(inbox.dropna(subset=WELL_DAY)).join(wells, "well_id", "left_semi")
+
+
+def latest_reports(*reports: DataFrame) -> DataFrame:
     latest = F.max(F.struct(*_VERSION, *PRODUCTION_AMOUNTS)).alias("latest")
-    winners = inbox.dropna(subset=WELL_DAY).groupBy(WELL_DAY).agg(latest)
-    return winners.join(wells, "well_id", "left_semi").select(*WELL_DAY, "latest.*")
+    return union_all(reports).groupBy(WELL_DAY).agg(latest).select(*WELL_DAY, "latest.*")
 
 
 def merge_reports(production: DataFrame, winners: DataFrame, days: list[date]) -> DataFrame:
@@ -66,20 +72,23 @@ def merge_reports(production: DataFrame, winners: DataFrame, days: list[date]) -
     return union_all([stored.where(~is_touched), updated, inserted])
 
 
-def upsert_reports(release: Release, production: DataFrame, inbox: DataFrame, wells: DataFrame) -> list[date] | None:
-    """Merge an inbox into the stored table `production` and quarantine its invalid reports.
+def upsert_reports(release: Release, new_rows: DataFrame, inbox: DataFrame, wells: DataFrame) -> list[date]:
+    """Merge new source rows and an inbox into the stored table `production`, and quarantine invalid reports.
 
-    Only the days with a valid report are read and written, and those are returned. If there is no
-    stored table yet, it starts as a copy of `production`, and None stands for all days.
+    Reports that were merged earlier apply to the new rows too, and a row that such a report inserted gives way
+    to them. Only the days with a new row or a valid report are read and written, and those are returned.
     """
     invalid = materialize(invalid_reports(inbox, wells)).distinct()
     release.upsert(QUARANTINE, invalid, ["report_id"], day_of(PRODUCTION_INBOX))
-    winners = materialize(winning_reports(inbox, wells))
-    days = distinct_days(winners, "prod_date")
-    is_stored = PRODUCTION.name in release
-    merged = merge_reports(release.read(PRODUCTION.name, days) if is_stored else production, winners, days)
+    rows, winners = new_rows, materialize(winning_reports(inbox, wells))
+    days = distinct_days(union_all([rows, winners]), "prod_date")
+    if PRODUCTION.name in release:
+        stored = release.read(PRODUCTION.name, days)
+        rows = union_all([stored.dropna(subset=PRODUCTION.key), rows])
+        winners = materialize(latest_reports(winners, stored.dropna(subset="report_id")))
+    merged = merge_reports(rows, winners, distinct_days(winners, "prod_date"))
     release.replace_partitions(PRODUCTION.name, null_non_finite(merged), F.col("prod_date"))
-    return days if is_stored else None
+    return days
 
 
 def compare_totals(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -93,9 +102,9 @@ def compare_totals(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def production_upsert(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Merge the inbox of daily reports into the stored production table; show what each row went through."""
-    inputs = [read_table(spark, source, table) for table in (PRODUCTION, PRODUCTION_INBOX, WELLS)]
+    production, inbox, wells = (read_table(spark, source, table) for table in (PRODUCTION, PRODUCTION_INBOX, WELLS))
     with Workspace(spark, target).tables.release() as release:
-        upsert_reports(release, *inputs)
+        upsert_reports(release, release.unseen(PRODUCTION.name, production, PRODUCTION.key), inbox, wells)
     action = F.when(F.col("report_id").isNull(), "kept").when(F.col("id").isNull(), "inserted").otherwise("updated")
     return release.read(PRODUCTION.name).select(*PRODUCTION.columns, "report_id", action.alias("merge_action"))
 
@@ -103,22 +112,33 @@ def production_upsert(spark: SparkSession, source: Source, target: Target = None
 def lake_day_refresh(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Apply the inbox to the production lake, rewriting only the days that it touches.
 
-    Days that the lake lacks, which at first are all of them, are exported beforehand. The lake keeps
-    no report ids, so of two inboxes the one applied last wins.
+    Rows that the lake lacks, which at first are all of them, are exported too. Each well and day's winning
+    report is remembered beside the lake, so inboxes and source rows may come in any order.
     """
-    lake = Workspace(spark, target).lake
+    workspace = Workspace(spark, target)
+    lake, production, winners = workspace.lake, read_table(spark, source, PRODUCTION), _read_winners(spark, source)
     lake.recover(spark, PRODUCTION)
-    production = read_table(spark, source, PRODUCTION)
-    lake.write(production.where(~F.col("prod_date").isin(lake.days(spark, PRODUCTION))), PRODUCTION)
-
-    winners = _read_winners(spark, source)
-    days = distinct_days(winners, "prod_date")
-    lake.rewrite(merge_reports(lake.read_days(spark, PRODUCTION, days), winners, days), PRODUCTION)
+    stored_days = lake.days(spark, PRODUCTION)
+    is_on_stored_day = F.col("prod_date").isin(stored_days)
+    stored_ids = lake.read_days(spark, PRODUCTION, stored_days).select(PRODUCTION.key)
+    late_rows = materialize(production.where(is_on_stored_day).join(stored_ids, PRODUCTION.key, "left_anti"))
+    lake.write(production.where(~is_on_stored_day), PRODUCTION)
+
+    reported = distinct_days(winners, "prod_date")
+    with workspace.tables.release() as release:
+        release.merge(LAKE_REPORTS, winners, F.col("prod_date"), latest_reports)
+        left_over = map(date.fromisoformat, release.marks.get(_UNWRITTEN_DAYS, []))
+        days = sorted({*reported, *distinct_days(late_rows, "prod_date"), *left_over})
+        release.marks[_UNWRITTEN_DAYS] = list(map(str, days))
+    with workspace.tables.release() as release:
+        rows = lake.read_days(spark, PRODUCTION, days).dropna(subset=PRODUCTION.key).unionByName(late_rows)
+        lake.rewrite(merge_reports(rows, release.read(LAKE_REPORTS, days), days), PRODUCTION)
+        del release.marks[_UNWRITTEN_DAYS]
     return (
         lake.read_with_day(spark, PRODUCTION)
         .groupBy(F.col(DAY).alias("partition_date"))
         .agg(F.count("*").alias("row_count"), sum_or_zero(finite("oil_tons")).alias("total_oil_tons"))
-        .withColumn("rewritten", F.col("partition_date").isin(days))
+        .withColumn("rewritten", F.col("partition_date").isin(reported))
     )
 
 

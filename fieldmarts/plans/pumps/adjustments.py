@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldmarts.functions.numeric import finite, null_non_finite
 from fieldmarts.operators.time_joins import covering_totals
 from fieldmarts.schemas import PUMP_SENSORS, SENSOR_ADJUSTMENTS
-from fieldmarts.sources.lake import day_of
+from fieldmarts.sources.lake import day_of, distinct_days
 from fieldmarts.sources.scratch import materialize
 from fieldmarts.sources.tables import Source, read_table
 from fieldmarts.sources.warehouse import Release
@@ -20,36 +20,43 @@ LEDGER = "applied_adjustments"
 OFFSETS = {"vibration_mm_s": "vibration_offset", "temperature_c": "temperature_offset", "current_a": "current_offset"}
 
 
+def within_reach(readings: DataFrame, adjustments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readings that lie within the span of their well's adjustments, and all others."""
+    spans = adjustments.where(F.col("start_ts") < F.col("end_ts")).groupBy(F.col("well_id").alias("adjusted_well"))
+    spans = materialize(spans.agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")))
+    is_within = F.expr("well_id = adjusted_well AND start_ts <= ts AND ts < end_ts")
+    return readings.join(spans, is_within, "left_semi"), readings.join(spans, is_within, "left_anti")
+
+
 def with_offsets(readings: DataFrame, adjustments: DataFrame) -> DataFrame:
     """Add to each reading the offsets of all adjustments that cover its well and time.
 
-    `adjustments` counts them, on top of its earlier value if the readings have that column.
+    `adjustments` counts them, on top of its earlier value if the readings have that column. Only the
+    readings `within_reach` are sorted along the adjustments.
     """
     if "adjustments" not in readings.columns:
-        readings = readings.withColumn("adjustments", F.lit(0))
+        readings = readings.withColumn("adjustments", F.lit(0).cast("bigint"))
+    near, others = within_reach(null_non_finite(readings), adjustments)
     amounts = {offset: finite(offset) for offset in OFFSETS.values()}
-    matched = covering_totals(
-        null_non_finite(readings), adjustments, "well_id", "ts", "start_ts", "end_ts", amounts, count="matches"
-    )
+    matched = covering_totals(materialize(near), adjustments, "well_id", "ts", "start_ts", "end_ts", amounts, "matches")
     sums = {name: F.col(name) + F.col(more) for name, more in {**OFFSETS, "adjustments": "matches"}.items()}
-    return matched.withColumns(sums).select(readings.columns)
+    return others.unionByName(matched.withColumns(sums).select(readings.columns))
 
 
 def apply_pending(release: Release, readings: DataFrame, adjustments: DataFrame) -> None:
-    """Apply the adjustments that the ledger lacks to the stored readings, and enter them in it.
+    """Bring the stored readings up to date with the source's readings and adjustments.
 
-    The stored table starts as a copy of `readings`. Later only the days within the span of the new
-    adjustments are rewritten. Table and ledger are published together, so none is applied twice.
+    Stored readings get the adjustments that the ledger lacks, and only the days that these can reach are
+    rewritten. New readings get the whole ledger. Table and ledger are published together, so no adjustment
+    is applied twice.
     """
-    if LEDGER in release:
-        adjustments = materialize(adjustments.join(release.read(LEDGER), "adjustment_id", "left_anti"))
-        if adjustments.isEmpty():
-            return
-        first, last = adjustments.agg(F.min("start_ts").cast("date"), F.max("end_ts").cast("date")).collect()[0]
-        days = release.partitions(PUMP_SENSORS.name) if first and last else []
-        readings = release.read(PUMP_SENSORS.name, [day for day in days if str(first) <= day <= str(last)])
-    release.replace_partitions(PUMP_SENSORS.name, with_offsets(readings, adjustments), day_of(PUMP_SENSORS))
-    release.append(LEDGER, adjustments)
+    name, day = PUMP_SENSORS.name, day_of(PUMP_SENSORS)
+    pending = release.unseen(LEDGER, adjustments, SENSOR_ADJUSTMENTS.key)
+    new_readings = release.unseen(name, readings, PUMP_SENSORS.key)
+    if name in release and (days := distinct_days(within_reach(release.read(name), pending)[0], "ts")):
+        release.replace_partitions(name, with_offsets(release.read(name, days), pending), day)
+    release.append(LEDGER, pending)
+    release.append_partitions(name, with_offsets(new_readings, release.read(LEDGER)), day)
 
 
 def adjust_readings(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

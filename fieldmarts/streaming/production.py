@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldmarts.functions.numeric import sum_or_zero
 from fieldmarts.plans.production.late_reports import upsert_reports
 from fieldmarts.schemas import PRODUCTION, PRODUCTION_INBOX, WELLS
+from fieldmarts.session import small_frame
 from fieldmarts.sources.files import Location
 from fieldmarts.sources.warehouse import Release
 from fieldmarts.sources.workspace import Target
@@ -16,9 +17,9 @@ from fieldmarts.streaming.runner import CATCH_UP, Pace, Stream
 TOTALS = "production_totals"
 
 
-def add_reports(release: Release, production: DataFrame, reports: DataFrame, wells: DataFrame) -> None:
-    """Merge reports into the stored table, and total again only the days that they touch."""
-    days = upsert_reports(release, production, reports, wells)
+def add_reports(release: Release, new_rows: DataFrame, reports: DataFrame, wells: DataFrame) -> None:
+    """Merge source rows and reports into the stored table, and total again only the days that they touch."""
+    days = upsert_reports(release, new_rows, reports, wells)
     totals = (
         release.read(PRODUCTION.name, days)
         .groupBy("prod_date")
@@ -29,7 +30,7 @@ def add_reports(release: Release, production: DataFrame, reports: DataFrame, wel
             sum_or_zero("water_tons").alias("total_water_tons"),
         )
     )
-    if days is not None:
+    if TOTALS in release:
         totals = totals.unionByName(release.read(TOTALS).where(~F.col("prod_date").isin(days)))
     release.replace(TOTALS, totals)
 
@@ -37,10 +38,19 @@ def add_reports(release: Release, production: DataFrame, reports: DataFrame, wel
 def stream_production_totals(
     spark: SparkSession, source: Location, target: Target = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Merge production reports as they arrive and keep the uncleaned daily totals current."""
+    """Merge production reports as they arrive and keep the uncleaned daily totals current.
+
+    Every start first takes in the rows that the production table has gained.
+    """
     stream = Stream(spark, "production_totals", source, target, pace)
+    arriving = stream.arriving(PRODUCTION_INBOX)
+    no_rows, no_reports = (small_frame(spark, [], table.schema) for table in (PRODUCTION, PRODUCTION_INBOX))
+    with stream.tables.release() as start:
+        new_rows = start.unseen(PRODUCTION.name, stream.standing(PRODUCTION), PRODUCTION.key)
+        if not new_rows.isEmpty():
+            add_reports(start, new_rows, no_reports, stream.standing(WELLS))
 
     def update(release: Release, reports: DataFrame) -> None:
-        add_reports(release, stream.standing(PRODUCTION), reports, stream.standing(WELLS))
+        add_reports(release, no_rows, reports, stream.standing(WELLS))
 
-    return stream.maintain(stream.arriving(PRODUCTION_INBOX), update).read(TOTALS)
+    return stream.maintain(arriving, update).read(TOTALS)

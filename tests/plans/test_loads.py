@@ -10,11 +10,14 @@ import pytest
 from fieldmarts import jobs, schemas
 from fieldmarts.plans.logistics.sql import DELIVERY_INBOX_LOAD
 from fieldmarts.plans.production import sql as production_sql
+from fieldmarts.plans.pumps import adjustments
 from fieldmarts.plans.pumps.sql import ADJUST_READINGS
 from fieldmarts.plans.quality.loading import rejected_rows
 from fieldmarts.plans.quality.sql import RAW_TABLES_LOAD
 from fieldmarts.sources import files
+from fieldmarts.sources.tables import SchemaError
 from fieldmarts.sources.workspace import Workspace
+from fieldmarts.streaming.sql import STREAM_PRODUCTION_TOTALS
 from tests import datasets
 from tests.support import assert_matches_sql, assert_rows, at, duck, numbered
 
@@ -62,6 +65,75 @@ def test_input_in_two_halves_ends_like_all_at_once(spark, ordinary, tmp_path, jo
     assert_matches_sql(result, ordinary, RERUNNABLE[job])
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "statement"),
+    [
+        ("adjust_readings", schemas.PUMP_SENSORS, ADJUST_READINGS),
+        ("production_upsert", schemas.PRODUCTION, production_sql.PRODUCTION_UPSERT),
+        ("lake_day_refresh", schemas.PRODUCTION, production_sql.LAKE_DAY_REFRESH),
+        ("stream_production_totals", schemas.PRODUCTION, STREAM_PRODUCTION_TOTALS),
+    ],
+    ids=["readings", "production", "lake", "stream"],
+)
+def test_half_of_the_base_table_and_then_all_of_it_ends_like_a_fresh_run(spark, hostile, tmp_path, job, table, statement):
+    rows = datasets.load_rows(hostile, table)
+    for part in (rows[::2], rows):
+        source = datasets.altered_copy(hostile, tmp_path / "source", **{table.name: part})
+        result = getattr(jobs, job)(spark, source, tmp_path / "target")
+    assert_matches_sql(result, hostile, statement)
+
+
+def test_stored_deliveries_follow_the_source_even_where_it_takes_over_a_loaded_trip(spark, tiny, tmp_path):
+    trips = datasets.load_rows(tiny, schemas.DELIVERIES)
+    earlier = datasets.altered_copy(tiny, tmp_path / "earlier", deliveries=trips[::2])
+    finished = jobs.delivery_inbox_load(spark, earlier, tmp_path).where("outcome = 'loaded'").orderBy("delivery_id")
+    finished = finished.tail(1)[0].asDict() | {"delay_hours": 2.5, "delivery_date": DAY}
+    later = datasets.altered_copy(tiny, tmp_path / "later", deliveries=[*trips, finished])
+    verdicts = jobs.delivery_inbox_load(spark, later, tmp_path)
+    assert_matches_sql(verdicts, later, DELIVERY_INBOX_LOAD)
+    loaded = verdicts.where("outcome = 'loaded'").drop("outcome").collect()
+    old = duck(later).sql("FROM deliveries").fetchall()
+    assert_rows(Workspace(spark, tmp_path).tables.read("deliveries"), [*old, *loaded])
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_inbox_halves_in_either_order_give_the_same_lake(spark, tiny, tmp_path, newest_first):
+    reports = datasets.load_rows(tiny, schemas.PRODUCTION_INBOX)
+    reports.sort(key=lambda report: report["received_at"], reverse=newest_first)
+    for number, half in enumerate([reports[: len(reports) // 2], reports[len(reports) // 2 :]]):
+        source = datasets.altered_copy(tiny, tmp_path / f"half{number}", production_inbox=half)
+        days = jobs.lake_day_refresh(spark, source, tmp_path).drop("rewritten")
+    assert_matches_sql(days, tiny, f"SELECT * EXCLUDE (rewritten) FROM ({production_sql.LAKE_DAY_REFRESH})")
+
+
+@pytest.mark.parametrize("job", ["production_upsert", "lake_day_refresh", "stream_production_totals"])
+def test_an_inbox_without_a_column_is_refused_before_anything_is_written(spark, tiny, tmp_path, job):
+    source = datasets.altered_copy(tiny, tmp_path / "source")
+    inbox = tmp_path / "source" / "production_inbox.parquet"
+    pq.write_table(pq.read_table(inbox).drop_columns("oil_tons"), inbox)
+    with pytest.raises(SchemaError, match="oil_tons is missing"):
+        getattr(jobs, job)(spark, source, tmp_path / "target")
+    assert not (tmp_path / "target").exists()
+
+
+def test_a_new_adjustment_sorts_and_rewrites_only_what_it_can_reach(spark, tmp_path, monkeypatch):
+    readings = numbered({"well_id": well, "ts": at(hour), "current_a": 1.0} for well in "AB" for hour in (0, 30, 60))
+    before = jobs.adjust_readings(spark, datasets.write_source(tmp_path / "first", pump_sensors=readings), tmp_path)
+    swept, sweep = [], adjustments.covering_totals
+
+    def recording(probes, *arguments):
+        swept.extend(row.id for row in probes.collect())
+        return sweep(probes, *arguments)
+
+    monkeypatch.setattr(adjustments, "covering_totals", recording)
+    order = {"adjustment_id": 1, "well_id": "A", "start_ts": at(20), "end_ts": at(55), "current_offset": 2.0}
+    source = datasets.write_source(tmp_path / "second", pump_sensors=readings, sensor_adjustments=[order])
+    after = jobs.adjust_readings(spark, source, tmp_path)
+    assert_rows(after.where("adjustments > 0").select("id", "current_a"), [(2, 3.0)])
+    assert swept == [2]
+    assert ["2025-03-29" in file for file in set(before.inputFiles()) ^ set(after.inputFiles())] == [True, True]
+
+
 def test_the_latest_report_wins_and_invalid_ones_are_quarantined(spark, tmp_path):
     report = {"well_id": "W1", "prod_date": DAY, "received_at": at(6)}
     source = datasets.write_source(
