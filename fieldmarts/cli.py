@@ -11,10 +11,11 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldmarts import jobs
+from fieldmarts import jobs as field_jobs
 from fieldmarts.ml.forest import ForestSize
 from fieldmarts.session import build_session
 from fieldmarts.sources.database import Database
@@ -64,8 +65,8 @@ _OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="fieldmarts", description="Run one job and show or store its result.")
+def build_parser(jobs: ModuleType = field_jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=jobs.__package__, description="Run one job and show or store its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name in jobs.__all__:
         job = getattr(jobs, name)
@@ -75,8 +76,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: ModuleType = field_jobs) -> None:
+    """Run one of the jobs that a module exports."""
+    options = vars(build_parser(jobs).parse_args(argv))
     name, output, shown = options.pop("job"), options.pop("output"), options.pop("show")
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))

@@ -6,6 +6,7 @@ from fieldmarts.ml.delay import (
     one_hot_features,
     score_new_deliveries,
 )
+from fieldmarts.ml.estimates import score_new_well_days
 from fieldmarts.ml.failure import (
     failure_risk_backtest,
     failure_risk_calibration,
@@ -21,8 +22,14 @@ from fieldmarts.ml.flow import (
 )
 from fieldmarts.ml.forecast import next_day_flow_forecast
 from fieldmarts.ml.regimes import pump_operating_regimes
-from fieldmarts.ml.reports import actual_vs_predicted, anomaly_timeline, prediction_error_trend, pump_risk_summary
-from fieldmarts.ml.training import train_models
+from fieldmarts.ml.reports import (
+    actual_vs_predicted,
+    anomaly_timeline,
+    latest_scored_readings,
+    prediction_error_trend,
+    pump_risk_summary,
+)
+from fieldmarts.ml.training import stored_model_metrics, train_models
 from fieldmarts.plans.logistics.fleet import (
     approx_fleet_counts,
     cost_vs_distance,
@@ -52,10 +59,12 @@ from fieldmarts.plans.production.totals import (
     production_trend,
 )
 from fieldmarts.plans.publishing.analyst import sql_over_marts
-from fieldmarts.plans.publishing.databases import database_mart_publish
-from fieldmarts.plans.publishing.lake import lake_audit, lake_export, lake_range_read
+from fieldmarts.plans.publishing.dashboards import dashboard_refresh
+from fieldmarts.plans.publishing.databases import database_mart_publish, database_stage_publish
+from fieldmarts.plans.publishing.lake import lake_export, lake_range_read
 from fieldmarts.plans.publishing.marts import build_marts
 from fieldmarts.plans.publishing.refresh import full_refresh
+from fieldmarts.plans.publishing.resync import lake_audit, lake_resync
 from fieldmarts.plans.pumps.adjustments import adjust_readings
 from fieldmarts.plans.pumps.alarms import pump_baseline_anomalies
 from fieldmarts.plans.pumps.failures import mart_failures, next_failure_labels
@@ -104,7 +113,9 @@ __all__ = [
     "column_stats",
     "cost_vs_distance",
     "daily_telemetry",
+    "dashboard_refresh",
     "database_mart_publish",
+    "database_stage_publish",
     "deferred_production",
     "delay_factor_importance",
     "delivery_inbox_load",
@@ -129,7 +140,9 @@ __all__ = [
     "lake_day_refresh",
     "lake_export",
     "lake_range_read",
+    "lake_resync",
     "latest_readings",
+    "latest_scored_readings",
     "mart_failure_predictions",
     "mart_failures",
     "mart_flow_predictions",
@@ -163,7 +176,9 @@ __all__ = [
     "repeated_outlier_clipping",
     "route_kpi",
     "score_new_deliveries",
+    "score_new_well_days",
     "sql_over_marts",
+    "stored_model_metrics",
     "stream_alert_episodes",
     "stream_daily_telemetry",
     "stream_failure_precursors",

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from fieldmarts.functions.numeric import bounded_mean
 from fieldmarts.ml import failure, flow
 from fieldmarts.plans.pumps.failures import FAILURE_LABEL
+from fieldmarts.plans.pumps.readings import newest_per_pump
 from fieldmarts.sources.tables import Source
-from fieldmarts.sources.workspace import Target, Workspace
+from fieldmarts.sources.workspace import Target, published_mart
 
 _PUBLISHERS = {flow.PREDICTIONS: flow.mart_flow_predictions, failure.PREDICTIONS: failure.mart_failure_predictions}
 
@@ -77,6 +78,15 @@ def pump_risk_summary(spark: SparkSession, source: Source, target: Target = None
     return risk_by_pump(_published(spark, source, target, failure.PREDICTIONS))
 
 
+def latest_scored_readings(
+    spark: SparkSession, source: Source, target: Target = None, count: int = 10, pump_id: str | None = None
+) -> DataFrame:
+    """The most recent scored readings of every pump, or of one, oldest first, with isolation flag and risk."""
+    mart, verdicts = _published(spark, source, target, failure.PREDICTIONS), ("is_anomaly_iso", "risk_score")
+    own = mart if pump_id is None else mart.where(F.col("pump_id") == pump_id)
+    readings = own.select("pump_id", "id", "ts", "vibration_mm_s", "temperature_c", *verdicts).distinct()
+    return newest_per_pump(readings, count, *verdicts)
+
+
 def _published(spark: SparkSession, source: Source, target: Target, name: str) -> DataFrame:
-    marts = Workspace(spark, target).marts.snapshot()
-    return marts.read(name) if name in marts else _PUBLISHERS[name](spark, source, target)
+    return published_mart(spark, target, name) or _PUBLISHERS[name](spark, source, target)

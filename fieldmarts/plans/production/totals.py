@@ -9,8 +9,10 @@ from fieldmarts.functions.numeric import finite
 from fieldmarts.operators.cleaning import OUTLIER_LIMIT, drop_outliers, fill_missing
 from fieldmarts.operators.statistics import spread
 from fieldmarts.schemas import PRODUCTION, PRODUCTION_AMOUNTS
-from fieldmarts.sources.tables import Source, check_source, read_table
-from fieldmarts.sources.workspace import Target, Workspace
+from fieldmarts.sources.tables import Source, read_table
+from fieldmarts.sources.workspace import Target, Workspace, published_mart
+
+PREVIEW_DAYS = 5
 
 
 def fill_amounts(production: DataFrame) -> DataFrame:
@@ -46,9 +48,12 @@ def numbered_days(totals: DataFrame) -> DataFrame:
     return totals.select(day_number.alias("day_number"), "*").orderBy("prod_date")
 
 
+def earliest_days(totals: DataFrame, days: int = PREVIEW_DAYS) -> DataFrame:
+    return totals.orderBy("prod_date").limit(days)
+
+
 def mart_production(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Publish the daily oil and water totals over all wells."""
-    check_source(spark, source, [PRODUCTION])
     totals = daily_totals(read_table(spark, source, PRODUCTION))
     return Workspace(spark, target).marts.publish("mart_production", totals)
 
@@ -58,11 +63,17 @@ def production_outliers(spark: SparkSession, source: Source) -> DataFrame:
     return outlying_reports(read_table(spark, source, PRODUCTION))
 
 
-def production_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """The production line chart: cleaned daily totals in date order."""
-    return numbered_days(daily_totals(read_table(spark, source, PRODUCTION)))
+def production_trend(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+    """The production line chart: cleaned daily totals in date order, from the target's mart if it has one."""
+    return numbered_days(_current_totals(spark, source, target))
+
+
+def production_preview(
+    spark: SparkSession, source: Source, target: Target = None, days: int = PREVIEW_DAYS
+) -> DataFrame:
+    """The earliest days of the cleaned totals, from the target's mart if it has one."""
+    return earliest_days(_current_totals(spark, source, target), days)
 
 
-def production_preview(spark: SparkSession, source: Source, days: int = 5) -> DataFrame:
-    """The earliest days of the cleaned totals."""
-    return daily_totals(read_table(spark, source, PRODUCTION)).orderBy("prod_date").limit(days)
+def _current_totals(spark: SparkSession, source: Source, target: Target) -> DataFrame:
+    return published_mart(spark, target, "mart_production") or daily_totals(read_table(spark, source, PRODUCTION))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-import re
+import logging
+from contextlib import ExitStack
 
+from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldmarts.ml.delay import mart_logistics_predictions
@@ -13,8 +16,11 @@ from fieldmarts.plans.logistics.kpis import mart_logistics
 from fieldmarts.plans.production.totals import mart_production
 from fieldmarts.plans.pumps.failures import mart_failures
 from fieldmarts.plans.wells.performance import mart_ml_dataset, mart_well_kpi
-from fieldmarts.schemas import RAW_TABLES
-from fieldmarts.sources.tables import Source, read_table
+from fieldmarts.schemas import RAW_TABLES, Table
+from fieldmarts.sources.catalog import passing_view
+from fieldmarts.sources.lake import Lake
+from fieldmarts.sources.scratch import scratch_folder
+from fieldmarts.sources.tables import ParquetFolder, Source, open_source, read_table
 from fieldmarts.sources.workspace import Target, Workspace
 
 WELL_PERFORMANCE_BY_FIELD = """
@@ -40,26 +46,17 @@ MART_JOBS = (
     mart_logistics_predictions,
 )
 
-# A string literal or comment, which is to be kept, or a schema in front of one of its own tables.
-_LITERAL_OR_SCHEMA = re.compile(
-    r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--.*)"""
-    rf"|\braw\.(?=(?:{'|'.join(table.name for table in RAW_TABLES)})\b)"
-    rf"|\bmarts\.(?=(?:{'|'.join(job.__name__ for job in MART_JOBS)})\b)",
-    re.IGNORECASE,
-)
-
+_MISSING = "TABLE_OR_VIEW_NOT_FOUND"
+_RAW = {table.name: table for table in RAW_TABLES}
+_MARTS = {job.__name__: job for job in MART_JOBS}
 
-def expose(spark: SparkSession, source: Source, target: Target, names: set[str]) -> None:
-    """Make the named raw tables and marts temporary views. A mart that the target lacks is published first."""
-    workspace = Workspace(spark, target)
-    marts = workspace.marts.snapshot()
-    for job in MART_JOBS:
-        if (name := job.__name__) in names:
-            mart = marts.read(name) if name in marts else job(spark, source, workspace.root)
-            mart.createOrReplaceTempView(name)
-    for table in RAW_TABLES:
-        if table.name in names:
-            read_table(spark, source, table).createOrReplaceTempView(table.name)
+# Each way in which Spark reports one of these tables as missing, with the schema and name that it stands for.
+_SPELLINGS = {
+    ".".join(f"`{part}`" for part in (namespace, name) if part): (namespace, name)
+    for schema, names in (("raw", _RAW), ("marts", _MARTS))
+    for name in names
+    for namespace in (None, schema)
+}
 
 
 def sql_over_marts(
@@ -67,9 +64,49 @@ def sql_over_marts(
 ) -> DataFrame:
     """Answer an analyst's SQL over raw tables and marts, by default how wells perform by field and status.
 
-    Tables go by their plain names or by those that they have in the database, such as `raw.wells`
-    and `marts.mart_logistics`.
+    Tables go by their plain names or by those that they have in the database, such as `raw.wells` and
+    `marts.mart_logistics`. The text goes to Spark unchanged. Each table that Spark then misses becomes a view
+    until the query is analysed, and a mart that the target lacks is published first. A name that the session
+    already knows, as after `raw_tables_load`, keeps its meaning.
     """
-    plain = _LITERAL_OR_SCHEMA.sub(lambda match: match[1] or "", sql)
-    expose(spark, source, target, set(re.findall(r"\w+", plain.lower())))
-    return spark.sql(plain)
+    workspace, unexposed = Workspace(spark, target), dict(_SPELLINGS)
+    with ExitStack() as views:
+        spark_log = PySparkLogger.getLogger("SQLQueryContextLogger")
+        spark_log.addFilter(_is_unexpected)
+        views.callback(spark_log.removeFilter, _is_unexpected)
+        while True:
+            try:
+                return spark.sql(sql)
+            except AnalysisException as error:
+                is_missing = error.getCondition() == _MISSING
+                spelling = is_missing and error.getMessageParameters()["relationName"].lower()
+                if spelling not in unexposed:
+                    raise
+            _expose(spark, source, workspace, *unexposed.pop(spelling), views)
+
+
+def _expose(
+    spark: SparkSession, source: Source, workspace: Workspace, namespace: str | None, name: str, views: ExitStack
+) -> None:
+    if name in _MARTS and name not in workspace.marts.snapshot():
+        _MARTS[name](spark, source, workspace.root)
+    marts = workspace.marts.snapshot()
+    rows = marts.read(name) if name in _MARTS else read_table(spark, source, _RAW[name])
+    if namespace:
+        location = marts.location(name) if name in _MARTS else _files_of(source, _RAW[name], rows)
+        views.enter_context(passing_view(spark, namespace, name, location, rows.columns))
+    else:
+        rows.createTempView(name)
+        views.callback(spark.catalog.dropTempView, name)
+
+
+def _files_of(source: Source, table: Table, rows: DataFrame) -> str:
+    """A view in a schema can only rest on files, so a database's table is written out."""
+    if isinstance(opened := open_source(source), (ParquetFolder, Lake)) and rows.inputFiles():
+        return opened.path(table)
+    rows.write.parquet(folder := scratch_folder(rows.sparkSession))
+    return folder
+
+
+def _is_unexpected(record: logging.LogRecord) -> bool:
+    return _MISSING not in record.getMessage()

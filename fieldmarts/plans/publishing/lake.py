@@ -8,18 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmarts.functions.numeric import null_non_finite
-from fieldmarts.operators.frames import labelled_union, union_all
+from fieldmarts.operators.frames import labelled_union
 from fieldmarts.schemas import RAW_TABLES, TELEMETRY, Table
 from fieldmarts.session import in_parallel
-from fieldmarts.sources import files
-from fieldmarts.sources.lake import DAY, Lake, day_of
+from fieldmarts.sources.lake import DAY, Lake
 from fieldmarts.sources.tables import Source, check_source, read_table
 from fieldmarts.sources.workspace import Target, Workspace
 
 WEEK_HOURS = 168
 
-_DIGEST_RANGE = 10**18
-
 
 def export_tables(spark: SparkSession, source: Source, lake: Lake) -> None:
     """Copy the seven raw tables unchanged. Days that the source lacks stay as they are in the lake."""
@@ -38,22 +35,6 @@ def lake_inventory(spark: SparkSession, lake: Lake) -> DataFrame:
     return labelled_union({table.name: each for table, each in zip(RAW_TABLES, counts)}, "table_name")
 
 
-def compare_days(original: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """Per day, the rows of a table and of its lake copy (with `date`), and whether they are the same.
-
-    Row hashes are added on one side and subtracted on the other, so only sums per day are shuffled.
-    """
-    # Hashing skips nulls, so their positions are hashed too.
-    digest = F.xxhash64(*table.columns, *[F.col(name).isNull() for name in table.columns]) % _DIGEST_RANGE
-    day = day_of(table) if table.time_column else F.lit(None).cast("date")
-    sides = union_all([original.withColumns({DAY: day, "side": F.lit(1)}), stored.withColumn("side", F.lit(-1))])
-    return sides.groupBy(F.col(DAY).alias("partition_date")).agg(
-        F.count_if(F.col("side") > 0).alias("source_rows"),
-        F.count_if(F.col("side") < 0).alias("lake_rows"),
-        ((F.sum("side") == 0) & (F.sum((F.col("side") * digest).cast("decimal(18,0)")) == 0)).alias("is_equal"),
-    )
-
-
 def recent_stoppage_readings(spark: SparkSession, lake: Lake, hours: int) -> DataFrame:
     """Readings with downtime or without flow in the hours before the lake's latest reading."""
     last_day = lake.read_days(spark, TELEMETRY, lake.days(spark, TELEMETRY)[-1:])
@@ -64,25 +45,12 @@ def recent_stoppage_readings(spark: SparkSession, lake: Lake, hours: int) -> Dat
 
 def lake_export(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Export the raw tables to `raw/<table>/date=YYYY-MM-DD` and report what the lake holds."""
-    check_source(spark, source, RAW_TABLES)
+    source = check_source(spark, source, RAW_TABLES)
     lake = Workspace(spark, target).lake
     export_tables(spark, source, lake)
     return lake_inventory(spark, lake)
 
 
-def lake_audit(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Show on which days the lake no longer equals its source. If there is no lake yet, it is exported first."""
-    lake = Workspace(spark, target).lake
-    if not files.exists(spark, lake.root):
-        export_tables(spark, source, lake)
-
-    def audit(table: Table) -> DataFrame:
-        return compare_days(read_table(spark, source, table), lake.read_with_day(spark, table), table)
-
-    audits = in_parallel(spark, audit, RAW_TABLES)
-    return labelled_union({table.name: each for table, each in zip(RAW_TABLES, audits)}, "table_name")
-
-
 def lake_range_read(spark: SparkSession, source: Source, target: Target = None, hours: int = WEEK_HOURS) -> DataFrame:
     """Export telemetry, then read the last week's stoppage readings from just those day folders."""
     lake = Workspace(spark, target).lake

@@ -12,7 +12,7 @@ from fieldmarts.ml.store import METRICS, read_report
 from fieldmarts.ml.training import MODELS, PREDICTION_MARTS, publish_models, reload_model
 from fieldmarts.operators.frames import labelled_union
 from fieldmarts.plans.publishing.lake import export_tables
-from fieldmarts.plans.publishing.marts import ANALYTICAL_MARTS, publish_marts
+from fieldmarts.plans.publishing.marts import ANALYTICAL_MARTS, copy_marts, publish_marts
 from fieldmarts.schemas import DELIVERIES, RAW_TABLES
 from fieldmarts.session import in_parallel, small_frame
 from fieldmarts.sources.catalog import point_views
@@ -74,10 +74,11 @@ def full_refresh(
 ) -> DataFrame:
     """Export the lake, publish the eight marts and save the five models with their report.
 
+    Each table is extracted once for all stages, so lake, marts and models rest on the same rows.
     For dashboards, the marts are finally copied to a `database` or shown as views in a `namespace`
     of Spark's catalog, if either is given.
     """
-    check_source(spark, source, RAW_TABLES)
+    source = check_source(spark, source, RAW_TABLES)
     workspace = Workspace(spark, target)
     stages = {
         "lake": lambda: export_tables(spark, source, workspace.lake),
@@ -85,7 +86,7 @@ def full_refresh(
         "models": lambda: publish_models(read_table(spark, source, DELIVERIES), workspace.marts, workspace.models),
     }
     if database:
-        stages["database"] = lambda: database.publish(spark, {name: workspace.marts.read(name) for name in MARTS})
+        stages["database"] = lambda: copy_marts(workspace.marts.snapshot(), MARTS, database)
     if namespace:
         stages["views"] = lambda: point_views(workspace.marts.snapshot(), namespace)
     run_stages(spark, stages, workspace, run_id)

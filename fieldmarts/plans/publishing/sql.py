@@ -1,12 +1,19 @@
 """The publishing jobs' results in DuckDB SQL, written for clarity; the tests compare the two."""
 
 from fieldmarts.functions.sql import union_all
-from fieldmarts.plans.logistics.sql import MART_LOGISTICS
-from fieldmarts.plans.production.sql import MART_PRODUCTION
+from fieldmarts.plans.logistics.sql import DRIVER_KPI, MART_LOGISTICS
+from fieldmarts.plans.production.sql import MART_PRODUCTION, PRODUCTION_PREVIEW, PRODUCTION_TREND
 from fieldmarts.plans.publishing.analyst import WELL_PERFORMANCE_BY_FIELD
 from fieldmarts.plans.pumps.sql import MART_FAILURES
 from fieldmarts.plans.telemetry.sql import FINITE_TELEMETRY
-from fieldmarts.plans.wells.sql import MART_ML_DATASET, MART_WELL_KPI
+from fieldmarts.plans.wells.sql import (
+    BEST_WORST_WELL,
+    MART_ML_DATASET,
+    MART_WELL_KPI,
+    PRESSURE_FLOW_HEATMAP,
+    TOP_WELLS,
+    WELL_LEADERBOARD,
+)
 from fieldmarts.schemas import RAW_TABLES
 
 MART_STATEMENTS = {
@@ -45,10 +52,17 @@ LAKE_EXPORT = union_all(
     for table in RAW_TABLES
 )
 
+# Both for a lake that doesn't exist yet.
 LAKE_AUDIT = f"""
-SELECT table_name, partition_date, row_count AS source_rows, row_count AS lake_rows, true AS is_equal
+SELECT table_name, partition_date, row_count AS source_rows, 0::BIGINT AS lake_rows, 'absent' AS status
 FROM ({LAKE_EXPORT}) WHERE row_count > 0
 """
+LAKE_RESYNC = " UNION ALL ".join(
+    f"""SELECT '{table.name}' AS table_name, CAST({table.time_column or "NULL"} AS DATE) AS partition_date,
+        CAST({table.key} AS VARCHAR) AS key_value, 'inserted' AS change_type, 0::BIGINT AS rows_before
+    FROM {table.name}"""
+    for table in RAW_TABLES
+)
 
 LAKE_RANGE_READ = f"""
 SELECT * FROM ({FINITE_TELEMETRY})
@@ -73,3 +87,25 @@ FULL_REFRESH = union_all(
 DATABASE_MART_PUBLISH = MART_LOGISTICS
 
 SQL_OVER_MARTS = f"WITH mart_well_kpi AS ({MART_WELL_KPI}) {WELL_PERFORMANCE_BY_FIELD}"
+
+# Each dashboard dataset's statement and row key.
+_DASHBOARDS = {
+    "production_trend": (PRODUCTION_TREND, "prod_date"),
+    "production_preview": (PRODUCTION_PREVIEW, "prod_date"),
+    "well_leaderboard": (WELL_LEADERBOARD, "well_id"),
+    "top_wells": (TOP_WELLS, "well_id"),
+    "pressure_flow_heatmap": (PRESSURE_FLOW_HEATMAP, "pressure_bin || '|' || flow_bin"),
+    "driver_kpi": (DRIVER_KPI, "driver_id"),
+}
+DASHBOARD_REFRESH = f"""
+SELECT 'best_worst_well' AS dataset, unnest([best_well_id, worst_well_id]) AS row_key,
+       unnest(['best_flow_tpd', 'worst_flow_tpd']) AS column_name, unnest([best_flow_tpd, worst_flow_tpd]) AS cell_value
+FROM ({BEST_WORST_WELL})
+""" + "".join(
+    f"""UNION ALL SELECT '{name}', * FROM (
+        SELECT CAST({key} AS VARCHAR) AS row_key, COLUMNS(lambda c: c NOT SIMILAR TO '.*_(id|date)')::DOUBLE
+        FROM ({statement})
+    ) UNPIVOT INCLUDE NULLS (cell_value FOR column_name IN (COLUMNS(* EXCLUDE (row_key))))
+    """
+    for name, (statement, key) in _DASHBOARDS.items()
+)

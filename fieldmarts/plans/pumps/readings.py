@@ -24,13 +24,11 @@ COVERAGE_END = datetime(2025, 4, 1)
 _SLOTS_PER_WORD = 62
 
 
-def newest_per_pump(readings: DataFrame, count: int) -> DataFrame:
-    """Each pump's last readings with their alarm flag, numbered from the oldest of them."""
-    newest = first_per_group(with_alarm(readings), ["pump_id"], [F.desc("ts"), F.desc("id")], count)
+def newest_per_pump(readings: DataFrame, count: int, *verdicts: str) -> DataFrame:
+    """Each pump's last readings with the given columns, numbered from the oldest of them."""
+    newest = first_per_group(readings, ["pump_id"], [F.desc("ts"), F.desc("id")], count)
     number = F.row_number().over(Window.partitionBy("pump_id").orderBy("ts", "id"))
-    return newest.select(
-        "pump_id", number.alias("reading_number"), "id", "ts", VIBRATION, "temperature_c", "is_anomaly"
-    )
+    return newest.select("pump_id", number.alias("reading_number"), "id", "ts", VIBRATION, "temperature_c", *verdicts)
 
 
 def busiest_pump(readings: DataFrame) -> str | None:
@@ -97,7 +95,7 @@ def with_well_conditions(readings: DataFrame, telemetry: DataFrame) -> DataFrame
 
 def latest_readings(spark: SparkSession, source: Source, count: int = 10, pump_id: str | None = None) -> DataFrame:
     """The most recent readings of every pump, or of one, oldest first and with their vibration alarm."""
-    newest = newest_per_pump(read_table(spark, source, PUMP_SENSORS), count)
+    newest = newest_per_pump(with_alarm(read_table(spark, source, PUMP_SENSORS)), count, "is_anomaly")
     return newest if pump_id is None else newest.where(F.col("pump_id") == pump_id)
 
 

@@ -7,15 +7,21 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldmarts.functions.numeric import clamp, double, steady_mean
+from fieldmarts.functions.numeric import clamp, double, finite_or, steady_mean
 from fieldmarts.functions.temporal import MINUTES_PER_DAY
+from fieldmarts.operators.cleaning import OUTLIER_LIMIT
 from fieldmarts.operators.ranking import descending, with_row_number
-from fieldmarts.plans.telemetry.cleaning import FLOW, clean_readings
+from fieldmarts.plans.production.totals import clean_production
+from fieldmarts.plans.telemetry.cleaning import FLOW, Cleaning, clean_readings
 from fieldmarts.plans.telemetry.timeline import by_well_hour
 from fieldmarts.plans.wells.performance import daily_features, read_well_kpis, with_targets
-from fieldmarts.schemas import TELEMETRY, WELL_TARGETS
+from fieldmarts.schemas import PRODUCTION, TELEMETRY, WELL_TARGETS
 from fieldmarts.sources.scratch import materialize
 from fieldmarts.sources.tables import Source, read_table
+from fieldmarts.sources.workspace import Target, published_mart
+
+TOP_WELLS = 10
+HEATMAP_BINS = 10
 
 
 def well_flows(telemetry: DataFrame) -> DataFrame:
@@ -32,7 +38,7 @@ def leaderboard(kpis: DataFrame) -> DataFrame:
     return with_row_number(kpis, best_first(), "place").select("place", *kpis.columns).orderBy("place")
 
 
-def leaders(kpis: DataFrame, count: int) -> DataFrame:
+def leaders(kpis: DataFrame, count: int = TOP_WELLS) -> DataFrame:
     """The best wells. Each task keeps its own best, so the window sees only `count` rows."""
     place = F.row_number().over(Window.orderBy(best_first())).cast("bigint")
     return kpis.orderBy(best_first()).limit(count).select(place.alias("place"), "well_id", "avg_flow_tpd")
@@ -51,7 +57,7 @@ def extremes(kpis: DataFrame) -> DataFrame:
     )
 
 
-def heatmap(dataset: DataFrame, bins: int) -> DataFrame:
+def heatmap(dataset: DataFrame, bins: int = HEATMAP_BINS) -> DataFrame:
     """Well-days counted in a grid of equal-width bins over daily pressure and flow."""
     points = dataset.select(F.col("avg_pressure").alias("pressure"), F.col("avg_flow").alias("flow")).dropna()
     limits = points.select([F.struct(F.min(axis), F.max(axis)) for axis in points.columns]).collect()[0]
@@ -82,42 +88,55 @@ def daily_cycles(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def downtime_losses(cleaned: DataFrame) -> DataFrame:
-    """Per well, its downtime priced at its mean flow over the hours without any.
+def downtime_losses(telemetry: DataFrame, production: DataFrame) -> DataFrame:
+    """Per well, its downtime priced at its running flow.
 
-    An hour counts its largest downtime, and at most 60 minutes, so resent readings don't add up.
+    An hour counts its largest downtime, and at most 60 minutes, so resent readings don't add up. Readings
+    with an outlying flow count too. The running flow is the cleaned mean over the hours without downtime
+    (`rate_source` metered), or else the mean oil of the days on which the well reported any (reported). A well
+    with neither has no price.
     """
-    minutes = clamp(F.max("downtime_min"), F.lit(0), F.lit(60))
-    running_flow = F.avg(F.when(F.col("minutes") == 0, F.col(FLOW)))
-    return (
-        by_well_hour(cleaned)
-        .agg(minutes.alias("minutes"), F.avg(FLOW).alias(FLOW))
-        .groupBy("well_id")
-        .agg(
-            (F.sum("minutes") / 60).alias("downtime_hours"),
-            running_flow.alias("running_flow_tpd"),
-            (running_flow * F.sum("minutes") / MINUTES_PER_DAY).alias("deferred_tons"),
-        )
+    cleaning = Cleaning.of(telemetry, [FLOW])
+    flow = finite_or(FLOW, cleaning.fills[FLOW])
+    hourly = by_well_hour(telemetry).agg(
+        clamp(F.max("downtime_min"), F.lit(0), F.lit(60)).alias("minutes"),
+        F.avg(F.when(~cleaning.flow.exceeds(flow, OUTLIER_LIMIT), flow)).alias(FLOW),
+    )
+    wells = hourly.groupBy("well_id").agg(
+        F.sum("minutes").alias("minutes"), F.avg(F.when(F.col("minutes") == 0, F.col(FLOW))).alias("metered")
+    )
+    producing = clean_production(production).where(F.col("oil_tons") > 0)
+    rates = ("metered", "reported")
+    return wells.join(producing.groupBy("well_id").agg(F.avg("oil_tons").alias("reported")), "well_id", "left").select(
+        "well_id",
+        (F.col("minutes") / 60).alias("downtime_hours"),
+        F.coalesce(*rates).alias("running_flow_tpd"),
+        (F.coalesce(*rates) * F.col("minutes") / MINUTES_PER_DAY).alias("deferred_tons"),
+        F.coalesce(*[F.when(F.isnotnull(name), name) for name in rates]).alias("rate_source"),
     )
 
 
-def well_leaderboard(spark: SparkSession, source: Source) -> DataFrame:
-    """All well KPIs, best flow first, with places that stay the same from run to run."""
-    return leaderboard(materialize(read_well_kpis(spark, source)))
+def well_leaderboard(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+    """All well KPIs in a stable order, best flow first, from the target's mart if it has one."""
+    return leaderboard(published_mart(spark, target, "mart_well_kpi") or materialize(read_well_kpis(spark, source)))
 
 
-def top_wells(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
-    """The wells with the highest mean daily flow."""
-    return leaders(well_flows(read_table(spark, source, TELEMETRY)), count)
+def top_wells(spark: SparkSession, source: Source, target: Target = None, count: int = TOP_WELLS) -> DataFrame:
+    """The wells with the highest mean daily flow, from the target's mart if it has one."""
+    return leaders(_current_flows(spark, source, target), count)
 
 
-def best_worst_well(spark: SparkSession, source: Source) -> DataFrame:
-    """The best and the worst well by mean daily flow."""
-    return extremes(well_flows(read_table(spark, source, TELEMETRY)))
+def best_worst_well(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+    """The best and the worst well by mean daily flow, from the target's mart if it has one."""
+    return extremes(_current_flows(spark, source, target))
 
 
-def pressure_flow_heatmap(spark: SparkSession, source: Source, bins: int = 10) -> DataFrame:
-    """How daily pressure and daily flow go together in the flow models' training set."""
+def pressure_flow_heatmap(
+    spark: SparkSession, source: Source, target: Target = None, bins: int = HEATMAP_BINS
+) -> DataFrame:
+    """How daily pressure and flow go together in the flow dataset, from the target's mart if it has one."""
+    if mart := published_mart(spark, target, "mart_ml_dataset"):
+        return heatmap(mart, bins)
     daily = daily_features(read_table(spark, source, TELEMETRY), [FLOW, "pressure_bar"])
     dataset = with_targets(daily, read_table(spark, source, WELL_TARGETS))
     return heatmap(materialize(dataset.select("avg_pressure", "avg_flow")), bins)
@@ -130,4 +149,8 @@ def well_daily_cycle(spark: SparkSession, source: Source) -> DataFrame:
 
 def deferred_production(spark: SparkSession, source: Source) -> DataFrame:
     """The tons that downtime has cost each well, to send crews where a stoppage hurts most."""
-    return downtime_losses(clean_readings(read_table(spark, source, TELEMETRY), [FLOW]))
+    return downtime_losses(read_table(spark, source, TELEMETRY), read_table(spark, source, PRODUCTION))
+
+
+def _current_flows(spark: SparkSession, source: Source, target: Target) -> DataFrame:
+    return published_mart(spark, target, "mart_well_kpi") or well_flows(read_table(spark, source, TELEMETRY))

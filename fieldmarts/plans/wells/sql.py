@@ -1,6 +1,7 @@
 """The well jobs' results in DuckDB SQL, written for clarity; the tests compare the two."""
 
 from fieldmarts.functions.sql import finite_columns, percent_of_day
+from fieldmarts.plans.production.sql import PRODUCTION_OUTLIERS
 from fieldmarts.plans.telemetry.sql import CLEAN_TELEMETRY
 
 
@@ -89,9 +90,18 @@ FROM reached LEFT JOIN oil USING (member) GROUP BY well_id
 """
 
 DEFERRED_PRODUCTION = f"""
-SELECT well_id, sum(minutes) / 60 AS downtime_hours, avg(flow) FILTER (minutes = 0) AS running_flow_tpd,
-       avg(flow) FILTER (minutes = 0) * sum(minutes) / 1440 AS deferred_tons
-FROM (SELECT well_id, least(greatest(max(downtime_min), 0), 60) AS minutes, avg(flow_rate_tpd) AS flow
-      FROM ({CLEAN_TELEMETRY}) WHERE well_id IS NOT NULL GROUP BY well_id, date_trunc('hour', ts))
-GROUP BY well_id
+WITH hourly AS (
+    SELECT t.well_id, least(greatest(max(t.downtime_min), 0), 60) AS minutes, avg(c.flow_rate_tpd) AS flow
+    FROM telemetry t LEFT JOIN ({CLEAN_TELEMETRY}) c USING (id)
+    WHERE t.well_id IS NOT NULL GROUP BY t.well_id, date_trunc('hour', t.ts)
+), stopped AS (
+    SELECT well_id, sum(minutes) AS lost, avg(flow) FILTER (minutes = 0) AS metered FROM hourly GROUP BY well_id
+), producing AS (
+    SELECT well_id, avg(oil_tons) AS reported FROM production ANTI JOIN ({PRODUCTION_OUTLIERS}) o USING (id)
+    WHERE isfinite(oil_tons) AND oil_tons > 0 GROUP BY well_id
+)
+SELECT well_id, lost / 60 AS downtime_hours, coalesce(metered, reported) AS running_flow_tpd,
+       running_flow_tpd * lost / 1440 AS deferred_tons,
+       CASE WHEN metered IS NOT NULL THEN 'metered' WHEN reported IS NOT NULL THEN 'reported' END AS rate_source
+FROM stopped LEFT JOIN producing USING (well_id)
 """

@@ -1,8 +1,10 @@
+from collections import Counter
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from fieldmarts import jobs
+from fieldmarts import cli, jobs, schemas
 from fieldmarts.ml import delay, failure, flow
 from fieldmarts.ml.regression import error_figures, predict
 from fieldmarts.ml.store import read_report
@@ -11,8 +13,10 @@ from fieldmarts.plans.publishing import marts as mart_building
 from fieldmarts.plans.publishing import refresh
 from fieldmarts.plans.publishing.sql import BUILD_MARTS, FULL_REFRESH, MART_STATEMENTS
 from fieldmarts.sources.database import embedded_database
+from fieldmarts.sources.tables import ParquetFolder
 from fieldmarts.sources.warehouse import Warehouse
 from fieldmarts.sources.workspace import Workspace
+from tests import datasets
 from tests.support import assert_matches_sql, assert_rows, duck
 
 
@@ -76,10 +80,42 @@ def test_the_metrics_are_what_the_saved_models_give(spark, tiny, tmp_path):
         "logistics_delay": ["mae", "rmse"],
     }
 
+    written = set(tmp_path.rglob("*"))
+    stored = jobs.stored_model_metrics(spark, "no such source", tmp_path, tmp_path / "registry").collect()
+    assert [row.metric_value for row in stored] == list(reported.first())
+    assert stored[2][:2] == ("flow_forecast", "linear_regression.mae")
+    section = jobs.stored_model_metrics(spark, "no such source", tmp_path, tmp_path / "registry", "logistics_delay")
+    assert section.collect() == stored[-2:] and set(tmp_path.rglob("*")) == written
+
 
-def test_dashboard_sql_gives_the_same_over_the_marts_their_views_and_their_database_copies(spark, tiny, tmp_path):
+def test_the_two_stages_publish_to_a_database_and_the_second_learns_from_it(spark, tiny, tmp_path):
     database = embedded_database(spark, "marts")
-    jobs.full_refresh(spark, tiny, tmp_path, database=database, namespace="dashboards")
+    profile = jobs.database_stage_publish(spark, tiny, tmp_path, database)
+    marts, expected = Workspace(spark, tmp_path).marts.snapshot(), []
+    for name in refresh.MARTS:
+        stage = "build_marts" if name in mart_building.ANALYTICAL_MARTS else "train_models"
+        for (column, kind), values in zip(marts.read(name).dtypes, zip(*marts.read(name).collect())):
+            distinct = len(set(values) - {None}) if kind in ("string", "date", "timestamp_ntz") else None
+            expected.append((stage, name, column, len(values), values.count(None), distinct))
+    assert_rows(profile, expected)
+
+    trips = datasets.write_source(tmp_path / "trips", deliveries=datasets.load_rows(tiny, schemas.DELIVERIES)[:50])
+    cli.main(["train_models", "--source", trips, "--database", database.url], spark)
+    for name in (*mart_building.ANALYTICAL_MARTS, flow.PREDICTIONS, failure.PREDICTIONS):
+        assert_rows(database.query(spark, f'SELECT * FROM "marts"."{name}"'), marts.read(name))
+    assert database.scan(spark, delay.PREDICTIONS, "delivery_id").count() == 50
+
+
+def test_one_read_per_table_feeds_the_marts_their_views_and_their_database_copies(spark, tiny, tmp_path):
+    database, reads = embedded_database(spark, "marts"), Counter()
+
+    class CountingFolder(ParquetFolder):
+        def read(self, spark, table):
+            reads[table.name] += 1
+            return super().read(spark, table)
+
+    jobs.full_refresh(spark, CountingFolder(tiny), tmp_path, database=database, namespace="dashboards")
+    assert reads == {table.name: 1 for table in schemas.RAW_TABLES}
     for name in refresh.MARTS:
         answer = jobs.sql_over_marts(spark, "no such source", tmp_path, f"SELECT * FROM marts.{name}")
         assert_rows(answer, database.query(spark, f'SELECT * FROM "marts"."{name}"'))

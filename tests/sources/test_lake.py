@@ -1,3 +1,4 @@
+import math
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -8,6 +9,7 @@ from fieldmarts import jobs
 from fieldmarts.schemas import RAW_TABLES, TELEMETRY
 from fieldmarts.sources.lake import Lake
 from fieldmarts.sources.tables import check_source
+from fieldmarts.sources.workspace import Workspace
 from tests import datasets
 from tests.support import assert_rows, at, table_of
 
@@ -72,7 +74,38 @@ def test_an_audit_finds_changed_missing_and_surplus_days(spark, tmp_path):
     current = datasets.write_source(tmp_path / "now", telemetry=[same, moved, missing])
     jobs.lake_export(spark, exported, tmp_path)
     audit = jobs.lake_audit(spark, current, tmp_path).orderBy("partition_date").drop("table_name", "partition_date")
-    assert_rows(audit, [(1, 1, True), (1, 1, False), (0, 1, False), (1, 0, False)], ordered=True)
+    assert_rows(audit, [(1, 1, "match"), (1, 1, "stale"), (0, 1, "orphan"), (1, 0, "absent")], ordered=True)
+
+
+@pytest.mark.parametrize("stops", [False, True])
+def test_a_resync_writes_only_what_differs_and_logs_each_change_once(spark, tmp_path, monkeypatch, stops):
+    def reading(number, day, power=1.0):
+        return {"id": number, "ts": at(24 * day), "power_kw": power}
+
+    same = [reading(1, 0), reading(2, 1), reading(3, 1)]
+    outdated = [*same, reading(3, 1, 9.0), reading(4, 1, math.nan), reading(5, 1), reading(6, 3)]
+    current = [*same, reading(4, 1, None), reading(5, 2)]
+    source = datasets.write_source(tmp_path / "source", telemetry=current, wells=[{"well_id": "W1"}])
+    Lake(tmp_path / "raw").write(table_of(spark, TELEMETRY, outdated), TELEMETRY)
+    before, write = set(tmp_path.glob("raw/*/*/*.parquet")), Lake.write
+
+    def write_some_and_stop(self, df, table):
+        write(self, df.limit(1), table)
+        raise OSError("stopped")
+
+    if stops:
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(Lake, "write", write_some_and_stop)
+            jobs.lake_resync(spark, source, tmp_path)
+    changes = [(1, "3", "deduplicated", 2), (1, "4", "updated", 1), (1, "5", "deleted", 1), (2, "5", "inserted", 0)]
+    log = [("wells", None, "W1", "inserted", 0), *[("telemetry", at(24 * day).date(), *rest) for day, *rest in changes]]
+    assert_rows(jobs.lake_resync(spark, source, tmp_path), log)
+    after = set(tmp_path.glob("raw/**/*.parquet"))
+    assert {file.parent.name for file in before & after} == {"date=2025-03-28", "date=2025-03-31"}
+    assert sorted(row.status for row in jobs.lake_audit(spark, source, tmp_path).collect()) == ["match"] * 4 + ["orphan"]
+
+    assert jobs.lake_resync(spark, source, tmp_path).isEmpty() and set(tmp_path.glob("raw/**/*.parquet")) == after
+    assert_rows(Workspace(spark, tmp_path).tables.read("lake_changes").drop("run"), log)
 
 
 def test_an_append_ignores_the_finished_tasks_of_a_killed_job(spark, lake):
