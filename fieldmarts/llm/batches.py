@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fieldmarts.llm.columns import or_empty
+from fieldmarts.llm.shipping import ship_package
 
 SLICE_BYTES = 2 << 20
 
@@ -39,6 +40,7 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
 
 def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """Apply an Arrow function to the `text` column slice by slice. It sees null as the empty text."""
+    ship_package()
 
     @F.arrow_udf(result_type)
     def apply(texts: pa.Array) -> pa.Array:

@@ -44,7 +44,7 @@ def attach(docs: DataFrame, key: Column, findings: DataFrame) -> tuple[DataFrame
 def lookup(rows: DataFrame, key: str, table: DataFrame, value: str) -> DataFrame:
     """Add to each row the `value` that a stored table has for its 64-bit `key`, or null.
 
-    The table has a row for at least every repeated key, and in `uses` an upper bound on the rows that
+    The table has a row for at least every common key, and in `uses` an upper bound on the rows that
     have it. Hot keys are answered by a broadcast; by their definition there are fewer than
     `HOT_KEYS_PER_PARTITION` of them per shuffle partition. Their rows then pass the join for the other
     keys under a hash of all their columns, and so spread over all tasks.

@@ -21,6 +21,7 @@ from fieldmarts.llm.sharding import shuffle_into_shards
 from fieldmarts.llm.simhash import near_duplicate_groups
 from fieldmarts.llm.toxicity import classify_toxicity, fit_chain
 from fieldmarts.sources import files
+from fieldmarts.sources.files import Location
 
 __all__ = [
     "chat_transcripts",
@@ -36,11 +37,11 @@ __all__ = [
 ]
 
 
-def read_corpus_table(spark: SparkSession, source: files.Location, name: str = "documents") -> DataFrame:
+def read_corpus_table(spark: SparkSession, source: Location, name: str = "documents") -> DataFrame:
     return spark.read.parquet(files.join(source, f"{name}.parquet"))
 
 
-def chat_transcripts(spark: SparkSession, source: files.Location) -> DataFrame:
+def chat_transcripts(spark: SparkSession, source: Location) -> DataFrame:
     """Every conversation as a training text, with the spans that the assistant wrote."""
     return format_chats(read_corpus_table(spark, source, "conversations"))
 
@@ -72,20 +73,20 @@ def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     )
 
 
-def near_duplicates(spark: SparkSession, source: files.Location) -> DataFrame:
+def near_duplicates(spark: SparkSession, source: Location) -> DataFrame:
     """Every document's SimHash in hex, and the smallest id of its group of near duplicates."""
     groups = near_duplicate_groups(read_corpus_table(spark, source))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def document_quality(spark: SparkSession, source: files.Location) -> DataFrame:
+def document_quality(spark: SparkSession, source: Location) -> DataFrame:
     """Every document's quality figures, and whether it is kept once its host's frequent lines are gone."""
     figures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_quality(read_corpus_table(spark, source))
     return judged.select("doc_id", *figures, "base_failed", "kept", "removed_lines", "removed_chars")
 
 
-def document_secrets(spark: SparkSession, source: files.Location) -> DataFrame:
+def document_secrets(spark: SparkSession, source: Location) -> DataFrame:
     """Every document's secrets as `kind:start:end`, with counts and a digest of those of known shapes."""
     docs = read_corpus_table(spark, source)
     found = find_secrets(docs, fit_randomness_model(labelled_tokens(docs)))
@@ -104,31 +105,31 @@ def document_secrets(spark: SparkSession, source: files.Location) -> DataFrame:
     )
 
 
-def document_likelihoods(spark: SparkSession, source: files.Location) -> DataFrame:
+def document_likelihoods(spark: SparkSession, source: Location) -> DataFrame:
     """Every document's pseudo-likelihood under a masked language model trained on the whole corpus."""
     docs = read_corpus_table(spark, source)
     return score_documents(docs, fit_masked_model(docs)).select("doc_id", "n_tokens", "log_likelihood", "perplexity")
 
 
-def boilerplate_free_texts(spark: SparkSession, source: files.Location) -> DataFrame:
+def boilerplate_free_texts(spark: SparkSession, source: Location) -> DataFrame:
     """Every document's text without the lines that many sites share."""
     cleaned = remove_widespread_lines(read_corpus_table(spark, source))
     return cleaned.select("doc_id", "text", "removed_lines", "removed_chars")
 
 
-def document_pieces(spark: SparkSession, source: files.Location, model_file: str | None = None) -> DataFrame:
+def document_pieces(spark: SparkSession, source: Location, model_file: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
     encoded = encode_documents(read_corpus_table(spark, source), PieceModel.load(model_file))
     return encoded.select("doc_id", "n_tokens", "round_trip", "ids")
 
 
-def benchmark_overlaps(spark: SparkSession, source: files.Location) -> DataFrame:
+def benchmark_overlaps(spark: SparkSession, source: Location) -> DataFrame:
     """For every document, whether it contains benchmark passages, how many words they cover and whose they are."""
     found = find_contamination(read_corpus_table(spark, source), read_corpus_table(spark, source, "benchmark"))
     return found.select("doc_id", "contaminated", "overlap_words", "item_ids")
 
 
-def document_shards(spark: SparkSession, source: files.Location, shards: int = 16) -> DataFrame:
+def document_shards(spark: SparkSession, source: Location, shards: int = 16) -> DataFrame:
     """The manifest of a uniform shuffle: every document's shard and slot, size in bytes and checksum.
 
     The size includes one byte for a separator. The shards are balanced by `rows`; such a layout can't gain a
@@ -143,7 +144,7 @@ def document_shards(spark: SparkSession, source: files.Location, shards: int = 1
     )
 
 
-def document_toxicity(spark: SparkSession, source: files.Location) -> DataFrame:
+def document_toxicity(spark: SparkSession, source: Location) -> DataFrame:
     """Whether each document is toxic, by a chain over the labelled categories: first junk, then toxicity."""
     docs = read_corpus_table(spark, source)
     labels = read_corpus_table(spark, source, "labels").withColumn("junk", F.col("quality") == 0)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fieldmarts.llm.batches import Tokens, over_texts, positions_in, slices, text_bytes
 from fieldmarts.llm.columns import or_empty
 from fieldmarts.llm.frames import with_fields
+from fieldmarts.llm.shipping import ship_package
 from fieldmarts.llm.window_network import WindowNetwork
 from fieldmarts.operators.sampling import SEED, lot
 from fieldmarts.session import side_by_side
@@ -80,6 +81,7 @@ def fit_masked_model(
     weights per round are collected. The model doesn't depend on files or partitions. Null and empty texts
     add nothing, repeated rows count repeatedly, and without any token all ids are equally likely.
     """
+    ship_package()
     spark = docs.sparkSession
     with scratch_scope(spark):
         counts = docs.select(or_empty("text")).mapInArrow(_count_tokens, "token string, uses long")

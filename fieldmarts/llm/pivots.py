@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmarts.llm.frames import lookup
+from fieldmarts.llm.shipping import ship_package
 from fieldmarts.operators.frames import union_all
 from fieldmarts.operators.sampling import SEED
 from fieldmarts.sources.scratch import materialize
@@ -37,6 +38,7 @@ def hamming_links(
     Each cell gives a spanning forest rather than its pairs. `max_cell_size` bounds a task's memory and decides
     only how the work is divided, never the result.
     """
+    ship_package()
     table = PivotTable.random(pivots, max_distance, seed)
     crowded = fingerprints.select("fingerprint", *[F.lit(-1).cast("long").alias(n) for n in ("cell", "open_bits")])
     settled, open_bits = [], BITS

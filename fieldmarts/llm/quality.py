@@ -49,7 +49,8 @@ def judge_quality(
         lambda: materialize(lines.groupBy("host").agg(documents.alias("host_documents"), uses)),
     )
     count = F.col("documents")
-    is_frequent = (count > max_documents) | (count >= min_documents) & (count > max_host_share * F.col("host_documents"))
+    fills_small_host = (count >= min_documents) & (count > max_host_share * F.col("host_documents"))
+    is_frequent = (count > max_documents) | fills_small_host
     verdicts = lookup(repeated, "host", hosts, "host_documents")
     verdicts = materialize(verdicts.select("line", "uses", F.when(is_frequent, True).alias("is_frequent")))
     frequent = lookup(lines, "line", verdicts, "is_frequent").where("is_frequent")

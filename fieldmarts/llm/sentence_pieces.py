@@ -16,6 +16,7 @@ from sentencepiece import SentencePieceProcessor
 
 from fieldmarts.llm.batches import Tokens, over_texts, text_bytes
 from fieldmarts.llm.frames import with_fields
+from fieldmarts.llm.shipping import ship_package
 from fieldmarts.llm.viterbi import merge_step, stream_pieces, unigram_step
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -140,6 +141,7 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     Control ids, null ids and ids outside the vocabulary add nothing, and bytes that aren't UTF-8 give U+FFFD.
     """
+    ship_package()
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:

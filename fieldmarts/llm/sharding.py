@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldmarts.llm.frames import unused_name
+from fieldmarts.llm.shipping import ship_package
 from fieldmarts.operators.sampling import SEED, lot
 
 
@@ -95,6 +96,7 @@ class CommunicationMatrix:
 
     def target_of(self, source: Column, rank: Column) -> Column:
         """Where the row of the given rank in a source block goes. Fastest if each block's rows are adjacent."""
+        ship_package()
 
         @F.arrow_udf("int")
         def deal(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
