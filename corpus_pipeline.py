@@ -19,7 +19,7 @@ from fieldmarts.llm.line_dedup import remove_widespread_lines
 from fieldmarts.llm.quality import judge_quality
 from fieldmarts.llm.sentence_pieces import PieceModel, encode_documents
 from fieldmarts.llm.simhash import drop_near_duplicates
-from fieldmarts.sources.scratch import materialize
+from fieldmarts.sources.scratch import scratch_folder, scratch_scope
 
 USED_COLUMNS = ("doc_id", "text", "source", "n_chars")
 
@@ -64,7 +64,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each hands its result on as Parquet in the checkpoint folder."""
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        folder = scratch_folder(spark)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
