@@ -43,8 +43,9 @@ def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Co
     ship_package()
 
     @F.arrow_udf(result_type)
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in slices(texts)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(function, slices(texts))
 
     return apply(or_empty("text"))
 
