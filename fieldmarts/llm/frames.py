@@ -36,9 +36,11 @@ def document_key(**more: Column) -> Column:
 
 def attach(docs: DataFrame, key: Column, findings: DataFrame) -> tuple[DataFrame, str]:
     """Add the row of `findings` whose `document` is the key, as a struct or null. Also returns its name."""
-    name = unused_name(docs, "_findings")
+    own_key, name = unused_name(docs, "_document"), unused_name(docs, "_findings")
     packed = findings.select(F.struct("*").alias(name))
-    return docs.join(packed, key == F.col(name)["document"], "left"), name
+    # With the key as a column, texts stay out of the shuffle unless the caller goes on to use them.
+    keyed = docs.withColumn(own_key, key)
+    return keyed.join(packed, F.col(own_key) == F.col(name)["document"], "left").drop(own_key), name
 
 
 def lookup(rows: DataFrame, key: str, table: DataFrame, value: str) -> DataFrame:
