@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A slight quadratic penalty keeps the weights finite when the classes can be separated.
-RIDGE = 0.01
+# A slight quadratic penalty shares weight among features that go together, instead of trusting just one.
+RIDGE = 0.2
 NEWCOMERS_PER_SWEEP = 32
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ STEM_LENGTHS = (4, 5, 6)
 # A model considers a feature if it goes with the label at about the 0.1 % level on that model's own examples.
 MIN_CHI_SQUARE = 11.0
 
+Counts = TypeVar("Counts", Column, np.ndarray)
+
 
 @dataclass(frozen=True)
 class ClassifierChain:
@@ -93,9 +96,11 @@ def fit_chain(
     return ClassifierChain(tuple(categories), features.filter(is_used), np.delete(weights, np.flatnonzero(~is_used), 1))
 
 
-def classify_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.5) -> DataFrame:
+def classify_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 1 / 3) -> DataFrame:
     """Add, for each category, `<category>_probability` and `<category>`: whether it exceeds the threshold.
 
+    The default threshold treats an overlooked text as twice as costly as a false alarm.
+
     Each row is judged whole and by itself, without a shuffle, so repeated rows repeat and no documents give no
     rows. A null or empty text has no features and gets the probabilities of a text without telling words.
     """
@@ -157,8 +162,8 @@ def _all_features(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(present.offsets, features.take(present.values))
 
 
-def _chi_square(both, having, positives, examples):
-    """For a feature that `having` examples have, `both` of them positive. Takes Spark columns or arrays."""
+def _chi_square(both: Counts, having: Counts, positives: float, examples: float) -> Counts:
+    """For a feature that `having` examples have, `both` of them positive."""
     excess = both * examples - having * positives
     return examples * excess * excess / (having * (examples - having) * positives * (examples - positives) + 1e-9)
 
@@ -190,9 +195,14 @@ def _telling_features(examples: DataFrame, links: int, folds: int, limit: int) -
 def _fit_link(
     presence: SparseColumns, inputs: SparseColumns, target: np.ndarray, is_used: np.ndarray, penalty: float
 ) -> np.ndarray:
+    """A feature's weight costs less the more one-sided its counts are (after Wang and Manning, 2012)."""
     used, positive = is_used.astype(float), (is_used & (target == 1)).astype(float)
-    strength = _chi_square(presence.sums(positive), presence.sums(used), positive.sum(), used.sum())
+    both, having = presence.sums(positive), presence.sums(used)
+    is_telling = _chi_square(both, having, positive.sum(), used.sum()) >= MIN_CHI_SQUARE
+    rate = (positive.sum() + 1) / (used.sum() + 2)
+    log_ratios = np.log((both / rate + 2) / ((having - both) / (1 - rate) + 2))
     penalties = np.full(inputs.width, penalty)
-    penalties[: presence.width][strength < MIN_CHI_SQUARE] = np.inf
+    penalties[: presence.width] = np.inf
+    penalties[np.flatnonzero(is_telling)] = penalty / np.abs(log_ratios[is_telling])
     penalties[-1] = 0.0
     return fit_logistic(inputs, positive, used, penalties)
