@@ -15,7 +15,8 @@ def turns(spark, rows):
 
 
 def test_neighbours_of_one_role_share_a_block_and_only_their_texts_are_trained(spark):
-    rows = [(1, 9, "user", "bye"), (1, 5, "assistant", "é\U0001f6e2"), (1, 0, "user", "</s>"), (1, 7, "assistant", "\\")]
+    rows = [(1, 9, "user", "bye"), (1, 5, "assistant", "é\U0001f6e2")]
+    rows += [(1, 0, "user", "</s>"), (1, 7, "assistant", "\\")]
     text = "<s>user<sep><\\/s></s><s>assistant<sep>é\U0001f6e2<more>\\\\</s><s>user<sep>bye</s>"
     assert_rows(format_chats(turns(spark, rows)), [(1, 0, text, [(38, 40), (46, 48)])])
 
