@@ -11,7 +11,7 @@ from fieldmarts.operators.frames import union_all
 from fieldmarts.schemas import DELIVERIES, DELIVERY_INBOX
 from fieldmarts.sources.lake import day_of, distinct_days
 from fieldmarts.sources.scratch import materialize
-from fieldmarts.sources.tables import Source, read_table
+from fieldmarts.sources.tables import Source, read_inbox, read_table
 from fieldmarts.sources.warehouse import Release
 from fieldmarts.sources.workspace import Target, Workspace
 
@@ -75,4 +75,4 @@ def admit_trips(release: Release, deliveries: DataFrame, inbox: DataFrame) -> Da
 def delivery_inbox_load(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Append dispatched trips to the stored deliveries under that table's rules; show each outcome."""
     with Workspace(spark, target).tables.release() as release:
-        return admit_trips(release, read_table(spark, source, DELIVERIES), read_table(spark, source, DELIVERY_INBOX))
+        return admit_trips(release, read_table(spark, source, DELIVERIES), read_inbox(spark, source, DELIVERY_INBOX))

@@ -14,7 +14,7 @@ from fieldmarts.plans.production.totals import daily_totals
 from fieldmarts.schemas import PRODUCTION, PRODUCTION_AMOUNTS, PRODUCTION_INBOX, WELLS
 from fieldmarts.sources.lake import DAY, day_of, distinct_days
 from fieldmarts.sources.scratch import materialize
-from fieldmarts.sources.tables import Source, read_table
+from fieldmarts.sources.tables import Source, read_inbox, read_table
 from fieldmarts.sources.warehouse import Release
 from fieldmarts.sources.workspace import Target, Workspace
 
@@ -102,7 +102,8 @@ def compare_totals(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def production_upsert(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Merge the inbox of daily reports into the stored production table; show what each row went through."""
-    production, inbox, wells = (read_table(spark, source, table) for table in (PRODUCTION, PRODUCTION_INBOX, WELLS))
+    production, wells = (read_table(spark, source, table) for table in (PRODUCTION, WELLS))
+    inbox = read_inbox(spark, source, PRODUCTION_INBOX)
     with Workspace(spark, target).tables.release() as release:
         upsert_reports(release, release.unseen(PRODUCTION.name, production, PRODUCTION.key), inbox, wells)
     action = F.when(F.col("report_id").isNull(), "kept").when(F.col("id").isNull(), "inserted").otherwise("updated")
@@ -148,12 +149,11 @@ def mart_production_restatement(spark: SparkSession, source: Source, target: Tar
     The outlier limits move with the data, so all days are totalled again, not only those reported.
     """
     marts = Workspace(spark, target).marts
-    production = read_table(spark, source, PRODUCTION)
+    production, winners = read_table(spark, source, PRODUCTION), _read_winners(spark, source)
     old = marts.publish("mart_production", daily_totals(production))
-    winners = _read_winners(spark, source)
     merged = merge_reports(production, winners, distinct_days(winners, "prod_date"))
     return compare_totals(old, marts.publish("mart_production", daily_totals(merged)))
 
 
 def _read_winners(spark: SparkSession, source: Source) -> DataFrame:
-    return materialize(winning_reports(read_table(spark, source, PRODUCTION_INBOX), read_table(spark, source, WELLS)))
+    return materialize(winning_reports(read_inbox(spark, source, PRODUCTION_INBOX), read_table(spark, source, WELLS)))

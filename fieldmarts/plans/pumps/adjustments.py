@@ -10,7 +10,7 @@ from fieldmarts.operators.time_joins import covering_totals
 from fieldmarts.schemas import PUMP_SENSORS, SENSOR_ADJUSTMENTS
 from fieldmarts.sources.lake import day_of, distinct_days
 from fieldmarts.sources.scratch import materialize
-from fieldmarts.sources.tables import Source, read_table
+from fieldmarts.sources.tables import Source, read_inbox, read_table
 from fieldmarts.sources.warehouse import Release
 from fieldmarts.sources.workspace import Target, Workspace
 
@@ -62,5 +62,5 @@ def apply_pending(release: Release, readings: DataFrame, adjustments: DataFrame)
 def adjust_readings(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Correct a stored copy of the pump readings by the ordered offsets, each exactly once."""
     with Workspace(spark, target).tables.release() as release:
-        apply_pending(release, read_table(spark, source, PUMP_SENSORS), read_table(spark, source, SENSOR_ADJUSTMENTS))
+        apply_pending(release, read_table(spark, source, PUMP_SENSORS), read_inbox(spark, source, SENSOR_ADJUSTMENTS))
     return release.read(PUMP_SENSORS.name)

@@ -5,15 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldmarts.schemas import BIGINT, INT, Table
 from fieldmarts.session import in_parallel
 from fieldmarts.sources import files
 
+_FILE = "_file"
+
 
 class SchemaError(ValueError):
     """A stored table doesn't have the declared columns."""
@@ -93,6 +97,24 @@ def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     return opened.read(spark, table)
 
 
+def read_inbox(spark: SparkSession, source: Source, table: Table) -> DataFrame:
+    """`read_table` for input that is delivered file by file, where any one file may lack a column."""
+    rows = read_table(spark, source, table)
+    return checked_by_file(with_file(rows), table) if len(rows.inputFiles()) > 1 else rows
+
+
+def with_file(scan: DataFrame) -> DataFrame:
+    return scan.withColumn(_FILE, F.col("_metadata.file_path"))
+
+
+def checked_by_file(rows: DataFrame, table: Table) -> DataFrame:
+    """Undo `with_file`, after checking the schema of each file in which some column is null throughout."""
+    fewest_values = F.least(*map(F.count, table.columns)).alias("fewest_values")
+    for suspect in rows.groupBy(_FILE).agg(fewest_values).where("fewest_values = 0").toLocalIterator():
+        check_schema(rows.sparkSession.read.parquet(unquote(suspect[_FILE])).schema, table)
+    return rows.drop(_FILE)
+
+
 def check_schema(found: StructType, table: Table, may_omit: Iterable[str] = ()) -> None:
     """Raise unless every declared column is there, with its type or a narrower integer."""
     types = {field.name: field.dataType for field in found}

@@ -10,6 +10,7 @@ from fieldmarts.plans.production.late_reports import upsert_reports
 from fieldmarts.schemas import PRODUCTION, PRODUCTION_INBOX, WELLS
 from fieldmarts.session import small_frame
 from fieldmarts.sources.files import Location
+from fieldmarts.sources.tables import checked_by_file, with_file
 from fieldmarts.sources.warehouse import Release
 from fieldmarts.sources.workspace import Target
 from fieldmarts.streaming.runner import CATCH_UP, Pace, Stream
@@ -43,7 +44,7 @@ def stream_production_totals(
     Every start first takes in the rows that the production table has gained.
     """
     stream = Stream(spark, "production_totals", source, target, pace)
-    arriving = stream.arriving(PRODUCTION_INBOX)
+    arriving = with_file(stream.arriving(PRODUCTION_INBOX))
     no_rows, no_reports = (small_frame(spark, [], table.schema) for table in (PRODUCTION, PRODUCTION_INBOX))
     with stream.tables.release() as start:
         new_rows = start.unseen(PRODUCTION.name, stream.standing(PRODUCTION), PRODUCTION.key)
@@ -51,6 +52,6 @@ def stream_production_totals(
             add_reports(start, new_rows, no_reports, stream.standing(WELLS))
 
     def update(release: Release, reports: DataFrame) -> None:
-        add_reports(release, no_rows, reports, stream.standing(WELLS))
+        add_reports(release, no_rows, checked_by_file(reports, PRODUCTION_INBOX), stream.standing(WELLS))
 
     return stream.maintain(arriving, update).read(TOTALS)

@@ -6,6 +6,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from fieldmarts import jobs, schemas
 from fieldmarts.plans.logistics.sql import DELIVERY_INBOX_LOAD
@@ -75,7 +76,7 @@ def test_input_in_two_halves_ends_like_all_at_once(spark, ordinary, tmp_path, jo
     ],
     ids=["readings", "production", "lake", "stream"],
 )
-def test_half_of_the_base_table_and_then_all_of_it_ends_like_a_fresh_run(spark, hostile, tmp_path, job, table, statement):
+def test_half_the_base_table_and_then_all_ends_like_a_fresh_run(spark, hostile, tmp_path, job, table, statement):
     rows = datasets.load_rows(hostile, table)
     for part in (rows[::2], rows):
         source = datasets.altered_copy(hostile, tmp_path / "source", **{table.name: part})
@@ -116,6 +117,19 @@ def test_an_inbox_without_a_column_is_refused_before_anything_is_written(spark,
     assert not (tmp_path / "target").exists()
 
 
+@pytest.mark.parametrize("job", ["production_upsert", "stream_production_totals"])
+def test_one_file_without_a_column_among_good_ones_is_refused(spark, tmp_path, job):
+    (inbox := tmp_path / "production_inbox.parquet").mkdir()
+    for table in (schemas.PRODUCTION, schemas.WELLS):
+        pq.write_table(datasets.arrow_table(table, []), tmp_path / f"{table.name}.parquet")
+    reports = datasets.arrow_table(schemas.PRODUCTION_INBOX, [{"report_id": 1, "received_at": at()}])
+    for name, content in (("a", reports), ("b 1", reports.drop_columns("oil_tons")), ("c", reports)):
+        pq.write_table(content, inbox / f"{name}.parquet")
+    with pytest.raises((SchemaError, StreamingQueryException), match="oil_tons is missing"):
+        getattr(jobs, job)(spark, tmp_path, tmp_path / "target")
+    assert not list(tmp_path.rglob("_releases"))
+
+
 def test_a_new_adjustment_sorts_and_rewrites_only_what_it_can_reach(spark, tmp_path, monkeypatch):
     readings = numbered({"well_id": well, "ts": at(hour), "current_a": 1.0} for well in "AB" for hour in (0, 30, 60))
     before = jobs.adjust_readings(spark, datasets.write_source(tmp_path / "first", pump_sensors=readings), tmp_path)
