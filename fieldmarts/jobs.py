@@ -67,6 +67,7 @@ from fieldmarts.plans.publishing.refresh import full_refresh
 from fieldmarts.plans.publishing.resync import lake_audit, lake_resync
 from fieldmarts.plans.pumps.adjustments import adjust_readings
 from fieldmarts.plans.pumps.alarms import pump_baseline_anomalies
+from fieldmarts.plans.pumps.availability import pump_availability
 from fieldmarts.plans.pumps.failures import mart_failures, next_failure_labels
 from fieldmarts.plans.pumps.maintenance import pump_reliability, pump_repair_times, pump_survival
 from fieldmarts.plans.pumps.readings import latest_readings, pump_coverage, pump_vibration_series, pump_well_context
@@ -163,6 +164,7 @@ __all__ = [
     "production_preview",
     "production_trend",
     "production_upsert",
+    "pump_availability",
     "pump_baseline_anomalies",
     "pump_coverage",
     "pump_operating_regimes",

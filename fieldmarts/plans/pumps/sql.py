@@ -147,3 +147,23 @@ WITH spans AS (
 SELECT run_days, at_risk, failures, censored, product(1 - failures / at_risk) OVER (ORDER BY run_days) AS survival
 FROM (SELECT *, CAST(sum(failures + censored) OVER (ORDER BY run_days DESC) AS BIGINT) AS at_risk FROM days)
 """
+
+PUMP_AVAILABILITY = """
+WITH service AS (
+    SELECT pump_id, well_id, epoch_us(greatest(installed_ts, TIMESTAMP '2025-01-01')) AS since,
+           epoch_us(least(retired_ts, TIMESTAMP '2025-04-01')) AS till
+    FROM pumps WHERE since < till
+), clipped AS (
+    SELECT pump_id, greatest(epoch_us(started_ts), since) AS low, least(epoch_us(finished_ts), till) AS high
+    FROM pump_repairs JOIN service USING (pump_id) WHERE started_ts < finished_ts AND low < high
+), merged AS (
+    SELECT pump_id, count(*) FILTER (coalesce(low > reach, true)) AS stops,
+           sum(greatest(high - greatest(low, reach), 0)) AS lost
+    FROM (SELECT *, max(high) OVER (PARTITION BY pump_id ORDER BY low ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)
+          AS reach FROM clipped)
+    GROUP BY pump_id
+)
+SELECT pump_id, well_id, (till - since) / 36e8 AS service_hours, coalesce(stops, 0) AS stoppages,
+       coalesce(lost, 0) / 36e8 AS repair_hours, 1 - repair_hours / service_hours AS availability
+FROM service LEFT JOIN merged USING (pump_id)
+"""

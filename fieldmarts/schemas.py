@@ -210,9 +210,16 @@ DELIVERY_INBOX = Table(
     StructType([field for field in DELIVERIES.schema if field.name != "delay_hours"]),
     time_column="delivery_date",
 )
+PUMPS = Table("pumps", _columns(pump_id=TEXT, well_id=TEXT, installed_ts=TIME, retired_ts=TIME))
+PUMP_REPAIRS = Table(
+    "pump_repairs",
+    _columns(repair_id=BIGINT, pump_id=TEXT, started_ts=TIME, finished_ts=TIME),
+    time_column="started_ts",
+)
 
 RAW_TABLES = (WELLS, PRODUCTION, TELEMETRY, WELL_TARGETS, PUMP_SENSORS, PUMP_FAILURES, DELIVERIES)
 LANDING_TABLES = (SENSOR_ADJUSTMENTS, TELEMETRY_FEED, PRODUCTION_INBOX, DELIVERY_INBOX)
+MAINTENANCE_TABLES = (PUMPS, PUMP_REPAIRS)
 
 PRODUCTION_AMOUNTS = ("oil_tons", "water_tons", "gas_m3")
 GAUGE_MEASURES = ("flow_rate_tpd", "pressure_bar", "temperature_c", "power_kw")

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from fieldmarts import schemas
 from fieldmarts.schemas import DOUBLE, TEXT, Table
 
-TABLES = (*schemas.RAW_TABLES, *schemas.LANDING_TABLES)
+TABLES = (*schemas.RAW_TABLES, *schemas.LANDING_TABLES, *schemas.MAINTENANCE_TABLES)
 HOT_COLUMNS = ("well_id", "pump_id", "driver_id", "route_id", "weather", "failure_type")
 REDELIVERED = (schemas.TELEMETRY_FEED, schemas.PRODUCTION_INBOX, schemas.DELIVERY_INBOX)
 

@@ -51,7 +51,7 @@ def test_a_dataset_follows_its_mart_and_not_the_source(spark, tiny, empty, tmp_p
         "SELECT count(*) FROM `raw`.`wells` WHERE status = 'active'",
         "/* the well's rows */ SELECT count(*) FROM raw.wells WHERE status = 'active'",
         "SELECT count(raw.wells.well_id) FROM raw . wells JOIN Wells w USING (well_id) WHERE w.status = 'active'",
-        "WITH mart_logistics AS (TABLE wells) SELECT count_if(status IN ('active', 'mart_failures')) FROM mart_logistics",
+        "WITH mart_failures AS (TABLE wells) SELECT count_if(status IN ('active', 'mart_logistics')) FROM mart_failures",
     ],
 )
 def test_any_spelling_of_a_table_works_and_other_mentions_publish_nothing(spark, tiny, tmp_path, no_raw_tables, sql):

@@ -102,7 +102,7 @@ def test_a_resync_writes_only_what_differs_and_logs_each_change_once(spark, tmp_
     assert_rows(jobs.lake_resync(spark, source, tmp_path), log)
     after = set(tmp_path.glob("raw/**/*.parquet"))
     assert {file.parent.name for file in before & after} == {"date=2025-03-28", "date=2025-03-31"}
-    assert sorted(row.status for row in jobs.lake_audit(spark, source, tmp_path).collect()) == ["match"] * 4 + ["orphan"]
+    assert_rows(jobs.lake_audit(spark, source, tmp_path).select("status"), [("match",)] * 4 + [("orphan",)])
 
     assert jobs.lake_resync(spark, source, tmp_path).isEmpty() and set(tmp_path.glob("raw/**/*.parquet")) == after
     assert_rows(Workspace(spark, tmp_path).tables.read("lake_changes").drop("run"), log)
