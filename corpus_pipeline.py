@@ -12,7 +12,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldmarts.llm.columns import NOT_BLANK
 from fieldmarts.llm.decontamination import find_contamination
 from fieldmarts.llm.jobs import read_corpus_table
 from fieldmarts.llm.line_dedup import remove_widespread_lines
@@ -30,8 +29,12 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a line that many sites share only in its first document, and drop the documents that this empties."""
-    is_left = (F.col("removed_lines") == 0) | F.col("text").rlike(NOT_BLANK)
+    """Leave a line that many sites share only in its first document.
+
+    A document that thereby loses most of its text was a syndicated copy. It goes too, since its scraps would no
+    longer be recognised as a near duplicate.
+    """
+    is_left = F.col("removed_chars") <= F.zeroifnull(F.length("text"))
     return _refine(docs, lambda rows: _recount(remove_widespread_lines(rows, keep_first=True).where(is_left)))
 
 
