@@ -113,9 +113,9 @@ def score_documents(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
     """Add `n_tokens`, `log_likelihood` and `perplexity`, without a shuffle.
 
     Tokens are lower-cased words and runs of punctuation. `log_likelihood` sums log P(token | both sides) over
-    every token of the whole text, and `perplexity` is exp(-log_likelihood / n_tokens): the lower, the more
-    typical. Null and empty texts have no tokens, the sum 0 and a null perplexity. Repeated rows repeat, and no
-    documents give no rows.
+    every token of the whole text, and `perplexity` is exp(-log_likelihood / n_tokens): unusually high for
+    gibberish and unusually low for repetitive text. Null and empty texts have no tokens, the sum 0 and a null
+    perplexity. Repeated rows repeat, and no documents give no rows.
     """
     scored = with_fields(docs, over_texts(model.score, "n_tokens long, log_likelihood double"))
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))

@@ -21,7 +21,10 @@ from fieldmarts.llm.viterbi import merge_step, stream_pieces, unigram_step
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "\u2581"
+
+# A worker remembers the ids of so many segments, of up to so many characters.
 CACHED_SEGMENTS = 1 << 19
+CACHED_CHARS = 32
 
 
 @dataclass(frozen=True)
@@ -74,7 +77,7 @@ class PieceCodec:
         self._beginnings = {piece[:end] for piece in self._ids for end in range(1, len(piece))}
         scores = {piece: model.scores[number] for piece, number in self._ids.items()}
         self._step = merge_step(scores) if model.scores_are_ranks else unigram_step(scores)
-        self._segment_ids = lru_cache(maxsize=CACHED_SEGMENTS)(self._search)
+        self._recall = lru_cache(maxsize=CACHED_SEGMENTS)(self._search)
 
         surfaces = [piece.encode() for piece in model.pieces]
         self._is_cut = np.ones((256, 256), bool)
@@ -94,7 +97,8 @@ class PieceCodec:
         is_start[offsets] = True
         segments = Tokens.cut(data, is_start[:-1], np.searchsorted(np.flatnonzero(is_start), offsets))
 
-        packed = list(map(self._segment_ids, segments.distinct.to_numpy(zero_copy_only=False)))
+        distinct = segments.distinct.to_numpy(zero_copy_only=False)
+        packed = [self._recall(each) if len(each) <= CACHED_CHARS else self._search(each) for each in distinct]
         values, ends = text_bytes(pa.array(packed, pa.large_binary()))
         by_segment = pa.ListArray.from_arrays(ends // 4, values.view(np.int32)).take(segments.codes)
         return pa.ListArray.from_arrays(by_segment.offsets.take(segments.bounds), by_segment.values)

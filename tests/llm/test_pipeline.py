@@ -12,12 +12,12 @@ JOBS = {name: getattr(jobs, name) for name in jobs.__all__} | {"pipeline": corpu
 
 
 def test_each_stage_takes_out_its_own_cases_and_leaves_clean_documents_alone(spark, tmp_path):
-    menu, notice, question = prose("menu", 90), prose("notice", 10), prose("question", 20)
+    menu, notice, story, question = prose("menu", 90), prose("notice", 10), prose("story", 70), prose("question", 20)
     rows = [
         *listed([prose(n, 70) for n in range(3)]),
         *listed([f"{menu}\n{prose(n, 5)}" for n in range(100, 125)], 100, source="thin"),
         *[{"doc_id": n, "source": str(n), "text": f"{prose(n, 70)}\n{notice}"} for n in range(200, 205)],
-        *[{"doc_id": n, "source": str(n), "text": prose("syndicated", 70)} for n in range(300, 305)],
+        *[{"doc_id": n, "source": str(n), "text": f"{story}\n{prose(n, 3)}"} for n in range(300, 305)],
         *listed([prose("copied", 900), prose("copied", 900).upper() + " more"], 400),
         *listed([f"{prose(500, 70)} {question.title()}"], 500),
         *odd_rows(),
