@@ -33,7 +33,8 @@ from fieldmarts.sources.warehouse import Release
 from fieldmarts.sources.workspace import Target, Workspace
 
 RISK = Problem(features=PUMP_MEASURES, label=FAILURE_LABEL, prediction="risk_score", key=("id", "failure_ts"))
-FOREST = ForestSize(trees=50)
+# Warning signs lie far out in the measures' tails, which only narrow bins reach.
+FOREST = ForestSize(trees=50, bins=256)
 BACKTEST_CUTOFF = datetime(2025, 3, 22)
 
 RISK_MODEL = "failure_risk"

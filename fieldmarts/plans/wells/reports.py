@@ -94,7 +94,7 @@ def downtime_losses(telemetry: DataFrame, production: DataFrame) -> DataFrame:
     An hour counts its largest downtime, and at most 60 minutes, so resent readings don't add up. Readings
     with an outlying flow count too. The running flow is the cleaned mean over the hours without downtime
     (`rate_source` metered), or else the mean oil of the days on which the well reported any (reported). A well
-    with neither has no price.
+    that has never been seen producing is priced at the mean of all metered wells (fleet).
     """
     cleaning = Cleaning.of(telemetry, [FLOW])
     flow = finite_or(FLOW, cleaning.fills[FLOW])
@@ -105,8 +105,10 @@ def downtime_losses(telemetry: DataFrame, production: DataFrame) -> DataFrame:
     wells = hourly.groupBy("well_id").agg(
         F.sum("minutes").alias("minutes"), F.avg(F.when(F.col("minutes") == 0, F.col(FLOW))).alias("metered")
     )
+    wells = materialize(wells)
+    wells = wells.withColumn("fleet", double(wells.agg(F.avg("metered")).first()[0]))
     producing = clean_production(production).where(F.col("oil_tons") > 0)
-    rates = ("metered", "reported")
+    rates = ("metered", "reported", "fleet")
     return wells.join(producing.groupBy("well_id").agg(F.avg("oil_tons").alias("reported")), "well_id", "left").select(
         "well_id",
         (F.col("minutes") / 60).alias("downtime_hours"),

@@ -100,8 +100,9 @@ WITH hourly AS (
     SELECT well_id, avg(oil_tons) AS reported FROM production ANTI JOIN ({PRODUCTION_OUTLIERS}) o USING (id)
     WHERE isfinite(oil_tons) AND oil_tons > 0 GROUP BY well_id
 )
-SELECT well_id, lost / 60 AS downtime_hours, coalesce(metered, reported) AS running_flow_tpd,
+SELECT well_id, lost / 60 AS downtime_hours, coalesce(metered, reported, fleet) AS running_flow_tpd,
        running_flow_tpd * lost / 1440 AS deferred_tons,
-       CASE WHEN metered IS NOT NULL THEN 'metered' WHEN reported IS NOT NULL THEN 'reported' END AS rate_source
-FROM stopped LEFT JOIN producing USING (well_id)
+       CASE WHEN metered IS NOT NULL THEN 'metered' WHEN reported IS NOT NULL THEN 'reported'
+            WHEN fleet IS NOT NULL THEN 'fleet' END AS rate_source
+FROM (SELECT *, avg(metered) OVER () AS fleet FROM stopped) LEFT JOIN producing USING (well_id)
 """
