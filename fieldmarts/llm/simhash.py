@@ -62,7 +62,9 @@ def drop_near_duplicates(
     key = unused_name(docs, "_document")
     groups = group_leaders(_fingerprints(docs, shingle_words), max_distance)
     leaders = groups.where("first = leader").select(F.col("leader.document").alias(key))
-    return docs.withColumn(key, document_key()).join(leaders, key, "left_semi").dropDuplicates([key]).drop(key)
+    # With keys of the very same type, the join's partitioning also serves the removal of repeated rows.
+    keyed = docs.withColumn(key, document_key().cast(leaders.schema[key].dataType))
+    return keyed.join(leaders, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def group_leaders(prints: DataFrame, max_distance: int) -> DataFrame:

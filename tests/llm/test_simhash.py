@@ -11,7 +11,7 @@ from fieldmarts.llm import jobs
 from fieldmarts.llm.pivots import PivotTable, hamming_links
 from fieldmarts.llm.simhash import drop_near_duplicates
 from tests.llm.corpus import frame, listed, odd_rows, prose, with_clashes, without_clashes, write_corpus
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, final_plan, settings
 
 
 def plain_fingerprint(text):
@@ -62,6 +62,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert {row["fingerprint"] for row in kept} == {"mine"}
 
 
+def test_texts_are_shuffled_only_once(spark, tiny):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        plan = final_plan(drop_near_duplicates(jobs.read_corpus_table(spark, tiny)))
+    assert len(re.findall(r"\) Exchange\nInput .*text#", plan)) == 1
+
+
 @pytest.mark.parametrize(("distance", "max_cell_size"), [(0, 2048), (3, 100), (5, 2048)])
 def test_no_link_is_lost_in_crowded_cells_or_between_batches(spark, distance, max_cell_size):
     chance = random.Random(distance)
