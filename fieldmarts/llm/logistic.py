@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 # A slight quadratic penalty shares weight among features that go together, instead of trusting just one.
 RIDGE = 0.2
 NEWCOMERS_PER_SWEEP = 32
+ENTRIES_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -25,11 +26,17 @@ class SparseColumns:
 
     @classmethod
     def of_lists(cls, columns_of_rows: pa.ListArray, width: int) -> SparseColumns:
-        """Ones in the listed columns of each row."""
-        columns = columns_of_rows.flatten().to_numpy()
-        rows = pc.list_parent_indices(columns_of_rows).to_numpy().astype(np.int32)[np.argsort(columns, kind="stable")]
-        bounds = np.append(0, np.bincount(columns, minlength=width).cumsum())
-        return cls(len(columns_of_rows), bounds, rows, np.ones(len(rows), np.float32))
+        """Ones in the distinct listed columns of each row. A counting sort needs no second copy of them."""
+        lists = [columns.values.to_numpy() for columns in columns_of_rows]
+        sizes = np.zeros(width, np.int64)
+        for columns in lists:
+            sizes[columns] += 1
+        bounds = np.append(0, sizes.cumsum())
+        rows, free = np.empty(bounds[-1], np.int32), bounds[:-1].copy()
+        for row, columns in enumerate(lists):
+            rows[free[columns]] = row
+            free[columns] += 1
+        return cls(len(columns_of_rows), bounds, rows, np.broadcast_to(np.float32(1), len(rows)))
 
     @property
     def width(self) -> int:
@@ -48,8 +55,13 @@ class SparseColumns:
 
     def sums(self, row_weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each column."""
-        sums, is_filled = np.zeros(self.width), np.diff(self.bounds) > 0
-        sums[is_filled] = np.add.reduceat(row_weights[self.rows] * self.values, self.bounds[:-1][is_filled])
+        sums, filled = np.zeros(self.width), np.flatnonzero(np.diff(self.bounds))
+        firsts = np.flatnonzero(np.diff(self.bounds[filled] // ENTRIES_AT_ONCE, prepend=-1))
+        for first, last in pairwise([*firsts, len(filled)]):
+            columns = filled[first:last]
+            own = slice(self.bounds[columns[0]], self.bounds[columns[-1] + 1])
+            terms = row_weights[self.rows[own]] * self.values[own]
+            sums[columns] = np.add.reduceat(terms, self.bounds[columns] - own.start)
         return sums
 
     def times(self, weights: np.ndarray) -> np.ndarray:
