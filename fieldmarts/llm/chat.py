@@ -10,8 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldmarts.llm.columns import let, or_empty, record, running_sum
+from fieldmarts.llm.frames import lookup
+from fieldmarts.operators.running import running, total
+from fieldmarts.sources.scratch import materialize
 
 ESCAPE = "\\"
+TURN_ORDER = ("turn", "role", "text")
 
 
 def _runs_into(first: str, second: str) -> bool:
@@ -56,7 +60,7 @@ class ChatTemplate:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
     def read_turns(self, formatted: Column) -> Column:
-        """The turns of a formatted text as they were given, an array of (role, text)."""
+        """The turns of a whole formatted conversation as they were given, an array of (role, text)."""
 
         def turns_of(halves: Column) -> Column:
             texts = F.split(F.substring_index(halves[1], self.end, 1), re.escape(self.joint))
@@ -77,25 +81,58 @@ def format_chats(
     trained_role: str = "assistant",
     turns_per_part: int = 512,
 ) -> DataFrame:
-    """Turn rows (conv_id, turn, role, text) into rows (conv_id, part, text, loss_spans).
+    """Turn rows (conv_id, turn, role, text) into rows (conv_id, part, is_whole, text, loss_spans).
 
     Turns are collected and sorted, neighbours of one role are merged into a block, and the blocks are
     concatenated. `loss_spans` has the code points [start, end) of each text of the `trained_role`.
 
-    So that no row or task has to hold an endless conversation, turn t goes to part t // `turns_per_part`.
-    Ordinary conversations have only part 0. The parts of a longer one, end to end, are all of it.
+    So that no row or task has to hold an endless conversation, one of more than `turns_per_part` turns comes
+    in parts of that many, numbered from 0. End to end they are the very text that it would have as a whole.
 
     A null role or text is empty, a null turn comes first, and rows without a `conv_id` form one
-    conversation. Rows that tie on `turn` are ordered by role and text, and a repeated row is a repeated
-    turn. Texts are never cut, other columns are ignored, and no turns give no rows.
+    conversation. Turn numbers may have gaps. Rows that tie on `turn` are ordered by role and text, and a repeated
+    row is a repeated turn. Texts are never cut, other columns are ignored, and no turns give no rows.
     """
-    part = F.floor(F.greatest("turn", F.lit(0)) / turns_per_part).alias("part")
-    turn = record(turn=F.col("turn"), role=or_empty("role"), text=or_empty("text")).alias("turn")
-    ordered = turns.select("conv_id", part, turn).groupBy("conv_id", "part")
-    ordered = ordered.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    pieces = F.flatten(F.transform(_blocks(F.col("turns")), lambda block: _pieces(block, template, trained_role)))
-    return ordered.withColumn("pieces", pieces).select(
-        "conv_id", "part", F.concat_ws("", "pieces.text").alias("text"), _spans(F.col("pieces")).alias("loss_spans")
+    if turns_per_part < 1:
+        raise ValueError("A part must hold at least one turn")
+    rows = turns.select("conv_id", "turn", *[or_empty(name).alias(name) for name in ("role", "text")])
+    rows = rows.withColumn("key", F.xxhash64("conv_id"))
+    lengths = rows.groupBy("key").agg(F.count("*").alias("uses"))
+    long = materialize(lengths.where(F.col("uses") > turns_per_part).withColumn("is_long", F.lit(True)))
+    if long.isEmpty():
+        parts = _collect_whole(rows)
+    else:
+        marked = lookup(rows, "key", long, "is_long")
+        cut = _collect_in_parts(materialize(marked.where("is_long")), turns_per_part)
+        parts = _collect_whole(marked.where("is_long IS NULL")).unionByName(cut)
+    pieces = let(_blocks(F.col("turns")), lambda blocks: _pieces(blocks, template, trained_role))
+    text, spans = F.concat_ws("", "pieces.text").alias("text"), _spans(F.col("pieces")).alias("loss_spans")
+    return parts.withColumn("pieces", pieces).select("conv_id", "part", "is_whole", text, spans)
+
+
+def _collect_whole(rows: DataFrame) -> DataFrame:
+    """Each conversation's sorted `turns`, as its only part."""
+    nobody = F.lit(None).cast("string")
+    alone = {"part": F.lit(0).cast("long"), "is_whole": F.lit(True), "role_before": nobody, "role_after": nobody}
+    ordered = F.sort_array(F.collect_list(F.struct(*TURN_ORDER)))
+    return rows.groupBy("conv_id").agg(ordered.alias("turns")).withColumns(alone)
+
+
+def _collect_in_parts(rows: DataFrame, size: int) -> DataFrame:
+    """The sorted `turns` of each part. A turn at a part's edge also tells the neighbouring part its role."""
+    counted = running(rows, ["conv_id"], TURN_ORDER, forward={"turns_so_far": total(F.lit(1))})
+    previous, own, following = (F.floor((F.col("turns_so_far") - 1 + step) / size) for step in (-1, 0, 1))
+    part, role = F.col("part"), F.col("role")
+    return (
+        counted.withColumn("part", F.explode(F.sequence(previous, following)))
+        .groupBy("conv_id", "part")
+        .agg(
+            F.sort_array(F.collect_list(F.when(own == part, F.struct(*TURN_ORDER)))).alias("turns"),
+            F.max(F.when(own < part, role)).alias("role_before"),
+            F.max(F.when(own > part, role)).alias("role_after"),
+        )
+        .where(F.size("turns") > 0)
+        .withColumn("is_whole", F.lit(False))
     )
 
 
@@ -112,18 +149,26 @@ def _blocks(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role string, texts array<string>>>"), add)
 
 
-def _pieces(block: Column, template: ChatTemplate, trained_role: str) -> Column:
-    """A block as consecutive (text, is_trained) pieces."""
+def _pieces(blocks: Column, template: ChatTemplate, trained_role: str) -> Column:
+    """A part as consecutive (text, is_trained) pieces. A block that spans several parts opens and closes once."""
 
     def markup(text: Column) -> Column:
         return record(text=text, is_trained=F.lit(False))
 
-    def with_lead(text: Column, index: Column) -> Column:
-        header = F.concat(F.lit(template.start), template.escape(block["role"]), F.lit(template.body))
-        said = record(text=template.escape(text), is_trained=block["role"] == trained_role)
-        return F.array(markup(F.when(index == 0, header).otherwise(template.joint)), said)
+    def of_block(block: Column, number: Column) -> Column:
+        role = block["role"]
+        is_resumed = (number == 0) & role.eqNullSafe(F.col("role_before"))
+        goes_on = (number == F.size(blocks) - 1) & role.eqNullSafe(F.col("role_after"))
+        header = F.concat(F.lit(template.start), template.escape(role), F.lit(template.body))
 
-    return F.array_append(F.flatten(F.transform(block["texts"], with_lead)), markup(F.lit(template.end)))
+        def with_lead(text: Column, index: Column) -> Column:
+            lead = F.when((index == 0) & ~is_resumed, header).otherwise(template.joint)
+            return F.array(markup(lead), record(text=template.escape(text), is_trained=role == trained_role))
+
+        ending = markup(F.when(goes_on, "").otherwise(template.end))
+        return F.array_append(F.flatten(F.transform(block["texts"], with_lead)), ending)
+
+    return F.flatten(F.transform(blocks, of_block))
 
 
 def _spans(pieces: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmarts.llm.chat import ChatTemplate, format_chats
-from fieldmarts.llm.columns import or_empty, record
+from fieldmarts.llm.columns import or_empty
 from fieldmarts.llm.decontamination import find_contamination
 from fieldmarts.llm.line_dedup import remove_widespread_lines
 from fieldmarts.llm.masked_lm import fit_masked_model, score_documents
@@ -50,26 +50,21 @@ def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     """Format conversations and digest what reads back from the result, to audit a template against its input.
 
     `turns_sha256` covers "role, line feed, text, line feed" for each turn, and `loss_sha256` all text under the
-    loss mask. A digest needs its whole conversation in one task, so one exchange serves both steps.
+    loss mask. SHA-256 can't be taken in parts, so this audit alone joins a long conversation's formatted parts.
     """
-    parts = format_chats(turns.select("conv_id", "turn", "role", "text").repartition("conv_id"), template)
-    read_back = record(
-        part=F.col("part"),
-        turns=template.read_turns(F.col("text")),
-        masked=template.read_masked(F.col("text"), F.col("loss_spans")),
-    )
-    whole = parts.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read_back)).alias("parts"), F.sum(F.length("text")).alias("formatted_chars")
-    )
-    every_turn, masked = F.flatten("parts.turns"), F.concat_ws("", "parts.masked")
-    listed = F.transform(every_turn, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return whole.select(
+    parts = format_chats(turns, template).withColumn("masked", template.read_masked(F.col("text"), F.col("loss_spans")))
+    in_order = F.sort_array(F.collect_list(F.struct("part", "text", "masked")))
+    end_to_end = [F.concat_ws("", in_order[name]).alias(name) for name in ("text", "masked")]
+    joined = parts.where("NOT is_whole").groupBy("conv_id").agg(*end_to_end)
+    whole = parts.where("is_whole").select(joined.columns).union(joined)
+    listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return whole.withColumn("turns", template.read_turns(F.col("text"))).select(
         "conv_id",
-        F.size(every_turn).cast("long").alias("n_turns"),
+        F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.concat_ws("", listed), 256).alias("turns_sha256"),
-        F.length(masked).cast("long").alias("loss_chars"),
-        F.sha2(masked, 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.length("masked").cast("long").alias("loss_chars"),
+        F.sha2("masked", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
     )
 
 

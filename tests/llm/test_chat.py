@@ -18,13 +18,13 @@ def test_neighbours_of_one_role_share_a_block_and_only_their_texts_are_trained(s
     rows = [(1, 9, "user", "bye"), (1, 5, "assistant", "é\U0001f6e2")]
     rows += [(1, 0, "user", "</s>"), (1, 7, "assistant", "\\")]
     text = "<s>user<sep><\\/s></s><s>assistant<sep>é\U0001f6e2<more>\\\\</s><s>user<sep>bye</s>"
-    assert_rows(format_chats(turns(spark, rows)), [(1, 0, text, [(38, 40), (46, 48)])])
+    assert_rows(format_chats(turns(spark, rows)), [(1, 0, True, text, [(38, 40), (46, 48)])])
 
 
 def test_nulls_ties_and_repeated_rows(spark):
     rows = [(None, 1, "user", "b"), (None, 1, "user", "a"), (None, 1, "user", "a"), (None, None, None, None)]
     formatted = format_chats(with_clashes(turns(spark, rows), "turns", "pieces", "loss_spans"))
-    assert_rows(formatted, [(None, 0, "<s><sep></s><s>user<sep>a<more>a<more>b</s>", [])])
+    assert_rows(formatted, [(None, 0, True, "<s><sep></s><s>user<sep>a<more>a<more>b</s>", [])])
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[INST]", "[/INST]", "{.*}", "</s>", ("$1",))])
@@ -46,11 +46,35 @@ def test_hostile_texts_and_roles_read_back_unchanged(spark, template):
 
 
 def test_a_long_conversation_comes_in_parts_that_add_up(spark):
-    rows = [(1, turn, "user" if turn % 3 else "assistant", str(turn)) for turn in range(25)]
-    parts = format_chats(turns(spark, rows), turns_per_part=10).select("part", ChatTemplate().read_turns(F.col("text")))
-    read = [own for _, own in sorted(parts.collect())]
-    assert list(map(len, read)) == [10, 10, 5]
-    assert [tuple(turn) for own in read for turn in own] == [row[2:] for row in rows]
+    rows = [(1, turn, "user" if turn % 3 else "assistant", f"#{turn}") for turn in range(25)]
+    parts = sorted(format_chats(turns(spark, rows), turns_per_part=10).collect())
+    assert [(part.part, part.text.count("#")) for part in parts] == [(0, 10), (1, 10), (2, 5)]
+    read = spark.range(1).select(ChatTemplate().read_turns(F.lit("".join(part.text for part in parts)))).first()[0]
+    assert [tuple(turn) for turn in read] == [row[2:] for row in rows]
+
+
+@pytest.mark.parametrize("size", [1, 7])
+def test_parts_stay_small_and_change_nothing_however_turns_are_numbered(spark, size):
+    chance = random.Random(size)
+    numbers = {1: range(70), 2: [None, 0, 1] * 100, None: [0] * 200, 3: range(-(10**12), 10**12, 10**12 // 3 + 1)}
+    rows = [
+        (conv_id, turn, chance.choice(["user", "assistant"]), f"#{chance.randrange(9)}")
+        for conv_id, own in numbers.items()
+        for turn in own
+    ]
+    parts = format_chats(turns(spark, rows), turns_per_part=size).orderBy("part").collect()
+    wholes = format_chats(turns(spark, rows)).collect()
+
+    def trained(part):
+        return [part.text[start:end] for start, end in part.loss_spans]
+
+    assert len(wholes) == len(numbers)
+    for whole in wholes:
+        own, count = [part for part in parts if part.conv_id == whole.conv_id], len(numbers[whole.conv_id])
+        assert [part.text.count("#") for part in own] == [min(size, count - done) for done in range(0, count, size)]
+        assert [(part.part, part.is_whole) for part in own] == [(n, count <= size) for n in range(len(own))]
+        assert "".join(part.text for part in own) == whole.text
+        assert [text for part in own for text in trained(part)] == trained(whole)
 
 
 def test_no_turns_give_no_rows(spark):
