@@ -6,6 +6,7 @@ After Gustedt, "Efficient sampling of random permutations" (2008).
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -15,9 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldmarts.llm.columns import record
 from fieldmarts.llm.frames import unused_name
 from fieldmarts.llm.shipping import ship_package
+from fieldmarts.operators.running import running, total
 from fieldmarts.operators.sampling import SEED, lot
+from fieldmarts.sources.scratch import materialize
+
+# A source block with more than this many times its intended rows holds a hot key.
+CROWDED = 2
 
 
 def shuffle_into_shards(
@@ -36,34 +43,27 @@ def shuffle_into_shards(
 
     Blocks and permutations follow from the `key` columns and the seed, never from files or partitions, so a
     repeated task or run gives the same result. Nulls in the key are values like any other. Rows with equal
-    keys each get a slot, but are dealt as neighbours. Texts of any length pass through; no rows give no rows.
+    keys, repeated rows among them, are shuffled like all others, however many they are. Texts of any length
+    pass through, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    source, rank, target = (unused_name(rows, name) for name in ("_source", "_rank", "_target"))
+    place, target = (unused_name(rows, name) for name in ("_place", "_target"))
     blocks = max(min_blocks, math.ceil(rows.count() / rows_per_block))
-    placed = rows.withColumn(source, F.pmod(lot(F.struct(*key), seed), F.lit(blocks)))
-    source_sizes = np.zeros(blocks, np.int64)
-    for block, size in placed.groupBy(source).count().collect():
-        source_sizes[block] = size
+    placed, source_sizes = _in_source_blocks(rows, place, lot(F.struct(*key), seed), blocks, rows_per_block)
 
     blocks_per_shard = math.ceil(blocks / shards)
     target_sizes = np.array([_even_parts(size, blocks_per_shard) for size in _even_parts(source_sizes.sum(), shards)])
     first_slots = ",".join(map(str, (target_sizes.cumsum(axis=1) - target_sizes).ravel()))
     matrix = CommunicationMatrix(source_sizes, target_sizes.ravel(), seed)
 
-    before = Window.partitionBy(source).orderBy(lot(F.struct(*key), seed + 1), *key)
-    after = Window.partitionBy(target).orderBy(lot(F.struct(source, rank), seed + 2), source, rank)
+    after = Window.partitionBy(target).orderBy(lot(place, seed + 1), place)
     results = {
         "shard": F.floor(F.col(target) / blocks_per_shard).cast("int"),
         "slot": F.split(F.lit(first_slots), ",").cast("array<long>")[F.col(target)] + F.row_number().over(after) - 1,
     }
-    return (
-        placed.withColumn(rank, F.row_number().over(before) - 1)
-        .withColumn(target, matrix.target_of(F.col(source), F.col(rank)))
-        .withColumns(results)
-        .drop(source, rank, target)
-    )
+    dealt = placed.withColumn(target, matrix.target_of(F.col(place)["source"], F.col(place)["rank"]))
+    return dealt.withColumns(results).drop(place, target)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -89,28 +89,35 @@ class CommunicationMatrix:
         low, high, places = 0, len(self.source_sizes), self.target_sizes
         while high - low > 1:
             middle = (low + high) // 2
-            random = np.random.default_rng([self.seed % 2**64, low, high])
-            drawn = draw_hypergeometric(random, places, self.source_sizes[low:middle].sum())
+            drawn = draw_hypergeometric(self._random(low, high), places, self.source_sizes[low:middle].sum())
             low, high, places = (low, middle, drawn) if source < middle else (middle, high, places - drawn)
         return places
 
+    def targets(self, source: int) -> np.ndarray:
+        """The local permutation: a target for each row of a source block, as often as the matrix says."""
+        in_order = np.repeat(np.arange(len(self.target_sizes), dtype=np.int32), self.row(source))
+        return self._random(source, source + 1).permutation(in_order)
+
     def target_of(self, source: Column, rank: Column) -> Column:
         """Where the row of the given rank in a source block goes. Fastest if each block's rows are adjacent."""
         ship_package()
 
         @F.arrow_udf("int")
         def deal(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            ends = lru_cache(maxsize=2)(lambda block: self.row(block).cumsum())
+            permuted = lru_cache(maxsize=2)(self.targets)
             for columns in batches:
                 sources, ranks = (column.to_numpy() for column in columns)
                 targets = np.empty(len(sources), np.int32)
                 for block in np.unique(sources):
                     own = sources == block
-                    targets[own] = np.searchsorted(ends(block), ranks[own], side="right")
+                    targets[own] = permuted(block)[ranks[own]]
                 yield pa.array(targets)
 
         return deal(source, rank)
 
+    def _random(self, low: int, high: int) -> np.random.Generator:
+        return np.random.default_rng([self.seed % 2**64, low, high])
+
 
 def draw_hypergeometric(random: np.random.Generator, colours: np.ndarray, draws: int) -> np.ndarray:
     """How many balls of each colour are among `draws` taken without replacement.
@@ -128,5 +135,43 @@ def draw_hypergeometric(random: np.random.Generator, colours: np.ndarray, draws:
     return taken
 
 
+def _in_source_blocks(
+    rows: DataFrame, place: str, row_lot: Column, blocks: int, rows_per_block: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Add each row's `place` (source, rank) by its lot, and return the blocks' sizes too.
+
+    The rows of crowded blocks are counted through in slices instead, and fill further blocks in that order.
+    """
+    source, content = F.pmod(row_lot, F.lit(blocks)), _content_hash(rows)
+    sizes = np.zeros(blocks, np.int64)
+    for block, size in rows.groupBy(source).count().collect():
+        sizes[block] = size
+    crowded = np.flatnonzero(sizes > CROWDED * rows_per_block)
+    is_crowded = source.isin(crowded.tolist())
+    rank = F.row_number().over(Window.partitionBy(source).orderBy(row_lot, content)) - 1
+    placed = rows.where(~is_crowded).withColumn(place, record(source=source, rank=rank.cast("long")))
+    if not len(crowded):
+        return placed, sizes
+
+    order = {"lot": row_lot, "content": content, "copy": F.monotonically_increasing_id()}
+    packed = rows.where(is_crowded).select(F.struct("*").alias("row"), *[by.alias(name) for name, by in order.items()])
+    counted = running(materialize(packed), [], list(order), forward={"rows_so_far": total(F.lit(1))})
+    number = F.col("rows_so_far") - 1
+    further = record(source=blocks + F.floor(number / rows_per_block), rank=number % rows_per_block)
+    full_blocks, rest = divmod(sizes[crowded].sum(), rows_per_block)
+    sizes[crowded] = 0
+    sizes = np.concatenate([sizes, np.full(full_blocks, rows_per_block), [rest]])
+    return placed.union(counted.select("row.*", further)), sizes
+
+
+def _content_hash(rows: DataFrame) -> Column:
+    """Orders rows of equal keys. Were that left to their arrival, a repeated task could lose one and double another."""
+    values = []
+    for name, kind in rows.dtypes:
+        column = F.col("`" + name.replace("`", "``") + "`")
+        values += [column.isNull(), column.cast("string") if re.search("map<|variant", kind) else column]
+    return F.xxhash64(*values)
+
+
 def _even_parts(total: int, parts: int) -> np.ndarray:
     return total // parts + (np.arange(parts) < total % parts)

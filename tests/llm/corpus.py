@@ -28,7 +28,7 @@ ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c", "\n\n", "one", "Two WORDS", "İẞ É
 # Names that the operators use for their own working columns.
 WORKING_NAMES = (
     "_fields _FINDINGS _document _chars _source _rank _target _chances document position line chars uses seed "
-    "words lot first fold cell part a.b"
+    "words lot first fold cell part a.b _place row content copy"
 ).split()
 
 

@@ -1,13 +1,14 @@
 import math
 import zlib
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fieldmarts.llm import jobs
+from fieldmarts.llm import jobs, sharding
 from fieldmarts.llm.sharding import CommunicationMatrix, draw_hypergeometric, shuffle_into_shards, write_shards
 from tests.llm.corpus import frame, listed, odd_rows, with_clashes, without_clashes, write_corpus
 from tests.support import assert_rows
@@ -59,6 +60,32 @@ def test_the_order_is_random_but_depends_only_on_rows_and_seed(spark):
     assert np.abs(correlations - np.eye(5)).max() < 0.06
 
 
+def test_a_source_deals_every_order_of_its_targets_equally_often():
+    sources, targets = np.array([3, 1]), np.ones(4, np.int64)
+    matrices = (CommunicationMatrix(sources, targets, seed) for seed in range(2400))
+    seen = Counter((*matrix.targets(0), *matrix.targets(1)) for matrix in matrices)
+    assert set(seen) == set(permutations(range(4))) and all(abs(times - 100) < 40 for times in seen.values())
+
+
+@pytest.mark.parametrize("rows_per_block", [100, 10_000])
+def test_a_hot_key_is_shuffled_like_other_rows_whatever_their_arrival(spark, monkeypatch, rows_per_block):
+    matrices, target_of = [], CommunicationMatrix.target_of
+    monkeypatch.setattr(CommunicationMatrix, "target_of", lambda own, *at: matrices.append(own) or target_of(own, *at))
+    number = F.col("id")
+    rows = spark.range(3000).select(F.when(number >= 1000, number).alias("key"), (number % 50).alias("note"))
+    rows = rows.withColumn("tags", F.create_map("note", "key"))
+    first, again = (
+        shuffle_into_shards(arrived, 10, ["key"], rows_per_block=rows_per_block, min_blocks=1).drop("tags").collect()
+        for arrived in (rows, rows.repartition(3).sortWithinPartitions(F.desc("note")))
+    )
+    assert_rows(first, again)
+    assert_rows([row[:2] for row in first], rows.drop("tags"))
+    assert_even_and_gapless([(row.shard, row.slot) for row in first], 10)
+    hot = Counter(row.shard for row in first if row.key is None)
+    assert all(abs(hot[shard] - 100) < 32 for shard in range(10))
+    assert max(matrix.source_sizes.max() for matrix in matrices) <= sharding.CROWDED * rows_per_block
+
+
 def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
     write_shards(shuffle_into_shards(spark.range(90), 3, ["id"], min_blocks=4), str(tmp_path / "shards"))
     for shard in range(3):
