@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldmarts.llm.columns import let, or_empty, record, running_sum
-from fieldmarts.llm.frames import lookup
-from fieldmarts.operators.running import running, total
+from fieldmarts.llm.frames import lookup, numbered
 from fieldmarts.sources.scratch import materialize
 
 ESCAPE = "\\"
@@ -103,7 +102,7 @@ def format_chats(
         parts = _collect_whole(rows)
     else:
         marked = lookup(rows, "key", long, "is_long")
-        cut = _collect_in_parts(materialize(marked.where("is_long")), turns_per_part)
+        cut = _collect_in_parts(marked.where("is_long"), turns_per_part)
         parts = _collect_whole(marked.where("is_long IS NULL")).unionByName(cut)
     pieces = let(_blocks(F.col("turns")), lambda blocks: _pieces(blocks, template, trained_role))
     text, spans = F.concat_ws("", "pieces.text").alias("text"), _spans(F.col("pieces")).alias("loss_spans")
@@ -120,11 +119,11 @@ def _collect_whole(rows: DataFrame) -> DataFrame:
 
 def _collect_in_parts(rows: DataFrame, size: int) -> DataFrame:
     """The sorted `turns` of each part. A turn at a part's edge also tells the neighbouring part its role."""
-    counted = running(rows, ["conv_id"], TURN_ORDER, forward={"turns_so_far": total(F.lit(1))})
-    previous, own, following = (F.floor((F.col("turns_so_far") - 1 + step) / size) for step in (-1, 0, 1))
+    previous, own, following = (F.floor((F.col("number") + step) / size) for step in (-1, 0, 1))
     part, role = F.col("part"), F.col("role")
     return (
-        counted.withColumn("part", F.explode(F.sequence(previous, following)))
+        numbered(rows, TURN_ORDER, within=["conv_id"])
+        .withColumn("part", F.explode(F.sequence(previous, following)))
         .groupBy("conv_id", "part")
         .agg(
             F.sort_array(F.collect_list(F.when(own == part, F.struct(*TURN_ORDER)))).alias("turns"),

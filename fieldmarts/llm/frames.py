@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldmarts.llm.columns import record
+from fieldmarts.operators.running import running, total
 from fieldmarts.operators.sampling import keyed_sample
+from fieldmarts.sources.scratch import materialize
 
 # A key is hot if it would fill more than a quarter of an average shuffle partition.
 HOT_KEYS_PER_PARTITION = 4
@@ -64,6 +66,16 @@ def lookup(rows: DataFrame, key: str, table: DataFrame, value: str) -> DataFrame
     )
 
 
+def numbered(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """Store the rows and add `number`, their gapless rank from 0 in each group. Ties are broken either way.
+
+    Large groups are counted in slices, and so are large runs of ties.
+    """
+    stored = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
+    counted = running(stored, within, [*order, "_tie"], forward={"number": total(F.lit(1))})
+    return counted.withColumn("number", F.col("number") - 1).drop("_tie")
+
+
 def training_sample(df: DataFrame, columns: Sequence[str], size: int, seed: int) -> DataFrame:
     """At most `size` distinct rows, drawn by `doc_id` whatever the partitioning."""
     return keyed_sample(df, ["doc_id"], columns, size, seed).orderBy("lot", *columns).limit(size).drop("lot")

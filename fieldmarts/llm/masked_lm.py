@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldmarts.llm.batches import Tokens, over_texts, positions_in, slices, text_bytes
 from fieldmarts.llm.columns import or_empty
-from fieldmarts.llm.frames import with_fields
+from fieldmarts.llm.frames import lookup, numbered, with_fields
 from fieldmarts.llm.shipping import ship_package
 from fieldmarts.llm.window_network import WindowNetwork
 from fieldmarts.operators.sampling import SEED, lot
@@ -102,13 +102,25 @@ def fit_masked_model(
         weights=network.initial_weights(np.array([total - sum(uses), *uses]), np.random.default_rng(training.seed)),
     )
     shards = max(training.min_shards, math.ceil(total / training.rounds / training.tokens_per_shard))
-    dealt = docs.select("text", lot(F.struct("doc_id", "text"), training.seed).alias("lot"))
-    dealt = dealt.withColumn("shard", F.pmod("lot", F.lit(shards * training.rounds)))
-    for number in range(training.rounds):
-        model = _train_round(model, dealt.where(F.col("shard") % training.rounds == number), training)
+    with scratch_scope(spark):
+        dealt = draw_lots(docs, training.seed).withColumn("shard", F.pmod("lot", F.lit(shards * training.rounds)))
+        for number in range(training.rounds):
+            model = _train_round(model, dealt.where(F.col("shard") % training.rounds == number), training)
     return model
 
 
+def draw_lots(docs: DataFrame, seed: int) -> DataFrame:
+    """Every row's `text` with a random `lot`. Copies of a row are numbered, or they would all meet in one shard."""
+    rows = docs.select("text", lot(F.struct("doc_id", "text"), seed).alias("lot"))
+    repeated = rows.groupBy("lot").agg(F.count("*").alias("uses")).where("uses > 1")
+    repeated = materialize(repeated.withColumn("is_repeated", F.lit(True)))
+    if repeated.isEmpty():
+        return rows
+    marked = lookup(rows, "lot", repeated, "is_repeated")
+    copies = numbered(marked.where("is_repeated"), ["lot"]).select("text", lot(F.struct("lot", "number"), seed))
+    return marked.where("is_repeated IS NULL").select(rows.columns).union(copies)
+
+
 def score_documents(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
     """Add `n_tokens`, `log_likelihood` and `perplexity`, without a shuffle.
 

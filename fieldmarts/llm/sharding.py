@@ -17,11 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldmarts.llm.columns import record
-from fieldmarts.llm.frames import unused_name
+from fieldmarts.llm.frames import numbered, unused_name
 from fieldmarts.llm.shipping import ship_package
-from fieldmarts.operators.running import running, total
 from fieldmarts.operators.sampling import SEED, lot
-from fieldmarts.sources.scratch import materialize
 
 # A source block with more than this many times its intended rows holds a hot key.
 CROWDED = 2
@@ -153,10 +151,8 @@ def _in_source_blocks(
     if not len(crowded):
         return placed, sizes
 
-    order = {"lot": row_lot, "content": content, "copy": F.monotonically_increasing_id()}
-    packed = rows.where(is_crowded).select(F.struct("*").alias("row"), *[by.alias(name) for name, by in order.items()])
-    counted = running(materialize(packed), [], list(order), forward={"rows_so_far": total(F.lit(1))})
-    number = F.col("rows_so_far") - 1
+    packed = rows.where(is_crowded).select(F.struct("*").alias("row"), row_lot.alias("lot"), content.alias("content"))
+    counted, number = numbered(packed, ["lot", "content"]), F.col("number")
     further = record(source=blocks + F.floor(number / rows_per_block), rank=number % rows_per_block)
     full_blocks, rest = divmod(sizes[crowded].sum(), rows_per_block)
     sizes[crowded] = 0

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fieldmarts.llm.masked_lm import END_OF_TOKEN, Training, fit_masked_model, score_documents
+from fieldmarts.llm.masked_lm import END_OF_TOKEN, Training, draw_lots, fit_masked_model, score_documents
 from fieldmarts.llm.window_network import WindowNetwork
 from tests.llm.corpus import frame, listed, odd_rows, with_clashes, without_clashes
 
@@ -92,3 +92,11 @@ def test_odd_rows_get_defined_scores(spark, model):
             assert row["perplexity"] == pytest.approx(math.exp(-row["log_likelihood"] / row["n_tokens"]))
         else:
             assert (row["log_likelihood"], row["perplexity"]) == (0, None)
+
+
+def test_copies_of_a_row_draw_their_own_lots_whatever_the_partitioning(spark):
+    rows = [*[{"doc_id": None, "text": "again and again"}] * 600, *listed(["again and again"] * 5), *odd_rows()]
+    docs = frame(spark, rows)
+    first, again = ({row.lot: row.text for row in draw_lots(each, 1).collect()} for each in (docs, docs.coalesce(1)))
+    assert first == again
+    assert sorted(map(str, first.values())) == sorted(str(row["text"]) for row in rows)
