@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from fieldmarts.sources.scratch import materialize
 
-ROWS_PER_PARTITION = 50_000
+# However few rows a partition has, it shuffles a histogram for every node of a forest.
+ROWS_PER_PARTITION = 500_000
 MIN_PARTITIONS = 8
 
 _HEAVY_SHARE = 1 / 2048

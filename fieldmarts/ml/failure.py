@@ -74,9 +74,12 @@ def train_failure_models(
     verdicts = [(1 - 2 * outlier).alias("anomaly_score"), outlier.alias("is_anomaly_iso"), RISK.prediction]
     pairs = labelled_pairs(predict(risk_model, scored, RISK), failures)
     pairing = ["failure_ts", "hours_to_failure", FAILURE_LABEL]
-    marts.replace(PREDICTIONS, pairs.select(*readings.columns, *pairing, *verdicts))
-    save_model(models, RISK_MODEL, risk_model)
-    isolation.save(spark, models.reserve(ISOLATION_MODEL))
+    side_by_side(
+        spark,
+        lambda: marts.replace(PREDICTIONS, pairs.select(*readings.columns, *pairing, *verdicts)),
+        lambda: save_model(models, RISK_MODEL, risk_model),
+        lambda: isolation.save(spark, models.reserve(ISOLATION_MODEL)),
+    )
     return anomaly_figures(marts.read(PREDICTIONS))
 
 

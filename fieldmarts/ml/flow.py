@@ -17,7 +17,7 @@ from fieldmarts.ml.store import load_model, save_model, update_metrics
 from fieldmarts.operators.sampling import group_folds, with_holdout
 from fieldmarts.plans.telemetry.cleaning import CLEANING, Cleaning
 from fieldmarts.plans.wells.performance import read_flow_dataset
-from fieldmarts.session import in_parallel, small_frame
+from fieldmarts.session import in_parallel, side_by_side, small_frame
 from fieldmarts.sources.scratch import materialize
 from fieldmarts.sources.tables import Source
 from fieldmarts.sources.warehouse import Release
@@ -75,8 +75,12 @@ def train_forest(
     model = load_model(models, FOREST_MODEL)
     scored = with_prediction(model, dataset.dropna(subset=list(FLOW.features)))
     columns = ["well_id", "feature_date", FLOW.label, FLOW.prediction, "prediction_error"]
-    marts.replace(PREDICTIONS, scored.select(columns))
-    return _held_out_errors(model, examples)
+    _, errors = side_by_side(
+        dataset.sparkSession,
+        lambda: marts.replace(PREDICTIONS, scored.select(columns)),
+        lambda: _held_out_errors(model, examples),
+    )
+    return errors
 
 
 def train_linear(examples: DataFrame, models: Release) -> dict:
