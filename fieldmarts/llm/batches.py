@@ -45,7 +45,9 @@ def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Co
     @F.arrow_udf(result_type)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from map(function, slices(texts))
+            for some in slices(texts):
+                yield function(some)
+                pa.default_memory_pool().release_unused()
 
     return apply(or_empty("text"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from fieldmarts.llm.batches import Tokens, over_texts, text_bytes
+from fieldmarts.llm.batches import Tokens, over_texts, positions_in, text_bytes
 from fieldmarts.llm.frames import with_fields
 from fieldmarts.llm.shipping import ship_package
 from fieldmarts.llm.viterbi import merge_step, stream_pieces, unigram_step
@@ -77,7 +77,7 @@ class PieceCodec:
         self._beginnings = {piece[:end] for piece in self._ids for end in range(1, len(piece))}
         scores = {piece: model.scores[number] for piece, number in self._ids.items()}
         self._step = merge_step(scores) if model.scores_are_ranks else unigram_step(scores)
-        self._recall = lru_cache(maxsize=CACHED_SEGMENTS)(self._search)
+        self._cached_segments, self._cached_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
         surfaces = [piece.encode() for piece in model.pieces]
         self._is_cut = np.ones((256, 256), bool)
@@ -97,9 +97,7 @@ class PieceCodec:
         is_start[offsets] = True
         segments = Tokens.cut(data, is_start[:-1], np.searchsorted(np.flatnonzero(is_start), offsets))
 
-        distinct = segments.distinct.to_numpy(zero_copy_only=False)
-        packed = [self._recall(each) if len(each) <= CACHED_CHARS else self._search(each) for each in distinct]
-        values, ends = text_bytes(pa.array(packed, pa.large_binary()))
+        values, ends = text_bytes(self._packed_ids(segments.distinct))
         by_segment = pa.ListArray.from_arrays(ends // 4, values.view(np.int32)).take(segments.codes)
         return pa.ListArray.from_arrays(by_segment.offsets.take(segments.bounds), by_segment.values)
 
@@ -112,6 +110,25 @@ class PieceCodec:
         texts = [text.removeprefix(self._model.prefix) for text in spelled]
         return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
+    def _packed_ids(self, segments: pa.Array) -> pa.Array:
+        """Search those of the distinct segments that aren't cached, and move the short ones to the cache's front.
+
+        The cache is two Arrow columns, since Python objects would take several times the memory.
+        """
+        places = positions_in(self._cached_segments, segments)
+        is_met, entries = places >= 0, np.full(len(segments), -1)
+        entries[places[is_met]] = np.flatnonzero(is_met)
+        is_new = entries < 0
+        searched = pa.array([self._search(each) for each in segments.filter(is_new).to_pylist()], pa.binary())
+        packed = pc.replace_with_mask(self._cached_ids.take(pa.array(entries, mask=is_new)), pa.array(is_new), searched)
+
+        is_short = pc.less_equal(pc.utf8_length(segments), CACHED_CHARS)
+        self._cached_segments, self._cached_ids = (
+            pa.concat_arrays([latest.filter(is_short), older.filter(~is_met)])[:CACHED_SEGMENTS]
+            for latest, older in ((segments, self._cached_segments), (packed, self._cached_ids))
+        )
+        return packed
+
     def _search(self, segment: str) -> bytes:
         ids = array("i")
         for piece in stream_pieces(segment, self._ids, self._beginnings, self._step):

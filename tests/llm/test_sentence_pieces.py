@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 
 from fieldmarts.llm.sentence_pieces import DEFAULT_MODEL, PieceCodec, PieceModel, decode_documents, encode_documents
 from fieldmarts.llm.viterbi import stream_pieces, unigram_step
-from tests.llm.corpus import frame, odd_rows, stored_rows, with_clashes, without_clashes
+from tests.llm.corpus import frame, odd_rows, prose, stored_rows, with_clashes, without_clashes
 from tests.support import assert_rows
 
 
@@ -93,3 +93,12 @@ def test_documents_make_the_round_trip_through_spark(spark, tiny, model, library
     assert_rows([(row["doc_id"], row["text"]) for row in decoded], [(row["doc_id"], row["text"] or "") for row in rows])
     for row in decoded:
         assert row["ids"] == library.encode(row["text"]) and row["n_tokens"] == len(row["ids"]) and row["round_trip"]
+
+
+def test_ids_are_the_same_whatever_the_cache_holds_or_has_forgotten(monkeypatch):
+    model = PieceModel.load()
+    texts = [f"{prose(n % 5, 6)} {'x' * 40} {prose(n % 3, 4)}" if n % 7 else "" for n in range(30)]
+    expected = PieceCodec(model).encode(pa.array(texts)).to_pylist()
+    monkeypatch.setattr("fieldmarts.llm.sentence_pieces.CACHED_SEGMENTS", 70)
+    codec = PieceCodec(model)
+    assert [codec.encode(pa.array([text]))[0].as_py() for text in texts] == expected
