@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -49,6 +49,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, then remove the working tables that it stored on the way.
+
+    The result belongs to the enclosing `scratch_scope`. So where such calls are nested, each result is removed
+    as soon as the one that was built from it is stored.
+    """
+    with scratch_scope(spark):
+        result = materialize(build())
+        folder = _made_in_scope.get().pop()
+    _made_in_scope.get([]).append(folder)
+    return result
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the folders that `materialize` made within the block, and only those.

@@ -14,6 +14,8 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldmarts.schemas import Table
+from fieldmarts.sources import files
+from fieldmarts.sources.scratch import scratch_root
 from tests.datasets import TABLES, arrow_table
 
 Rows = DataFrame | Iterable[Sequence]
@@ -94,6 +96,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def scratch_tables(spark: SparkSession) -> set[str]:
+    """The names of the session's tables in the checkpoint folder."""
+    names = files.list_names(spark, files.join(scratch_root(spark), spark.sparkContext.applicationId))
+    return {name for name in names if not name.endswith(".zip")}
+
+
 def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, (int, float)):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))
