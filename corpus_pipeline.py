@@ -1,8 +1,9 @@
 """From raw documents to training tokens: filter, remove boilerplate, deduplicate, decontaminate and encode.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of tables. All but the
-last return the columns that they were given. Null and empty texts go at the first stage, repeated rows at the
-third, and no documents give no rows; each operator's docstring has the details.
+last return the columns that they were given, even those named like an operator's output. Null and empty texts
+go at the first stage, repeated rows at the third, and no documents give no rows. Texts of any length are read
+whole, and ties go to the smallest id; each operator's docstring has the details.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from fieldmarts.llm.line_dedup import remove_widespread_lines
 from fieldmarts.llm.quality import judge_quality
 from fieldmarts.llm.sentence_pieces import PieceModel, encode_documents
 from fieldmarts.llm.simhash import drop_near_duplicates
-from fieldmarts.sources.scratch import scratch_folder, scratch_scope
+from fieldmarts.sources.scratch import materialize_result
 
 USED_COLUMNS = ("doc_id", "text", "source", "n_chars")
 
@@ -64,14 +65,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each hands its result on as Parquet in the checkpoint folder."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        folder = scratch_folder(spark)
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
-    return docs
+    """Apply all stages to the folder's documents.
+
+    Each hands its result on as Parquet in the checkpoint folder. That copy is removed once the next stage has
+    stored its own, so there are never more than two copies of the corpus, and only the final result stays.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir)
+        _, stage = STAGES[stages - 1]
+        return materialize_result(spark, lambda: stage(spark, after(stages - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def _refine(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
