@@ -69,6 +69,8 @@ def find_contamination(
 
     Null and empty texts overlap nothing. Ids may be null or repeated; an item without an id contaminates but
     isn't listed. Texts are read whole. No items leave all documents clean, and no documents give no rows.
+
+    Other columns pass through, unless they bear the name of an added one, which replaces them.
     """
     item_seeds = _seeds(benchmark.select("item_id", _hashed_words(seeds)), seeds).select(
         "seed",

@@ -33,6 +33,8 @@ def remove_widespread_lines(
     Every row comes back, if need be with an empty text. A null text stays null, documents without a site
     share one, and repeated rows are treated alike. Ids may be repeated or null, which is smallest. Texts are
     read whole, and no documents give no rows.
+
+    Other columns pass through, unless they bear the name of an added one, which replaces them.
     """
     lines = line_table(docs, site, min_line_chars)
     doomed = lookup(lines, "line", widespread_lines(lines, min_sites, sketch_bits), "first").where("first IS NOT NULL")

@@ -128,6 +128,8 @@ def score_documents(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
     every token of the whole text, and `perplexity` is exp(-log_likelihood / n_tokens): unusually high for
     gibberish and unusually low for repetitive text. Null and empty texts have no tokens, the sum 0 and a null
     perplexity. Repeated rows repeat, and no documents give no rows.
+
+    Other columns pass through, unless they bear the name of an added one, which replaces them.
     """
     scored = with_fields(docs, over_texts(model.score, "n_tokens long, log_likelihood double"))
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))

@@ -39,6 +39,8 @@ def judge_quality(
 
     A null text stays null and, like an empty one, fails for lack of words. Documents without a host share
     one. Ids may be null or repeated, texts are read whole, and no documents give no rows.
+
+    Other columns pass through, unless they bear the name of an added one, which replaces them.
     """
     lines = line_table(docs, host, min_line_chars)
     lines = lines.withColumns({"host": F.col("document.host"), "line": F.xxhash64("document.host", "line")})

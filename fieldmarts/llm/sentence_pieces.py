@@ -146,6 +146,8 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     of turning into a space. Characters outside the vocabulary fall back to bytes, and a string such as `</s>`
     is ordinary text. Null and empty texts have no ids. Each row is encoded whole and by itself, without a
     shuffle, so repeated rows repeat and no documents give no rows.
+
+    Other columns pass through, unless they bear the name of an added one, which replaces them.
     """
 
     def encode(texts: pa.Array) -> pa.Array:

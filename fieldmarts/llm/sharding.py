@@ -43,6 +43,8 @@ def shuffle_into_shards(
     repeated task or run gives the same result. Nulls in the key are values like any other. Rows with equal
     keys, repeated rows among them, are shuffled like all others, however many they are. Texts of any length
     pass through, and no rows give no rows.
+
+    All other columns are kept, except that those named `shard` or `slot` are replaced.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

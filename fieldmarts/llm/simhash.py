@@ -45,7 +45,7 @@ def near_duplicate_groups(
 
     Null and empty texts have the fingerprint zero, which links like any other. Repeated rows repeat. Null
     ids are passed over as names, so a group with no id at all is named null. Texts are read whole, and no
-    documents give no rows.
+    documents give no rows. Columns other than `doc_id` and `text` are ignored, whatever their names.
     """
     prints = _fingerprints(docs, shingle_words)
     named = lookup(prints, "fingerprint", materialize(group_leaders(prints, max_distance)), "leader")

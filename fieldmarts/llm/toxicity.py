@@ -103,6 +103,8 @@ def classify_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float
 
     Each row is judged whole and by itself, without a shuffle, so repeated rows repeat and no documents give no
     rows. A null or empty text has no features and gets the probabilities of a text without telling words.
+
+    Other columns pass through, unless they bear the name of an added one, which replaces them.
     """
     name = unused_name(docs, "_chances")
     results = {}

@@ -7,6 +7,7 @@ from fieldmarts.llm import jobs
 from fieldmarts.llm.sentence_pieces import PieceModel, decode_documents
 from fieldmarts.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, frame, listed, odd_rows, prose, with_clashes, without_clashes, write_corpus
+from tests.support import scratch_tables
 
 JOBS = {name: getattr(jobs, name) for name in jobs.__all__} | {"pipeline": corpus_pipeline.run}
 
@@ -46,6 +47,15 @@ def test_each_stage_takes_out_its_own_cases_and_leaves_clean_documents_alone(spa
     assert final[201]["n_chars"] == len(prose(201, 70))
 
 
+def test_a_run_leaves_only_its_result_in_the_checkpoint_folder(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=listed([prose(0, 70), prose(1, 70), prose(0, 70), "too short"]))
+    before = scratch_tables(spark)
+    encoded = corpus_pipeline.run(spark, folder)
+    assert len(scratch_tables(spark) - before) == 1
+    assert sorted((row.doc_id, row.round_trip) for row in encoded.collect()) == [(0, True), (1, True)]
+    assert jobs.read_corpus_table(spark, folder).count() == 4
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_and_tables_of_nulls(spark, tmp_path_factory, name):
     nothing = write_corpus(tmp_path_factory.mktemp("nothing"))
