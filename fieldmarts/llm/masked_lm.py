@@ -5,25 +5,29 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from fieldmarts.llm.batches import Tokens, over_texts, positions_in, slices, text_bytes
 from fieldmarts.llm.columns import or_empty
-from fieldmarts.llm.frames import lookup, numbered, with_fields
+from fieldmarts.llm.frames import attach, document_key, lookup, numbered
 from fieldmarts.llm.shipping import ship_package
 from fieldmarts.llm.window_network import WindowNetwork
 from fieldmarts.operators.sampling import SEED, lot
 from fieldmarts.session import side_by_side
 from fieldmarts.sources.scratch import materialize, scratch_scope
 
-RARE = 0
 END_OF_TOKEN = 256
 SCORED_AT_ONCE = 4096
 WEIGHTS_PER_ROW = 32
+# The seed of Spark's `xxhash64`, so that tasks and the count table agree on a token's hash.
+SPARK_HASH_SEED = 42
+SCORE_TYPE = "n_tokens long, log_likelihood double, tail array<struct<word long, times int, prior float>>"
 
 
 @dataclass(frozen=True)
@@ -46,30 +50,65 @@ class Training:
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
-    """Token i of the vocabulary has id i + 1. Any other is predicted as `RARE` and then spelled byte by byte."""
+    """A model of every token of a corpus. Token i of `vocabulary`, the commonest, has the network's id i.
+
+    The others are the tail. Each is hashed to a bucket, which has an id of its own as context and as target,
+    and is predicted within it by its own count (Witten and Bell, "The zero-frequency problem", 1991):
+
+        P(token | bucket) = (uses + novelty * P(spelling | bucket)) / (bucket_uses + novelty)
+
+    A bucket's `novelty` is one more than its number of distinct tokens. `tail_counts` has a row (word, uses) for
+    every token of the tail, by its hash. It grows with the corpus and stays in Spark, so tasks get None for it.
+    """
 
     network: WindowNetwork
     vocabulary: pa.Array
     spelling: np.ndarray
     weights: np.ndarray
+    bucket_uses: np.ndarray
+    novelty: np.ndarray
+    tail_counts: DataFrame | None = None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         tokens = Tokens.of_words(texts)
-        ids = positions_in(tokens.distinct, self.vocabulary) + 1
+        ids, _ = self._identify(tokens.distinct)
         return pa.ListArray.from_arrays(tokens.bounds, ids.take(tokens.codes))
 
     def score(self, texts: pa.Array) -> pa.Array:
+        """A `SCORE_TYPE` per text. Each word of its `tail` has yet to add times * log(uses + exp(prior))."""
         tokens = Tokens.of_words(texts)
-        ids = positions_in(tokens.distinct, self.vocabulary) + 1
-        data, offsets = text_bytes(tokens.distinct)
-        spelled = np.add.reduceat(self.spelling.take(data), offsets[:-1]) + self.spelling[END_OF_TOKEN]
-        scores = np.where(ids == RARE, spelled, 0.0).take(tokens.codes)
+        ids, hashes = self._identify(tokens.distinct)
+        buckets, is_tail = hashes % self.network.hashed_ids, ids >= self.network.common_ids
+        scores = np.where(is_tail, -np.log(self.bucket_uses + self.novelty).take(buckets), 0.0).take(tokens.codes)
         tape, places = self.network.lay_out(ids.take(tokens.codes), tokens.lengths)
         for start in range(0, len(places), SCORED_AT_ONCE):
             some = slice(start, start + SCORED_AT_ONCE)
             scores[some] += self.network.log_probabilities(self.weights, tape, places[some])
         totals = np.bincount(tokens.owners, scores, minlength=len(texts)).astype(np.float64)
-        return pa.StructArray.from_arrays([tokens.lengths, totals], ["n_tokens", "log_likelihood"])
+
+        pairs = (tokens.owners << 32 | tokens.codes)[is_tail.take(tokens.codes)]
+        pairs, times = np.unique(pairs, return_counts=True)
+        owners, codes = np.divmod(pairs, 1 << 32)
+        priors = (np.log(self.novelty).take(buckets) + self._spell(tokens.distinct)).astype(np.float32)
+        fields = [hashes.take(codes), times.astype(np.int32), priors.take(codes)]
+        words = pa.StructArray.from_arrays(fields, ["word", "times", "prior"])
+        tail = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), words)
+        return pa.StructArray.from_arrays([tokens.lengths, totals, tail], ["n_tokens", "log_likelihood", "tail"])
+
+    def _identify(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's id in the network, and its hash."""
+        written = tokens.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxh64_intdigest, written, repeat(SPARK_HASH_SEED)), np.uint64).view(np.int64)
+        common = positions_in(tokens, self.vocabulary)
+        ids = np.where(common >= 0, common, self.network.common_ids + hashes % self.network.hashed_ids)
+        return ids.astype(np.int32), hashes
+
+    def _spell(self, tokens: pa.Array) -> np.ndarray:
+        """log P(spelling | bucket), byte by byte. A bucket is taken to hold an even share of all other spellings."""
+        data, offsets = text_bytes(tokens)
+        spelled = np.add.reduceat(self.spelling.take(data), offsets[:-1]) + self.spelling[END_OF_TOKEN]
+        chance = np.exp(spelled)
+        return spelled - np.log(chance + (1 - chance) / self.network.hashed_ids)
 
 
 def fit_masked_model(
@@ -77,36 +116,42 @@ def fit_masked_model(
 ) -> MaskedLanguageModel:
     """Count the tokens of all documents, then train the network on all documents.
 
-    Spark sums the counts and averages the weights; only the vocabulary, 257 byte counts and one vector of
-    weights per round are collected. The model doesn't depend on files or partitions. Null and empty texts
-    add nothing, repeated rows count repeatedly, and without any token all ids are equally likely.
+    Spark sums the counts and averages the weights. The count of every token stays in a stored table; only the
+    commonest tokens, sums per bucket and byte, and one vector of weights per round are collected. The model doesn't
+    depend on files or partitions. Null and empty texts add nothing, repeated rows count repeatedly, and without any
+    token all ids are equally likely.
     """
     ship_package()
     spark = docs.sparkSession
-    with scratch_scope(spark):
-        counts = docs.select(or_empty("text")).mapInArrow(_count_tokens, "token string, uses long")
-        counts = materialize(counts.groupBy("token").agg(F.sum("uses").alias("uses")))
-        spelled = counts.select("token").mapInArrow(_count_bytes, "byte long, uses long").groupBy("byte").sum("uses")
-        commonest, total, byte_counts = side_by_side(
-            spark,
-            lambda: _commonest(counts, network.edge - 1),
-            lambda: counts.agg(F.sum("uses")).first()[0] or 0,
-            lambda: dict(spelled.collect()),
-        )
-    uses = [row.uses for row in commonest]
+    counts = docs.select(or_empty("text")).mapInArrow(_count_tokens, "token string, uses long")
+    counts = materialize(counts.groupBy("token").agg(F.sum("uses").alias("uses")))
+    spelled = counts.select("token").mapInArrow(_count_bytes, "byte long, uses long").groupBy("byte").sum("uses")
+    commonest, byte_counts = side_by_side(
+        spark, lambda: _commonest(counts, network.common_ids), lambda: dict(spelled.collect())
+    )
+    tail_counts = _tail(counts, commonest)
+    uses, novelty = np.zeros(network.edge, np.int64), np.ones(network.hashed_ids, np.int64)
+    uses[: len(commonest)] = [row.uses for row in commonest]
+    buckets = tail_counts.groupBy(F.pmod("word", F.lit(network.hashed_ids))).agg(F.sum("uses"), F.count("*"))
+    for bucket, bucket_uses, distinct in buckets.collect():
+        uses[network.common_ids + bucket] = bucket_uses
+        novelty[bucket] += distinct
+    total = uses.sum()
     spelling = np.array([byte_counts.get(byte, 0) + 1 for byte in range(END_OF_TOKEN + 1)])
     model = MaskedLanguageModel(
         network,
         vocabulary=pa.array([row.token for row in commonest], pa.string()),
         spelling=np.log(spelling / spelling.sum()),
-        weights=network.initial_weights(np.array([total - sum(uses), *uses]), np.random.default_rng(training.seed)),
+        weights=network.initial_weights(uses, np.random.default_rng(training.seed)),
+        bucket_uses=uses[network.common_ids :],
+        novelty=novelty,
     )
     shards = max(training.min_shards, math.ceil(total / training.rounds / training.tokens_per_shard))
     with scratch_scope(spark):
         dealt = draw_lots(docs, training.seed).withColumn("shard", F.pmod("lot", F.lit(shards * training.rounds)))
         for number in range(training.rounds):
             model = _train_round(model, dealt.where(F.col("shard") % training.rounds == number), training)
-    return model
+    return replace(model, tail_counts=tail_counts)
 
 
 def draw_lots(docs: DataFrame, seed: int) -> DataFrame:
@@ -122,7 +167,7 @@ def draw_lots(docs: DataFrame, seed: int) -> DataFrame:
 
 
 def score_documents(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
-    """Add `n_tokens`, `log_likelihood` and `perplexity`, without a shuffle.
+    """Add `n_tokens`, `log_likelihood` and `perplexity`. Each text's tail words are joined with their counts.
 
     Tokens are lower-cased words and runs of punctuation. `log_likelihood` sums log P(token | both sides) over
     every token of the whole text, and `perplexity` is exp(-log_likelihood / n_tokens): unusually high for
@@ -131,8 +176,18 @@ def score_documents(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
 
     Other columns pass through, unless they bear the name of an added one, which replaces them.
     """
-    scored = with_fields(docs, over_texts(model.score, "n_tokens long, log_likelihood double"))
-    return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    score = over_texts(replace(model, tail_counts=None).score, SCORE_TYPE)
+    scored = docs.select(document_key().alias("document"), score.alias("score"))
+    scored = materialize(scored.select("document", F.monotonically_increasing_id().alias("row"), "score.*"))
+    words = lookup(scored.select("row", F.inline("tail")), "word", model.tail_counts, "uses")
+    weight = F.coalesce(F.log(F.col("uses") + F.exp("prior")), "prior")
+    tails = words.groupBy("row").agg(F.sum(F.col("times") * weight).alias("of_tail"))
+    whole = F.col("log_likelihood") + F.zeroifnull("of_tail")
+    totals = scored.join(tails, "row", "left").groupBy("document")
+    totals = totals.agg(F.min("n_tokens").alias("n_tokens"), F.min(whole).alias("log_likelihood"))
+    joined, name = attach(docs, document_key(), totals)
+    joined = joined.withColumns({field: F.col(name)[field] for field in ("n_tokens", "log_likelihood")}).drop(name)
+    return joined.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,6 +207,14 @@ def _commonest(counts: DataFrame, size: int) -> list[Row]:
     return counts.where(magnitude >= least).orderBy(F.desc("uses"), "token").limit(size).collect()
 
 
+def _tail(counts: DataFrame, commonest: list[Row]) -> DataFrame:
+    """A row (word, uses) for every token that ranks behind the commonest."""
+    if commonest:
+        last, uses = commonest[-1], F.col("uses")
+        counts = counts.where((uses < last.uses) | ((uses == last.uses) & (F.col("token") > last.token)))
+    return counts.select(F.xxhash64("token").alias("word"), "uses")
+
+
 def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         uses = np.append(np.bincount(text_bytes(batch[0])[0], minlength=END_OF_TOKEN), len(batch))

@@ -31,7 +31,10 @@ class Layers(NamedTuple):
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """The architecture. Token ids run below `classes` ** 2, and the next id stands for the edge of a text."""
+    """The architecture: `classes` classes of `classes` ids for common tokens, and as many again for hashed ones.
+
+    The id after those stands for the edge of a text.
+    """
 
     reach: int = 2
     embedding_size: int = 16
@@ -39,20 +42,28 @@ class WindowNetwork:
     classes: int = 64
 
     @property
-    def edge(self) -> int:
+    def common_ids(self) -> int:
+        return self.classes**2
+
+    @property
+    def hashed_ids(self) -> int:
         return self.classes**2
 
+    @property
+    def edge(self) -> int:
+        return self.common_ids + self.hashed_ids
+
     @property
     def shapes(self) -> list[tuple[int, ...]]:
-        side, hidden = self.classes, self.hidden_size
+        groups, side, hidden = self.edge // self.classes, self.classes, self.hidden_size
         return [
             (self.edge + 1, self.embedding_size),
             (hidden, 2 * self.reach * self.embedding_size),
             (hidden, 1),
-            (side, hidden),
-            (side, 1),
-            (side, side, hidden),
-            (side, side, 1),
+            (groups, hidden),
+            (groups, 1),
+            (groups, side, hidden),
+            (groups, side, 1),
         ]
 
     def layers(self, flat: np.ndarray) -> Layers:
@@ -108,7 +119,7 @@ class _Pass:
         places = places[self.order]
         self.columns = np.arange(len(places))
         self.true_class, self.true_member = np.divmod(tape[places], network.classes)
-        ends = np.searchsorted(self.true_class, np.arange(network.classes + 1)).tolist()
+        ends = np.searchsorted(self.true_class, np.arange(len(layers.classes) + 1)).tolist()
         self.runs = [(number, slice(a, b)) for number, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
 
         offsets = [offset for offset in range(-network.reach, network.reach + 1) if offset]
@@ -116,7 +127,7 @@ class _Pass:
         self.inputs = layers.embedding.take(self.neighbours, axis=0).reshape(len(places), layers.hidden.shape[1])
         self.hidden = np.tanh(layers.hidden @ self.inputs.T + layers.hidden_bias)
         class_logits = layers.classes @ self.hidden + layers.class_bias
-        member_logits = np.empty_like(class_logits)
+        member_logits = np.empty((network.classes, len(places)), class_logits.dtype)
         for number, run in self.runs:
             np.add(layers.members[number] @ self.hidden[:, run], layers.member_bias[number], out=member_logits[:, run])
         self.class_odds, self.member_odds = _odds(class_logits), _odds(member_logits)

@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh64_intdigest
 
 from fieldmarts.llm.masked_lm import END_OF_TOKEN, Training, draw_lots, fit_masked_model, score_documents
 from fieldmarts.llm.window_network import WindowNetwork
@@ -68,15 +69,36 @@ def test_unseen_texts_in_order_beat_the_same_words_shuffled(model):
     assert scores[:20].min() > -0.5 and scores[20:].max() < -math.log(10)
 
 
-def test_a_score_sums_every_token_and_spells_the_rare_ones(model):
-    words = ["w3", "w4", "zé", "w6", "?!", "g"]
+def test_a_score_sums_every_token_and_counts_and_spells_the_rare_ones(spark, model):
+    def bucket(word):
+        return int(np.uint64(xxh64_intdigest(word.encode(), 42)).view(np.int64)) % 25
+
+    def within_bucket(word):
+        counted = [other for other in "ef" if bucket(other) == bucket(word)]
+        spelled = math.exp(model.spelling[[*word.encode(), END_OF_TOKEN]].sum())
+        prior = (len(counted) + 1) * spelled / (spelled + (1 - spelled) / 25)
+        return math.log((counted.count(word) + prior) / (2 * len(counted) + 1))
+
+    words = ["w3", "w4", "zé", "w6", "?!", "g", "e", "f", "e"]
     vocabulary = model.vocabulary.to_pylist()
-    assert vocabulary[20:] == ["g", "a", "b", "c"]
-    ids = [vocabulary.index(word) + 1 if word in vocabulary else 0 for word in words]
-    predicted = sum(plain_log_probability(NETWORK.layers(model.weights), ids, place) for place in range(6))
-    spelled = model.spelling[[*"zé?!".encode(), END_OF_TOKEN, END_OF_TOKEN]].sum()
-    scores = model.score(pa.array(["w1 w2", "W3 w4\nZÉ w6?!g", "w9"])).to_pylist()
-    assert scores[1] == {"n_tokens": 6, "log_likelihood": pytest.approx(predicted + spelled, rel=1e-4)}
+    assert vocabulary[20:] == ["g", "a", "b", "c", "d"]
+    ids = [vocabulary.index(word) if word in vocabulary else 25 + bucket(word) for word in words]
+    predicted = sum(plain_log_probability(NETWORK.layers(model.weights), ids, place) for place in range(9))
+    rare = sum(within_bucket(word) for word in words if word not in vocabulary)
+    scored = score_documents(frame(spark, listed(["w1 w2", "W3 w4\nZÉ w6?!g e f E", "w9"]) * 2), model)
+    scores = [(row.n_tokens, row.log_likelihood) for row in scored.where("doc_id = 1").collect()]
+    assert scores == [(9, pytest.approx(predicted + rare, rel=1e-4))] * 2
+
+
+def test_tail_words_are_told_apart_by_their_counts_and_neighbours(spark):
+    common = " ".join(f"w{number}" for number in range(25))
+    texts = [*[common] * 200, *["stone garden", "river bridge"] * 90, "tones"]
+    model = fit_masked_model(frame(spark, listed(texts)), NETWORK, TRAINING)
+    probes = ["stone garden", "tones garden", "etnos garden", "river bridge", "stone bridge", "river garden"]
+    score = {row.text: row.log_likelihood for row in score_documents(frame(spark, listed(probes)), model).collect()}
+    assert score["stone garden"] > score["tones garden"] + 1 > score["etnos garden"] + 2
+    assert score["stone garden"] + score["river bridge"] > score["stone bridge"] + score["river garden"] + 1
+    assert sorted(row.uses for row in model.tail_counts.collect()) == [1, 90, 90, 90, 90]
 
 
 def test_the_model_ignores_partitioning(docs, model):
