@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmarts.llm.frames import lookup
-from fieldmarts.llm.lines import MIN_LINE_CHARS, line_table, remove_lines
+from fieldmarts.llm.lines import SHORT_LINE_LETTERS, line_table, remove_lines
 from fieldmarts.operators.frames import task_bundle
 from fieldmarts.sources.scratch import materialize
 
@@ -22,10 +22,14 @@ def remove_widespread_lines(
     min_sites: int = 5,
     keep_first: bool = False,
     sketch_bits: int = 10,
-    min_line_chars: int = MIN_LINE_CHARS,
+    short_line_letters: int = SHORT_LINE_LETTERS,
+    max_short_documents: int = 20,
 ) -> DataFrame:
     """Remove from `text` every line whose normalised form is on `min_sites` or more distinct sites.
 
+    Every line that isn't blank is counted. One of fewer than `short_line_letters` letters can reach that many
+    sites by chance, so it must also be in more than `max_short_documents` distinct texts.
+
     Adds `removed_lines` and `removed_chars`. All other lines stay exactly as they were, however often one
     site repeats them. With `keep_first`, a line stays in the document with the smallest id that has it, so
     that one copy of a widely syndicated text survives.
@@ -36,12 +40,13 @@ def remove_widespread_lines(
 
     Other columns pass through, unless they bear the name of an added one, which replaces them.
     """
-    lines = line_table(docs, site, min_line_chars)
-    doomed = lookup(lines, "line", widespread_lines(lines, min_sites, sketch_bits), "first").where("first IS NOT NULL")
+    lines = line_table(docs, site, short_line_letters)
+    widespread = widespread_lines(lines, min_sites, sketch_bits, max_short_documents)
+    doomed = lookup(lines, "line", widespread, "first").where("first IS NOT NULL")
     return remove_lines(docs, site, doomed.where("document != first") if keep_first else doomed)
 
 
-def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
+def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int, max_short_documents: int) -> DataFrame:
     """A stored row (line, uses, first) per repeated line. `first` is its first document if it is widespread.
 
     Each line's sites go into HyperLogLog sketches of 2 ** `sketch_bits` registers, which are merged in two
@@ -62,9 +67,11 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
 
     # `is_near` is null for the lines that are clearly rare, and false for those that are clearly widespread.
     candidates = lookup(lines, "line", estimates, "is_near").where("is_near IS NOT NULL")
-    counted = candidates.groupBy("line", "is_near").agg(
+    counted = candidates.groupBy("line", "is_near", "is_short").agg(
         F.count_distinct(F.when(F.col("is_near"), F.col("document.host"))).alias("sites"),
+        F.count_distinct(F.when(F.col("is_short"), F.col("document.content"))).alias("documents"),
         F.min("document").alias("first"),
     )
     widespread = counted.where(~F.col("is_near") | (F.col("sites") >= min_sites))
+    widespread = widespread.where(~F.col("is_short") | (F.col("documents") > max_short_documents))
     return materialize(estimates.join(widespread, "line", "left").select("line", "uses", "first"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldmarts.llm.columns import indices, let, record
+from fieldmarts.llm.columns import BLANK, indices, let, record
 from fieldmarts.llm.frames import attach, document_key
 from fieldmarts.sources.scratch import materialize
 
-# Shorter lines, such as "Yes.", recur by chance.
-MIN_LINE_CHARS = 10
+# Lines with fewer letters, such as "Yes.", also recur by chance, so it takes more of them to prove boilerplate.
+SHORT_LINE_LETTERS = 10
 
 
 def normalised(text: Column) -> Column:
@@ -18,18 +18,19 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\n]+", "")
 
 
-def line_table(docs: DataFrame, host: str, min_chars: int) -> DataFrame:
-    """A stored row (document, position, chars, line) per line of at least `min_chars` normalised characters.
+def line_table(docs: DataFrame, host: str, short_letters: int) -> DataFrame:
+    """A stored row (document, position, chars, line, is_short) per line that isn't blank.
 
-    `line` is a 64-bit hash of the normalised line, and `document` has hashes of the `content` and `host`.
+    `line` is a 64-bit hash of the normalised line, and `document` has hashes of the `content` and `host`. A line
+    without letters is hashed as written but for its spacing, so that different numbers and rules stay apart.
     """
-    both = F.zip_with(
-        F.split("text", "\n"),
-        F.split(normalised(F.col("text")), "\n"),
-        lambda written, plain: record(
-            chars=F.length(written), line=F.when(F.length(plain) >= max(min_chars, 1), F.xxhash64(plain))
-        ),
-    )
+
+    def described(written: Column, plain: Column) -> Column:
+        form = F.when(plain != "", plain).otherwise(F.regexp_replace(written, BLANK, ""))
+        line = F.when(form != "", F.xxhash64(form))
+        return record(chars=F.length(written), line=line, is_short=F.length(plain) < short_letters)
+
+    both = F.zip_with(F.split("text", "\n"), F.split(normalised(F.col("text")), "\n"), described)
     rows = docs.select(_key(host).alias("document"), "text")
     rows = rows.select("document", F.posexplode(both).alias("position", "at")).select("document", "position", "at.*")
     return materialize(rows.where(F.col("line").isNotNull()))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldmarts.llm.columns import NOT_BLANK, indices, let, or_empty, record, words
 from fieldmarts.llm.frames import lookup, unused_name, with_fields
-from fieldmarts.llm.lines import MIN_LINE_CHARS, line_table, remove_lines
+from fieldmarts.llm.lines import SHORT_LINE_LETTERS, line_table, remove_lines
 from fieldmarts.session import side_by_side
 from fieldmarts.sources.scratch import materialize
 
@@ -26,13 +26,16 @@ def judge_quality(
     max_host_share: float = 0.5,
     min_documents: int = 5,
     max_removed_share: float = 0.5,
-    min_line_chars: int = MIN_LINE_CHARS,
+    short_line_letters: int = SHORT_LINE_LETTERS,
+    min_short_documents: int = 10,
 ) -> DataFrame:
     """Remove each host's frequent lines from `text`, and tell which documents are worth keeping.
 
     A normalised line is frequent on a host if it is in more than `max_documents` of its documents, or in at
     least `min_documents` that are more than `max_host_share` of them. Equal texts count as one document, so
-    exact copies and repeated rows are left to deduplication and all get the same verdict.
+    exact copies and repeated rows are left to deduplication and all get the same verdict. Every line that isn't
+    blank is counted; for one of fewer than `short_line_letters` letters, `min_short_documents` replaces
+    `min_documents`.
 
     Adds the `text_figures` of the text as it came, `removed_lines`, `removed_chars`, `depleted` (more than
     `max_removed_share` of its characters went) and `kept` (neither `base_failed` nor `depleted`).
@@ -42,16 +45,18 @@ def judge_quality(
 
     Other columns pass through, unless they bear the name of an added one, which replaces them.
     """
-    lines = line_table(docs, host, min_line_chars)
+    lines = line_table(docs, host, short_line_letters)
     lines = lines.withColumns({"host": F.col("document.host"), "line": F.xxhash64("document.host", "line")})
     documents, uses = F.count_distinct("document.content"), F.count("*").alias("uses")
+    by_line = lines.groupBy("host", "line", "is_short")
     repeated, hosts = side_by_side(
         docs.sparkSession,
-        lambda: materialize(lines.groupBy("host", "line").agg(documents.alias("documents"), uses).where("uses > 1")),
+        lambda: materialize(by_line.agg(documents.alias("documents"), uses).where("uses > 1")),
         lambda: materialize(lines.groupBy("host").agg(documents.alias("host_documents"), uses)),
     )
     count = F.col("documents")
-    fills_small_host = (count >= min_documents) & (count > max_host_share * F.col("host_documents"))
+    least = F.when(F.col("is_short"), min_short_documents).otherwise(min_documents)
+    fills_small_host = (count >= least) & (count > max_host_share * F.col("host_documents"))
     is_frequent = (count > max_documents) | fills_small_host
     verdicts = lookup(repeated, "host", hosts, "host_documents")
     verdicts = materialize(verdicts.select("line", "uses", F.when(is_frequent, True).alias("is_frequent")))

@@ -6,17 +6,20 @@ written AS (
         generate_subscripts(string_split(text, chr(10)), 1) AS position
     FROM documents
 ), lines AS (
-    SELECT *, regexp_replace(lower(line), '[^\pL\pM]+', '', 'g') AS plain FROM written
+    SELECT *, regexp_replace(lower(line), '[^\pL\pM]+', '', 'g') AS letters, length(letters) < 10 AS is_short,
+        coalesce(nullif(letters, ''), regexp_replace(line, '[\x20\x09-\x0D]', '', 'g')) AS plain
+    FROM written
 )"""
 
 DOCUMENT_QUALITY = rf"""
 WITH {_LINES}, counted AS (
     SELECT *, count(DISTINCT md5(text)) OVER (PARTITION BY source, plain) AS having_line,
         count(DISTINCT md5(text)) OVER (PARTITION BY source) AS on_host
-    FROM lines WHERE length(plain) >= 10
+    FROM lines WHERE plain <> ''
 ), removed AS (
     SELECT doc_id, count(*) AS removed_lines, sum(length(line)) AS removed_chars
-    FROM counted WHERE having_line > 20 OR having_line >= 5 AND 2 * having_line > on_host GROUP BY doc_id
+    FROM counted WHERE having_line > 20 OR having_line >= if(is_short, 10, 5) AND 2 * having_line > on_host
+    GROUP BY doc_id
 ), duplicates AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines
     FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]') GROUP BY doc_id
@@ -42,7 +45,9 @@ FROM worded LEFT JOIN duplicates USING (doc_id) LEFT JOIN repeats USING (doc_id)
 
 BOILERPLATE_FREE_TEXTS = rf"""
 WITH {_LINES}, judged AS (
-    SELECT *, length(plain) >= 10 AND count(DISTINCT [source]) OVER (PARTITION BY plain) >= 5 AS goes FROM lines
+    SELECT *, plain <> '' AND count(DISTINCT [source]) OVER (PARTITION BY plain) >= 5
+        AND (NOT is_short OR count(DISTINCT md5(text)) OVER (PARTITION BY plain) > 20) AS goes
+    FROM lines
 ), rebuilt AS (
     SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT goes), '') AS text,
         count(*) FILTER (goes) AS removed_lines, sum(length(line)) FILTER (goes) AS removed_chars
