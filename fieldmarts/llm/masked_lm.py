@@ -35,14 +35,14 @@ class Training:
     """One pass over the whole corpus by iterated parameter mixing (McDonald, Hall and Mann, 2010).
 
     Every document is dealt at random to one round, and within it to a shard of about `tokens_per_shard`.
-    Each shard trains the current weights to predict a random `mask_rate` of its tokens, and the mean of the
-    results starts the next round.
+    Each shard trains the current weights to predict every one of its tokens, and the mean of the results starts
+    the next round. A window never sees its own token, so a `mask_rate` below 1 merely trains on a sample.
     """
 
     rounds: int = 4
     tokens_per_shard: int = 2_000_000
     min_shards: int = 4
-    mask_rate: float = 0.15
+    mask_rate: float = 1.0
     batch_size: int = 2048
     learning_rate: float = 0.02
     seed: int = SEED

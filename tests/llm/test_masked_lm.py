@@ -101,6 +101,16 @@ def test_tail_words_are_told_apart_by_their_counts_and_neighbours(spark):
     assert sorted(row.uses for row in model.tail_counts.collect()) == [1, 90, 90, 90, 90]
 
 
+def test_every_position_is_a_training_target_by_default(spark):
+    # Each word is the context of a single position, so its embedding moves only if that position is trained.
+    docs = frame(spark, listed(f"a{number} b{number}" for number in range(12)))
+    training = Training(rounds=1, min_shards=1, batch_size=1)
+    before = NETWORK.layers(NETWORK.initial_weights(np.ones(1), np.random.default_rng(training.seed))).embedding
+    after = NETWORK.layers(fit_masked_model(docs, NETWORK, training).weights).embedding
+    # The first step finds the output weights at zero, and so moves no embedding.
+    assert (after != before)[:24].any(axis=1).sum() == 23
+
+
 def test_the_model_ignores_partitioning(docs, model):
     again = fit_masked_model(with_clashes(docs.repartition(2, "text"), "shard"), NETWORK, TRAINING)
     assert np.allclose(again.weights, model.weights, atol=1e-5)
