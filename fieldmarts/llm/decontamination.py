@@ -6,15 +6,18 @@ filtration" (2005).
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldmarts.llm.columns import indices, let, or_empty, plain_words, record
 from fieldmarts.llm.frames import attach, document_key
+from fieldmarts.operators.frames import union_all
 from fieldmarts.sources.scratch import materialize
 
 # The Bloom filter of the benchmark's seeds has at most 2 ** 22 words of 64 bits, whatever their number.
@@ -32,6 +35,8 @@ class SpacedSeeds:
 
     A mask hashes the words under its `#` and ignores those under its `-`. The masks must be lossless:
     wherever the substitutions fall, one of them fits into the window without reading any.
+
+    A shorter item is a window of its own width, with substitutions in proportion, rounded down.
     """
 
     window: int = 13
@@ -51,7 +56,19 @@ class SpacedSeeds:
     @property
     def margin(self) -> int:
         """How many words before a hit its window can begin."""
-        return self.window - min(map(len, self.masks))
+        of_short = [width - len(self.short_mask(width)) for width in range(1, self.window)]
+        return max([self.window - min(map(len, self.masks)), *of_short])
+
+    def short_mask(self, width: int) -> str:
+        """Of k + 1 runs of words, k substitutions leave one unchanged."""
+        return "#" * (width // (width * self.substitutions // self.window + 1))
+
+    def masks_for(self, widths: Iterable[int]) -> dict[str, list[int]]:
+        """The masks that find full windows and those of the given widths, each with the widths that it serves."""
+        served = {mask: [self.window] for mask in self.masks}
+        for width in sorted(set(widths) - {0, self.window}):
+            served.setdefault(self.short_mask(width), []).append(width)
+        return served
 
 
 def find_contamination(
@@ -61,7 +78,8 @@ def find_contamination(
 
     Adds `contaminated`, the sorted `item_ids` that a document overlaps, and `overlap_words`, the number of
     its words inside overlaps. No overlap is missed. An item shorter than the window counts where it appears
-    whole and unchanged, and one shorter than every mask is no evidence and is ignored.
+    whole: by default with one word replaced if it has 7 to 12, and unchanged if it has fewer. So an item that is
+    a single common word marks every document that has this word.
 
     A Bloom filter stops nearly all of the documents' seeds where they are made. The rest are joined with the
     benchmark's: by broadcast up to `max_broadcast_seeds`, and by a salted shuffle beyond that. Both sides
@@ -72,14 +90,15 @@ def find_contamination(
 
     Other columns pass through, unless they bear the name of an added one, which replaces them.
     """
-    item_seeds = _seeds(benchmark.select("item_id", _hashed_words(seeds)), seeds).select(
-        "seed",
-        "item_id",
-        _context(seeds).alias("item_context"),
-        F.least(F.size("words") - seeds.margin, F.lit(seeds.window)).alias("width"),
+    items = benchmark.select("item_id", _hashed_words(seeds))
+    items = items.withColumn("width", F.least(F.size("words") - seeds.margin, F.lit(seeds.window)))
+    masks = seeds.masks_for(row.width for row in items.select("width").distinct().collect())
+    item_seeds = union_all(
+        _seeds(items.where(F.col("width").isin(widths)), seeds, [mask]) for mask, widths in masks.items()
     )
+    item_seeds = item_seeds.select("seed", "item_id", _context(seeds).alias("item_context"), "width")
     item_seeds = materialize(item_seeds.distinct())
-    doc_seeds = _seeds(docs.select(document_key().alias("document"), _hashed_words(seeds)), seeds)
+    doc_seeds = _seeds(docs.select(document_key().alias("document"), _hashed_words(seeds)), seeds, masks)
     likely = _sift(doc_seeds, item_seeds).select("seed", "document", "position", _context(seeds).alias("context"))
     if item_seeds.count() <= max_broadcast_seeds:
         hits = likely.join(F.broadcast(item_seeds), "seed")
@@ -108,17 +127,17 @@ def _hashed_words(seeds: SpacedSeeds) -> Column:
     return F.concat(F.array_repeat(F.lit(None).cast("long"), seeds.margin), hashes).alias("words")
 
 
-def _seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _seeds(texts: DataFrame, seeds: SpacedSeeds, masks: Iterable[str]) -> DataFrame:
     """A row per mask and position at which it fits."""
     hashes, first = F.col("words"), F.col("position") + seeds.margin
 
-    def seed(number: int, mask: str) -> Column:
+    def seed(mask: str) -> Column:
         read = [hashes[first + offset] for offset in _offsets(mask)]
-        return F.when(first + len(mask) <= F.size(hashes), F.xxhash64(F.lit(number), *read))
+        return F.when(first + len(mask) <= F.size(hashes), F.xxhash64(F.lit(crc32(mask.encode())), *read))
 
     return (
         texts.withColumn("position", F.explode(indices(F.size(hashes) - seeds.margin)))
-        .withColumn("seed", F.explode(F.array(*[seed(number, mask) for number, mask in enumerate(seeds.masks)])))
+        .withColumn("seed", F.explode(F.array(*map(seed, masks))))
         .where(F.col("seed").isNotNull())
     )
 
@@ -141,7 +160,7 @@ def _sift(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
 def _verified_windows(seeds: SpacedSeeds) -> Column:
     """The words [start, end) of the document for each window around a hit that is a true overlap."""
     width = F.col("width")
-    allowed = F.when(width == seeds.window, seeds.substitutions).otherwise(0)
+    allowed = F.floor(width * seeds.substitutions / seeds.window)
 
     def is_overlap(agrees: Column) -> Column:
         return (F.size(F.array_compact(agrees)) == width) & (F.size(F.array_remove(agrees, True)) <= allowed)

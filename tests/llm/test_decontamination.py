@@ -25,9 +25,9 @@ def plain_overlaps(row, items):
     own, found, covered = re.findall(r"[^\W_]+", (row["text"] or "").lower()), set(), set()
     for number, item in ((number, (text or "").split()) for number, text in items):
         width = min(len(item), 13)
-        if 7 <= width <= len(own):
+        if 1 <= width <= len(own):
             misses = (windows(own, width)[:, None] != windows(item, width)).sum(axis=2).min(axis=1)
-            for start in np.flatnonzero(misses <= (2 if width == 13 else 0)):
+            for start in np.flatnonzero(misses <= (2 if width == 13 else 1 if width >= 7 else 0)):
                 found.add(number)
                 covered.update(range(start, start + width))
     return row["doc_id"], bool(found), sorted(found - {None}), len(covered)
@@ -60,6 +60,18 @@ def test_overlaps_are_those_of_all_windows(spark, max_broadcast_seeds):
     assert 30 < sum(row[1] for row in found) < 170
 
 
+def test_short_items_are_found_with_substitutions_in_proportion(spark):
+    items = {width: prose(width, width).split() for width in range(1, 13)}
+    edits = [(width, places) for width in items for count in range(3) for places in combinations(range(width), count)]
+    texts, expected = [], []
+    for number, (width, places) in enumerate(edits):
+        copied = ["other" if at in places else word for at, word in enumerate(items[width])]
+        texts.append(" ".join(["before"] * (number % 3) + copied + ["after"] * (number % 2)))
+        expected.append((number, True, [width], width) if len(places) <= (width >= 7) else (number, False, [], 0))
+    benchmark = items_of(spark, [(width, " ".join(item)) for width, item in items.items()])
+    assert_rows(find_contamination(frame(spark, listed(texts)), benchmark).select(RESULT), expected)
+
+
 def test_an_empty_benchmark_leaves_all_documents_clean(spark):
     found = find_contamination(frame(spark, listed([prose(1, 30)])), items_of(spark, []))
     assert_rows(found.select(RESULT), [(0, False, [], 0)])
