@@ -15,6 +15,8 @@ from fieldmarts.sources.scratch import materialize
 
 ESCAPE = "\\"
 TURN_ORDER = ("turn", "role", "text")
+TRAINED_ROLE = "assistant"
+TURNS_PER_PART = 512
 
 
 def _runs_into(first: str, second: str) -> bool:
@@ -58,8 +60,17 @@ class ChatTemplate:
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
-    def read_turns(self, formatted: Column) -> Column:
-        """The turns of a whole formatted conversation as they were given, an array of (role, text)."""
+    def header(self, role: Column) -> Column:
+        return F.concat(F.lit(self.start), self.escape(role), F.lit(self.body))
+
+    def read_turns(self, formatted: Column, role_before: Column | None = None) -> Column:
+        """The turns of a formatted conversation as they were given, an array of (role, text).
+
+        A part of one can begin inside a block, and then needs the role of the turn before it.
+        """
+        if role_before is not None:
+            reopened = F.concat(self.header(role_before), F.substr(formatted, F.lit(len(self.joint) + 1)))
+            formatted = F.when(formatted.startswith(self.joint), reopened).otherwise(formatted)
 
         def turns_of(halves: Column) -> Column:
             texts = F.split(F.substring_index(halves[1], self.end, 1), re.escape(self.joint))
@@ -77,8 +88,8 @@ class ChatTemplate:
 def format_chats(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
-    trained_role: str = "assistant",
-    turns_per_part: int = 512,
+    trained_role: str = TRAINED_ROLE,
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Turn rows (conv_id, turn, role, text) into rows (conv_id, part, is_whole, text, loss_spans).
 
@@ -92,6 +103,13 @@ def format_chats(
     conversation. Turn numbers may have gaps. Rows that tie on `turn` are ordered by role and text, and a repeated
     row is a repeated turn. Texts are never cut, other columns are ignored, and no turns give no rows.
     """
+    return format_parts(turns, template, trained_role, turns_per_part).drop("role_before")
+
+
+def format_parts(
+    turns: DataFrame, template: ChatTemplate, trained_role: str = TRAINED_ROLE, turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """The rows of `format_chats` with `role_before`, by which each part can be read back without the others."""
     if turns_per_part < 1:
         raise ValueError("A part must hold at least one turn")
     rows = turns.select("conv_id", "turn", *[or_empty(name).alias(name) for name in ("role", "text")])
@@ -106,7 +124,7 @@ def format_chats(
         parts = _collect_whole(marked.where("is_long IS NULL")).unionByName(cut)
     pieces = let(_blocks(F.col("turns")), lambda blocks: _pieces(blocks, template, trained_role))
     text, spans = F.concat_ws("", "pieces.text").alias("text"), _spans(F.col("pieces")).alias("loss_spans")
-    return parts.withColumn("pieces", pieces).select("conv_id", "part", "is_whole", text, spans)
+    return parts.withColumn("pieces", pieces).select("conv_id", "part", "is_whole", text, spans, "role_before")
 
 
 def _collect_whole(rows: DataFrame) -> DataFrame:
@@ -158,7 +176,7 @@ def _pieces(blocks: Column, template: ChatTemplate, trained_role: str) -> Column
         role = block["role"]
         is_resumed = (number == 0) & role.eqNullSafe(F.col("role_before"))
         goes_on = (number == F.size(blocks) - 1) & role.eqNullSafe(F.col("role_after"))
-        header = F.concat(F.lit(template.start), template.escape(role), F.lit(template.body))
+        header = template.header(role)
 
         def with_lead(text: Column, index: Column) -> Column:
             lead = F.when((index == 0) & ~is_resumed, header).otherwise(template.joint)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldmarts.llm.chat import ChatTemplate, format_chats
+from fieldmarts.llm.chat import ChatTemplate, format_chats, format_parts
 from fieldmarts.llm.columns import or_empty
 from fieldmarts.llm.decontamination import find_contamination
 from fieldmarts.llm.line_dedup import remove_widespread_lines
@@ -50,21 +50,31 @@ def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     """Format conversations and digest what reads back from the result, to audit a template against its input.
 
     `turns_sha256` covers "role, line feed, text, line feed" for each turn, and `loss_sha256` all text under the
-    loss mask. SHA-256 can't be taken in parts, so this audit alone joins a long conversation's formatted parts.
+    loss mask. Each part of a long conversation is read back and counted by itself. SHA-256 can't be taken in
+    parts, so the two strings to be digested still meet in one row.
     """
-    parts = format_chats(turns, template).withColumn("masked", template.read_masked(F.col("text"), F.col("loss_spans")))
-    in_order = F.sort_array(F.collect_list(F.struct("part", "text", "masked")))
-    end_to_end = [F.concat_ws("", in_order[name]).alias(name) for name in ("text", "masked")]
-    joined = parts.where("NOT is_whole").groupBy("conv_id").agg(*end_to_end)
-    whole = parts.where("is_whole").select(joined.columns).union(joined)
+    parts = format_parts(turns, template).withColumns(
+        {
+            "turns": template.read_turns(F.col("text"), F.col("role_before")),
+            "masked": template.read_masked(F.col("text"), F.col("loss_spans")),
+        }
+    )
     listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return whole.withColumn("turns", template.read_turns(F.col("text"))).select(
+    counts = {"n_turns": F.size("turns"), "loss_chars": F.length("masked"), "formatted_chars": F.length("text")}
+    parts = parts.withColumns({name: count.cast("long") for name, count in counts.items()})
+    parts = parts.withColumn("listed", F.concat_ws("", listed))
+    in_order = F.sort_array(F.collect_list(F.struct("part", "listed", "masked")))
+    end_to_end = [F.concat_ws("", in_order[name]).alias(name) for name in ("listed", "masked")]
+    sums = [F.sum(name).alias(name) for name in counts]
+    joined = parts.where("NOT is_whole").groupBy("conv_id").agg(*end_to_end, *sums)
+    whole = parts.where("is_whole").select(joined.columns).union(joined)
+    return whole.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.concat_ws("", listed), 256).alias("turns_sha256"),
-        F.length("masked").cast("long").alias("loss_chars"),
+        "n_turns",
+        F.sha2("listed", 256).alias("turns_sha256"),
+        "loss_chars",
         F.sha2("masked", 256).alias("loss_sha256"),
-        F.length("text").cast("long").alias("formatted_chars"),
+        "formatted_chars",
     )
 
 

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fieldmarts.llm.chat import ChatTemplate, format_chats
+from fieldmarts.llm.chat import ChatTemplate, format_chats, format_parts
 from tests.llm.corpus import frame, prose, with_clashes
 from tests.support import assert_rows
 
@@ -77,6 +77,16 @@ def test_parts_stay_small_and_change_nothing_however_turns_are_numbered(spark, s
         assert [text for part in own for text in trained(part)] == trained(whole)
 
 
+def test_each_part_reads_back_by_itself(spark):
+    # Made-up turns, with blocks that span several parts.
+    given = [(role, f"<more>{n}\\" if n % 3 else "") for n, role in enumerate(["<s>"] * 7 + [""] * 3 + ["assistant"])]
+    rows = [{"conv_id": 1, "turn": n, "role": role, "text": text} for n, (role, text) in enumerate(given)]
+    template = ChatTemplate()
+    parts = format_parts(frame(spark, rows, "conversations"), template, turns_per_part=2)
+    read = parts.select("part", template.read_turns(F.col("text"), F.col("role_before"))).collect()
+    assert [list(map(tuple, turns)) for _, turns in sorted(read)] == [given[n : n + 2] for n in range(0, 11, 2)]
+
+
 def test_no_turns_give_no_rows(spark):
     assert format_chats(turns(spark, [])).isEmpty()
 
