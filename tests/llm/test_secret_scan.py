@@ -25,7 +25,7 @@ RULES = {
 
 def plain_spans(text):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, (pattern, group, least)) in enumerate(RULES.items())
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -56,6 +56,11 @@ def test_known_shapes_are_those_of_plain_matching(spark, tmp_path):
         assert hashlib.sha256(",".join(known).encode()).hexdigest() == row.base_sha256
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_must_be_long(spark, model):
+    found = find_secrets(frame(spark, listed([f'token=12345 é Secret = "{"ab" * 12}"'])), model).first().secrets
+    assert [tuple(span) for span in found] == [("assign", 14, 48), ("hex", 24, 48)]
+
+
 def test_the_model_tells_unseen_keys_from_unseen_identifiers(spark, ordinary, model):
     chance = random.Random(4)
     words = re.findall("[a-z]{4,}", " ".join(row["text"] for row in stored_rows(ordinary)[-200:]))
@@ -76,7 +81,7 @@ def test_the_model_adds_only_what_no_known_shape_covers(spark, model):
     assert len(found) == len(rows)
     assert [(row["doc_id"], *span.values()) for row in found for span in row["secrets"]] == [
         (0, "random", 2, 22),
-        (0, "assign", 29, 49),
+        (0, "assign", 23, 49),
     ]
 
 
