@@ -5,6 +5,8 @@ Values are compared exactly: null equals only null, and NaN only NaN.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,6 +72,16 @@ def changed_keys(sides: DataFrame, table: Table) -> DataFrame:
     return keys.where(change.isNotNull()).select("partition_date", "key_value", change.alias("change_type"), before)
 
 
+def inserted_keys(sides: DataFrame, table: Table) -> DataFrame:
+    """`changed_keys` for folders that the lake lacks. With nothing to compare, only the keys are shuffled."""
+    return (
+        sides.select("partition_date", table.key)
+        .distinct()
+        .select("partition_date", F.col(table.key).cast("string").alias("key_value"))
+        .withColumns({"change_type": F.lit("inserted"), "rows_before": F.lit(0).cast("bigint")})
+    )
+
+
 def lake_audit(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Show for every table and day whether the lake still equals its source. Nothing is written."""
     lake = Workspace(spark, target).lake
@@ -89,12 +101,16 @@ def lake_resync(spark: SparkSession, source: Source, target: Target = None) -> D
     _write_listed_folders(spark, source, workspace)
 
     outdated: dict[str, list[str | None]] = {}
+    by_status: dict[tuple[str, str], list[str | None]] = defaultdict(list)
     for folder in lake_audit(spark, source, workspace.root).where("status IN ('stale', 'absent')").collect():
-        outdated.setdefault(folder.table_name, []).append(folder.partition_date and str(folder.partition_date))
+        day = folder.partition_date and str(folder.partition_date)
+        outdated.setdefault(folder.table_name, []).append(day)
+        by_status[folder.table_name, folder.status].append(day)
 
     def changes(table: Table) -> DataFrame:
         sides = both_sides(spark, source, workspace.lake, table)
-        return changed_keys(sides.where(_is_listed("partition_date", outdated.get(table.name, []))), table)
+        stale, absent = (sides.where(_in_folders(by_status[table.name, each])) for each in ("stale", "absent"))
+        return changed_keys(stale, table).unionByName(inserted_keys(absent, table))
 
     with workspace.tables.release() as release:
         release.append(CHANGE_LOG, _by_table(in_parallel(spark, changes, RAW_TABLES)).withColumn("run", F.lit(run)))
@@ -119,5 +135,10 @@ def _is_listed(time_column: str | None, days: list[str | None]) -> Column:
     return F.lit(True) if None in days else F.col(time_column).cast("date").isin(days)
 
 
+def _in_folders(days: list[str | None]) -> Column:
+    day = F.col("partition_date")
+    return day.isin([each for each in days if each]) | (day.isNull() & F.lit(None in days))
+
+
 def _by_table(frames: list[DataFrame]) -> DataFrame:
     return labelled_union({table.name: each for table, each in zip(RAW_TABLES, frames)}, "table_name")

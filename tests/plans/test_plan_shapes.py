@@ -13,6 +13,7 @@ from fieldmarts.plans.production.late_reports import invalid_reports, merge_repo
 from fieldmarts.plans.production.targets import flow_labels
 from fieldmarts.plans.production.totals import daily_totals
 from fieldmarts.plans.pumps.failures import read_pump_tables, readings_by_failure, with_failure_label
+from fieldmarts.plans.telemetry import cleaning
 from fieldmarts.plans.telemetry.feed import validate_messages
 from fieldmarts.plans.wells.performance import read_flow_dataset, read_well_kpis
 from fieldmarts.sources.scratch import materialize
@@ -93,3 +94,12 @@ def test_a_hot_well_s_alerts_are_spread_even_without_adaptive_execution(spark):
         tasks = alerts.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("field_name")).collect()
     assert [sum(task[n] for task in tasks) for n in (1, 2)] == [60_000, 20_002]
     assert max(task[1] for task in tasks) < 6000
+
+
+@pytest.mark.parametrize("rows", [12_000, 48_000])
+def test_a_task_merges_no_more_readings_as_the_table_grows(spark, monkeypatch, rows):
+    monkeypatch.setattr(cleaning, "READINGS_PER_TASK", 1500)
+    kept = cleaning.latest_versions(lopsided(spark, schemas.TELEMETRY, rows))
+    tasks = kept.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("versions")).collect()
+    assert sum(task[2] for task in tasks) == rows
+    assert max(task[1] for task in tasks) < 1500

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fieldmarts import jobs
+from fieldmarts.plans.publishing import resync
 from fieldmarts.schemas import RAW_TABLES, TELEMETRY
 from fieldmarts.sources.lake import Lake
 from fieldmarts.sources.tables import check_source
@@ -108,6 +109,23 @@ def test_a_resync_writes_only_what_differs_and_logs_each_change_once(spark, tmp_
     assert_rows(Workspace(spark, tmp_path).tables.read("lake_changes").drop("run"), log)
 
 
+def test_a_resync_compares_no_rows_of_folders_that_the_lake_lacks(spark, tmp_path, monkeypatch):
+    current = [{"id": 1, "ts": at(0)}, {"id": 2, "ts": at(24)}, {"id": 2, "ts": at(25)}]
+    source = datasets.write_source(tmp_path / "source", telemetry=current)
+    Lake(tmp_path / "raw").write(table_of(spark, TELEMETRY, [{"id": 1, "ts": at(1)}]), TELEMETRY)
+    compared, changed_keys = [], resync.changed_keys
+
+    def noting(sides, table):
+        if table is TELEMETRY:
+            compared.extend(row.id for row in sides.collect())
+        return changed_keys(sides, table)
+
+    monkeypatch.setattr(resync, "changed_keys", noting)
+    log = jobs.lake_resync(spark, source, tmp_path).select("key_value", "change_type", "rows_before")
+    assert_rows(log, [("1", "updated", 1), ("2", "inserted", 0)])
+    assert compared == [1, 1]
+
+
 def test_an_append_ignores_the_finished_tasks_of_a_killed_job(spark, lake):
     leftover = Path(lake.path(TELEMETRY), "_temporary/0/task_20250328_0001_m_000000/date=2025-03-28")
     leftover.mkdir(parents=True)
