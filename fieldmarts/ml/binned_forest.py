@@ -4,11 +4,13 @@ Spark ML caches every row together with its bootstrap count for every tree, and
 spills. Here a row is stored once, as its bins, its label and a lot from which its counts are drawn again on each
 pass. The method is the same: Poisson bootstrap, bins of equal frequency, and level by level the split that removes
 the most variance. Tasks sum histograms, Spark merges them by node, and only the chosen splits are collected.
+Of two siblings only the lighter is summed: the other's histogram is what remains of their parent's stored one.
 """
 
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,6 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldmarts.ml.routing import Route, rows_above, rows_with
 from fieldmarts.operators.running import running, total
 from fieldmarts.operators.sampling import SEED
 from fieldmarts.sources.scratch import materialize, scratch_scope
@@ -27,16 +30,20 @@ from fieldmarts.sources.scratch import materialize, scratch_scope
 # Tasks receive the functions below with their closures, so executors needn't have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ROWS_PER_FILE = 2_000_000
 ROWS_PER_BLOCK = 4_000_000
-ROWS_AT_ONCE = 32_768
-NODES_PER_GROUP = 16
+ROWS_AT_ONCE = 16_384
+CELLS_AT_ONCE = 4_000_000
+PARENTS_PER_GROUP = 16
 
 # Gains this close are equal but for the order in which their sums were taken.
 _TIE = 1e-9
+# Subtracting a label sum this many times larger than the rest would leave mostly rounding errors.
+_DWARFING = 1e6
 _POISSON_CDF = np.cumsum(np.cumprod([np.exp(-1), *(1 / np.arange(1, 12))]))
 _DRAWS = np.searchsorted(_POISSON_CDF, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
-_HISTOGRAM = "tree long, first long, cells binary, sums binary"
-_SPLIT = "tree long, node long, slot long, gain double, weights array<double>, sums array<double>"
+_HISTOGRAM = "tree long, node long, cells binary, totals binary"
+_SPLIT = f"{_HISTOGRAM}, slot long, gain double, weights array<double>, sums array<double>"
 
 
 @dataclass(frozen=True)
@@ -53,18 +60,23 @@ class Bins:
     def bounds(self) -> np.ndarray:
         return np.cumsum([0, *self.categories, *(len(each) + 1 for each in self.edges)])
 
-    def split(self, slot: int) -> tuple[int, int, int]:
-        """A split's input, and the range of that input's bins that go right."""
-        bounds = self.bounds
-        column = int(np.searchsorted(bounds, slot, side="right")) - 1
-        own, count = int(slot - bounds[column]), int(bounds[column + 1] - bounds[column])
-        return (column, own, own + 1) if column < len(self.categories) else (column, own + 1, count)
+    @property
+    def schema(self) -> pa.Schema:
+        """That of binned rows."""
+        code = pa.from_numpy_dtype(np.min_scalar_type(np.diff(self.bounds).max() - 1))
+        codes = {f"bin_{column}": code for column in range(len(self.bounds) - 1)}
+        return pa.schema({"lot": pa.int64(), "label": pa.float64(), **codes})
 
     def threshold(self, slot: int) -> tuple[int, float]:
-        """The same split as a position in the one-hot feature vector, and the highest value that goes left."""
-        column, low, _ = self.split(slot)
-        number = column - len(self.categories)
-        return (slot, 0.5) if number < 0 else (sum(self.categories) + number, self.edges[number][low - 1])
+        """A slot's split as a position in the one-hot feature vector, and the highest value that goes left."""
+        starts = self.bounds[len(self.categories) :]
+        number = int(np.searchsorted(starts, slot, side="right")) - 1
+        return (slot, 0.5) if number < 0 else (sum(self.categories) + number, self.edges[number][slot - starts[number]])
+
+    def going_right(self, codes: np.ndarray) -> np.ndarray:
+        """For the split at every slot, the set of rows that it sends right."""
+        kinds = [rows_with] * len(self.categories) + [rows_above] * len(self.edges)
+        return np.concatenate([sets(own, count) for sets, own, count in zip(kinds, codes, np.diff(self.bounds))])
 
 
 @dataclass
@@ -100,42 +112,40 @@ def bin_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> list[list[f
 def grow_trees(examples: DataFrame, bins: Bins, trees: int, depth: int) -> list[Node]:
     """The roots of trees for rows of a random lot, the label, each text's category and each number, in that order."""
     spark = examples.sparkSession
-    names = ["lot", "label", *(f"bin_{column}" for column in range(len(bins.bounds) - 1))]
-
-    def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept, numbers = batch.columns[: 2 + len(bins.categories)], batch.columns[2 + len(bins.categories) :]
-            found = [np.searchsorted(edges, each).astype(np.int32) for edges, each in zip(bins.edges, numbers)]
-            yield pa.record_batch([*kept, *found], names)
-
     roots = [Node() for _ in range(trees)]
-    open_nodes, routes = [[root] for root in roots], [[] for _ in roots]
+    nodes, summed = [{1: root} for root in roots], {tree: [1] for tree in range(trees)}
     cores = spark.sparkContext.defaultParallelism
     with scratch_scope(spark):
-        binned = examples.mapInArrow(to_bins, "lot long, label double" + "".join(f", {n} int" for n in names[2:]))
-        binned = materialize(binned.repartition(cores * (1 + examples.count() // (cores * ROWS_PER_BLOCK)), "lot"))
-        for _ in range(max(depth, 1)):
-            growing = {tree: (len(nodes), routes[tree]) for tree, nodes in enumerate(open_nodes) if nodes}
-            if not growing:
-                break
-            histograms = binned.mapInArrow(partial(_histograms, bins, growing), _HISTOGRAM).groupBy("tree", "first")
-            chosen = histograms.applyInArrow(lambda group: _best_splits(bins, group), _SPLIT).toArrow().to_pylist()
-            for split in chosen:
-                node, weights, sums = open_nodes[split["tree"]][split["node"]], split["weights"], split["sums"]
+        binned = examples.mapInArrow(partial(_binned_batches, bins), "batch binary")
+        binned = materialize(binned.repartition(cores * (1 + examples.count() // (cores * ROWS_PER_FILE))))
+        parents = None
+        for level in range(max(depth, 1)):
+            slots = [{number: node.slot for number, node in own.items()} for own in nodes]
+            routes = {tree: Route(ends, slots[tree]) for tree, ends in summed.items()}
+            parts = binned.mapInArrow(partial(_histograms, bins, routes), _HISTOGRAM)
+            splits = _merge_and_split(parts, parents, bins)
+            if level + 1 < depth:
+                splits = materialize(splits)
+                parents = splits.where("gain > 0").select(parts.columns)
+            summed = defaultdict(list)
+            for split in splits.drop("cells", "totals").toArrow().to_pylist():
+                tree, number, weights, sums = split["tree"], split["node"], split["weights"], split["sums"]
+                node = nodes[tree][number]
                 node.weight, node.mean = sum(weights), sum(sums) / sum(weights)
                 if depth and split["gain"] > 0:
                     node.slot, node.gain = split["slot"], split["gain"]
-                    node.children = tuple(Node(weight, summed / weight) for weight, summed in zip(weights, sums))
-            for tree in growing:
-                routes[tree].append([node.slot for node in open_nodes[tree]])
-                open_nodes[tree] = [child for node in open_nodes[tree] for child in node.children]
+                    node.children = tuple(Node(weight, own / weight) for weight, own in zip(weights, sums))
+                    nodes[tree].update(enumerate(node.children, 2 * number))
+                    summed[tree] += [2 * number + side for side in _sides_to_sum(weights, sums)]
+            if not summed:
+                break
     return roots
 
 
 def bootstrap_counts(lots: np.ndarray, tree: int) -> np.ndarray:
     """How often a tree draws each row: Poisson with mean 1, by a multiplicative hash of the row's lot."""
     factor = np.random.SeedSequence([SEED, tree]).generate_state(1, np.uint64) | np.uint64(1)
-    return _DRAWS.take((lots.view(np.uint64) * factor >> np.uint64(48)).view(np.int64))
+    return _DRAWS.take((lots.view(np.uint64) * factor >> np.uint64(48)).view(np.int64), mode="clip")
 
 
 def _between(below: float, above: float) -> float:
@@ -143,6 +153,15 @@ def _between(below: float, above: float) -> float:
     return middle if below <= middle < above else below
 
 
+def _binned_batches(bins: Bins, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of examples as one binary value, which spares every later pass a conversion per row."""
+    for batch in batches:
+        kept, numbers = batch.columns[: 2 + len(bins.categories)], batch.columns[2 + len(bins.categories) :]
+        found = [np.searchsorted(edges, each) for edges, each in zip(bins.edges, numbers)]
+        binned = pa.record_batch([*kept, *found], bins.schema.names).cast(bins.schema)
+        yield pa.record_batch({"batch": [binned.serialize().to_pybytes()]})
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray, ...]]]:
     """A task's rows in blocks that bound its memory, each in chunks (lots, labels, bins) that fit the CPU's cache."""
 
@@ -163,56 +182,77 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray
     yield [*block, chunk(waiting)] if waiting else block
 
 
-def _steps(bins: Bins, route: Sequence[Sequence[int]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per level, each node's input and its child for every bin. Rows that have reached a leaf go to a spare node."""
-    for slots in route:
-        inner = [(node, slot) for node, slot in enumerate(slots) if slot >= 0]
-        columns = np.zeros(len(slots) + 1, np.intp)
-        children = np.full((len(slots) + 1, np.diff(bins.bounds).max()), 2 * len(inner), np.intp)
-        for number, (node, slot) in enumerate(inner):
-            columns[node], low, high = bins.split(slot)
-            children[node] = 2 * number
-            children[node, low:high] += 1
-        yield columns, children
+def _sides_to_sum(weights: Sequence[float], sums: Sequence[float]) -> list[int]:
+    lighter = int(weights[1] < weights[0])
+    return [0, 1] if abs(sums[lighter]) > _DWARFING * abs(sums[1 - lighter]) else [lighter]
 
 
-def _histograms(bins: Bins, growing: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The occupied cells (node, slot) of each tree. A complex sum carries their weight and their label sum at once."""
+def _histograms(bins: Bins, routes: dict[int, Route], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The histograms of the nodes at the routes' ends. A complex sum carries weight and label sum at once."""
     *starts, slots = bins.bounds
-    for block in _blocks(batches):
-        for tree, (count, route) in growing.items():
-            steps, sums = list(_steps(bins, route)), np.zeros((count + 1) * slots, complex)
+    trees, schema = list(routes), bins.schema
+    at_once = max(1, CELLS_AT_ONCE // (slots * max(len(route.ends) for route in routes.values())))
+    stored = (pa.py_buffer(each.as_py()) for batch in batches for each in batch[0])
+    for block in _blocks(pa.ipc.read_record_batch(each, schema) for each in stored):
+        for first in range(0, len(trees), at_once):
+            sums = {tree: np.zeros(len(routes[tree].ends) * slots, complex) for tree in trees[first : first + at_once]}
             for lots, labels, codes in block:
-                draws = bootstrap_counts(lots, tree)
-                drawn = np.flatnonzero(draws > 0)
-                nodes = np.zeros(len(drawn), np.intp)
-                for columns, children in steps:
-                    own = codes.take((columns * len(lots)).take(nodes, mode="clip") + drawn, mode="clip")
-                    nodes *= children.shape[1]
-                    nodes += own
-                    nodes = children.take(nodes, mode="clip")
-                values = draws.take(drawn).astype(complex)
-                np.multiply(values.real, labels.take(drawn), out=values.imag)
-                nodes *= slots
-                for start, column in zip(starts, codes):
-                    np.add.at(sums[start:], nodes + column.take(drawn, mode="clip"), values)
-            for first in range(0, count, NODES_PER_GROUP):
-                group = sums[first * slots : min(first + NODES_PER_GROUP, count) * slots]
-                cells = np.flatnonzero(group.real).astype(np.int32)
-                packed = {"cells": [cells.tobytes()], "sums": [group[cells].tobytes()]}
-                yield pa.record_batch({"tree": [tree], "first": [first], **packed})
+                passing = bins.going_right(codes)
+                for tree, own in sums.items():
+                    ends = routes[tree].follow(passing, len(lots))
+                    rows = np.flatnonzero(ends > 0)
+                    draws = bootstrap_counts(lots.take(rows, mode="clip"), tree)
+                    drawn = np.flatnonzero(draws > 0)
+                    rows, values = rows.take(drawn, mode="clip"), draws.take(drawn, mode="clip").astype(complex)
+                    np.multiply(values.real, labels.take(rows, mode="clip"), out=values.imag)
+                    offsets = (ends.take(rows, mode="clip") - 1).astype(np.intp) * slots
+                    for start, column in zip(starts, codes):
+                        np.add.at(own[start:], offsets + column.take(rows, mode="clip"), values)
+            for tree, own in sums.items():
+                yield pa.record_batch(_packed(tree, routes[tree].ends, own.reshape(-1, slots)))
+
+
+def _packed(tree: int, nodes: Sequence[int], sums: np.ndarray) -> dict[str, pa.Array]:
+    """A row per node with its occupied slots and their sums."""
+    cells = [np.flatnonzero(own).astype(np.int32) for own in sums.real > 0]
+    return {
+        "tree": pa.array([tree] * len(nodes), pa.int64()),
+        "node": pa.array(nodes, pa.int64()),
+        "cells": pa.array([each.tobytes() for each in cells], pa.binary()),
+        "totals": pa.array([own[each].tobytes() for own, each in zip(sums, cells)], pa.binary()),
+    }
+
+
+def _merge_and_split(parts: DataFrame, parents: DataFrame | None, bins: Bins) -> DataFrame:
+    """Each node's whole histogram and best split. The tasks' parts of a node meet its parent's histogram."""
+    families = parts.withColumn("parent", F.shiftright("node", 1))
+    if parents is not None:
+        families = families.union(parents.withColumn("parent", F.col("node")))
+    groups = families.withColumn("group", F.floor(F.col("parent") / PARENTS_PER_GROUP)).groupBy("tree", "group")
+    return groups.applyInArrow(lambda group: _best_splits(bins, group), _SPLIT)
+
+
+def _whole_histograms(group: pa.Table, slots: int) -> dict[int, np.ndarray]:
+    """The histograms of the group's occupied children, be they summed or what remains of their parent."""
+    sums = defaultdict(lambda: np.zeros(slots, complex))
+    for node, cells, totals in zip(group["node"].to_pylist(), group["cells"], group["totals"]):
+        np.add.at(sums[node], np.frombuffer(cells.as_py(), np.int32), np.frombuffer(totals.as_py(), complex))
+    for parent in sums.keys() & group["parent"].to_pylist():
+        whole = sums.pop(parent)
+        for child in {2 * parent, 2 * parent + 1}.difference(sums):
+            rest = whole - sums[child ^ 1]
+            sums[child] = np.where(rest.real > 0, rest, 0)
+    return {node: own for node, own in sums.items() if own.real.any()}
 
 
 def _best_splits(bins: Bins, group: pa.Table) -> pa.Table:
     """Each occupied node's best split, with the weight and the label sum of either side."""
     bounds = bins.bounds
-    sums = np.zeros((NODES_PER_GROUP, bounds[-1]), complex)
-    for cells, part in zip(group["cells"], group["sums"]):
-        sums.reshape(-1)[np.frombuffer(cells.as_py(), np.int32)] += np.frombuffer(part.as_py(), complex)
-    nodes = np.flatnonzero(sums.real.any(axis=1))
+    nodes = _whole_histograms(group, bounds[-1])
+    sums = np.array(list(nodes.values()), complex).reshape(len(nodes), bounds[-1])
     left, right = sides = np.zeros((2, len(nodes), bounds[-1]), complex)
     for column, (start, end) in enumerate(pairwise(bounds)):
-        own = sums[nodes, start:end]
+        own = sums[:, start:end]
         whole = own.sum(axis=1, keepdims=True)
         left[:, start:end] = whole - own if column < len(bins.categories) else own.cumsum(axis=1)
         right[:, start:end] = whole - left[:, start:end]
@@ -223,8 +263,7 @@ def _best_splits(bins: Bins, group: pa.Table) -> pa.Table:
     chosen, pairs = sides[:, rows, best].T, pa.list_(pa.float64())
     return pa.table(
         {
-            "tree": np.full(len(nodes), group["tree"][0].as_py()),
-            "node": nodes + group["first"][0].as_py(),
+            **_packed(group["tree"][0].as_py(), list(nodes), sums),
             "slot": best,
             "gain": gains[rows, best],
             "weights": pa.array(chosen.real.tolist(), pairs),

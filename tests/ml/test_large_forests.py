@@ -66,3 +66,29 @@ def test_blocks_are_bounded_and_hold_every_row_once(monkeypatch):
     batches = pa.table(dict.fromkeys("abc", np.arange(303))).to_batches(5)
     blocks = [np.concatenate([codes[0] for *_, codes in block]) for block in binned_forest._blocks(batches)]
     assert max(map(len, blocks)) == 30 and list(np.concatenate(blocks)) == list(range(303))
+
+
+def test_below_the_root_at_most_half_of_the_rows_are_summed(spark, monkeypatch):
+    summed, route = [], binned_forest.Route
+
+    def noting(ends, tests):
+        summed.append(ends)
+        return route(ends, tests)
+
+    monkeypatch.setattr(binned_forest, "Route", noting)
+    rows = spark.range(4000).selectExpr("xxhash64(id) AS lot", "pow(id % 16, 2) AS y", "DOUBLE(id % 16) AS a")
+    (root,) = grow_trees(rows, Bins([], [np.arange(15) + 0.5]), trees=1, depth=3)
+
+    def node(number):
+        return root if number == 1 else node(number // 2).children[number % 2]
+
+    assert [len(ends) for ends in summed] == [1, 1, 2]
+    assert all(sum(node(end).weight for end in ends) <= root.weight / 2 for ends in summed[1:])
+
+
+def test_a_huge_label_leaves_its_sibling_s_means_intact(spark):
+    rows = spark.range(2000).selectExpr(
+        "xxhash64(id) AS lot", "IF(id < 20, 1e30, 1 + id % 2) AS y", "DOUBLE(id >= 20) AS a", "DOUBLE(id % 2) AS b"
+    )
+    (root,) = grow_trees(rows, Bins([], [[0.5], [0.5]]), trees=1, depth=2)
+    assert [leaf.mean for leaf in root.children[1].children] == [1, 2]
