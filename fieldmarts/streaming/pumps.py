@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fieldmarts.functions.numeric import all_finite, null_non_finite
 from fieldmarts.functions.temporal import hours
 from fieldmarts.ml.failure import RISK, RISK_MODEL, fit_risk_model
+from fieldmarts.ml.forest import predict_in_batches
 from fieldmarts.ml.regression import predict
 from fieldmarts.ml.store import load_model, save_model
 from fieldmarts.plans.pumps.failures import read_pump_tables
@@ -48,11 +49,15 @@ def with_silence(board: DataFrame) -> DataFrame:
     return board.withColumn("is_silent", F.col("last_ts") + hours(REPORTING_INTERVAL_HOURS) < fleet_time)
 
 
-def score_readings(model: PipelineModel, readings: DataFrame) -> DataFrame:
-    """One row per reading, with a risk if it is complete. Works on tables and on streams."""
+def score_readings(model: PipelineModel, readings: DataFrame, saved_in: str | None = None) -> DataFrame:
+    """One row per reading, with a risk if it is complete. Works on tables and on streams.
+
+    Given the folder that the model is `saved_in`, whole batches are scored at once, to the same risks.
+    """
     is_complete = F.coalesce(all_finite(PUMP_MEASURES), F.lit(False))
     risk = F.when(is_complete, F.col(RISK.prediction)).alias(RISK.prediction)
-    return predict(model, readings, RISK).select("id", "pump_id", "ts", is_complete.alias("is_scored"), risk)
+    scored = predict_in_batches(model, saved_in, readings, RISK) if saved_in else predict(model, readings, RISK)
+    return scored.select("id", "pump_id", "ts", is_complete.alias("is_scored"), risk)
 
 
 def stream_pump_state(spark: SparkSession, source: Location, target: Target = None, pace: Pace = CATCH_UP) -> DataFrame:
@@ -74,4 +79,5 @@ def stream_risk_scoring(
     with stream.workspace.models.release() as models:
         if RISK_MODEL not in models:
             save_model(models, RISK_MODEL, fit_risk_model(*read_pump_tables(spark, source)))
-    return stream.append(score_readings(load_model(models, RISK_MODEL), stream.arriving(PUMP_SENSORS)), "scores")
+    scores = score_readings(load_model(models, RISK_MODEL), stream.arriving(PUMP_SENSORS), models.location(RISK_MODEL))
+    return stream.append(scores, "scores")
