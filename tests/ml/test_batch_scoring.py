@@ -58,3 +58,14 @@ def test_batches_get_the_model_s_own_predictions_also_for_gaps_and_unknown_text(
 
 def test_the_failure_mart_is_scored_in_batches(spark, tiny, no_row_by_row_scoring):
     assert jobs.mart_failure_predictions(spark, tiny, size=ForestSize(2, 2)).where("risk_score > 0").count()
+
+
+def test_arriving_readings_are_scored_in_batches(spark, tiny, tmp_path, no_row_by_row_scoring):
+    mart = jobs.mart_failure_predictions(spark, tiny, tmp_path, ForestSize(2, 2))
+    scores = jobs.stream_risk_scoring(spark, tiny, tmp_path).where("is_scored")
+    assert dict(scores.select("id", "risk_score").collect()) == dict(mart.select("id", "risk_score").collect())
+
+
+def test_past_trips_are_scored_in_batches(spark, tiny, no_row_by_row_scoring):
+    mart = jobs.mart_logistics_predictions(spark, tiny, size=ForestSize(2, 2))
+    assert mart.dropna(subset="predicted_delay").count() == mart.count() > 0
