@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldmarts.functions.numeric import bounded_mean
 from fieldmarts.ml import failure, flow
+from fieldmarts.operators.ranking import first_per_group
 from fieldmarts.plans.pumps.failures import FAILURE_LABEL
 from fieldmarts.plans.pumps.readings import newest_per_pump
 from fieldmarts.sources.tables import Source
@@ -58,6 +59,16 @@ def risk_by_pump(predictions: DataFrame) -> DataFrame:
     )
 
 
+def newest_verdicts(predictions: DataFrame, count: int) -> DataFrame:
+    """Each pump's last readings, once each. Older ones are dropped ahead of any shuffle, and copies merged after."""
+    verdicts = ("is_anomaly_iso", "risk_score")
+    rows = predictions.select("pump_id", "id", "ts", "vibration_mm_s", "temperature_c", *verdicts)
+    # Rows sort faster by a hash than by names, which tend to begin alike.
+    hashed = rows.withColumn("_pump", F.xxhash64("pump_id"))
+    newest = first_per_group(hashed, ["_pump", "pump_id"], [F.desc("ts"), F.desc("id")], count, with_ties=True)
+    return newest_per_pump(newest.distinct(), count, *verdicts)
+
+
 def actual_vs_predicted(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Measured against predicted flow for every well-day, in date order."""
     return flow_series(_published(spark, source, target, flow.PREDICTIONS))
@@ -82,10 +93,8 @@ def latest_scored_readings(
     spark: SparkSession, source: Source, target: Target = None, count: int = 10, pump_id: str | None = None
 ) -> DataFrame:
     """The most recent scored readings of every pump, or of one, oldest first, with isolation flag and risk."""
-    mart, verdicts = _published(spark, source, target, failure.PREDICTIONS), ("is_anomaly_iso", "risk_score")
-    own = mart if pump_id is None else mart.where(F.col("pump_id") == pump_id)
-    readings = own.select("pump_id", "id", "ts", "vibration_mm_s", "temperature_c", *verdicts).distinct()
-    return newest_per_pump(readings, count, *verdicts)
+    mart = _published(spark, source, target, failure.PREDICTIONS)
+    return newest_verdicts(mart if pump_id is None else mart.where(F.col("pump_id") == pump_id), count)
 
 
 def _published(spark: SparkSession, source: Source, target: Target, name: str) -> DataFrame:

@@ -38,15 +38,18 @@ def with_average_rank(df: DataFrame, column: str, name: str) -> DataFrame:
     return df.join(ranks, -F.col(column) == F.col("_negated"), "left").drop("_negated")
 
 
-def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first `count` rows of each group.
+def first_per_group(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, with_ties: bool = False
+) -> DataFrame:
+    """The first `count` rows of each group. `with_ties`, rows that are level in `order` count as one and all stay.
 
     Every task keeps only its own first rows ahead of the shuffle, which Spark does for counts up to
     a threshold. Where that could still be many rows for a hot group, parts of it are thinned first.
     """
+    rank = F.dense_rank() if with_ties else F.row_number()
 
     def first_of(rows: DataFrame, *parts: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*keys, *parts).orderBy(*order))
+        place = rank.over(Window.partitionBy(*keys, *parts).orderBy(*order))
         return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place", *parts)
 
     conf = df.sparkSession.conf
