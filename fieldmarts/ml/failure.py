@@ -13,7 +13,7 @@ from fieldmarts.functions.numeric import all_finite, flag
 from fieldmarts.functions.temporal import local_time
 from fieldmarts.ml.forest import ForestSize, fit_forest, predict_in_batches
 from fieldmarts.ml.isolation import SCORE, calibrate, grow_forest
-from fieldmarts.ml.regression import Problem, predict
+from fieldmarts.ml.regression import Problem
 from fieldmarts.ml.store import save_model, update_metrics, write_report
 from fieldmarts.operators.running import running, total
 from fieldmarts.plans.pumps.alarms import with_alarm
@@ -111,7 +111,7 @@ def backtest_risk(readings: DataFrame, failures: DataFrame, cutoff: datetime, si
     examples = materialize(with_failure_label(readings.where(all_finite(PUMP_MEASURES)).drop("well_id"), failures))
     past = examples.where(F.col("ts") < local_time(cutoff - timedelta(hours=HORIZON_HOURS)))
     future = examples.where(F.col("ts") >= local_time(cutoff))
-    scored = predict(fit_forest(past, problem, size), future, problem)
+    scored = predict_in_batches(fit_forest(past, problem, size), None, future, problem)
     return scored.select("id", "pump_id", "ts", FAILURE_LABEL, RISK.prediction)
 
 

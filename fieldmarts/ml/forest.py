@@ -88,14 +88,15 @@ def fit_forest(examples: DataFrame, problem: Problem, size: ForestSize) -> Pipel
     return PipelineModel([*encoding, forest, derived_columns({problem.prediction: in_range})])
 
 
-def predict_in_batches(model: PipelineModel, folder: str, df: DataFrame, problem: Problem) -> DataFrame:
-    """What `predict` gives for a forest that is saved in `folder`, by whole Arrow batches instead of row by row."""
+def predict_in_batches(model: PipelineModel, folder: str | None, df: DataFrame, problem: Problem) -> DataFrame:
+    """What `predict` gives for a forest that is saved in `folder`, by whole Arrow batches instead of row by row.
+
+    Spark ML shows its trees only in saved form. So without a `folder`, they are first written to a scratch one.
+    """
     if not any(isinstance(stage, RandomForestRegressionModel) for stage in model.stages):
         return predict(model, df, problem)
     filling, *_, assembler, forest, bounding = model.stages
-    spark, stages = df.sparkSession, files.join(folder, "stages")
-    (saved,) = (name for name in files.list_names(spark, stages) if name.endswith(forest.uid))
-    trees = _saved_trees(spark, files.join(stages, saved))
+    trees = _saved_trees(df.sparkSession, _forest_folder(df.sparkSession, forest, folder))
     categories = [OneHot.of(model, column) for column in problem.categories]
     widths = [len(each.tokens) for each in categories]
 
@@ -110,6 +111,16 @@ def predict_in_batches(model: PipelineModel, folder: str, df: DataFrame, problem
     return bounding.transform(scored).select(*df.columns, problem.prediction)
 
 
+def _forest_folder(spark: SparkSession, forest: RandomForestRegressionModel, model_folder: str | None) -> str:
+    if model_folder is None:
+        folder = scratch_folder(spark)
+        forest.save(folder)
+        return folder
+    stages = files.join(model_folder, "stages")
+    (saved,) = (name for name in files.list_names(spark, stages) if name.endswith(forest.uid))
+    return files.join(stages, saved)
+
+
 def _saved_trees(spark: SparkSession, folder: str) -> Ensemble:
     saved = spark.read.schema(_SAVED_NODE).parquet(files.join(folder, "data")).select("treeID", "nodeData.*")
     rows = saved.select("treeID", "id", "prediction", "leftChild", "rightChild", "split.*").toArrow().to_pylist()

@@ -4,8 +4,10 @@ from pyspark.ml.regression import RandomForestRegressionModel
 
 from fieldmarts import jobs
 from fieldmarts.ml import routing
+from fieldmarts.ml.failure import BACKTEST_CUTOFF, backtest_risk
 from fieldmarts.ml.forest import ForestSize, fit_forest, predict_in_batches
 from fieldmarts.ml.regression import Problem, predict
+from fieldmarts.plans.pumps.failures import read_pump_tables
 
 
 @pytest.fixture
@@ -69,3 +71,8 @@ def test_arriving_readings_are_scored_in_batches(spark, tiny, tmp_path, no_row_b
 def test_past_trips_are_scored_in_batches(spark, tiny, no_row_by_row_scoring):
     mart = jobs.mart_logistics_predictions(spark, tiny, size=ForestSize(2, 2))
     assert mart.dropna(subset="predicted_delay").count() == mart.count() > 0
+
+
+def test_the_backtest_scores_later_readings_in_batches(spark, tiny, no_row_by_row_scoring):
+    scored = backtest_risk(*read_pump_tables(spark, tiny), BACKTEST_CUTOFF, ForestSize(2, 2))
+    assert scored.where("risk_score BETWEEN 0 AND 1").count() == scored.count() > 0
