@@ -175,5 +175,5 @@ def _with_error(scored: DataFrame) -> DataFrame:
     return scored.withColumn("prediction_error", F.col(FLOW.label) - F.col(FLOW.prediction))
 
 
-def _held_out_errors(model: PipelineModel, examples: DataFrame) -> dict:
-    return error_figures(predict(model, examples.where("is_test"), FLOW), FLOW)
+def _held_out_errors(model: PipelineModel, examples: DataFrame, saved_in: str | None = None) -> dict:
+    return error_figures(predict_in_batches(model, saved_in, examples.where("is_test"), FLOW), FLOW)
