@@ -78,7 +78,7 @@ def train_forest(
     _, errors = side_by_side(
         dataset.sparkSession,
         lambda: marts.replace(PREDICTIONS, scored.select(columns)),
-        lambda: _held_out_errors(model, examples),
+        lambda: _held_out_errors(model, examples, models.location(FOREST_MODEL)),
     )
     return errors
 
