@@ -23,7 +23,6 @@ from fieldmarts.session import side_by_side
 from fieldmarts.sources.scratch import materialize, scratch_scope
 
 END_OF_TOKEN = 256
-SCORED_AT_ONCE = 4096
 WEIGHTS_PER_ROW = 32
 # The seed of Spark's `xxhash64`, so that tasks and the count table agree on a token's hash.
 SPARK_HASH_SEED = 42
@@ -81,9 +80,7 @@ class MaskedLanguageModel:
         buckets, is_tail = hashes % self.network.hashed_ids, ids >= self.network.common_ids
         scores = np.where(is_tail, -np.log(self.bucket_uses + self.novelty).take(buckets), 0.0).take(tokens.codes)
         tape, places = self.network.lay_out(ids.take(tokens.codes), tokens.lengths)
-        for start in range(0, len(places), SCORED_AT_ONCE):
-            some = slice(start, start + SCORED_AT_ONCE)
-            scores[some] += self.network.log_probabilities(self.weights, tape, places[some])
+        scores += self.network.log_probabilities(self.weights, tape, places)
         totals = np.bincount(tokens.owners, scores, minlength=len(texts)).astype(np.float64)
 
         pairs = (tokens.owners << 32 | tokens.codes)[is_tail.take(tokens.codes)]

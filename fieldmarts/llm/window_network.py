@@ -2,19 +2,27 @@
 
 The neighbours' embeddings feed one tanh layer. The output is factored as P(class) * P(token | class), so a
 prediction costs about twice the square root of the vocabulary (Goodman, "Classes for fast maximum entropy
-training", 2001). Examples are the columns of all activations.
+training", 2001). Examples are the rows of all activations. A bias is stored as one more row of its layer's
+weights, so that a single matrix product serves both.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
 ADAM_DECAYS = (0.9, 0.999)
+SCORED_AT_ONCE = 4096
+# So many weights, with their gradients and moments, stay in the CPU's cache throughout a step of Adam.
+WEIGHTS_AT_ONCE = 24_576
+
+# Odds that add up to a number in this range are far from both ends of single precision.
+_SAFE_TOTALS = (1e-6, 1e18)
 
 
 class Layers(NamedTuple):
@@ -58,17 +66,19 @@ class WindowNetwork:
         groups, side, hidden = self.edge // self.classes, self.classes, self.hidden_size
         return [
             (self.edge + 1, self.embedding_size),
-            (hidden, 2 * self.reach * self.embedding_size),
-            (hidden, 1),
-            (groups, hidden),
-            (groups, 1),
-            (groups, side, hidden),
-            (groups, side, 1),
+            (2 * self.reach * self.embedding_size + 1, hidden),
+            (hidden + 1, groups),
+            (groups, hidden + 1, side),
         ]
 
-    def layers(self, flat: np.ndarray) -> Layers:
+    def blocks(self, flat: np.ndarray) -> list[np.ndarray]:
+        """Views of the embedding, and of the hidden, class and member layers with their biases."""
         parts = np.split(flat, np.cumsum([math.prod(shape) for shape in self.shapes])[:-1])
-        return Layers(*[part.reshape(shape) for part, shape in zip(parts, self.shapes)])
+        return [part.reshape(shape) for part, shape in zip(parts, self.shapes)]
+
+    def layers(self, flat: np.ndarray) -> Layers:
+        embedding, *dense = self.blocks(flat)
+        return Layers(embedding, *[part for block in dense for part in np.split(block.mT, [-1], axis=-1)])
 
     def initial_weights(self, counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """Weights that ignore the context and predict each id by its count, plus a half."""
@@ -90,80 +100,160 @@ class WindowNetwork:
 
     def log_probabilities(self, weights: np.ndarray, tape: np.ndarray, places: np.ndarray) -> np.ndarray:
         """log P(token | both sides) for the tokens at the given places of a tape."""
-        return _Pass(self, self.layers(weights), tape, places).log_probabilities()
+        passes, result = _Passes(self, weights), np.empty(len(places))
+        for start in range(0, len(places), SCORED_AT_ONCE):
+            passes.forward(tape, places[start : start + SCORED_AT_ONCE])
+            result[start + passes.order] = passes.log_probabilities()
+        return result
 
     def gradient(self, weights: np.ndarray, tape: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability of those tokens."""
-        gradient = np.zeros_like(weights)
-        _Pass(self, self.layers(weights), tape, places).backward(self.layers(gradient))
-        return gradient
+        passes = _Passes(self, weights)
+        passes.forward(tape, places)
+        passes.backward()
+        return passes.gradient
 
     def train(self, weights: np.ndarray, tape: np.ndarray, batches: Iterable[np.ndarray], rate: float) -> np.ndarray:
-        """New weights, after one step of Adam per batch of places."""
-        weights, mean, square = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
-        fast, slow = ADAM_DECAYS
+        """New weights, after one step of Adam per batch of places.
+
+        The moments are kept as decayed sums. The factors that would make them means go into the step size.
+        """
+        weights = weights.copy()
+        passes, (fast, slow) = _Passes(self, weights), ADAM_DECAYS
+        vectors = weights, passes.gradient, np.zeros_like(weights), np.zeros_like(weights)
+        cuts = range(WEIGHTS_AT_ONCE, len(weights), WEIGHTS_AT_ONCE)
+        parts = list(zip(*[np.split(vector, cuts) for vector in vectors]))
+        floor = 1e-6 / math.sqrt(1 - slow)
         for step, places in enumerate(batches, start=1):
-            gradient = self.gradient(weights, tape, places)
-            mean += (1 - fast) * (gradient - mean)
-            square += (1 - slow) * (gradient * gradient - square)
-            weights -= rate * math.sqrt(1 - slow**step) / (1 - fast**step) * mean / (np.sqrt(square) + 1e-6)
+            passes.forward(tape, places)
+            passes.backward()
+            size = rate * math.sqrt((1 - slow**step) / (1 - slow)) * (1 - fast) / (1 - fast**step)
+            for own, change, sums, squares in parts:
+                sums *= fast
+                sums += change
+                squares *= slow
+                squares += np.multiply(change, change, out=change)
+                np.sqrt(squares, out=change)
+                change += floor
+                np.divide(sums, change, out=change)
+                change *= size
+                own -= change
         return weights
 
 
-class _Pass:
-    """The activations for some examples, sorted by class so that each class is one matrix product."""
-
-    def __init__(self, network: WindowNetwork, layers: Layers, tape: np.ndarray, places: np.ndarray) -> None:
-        self.layers = layers
-        self.order = np.argsort((tape[places] // network.classes).astype(np.uint16), kind="stable")
-        places = places[self.order]
-        self.columns = np.arange(len(places))
-        self.true_class, self.true_member = np.divmod(tape[places], network.classes)
-        ends = np.searchsorted(self.true_class, np.arange(len(layers.classes) + 1)).tolist()
-        self.runs = [(number, slice(a, b)) for number, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
-
-        offsets = [offset for offset in range(-network.reach, network.reach + 1) if offset]
-        self.neighbours = tape.take(places[:, None] + offsets)
-        self.inputs = layers.embedding.take(self.neighbours, axis=0).reshape(len(places), layers.hidden.shape[1])
-        self.hidden = np.tanh(layers.hidden @ self.inputs.T + layers.hidden_bias)
-        class_logits = layers.classes @ self.hidden + layers.class_bias
-        member_logits = np.empty((network.classes, len(places)), class_logits.dtype)
-        for number, run in self.runs:
-            np.add(layers.members[number] @ self.hidden[:, run], layers.member_bias[number], out=member_logits[:, run])
-        self.class_odds, self.member_odds = _odds(class_logits), _odds(member_logits)
+class _Passes:
+    """Forward and backward passes for one batch after another, all in the same arrays.
+
+    A batch is sorted by class, so that each class is one matrix product.
+    """
+
+    def __init__(self, network: WindowNetwork, weights: np.ndarray) -> None:
+        self.network, self.gradient, self._arrays = network, np.empty_like(weights), {}
+        self.weights, self.gradients = network.blocks(weights), network.blocks(self.gradient)
+        self.members = [(own, own[:-1].T, change) for own, change in zip(self.weights[-1], self.gradients[-1])]
+        self.offsets = np.array([offset for offset in range(-network.reach, network.reach + 1) if offset])
+
+    def forward(self, tape: np.ndarray, places: np.ndarray) -> None:
+        (embedding, to_hidden, to_classes, _), side = self.weights, self.network.classes
+        targets = tape.take(places)
+        classes = targets // side
+        self.order = np.argsort(classes.astype(np.min_scalar_type(len(self.members))), kind="stable")
+        ends = np.bincount(classes).cumsum().tolist()
+
+        self.neighbours = tape.take((self.offsets[:, None] + places.take(self.order)).T).ravel().astype(np.intp)
+        self.inputs = self._array("inputs", len(to_hidden) - 1)
+        embedding.take(self.neighbours, axis=0, out=self.inputs.reshape(len(self.neighbours), -1), mode="clip")
+        self.units = np.matmul(self.inputs, to_hidden[:-1], out=self._array("units", to_hidden.shape[1]))
+        self.units += to_hidden[-1]
+        self.hidden = hidden = self._array("hidden", len(to_classes))
+        hidden[:, :-1], hidden[:, -1] = np.tanh(self.units, out=self.units), 1
+
+        of_classes, of_members = self._array("classes", len(self.members)), self._array("members", side)
+        self.runs = [(*own, a, b, of_members[a:b]) for own, a, b in zip(self.members, [0, *ends], ends) if a < b]
+
+        def member_logits() -> np.ndarray:
+            for own, _, _, a, b, logits in self.runs:
+                hidden[a:b].dot(own, logits)
+            return of_members
+
+        self.outputs = (
+            _Softmax(lambda: np.matmul(hidden, to_classes, out=of_classes), classes.take(self.order)),
+            _Softmax(member_logits, (targets - classes * side).take(self.order)),
+        )
 
     def log_probabilities(self) -> np.ndarray:
-        result = np.zeros(len(self.order))
-        for odds, truth in ((self.class_odds, self.true_class), (self.member_odds, self.true_member)):
-            chance = odds[truth, self.columns] / odds.sum(axis=0)
-            result[self.order] += np.log(np.maximum(chance, np.finfo(np.float32).tiny))
-        return result
+        """Those of the last batch, in its sorted `order`."""
+        return sum(output.log_probabilities().astype(np.float64) for output in self.outputs)
+
+    def backward(self) -> None:
+        """Overwrite `gradient` with that of the last batch."""
+        (_, to_hidden, to_classes, _), (_, of_hidden, of_classes, of_members) = self.weights, self.gradients
+        (class_error, class_scale), (_, member_scale) = (output.error() for output in self.outputs)
+        width = self.units.shape[1]
+        scaled, error = self._array("scaled", width + 1), self._array("error", width)
+
+        np.matmul(np.multiply(self.hidden, class_scale, out=scaled).T, class_error, out=of_classes)
+        np.matmul(class_error, to_classes[:-1].T, out=error)
+        error *= class_scale
+
+        np.multiply(self.hidden, member_scale, out=scaled)
+        by_members = self._array("by_members", width)
+        of_members[np.bincount(self.outputs[0].truth, minlength=len(of_members)) == 0] = 0
+        for _, back, change, a, b, member_error in self.runs:
+            scaled[a:b].T.dot(member_error, change)
+            member_error.dot(back, by_members[a:b])
+        by_members *= member_scale
+        error += by_members
+
+        error *= np.subtract(1, np.multiply(self.units, self.units, out=self.units), out=self.units)
+        np.matmul(self.inputs.T, error, out=of_hidden[:-1])
+        np.matmul(np.ones(len(error), error.dtype), error, out=of_hidden[-1])
+        self._sum_by_neighbour(np.matmul(error, to_hidden[:-1].T, out=self.inputs))
+
+    def _sum_by_neighbour(self, errors: np.ndarray) -> None:
+        sums, cells = self._embedding_cells
+        places = self._array("cells", len(self.offsets) * cells.shape[1], np.intp)
+        cells.take(self.neighbours, axis=0, out=places.reshape(len(self.neighbours), -1), mode="clip")
+        self.gradients[0].view(np.uint8).fill(0)
+        np.add.at(sums, places.ravel(), errors.view(sums.dtype).ravel())
+
+    @cached_property
+    def _embedding_cells(self) -> tuple[np.ndarray, np.ndarray]:
+        """The embedding's flat gradient, and each id's places in it. A complex sum adds two numbers at once."""
+        sums = self.gradients[0]
+        if sums.shape[1] % 2 == 0:
+            sums = sums.view(np.result_type(sums, np.complex64))
+        return sums.ravel(), np.arange(sums.size).reshape(sums.shape)
+
+    def _array(self, name: str, width: int, dtype: type | None = None) -> np.ndarray:
+        """Room for a row per example. It is allocated again only for a batch larger than all before."""
+        if len(self._arrays.get(name, ())) < len(self.order):
+            self._arrays[name] = np.empty((len(self.order), width), dtype or self.gradient.dtype)
+        return self._arrays[name][: len(self.order)]
+
+
+class _Softmax:
+    """Each row's `odds`, in proportion to its softmax, and their `totals`. They overwrite the logits.
+
+    Only where the totals come out extreme are the logits computed again, and shifted by their maximum.
+    """
+
+    def __init__(self, logits: Callable[[], np.ndarray], truth: np.ndarray) -> None:
+        with np.errstate(over="ignore", invalid="ignore"):
+            self._exponentiate(logits())
+        if not _SAFE_TOTALS[0] < self.totals.min() <= self.totals.max() < _SAFE_TOTALS[1]:
+            again = logits()
+            self._exponentiate(np.subtract(again, again.max(axis=1, keepdims=True), out=again))
+        self.truth, self._true_cells = truth, np.arange(0, self.odds.size, self.odds.shape[1]) + truth
+
+    def log_probabilities(self) -> np.ndarray:
+        return np.log(np.maximum(self.odds.take(self._true_cells) / self.totals, np.finfo(np.float32).tiny))
+
+    def error(self) -> tuple[np.ndarray, np.ndarray]:
+        """The logits' gradient in place of the odds, but for a factor per row that is cheaper to apply later."""
+        self.odds.ravel()[self._true_cells] -= self.totals
+        return self.odds, (1 / (self.totals * len(self.totals)))[:, None]
 
-    def backward(self, gradient: Layers) -> None:
-        class_error = self._error(self.class_odds, self.true_class)
-        member_error = self._error(self.member_odds, self.true_member)
-        gradient.classes[:] = class_error @ self.hidden.T
-        gradient.class_bias[:] = class_error.sum(axis=1, keepdims=True)
-        hidden_error = self.layers.classes.T @ class_error
-        for number, run in self.runs:
-            error = member_error[:, run]
-            gradient.members[number] = error @ self.hidden[:, run].T
-            gradient.member_bias[number] = error.sum(axis=1, keepdims=True)
-            hidden_error[:, run] += self.layers.members[number].T @ error
-        hidden_error *= 1 - self.hidden * self.hidden
-        gradient.hidden[:] = hidden_error @ self.inputs
-        gradient.hidden_bias[:] = hidden_error.sum(axis=1, keepdims=True)
-        width = gradient.embedding.shape[1]
-        cells = self.neighbours[:, :, None] * width + np.arange(width)
-        np.add.at(gradient.embedding.reshape(-1), cells.ravel(), (hidden_error.T @ self.layers.hidden).ravel())
-
-    def _error(self, odds: np.ndarray, truth: np.ndarray) -> np.ndarray:
-        error = odds / (odds.sum(axis=0) * len(truth))
-        error[truth, self.columns] -= 1 / len(truth)
-        return error
-
-
-def _odds(logits: np.ndarray) -> np.ndarray:
-    """Overwrite each column of logits with numbers in proportion to its softmax."""
-    logits -= logits.max(axis=0)
-    return np.exp(logits, out=logits)
+    def _exponentiate(self, logits: np.ndarray) -> None:
+        self.odds = np.exp(logits, out=logits)
+        self.totals = self.odds @ np.ones(logits.shape[1], logits.dtype)

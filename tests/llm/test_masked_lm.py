@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,44 @@ def test_the_gradient_is_that_of_finite_differences(weights):
         assert gradient[index] == pytest.approx((lower - higher) / 2e-6, abs=1e-6)
 
 
+@pytest.mark.parametrize("shift", [-200, 200])
+def test_extreme_logits_give_the_same_probabilities_and_gradient(weights, shift):
+    tape, places = NETWORK.lay_out(np.arange(NETWORK.edge), np.array([NETWORK.edge]))
+    shifted = weights.astype(np.float32)
+    NETWORK.layers(shifted).class_bias[:] += shift
+    NETWORK.layers(shifted).member_bias[3] += shift
+    for method in (NETWORK.log_probabilities, NETWORK.gradient):
+        assert method(shifted, tape, places) == pytest.approx(method(weights, tape, places), abs=1e-3)
+
+
+def test_training_is_plain_adam_also_where_batches_lack_classes(weights):
+    tape, places = NETWORK.lay_out(np.random.default_rng(2).integers(NETWORK.edge, size=90), np.array([90]))
+    batches, expected, mean, square = np.split(places, [3, 60, 62, 80]), weights, 0, 0
+    for step, batch in enumerate(batches, start=1):
+        gradient = NETWORK.gradient(expected, tape, batch)
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
+        expected = expected - 0.02 * math.sqrt(1 - 0.999**step) / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-6)
+    assert NETWORK.train(weights, tape, batches, 0.02) == pytest.approx(expected, abs=1e-10)
+
+
+def test_later_training_steps_work_in_the_arrays_of_the_first():
+    network, chance, allocated = WindowNetwork(), np.random.default_rng(3), []
+    weights = network.initial_weights(np.ones(1), chance)
+    tape, places = network.lay_out(chance.integers(network.edge, size=6144), np.array([6144]))
+
+    def batches():
+        for batch in np.split(places, 3):
+            tracemalloc.start()
+            try:
+                yield batch
+                allocated.append(tracemalloc.get_traced_memory()[1])
+            finally:
+                tracemalloc.stop()
+
+    network.train(weights, tape, batches(), 0.02)
+    assert max(allocated[1:]) < weights.nbytes
+
+
 def test_unseen_texts_in_order_beat_the_same_words_shuffled(model):
     chance = random.Random(6)
     ordered = [counting(chance, 33) for _ in range(20)]
