@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from itertools import repeat
 
 import numpy as np
@@ -24,6 +24,7 @@ from fieldmarts.sources.scratch import materialize, scratch_scope
 
 END_OF_TOKEN = 256
 WEIGHTS_PER_ROW = 32
+COUNTS_AT_HAND = 262_144
 # The seed of Spark's `xxhash64`, so that tasks and the count table agree on a token's hash.
 SPARK_HASH_SEED = 42
 SCORE_TYPE = "n_tokens long, log_likelihood double, tail array<struct<word long, times int, prior float>>"
@@ -58,6 +59,7 @@ class MaskedLanguageModel:
 
     A bucket's `novelty` is one more than its number of distinct tokens. `tail_counts` has a row (word, uses) for
     every token of the tail, by its hash. It grows with the corpus and stays in Spark, so tasks get None for it.
+    They get only its commonest rows, `at_hand` as sorted words above their uses, which spares most uses a join.
     """
 
     network: WindowNetwork
@@ -67,26 +69,34 @@ class MaskedLanguageModel:
     bucket_uses: np.ndarray
     novelty: np.ndarray
     tail_counts: DataFrame | None = None
+    at_hand: np.ndarray = field(default_factory=lambda: np.empty((2, 0), np.int64))
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids as one binary value, which Spark moves without a step per token."""
         tokens = Tokens.of_words(texts)
-        ids, _ = self._identify(tokens.distinct)
-        return pa.ListArray.from_arrays(tokens.bounds, ids.take(tokens.codes))
+        ids = self._identify(tokens.distinct)[0].astype(self.network.id_type).take(tokens.codes)
+        offsets = (tokens.bounds * ids.itemsize).astype(np.int64)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers).cast(pa.binary())
 
     def score(self, texts: pa.Array) -> pa.Array:
         """A `SCORE_TYPE` per text. Each word of its `tail` has yet to add times * log(uses + exp(prior))."""
         tokens = Tokens.of_words(texts)
         ids, hashes = self._identify(tokens.distinct)
         buckets, is_tail = hashes % self.network.hashed_ids, ids >= self.network.common_ids
-        scores = np.where(is_tail, -np.log(self.bucket_uses + self.novelty).take(buckets), 0.0).take(tokens.codes)
+        priors = (np.log(self.novelty).take(buckets) + self._spell(tokens.distinct)).astype(np.float32)
+        uses = self._uses_at_hand(hashes)
+        within = np.where(uses > 0, uses + np.exp(priors, dtype=np.float64), 1.0)
+        within /= (self.bucket_uses + self.novelty).take(buckets)
+        scores = np.where(is_tail, np.log(within), 0.0).take(tokens.codes)
         tape, places = self.network.lay_out(ids.take(tokens.codes), tokens.lengths)
         scores += self.network.log_probabilities(self.weights, tape, places)
-        totals = np.bincount(tokens.owners, scores, minlength=len(texts)).astype(np.float64)
+        owners = tokens.owners
+        totals = np.bincount(owners, scores, minlength=len(texts)).astype(np.float64)
 
-        pairs = (tokens.owners << 32 | tokens.codes)[is_tail.take(tokens.codes)]
+        pairs = (owners << 32 | tokens.codes)[(is_tail & (uses == 0)).take(tokens.codes)]
         pairs, times = np.unique(pairs, return_counts=True)
         owners, codes = np.divmod(pairs, 1 << 32)
-        priors = (np.log(self.novelty).take(buckets) + self._spell(tokens.distinct)).astype(np.float32)
         fields = [hashes.take(codes), times.astype(np.int32), priors.take(codes)]
         words = pa.StructArray.from_arrays(fields, ["word", "times", "prior"])
         tail = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), words)
@@ -100,6 +110,15 @@ class MaskedLanguageModel:
         ids = np.where(common >= 0, common, self.network.common_ids + hashes % self.network.hashed_ids)
         return ids.astype(np.int32), hashes
 
+    def _uses_at_hand(self, hashes: np.ndarray) -> np.ndarray:
+        """Each word's count, or 0 if only `tail_counts` can tell."""
+        (words, uses), found = self.at_hand, np.zeros(len(hashes), np.int64)
+        if len(words):
+            order = np.argsort(hashes)
+            places = words.searchsorted(wanted := hashes.take(order))
+            found[order] = uses.take(places, mode="clip") * (words.take(places, mode="clip") == wanted)
+        return found
+
     def _spell(self, tokens: pa.Array) -> np.ndarray:
         """log P(spelling | bucket), byte by byte. A bucket is taken to hold an even share of all other spellings."""
         data, offsets = text_bytes(tokens)
@@ -124,7 +143,7 @@ def fit_masked_model(
     counts = materialize(counts.groupBy("token").agg(F.sum("uses").alias("uses")))
     spelled = counts.select("token").mapInArrow(_count_bytes, "byte long, uses long").groupBy("byte").sum("uses")
     commonest, byte_counts = side_by_side(
-        spark, lambda: _commonest(counts, network.common_ids), lambda: dict(spelled.collect())
+        spark, lambda: _commonest(counts, network.common_ids, "token").collect(), lambda: dict(spelled.collect())
     )
     tail_counts = _tail(counts, commonest)
     uses, novelty = np.zeros(network.edge, np.int64), np.ones(network.hashed_ids, np.int64)
@@ -148,7 +167,8 @@ def fit_masked_model(
         dealt = draw_lots(docs, training.seed).withColumn("shard", F.pmod("lot", F.lit(shards * training.rounds)))
         for number in range(training.rounds):
             model = _train_round(model, dealt.where(F.col("shard") % training.rounds == number), training)
-    return replace(model, tail_counts=tail_counts)
+    at_hand = _commonest(tail_counts, COUNTS_AT_HAND, "word").toArrow().sort_by("word")
+    return replace(model, tail_counts=tail_counts, at_hand=np.stack([each.to_numpy() for each in at_hand.columns]))
 
 
 def draw_lots(docs: DataFrame, seed: int) -> DataFrame:
@@ -164,7 +184,7 @@ def draw_lots(docs: DataFrame, seed: int) -> DataFrame:
 
 
 def score_documents(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
-    """Add `n_tokens`, `log_likelihood` and `perplexity`. Each text's tail words are joined with their counts.
+    """Add `n_tokens`, `log_likelihood` and `perplexity`. Each text's rarest words are joined with their counts.
 
     Tokens are lower-cased words and runs of punctuation. `log_likelihood` sums log P(token | both sides) over
     every token of the whole text, and `perplexity` is exp(-log_likelihood / n_tokens): unusually high for
@@ -183,7 +203,7 @@ def score_documents(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
     totals = scored.join(tails, "row", "left").groupBy("document")
     totals = totals.agg(F.min("n_tokens").alias("n_tokens"), F.min(whole).alias("log_likelihood"))
     joined, name = attach(docs, document_key(), totals)
-    joined = joined.withColumns({field: F.col(name)[field] for field in ("n_tokens", "log_likelihood")}).drop(name)
+    joined = joined.withColumns({each: F.col(name)[each] for each in ("n_tokens", "log_likelihood")}).drop(name)
     return joined.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
@@ -193,7 +213,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"token": tokens.distinct, "uses": np.bincount(tokens.codes)})
 
 
-def _commonest(counts: DataFrame, size: int) -> list[Row]:
+def _commonest(counts: DataFrame, size: int, tie_break: str) -> DataFrame:
     """The top rows. A histogram of the counts' bit lengths keeps every task from sending its own top rows."""
     magnitude = F.length(F.bin("uses"))
     least, found = 0, 0
@@ -201,7 +221,7 @@ def _commonest(counts: DataFrame, size: int) -> list[Row]:
         found += tokens
         if found >= size:
             break
-    return counts.where(magnitude >= least).orderBy(F.desc("uses"), "token").limit(size).collect()
+    return counts.where(magnitude >= least).orderBy(F.desc("uses"), tie_break).limit(size)
 
 
 def _tail(counts: DataFrame, commonest: list[Row]) -> DataFrame:
@@ -221,8 +241,9 @@ def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _train_round(model: MaskedLanguageModel, dealt: DataFrame, training: Training) -> MaskedLanguageModel:
     def train_shard(shard: pa.Table) -> pa.Table:
         random = np.random.default_rng([training.seed, shard["shard"][0].as_py()])
-        texts = shard.sort_by("lot")["ids"].combine_chunks()
-        tape, places = model.network.lay_out(texts.flatten().to_numpy(), texts.value_lengths().to_numpy())
+        data, offsets = text_bytes(shard.sort_by("lot")["ids"].combine_chunks())
+        ids = data.view(model.network.id_type)
+        tape, places = model.network.lay_out(ids, np.diff(offsets) // ids.itemsize)
         masked = random.permutation(places[random.random(len(places)) < training.mask_rate])
         batches = (masked[start : start + training.batch_size] for start in range(0, len(masked), training.batch_size))
         weights = model.network.train(model.weights, tape, batches, training.learning_rate)
@@ -230,7 +251,7 @@ def _train_round(model: MaskedLanguageModel, dealt: DataFrame, training: Trainin
         values = pa.ListArray.from_arrays(np.append(starts, len(weights)), weights)
         return pa.table({"start": starts, "examples": np.full(len(starts), float(len(masked))), "values": values})
 
-    encoded = dealt.select("shard", "lot", over_texts(model.encode, "array<int>").alias("ids"))
+    encoded = dealt.select("shard", "lot", over_texts(model.encode, "binary").alias("ids"))
     trained = encoded.groupBy("shard").applyInArrow(train_shard, "start long, examples double, values array<float>")
     means = [F.sum(F.get("values", i) * F.col("examples")) / F.sum("examples") for i in range(WEIGHTS_PER_ROW)]
     mixed = trained.where("examples > 0").groupBy("start").agg(F.array(*means).alias("values")).toArrow()

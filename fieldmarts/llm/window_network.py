@@ -9,20 +9,29 @@ weights, so that a single matrix product serves both.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.introspect import opt_func_info
 
 ADAM_DECAYS = (0.9, 0.999)
 SCORED_AT_ONCE = 4096
 # So many weights, with their gradients and moments, stay in the CPU's cache throughout a step of Adam.
 WEIGHTS_AT_ONCE = 24_576
+# BLAS multiplies so few rows where they lie. More it copies first, which costs narrow layers as much as the product.
+ROWS_PER_TILE = 128
+ODDS_AT_ONCE = 1024
+CACHE_LINE_BYTES = 64
 
 # Odds that add up to a number in this range are far from both ends of single precision.
 _SAFE_TOTALS = (1e-6, 1e18)
+# Logits are taken to base 2 on CPUs for which numpy has vector code for such powers; elsewhere base e is faster.
+_EXP2_CODE = opt_func_info("^exp2$", "float32").get("exp2", {}).get("ff", {}).get("current", "baseline")
+_POWER, _LOG_OF_E = (np.exp, 1.0) if _EXP2_CODE.startswith("baseline") else (np.exp2, math.log2(math.e))
 
 
 class Layers(NamedTuple):
@@ -61,6 +70,10 @@ class WindowNetwork:
     def edge(self) -> int:
         return self.common_ids + self.hashed_ids
 
+    @property
+    def id_type(self) -> np.dtype:
+        return np.min_scalar_type(self.edge)
+
     @property
     def shapes(self) -> list[tuple[int, ...]]:
         groups, side, hidden = self.edge // self.classes, self.classes, self.hidden_size
@@ -94,7 +107,7 @@ class WindowNetwork:
     def lay_out(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Put texts on one tape, with edges that keep them out of each other's windows. Also each id's place."""
         places = np.arange(len(ids)) + self.reach * np.repeat(np.arange(1, len(lengths) + 1), lengths)
-        tape = np.full(len(ids) + self.reach * (len(lengths) + 1), self.edge, np.int32)
+        tape = np.full(len(ids) + self.reach * (len(lengths) + 1), self.edge, self.id_type)
         tape[places] = ids
         return tape, places
 
@@ -118,9 +131,9 @@ class WindowNetwork:
 
         The moments are kept as decayed sums. The factors that would make them means go into the step size.
         """
-        weights = weights.copy()
         passes, (fast, slow) = _Passes(self, weights), ADAM_DECAYS
-        vectors = weights, passes.gradient, np.zeros_like(weights), np.zeros_like(weights)
+        moments = (_aligned_zeros(weights.shape, weights.dtype) for _ in ADAM_DECAYS)
+        vectors = passes.flat_weights, passes.gradient, *moments
         cuts = range(WEIGHTS_AT_ONCE, len(weights), WEIGHTS_AT_ONCE)
         parts = list(zip(*[np.split(vector, cuts) for vector in vectors]))
         floor = 1e-6 / math.sqrt(1 - slow)
@@ -138,100 +151,147 @@ class WindowNetwork:
                 np.divide(sums, change, out=change)
                 change *= size
                 own -= change
-        return weights
+        return passes.flat_weights
 
 
 class _Passes:
-    """Forward and backward passes for one batch after another, all in the same arrays.
-
-    A batch is sorted by class, so that each class is one matrix product.
-    """
+    """Forward and backward passes for one batch after another, all in the same arrays."""
 
     def __init__(self, network: WindowNetwork, weights: np.ndarray) -> None:
-        self.network, self.gradient, self._arrays = network, np.empty_like(weights), {}
-        self.weights, self.gradients = network.blocks(weights), network.blocks(self.gradient)
-        self.members = [(own, own[:-1].T, change) for own, change in zip(self.weights[-1], self.gradients[-1])]
+        self.network, self._arrays = network, {}
+        self.flat_weights, self.gradient = (_aligned_zeros(weights.shape, weights.dtype) for _ in range(2))
+        self.flat_weights[:] = weights
+        self.weights, self.gradients = network.blocks(self.flat_weights), network.blocks(self.gradient)
+        self.members = _Members(self.weights[-1])
         self.offsets = np.array([offset for offset in range(-network.reach, network.reach + 1) if offset])
 
     def forward(self, tape: np.ndarray, places: np.ndarray) -> None:
-        (embedding, to_hidden, to_classes, _), side = self.weights, self.network.classes
+        """Take a batch up to the hidden layer."""
+        embedding, to_hidden, to_classes, _ = self.weights
         targets = tape.take(places)
-        classes = targets // side
-        self.order = np.argsort(classes.astype(np.min_scalar_type(len(self.members))), kind="stable")
-        ends = np.bincount(classes).cumsum().tolist()
+        classes = targets // self.network.classes
+        self.order = self.members.arrange(classes)
+        self.true_classes = classes.take(self.order)
+        self.true_members = targets.take(self.order) - self.true_classes * self.network.classes
 
-        self.neighbours = tape.take((self.offsets[:, None] + places.take(self.order)).T).ravel().astype(np.intp)
+        self.neighbours = tape.take(self.offsets[:, None] + places.take(self.order)).T.astype(np.intp, "C").ravel()
         self.inputs = self._array("inputs", len(to_hidden) - 1)
         embedding.take(self.neighbours, axis=0, out=self.inputs.reshape(len(self.neighbours), -1), mode="clip")
-        self.units = np.matmul(self.inputs, to_hidden[:-1], out=self._array("units", to_hidden.shape[1]))
+        self.units = _product(self.inputs, to_hidden[:-1], self._array("units", to_hidden.shape[1]))
         self.units += to_hidden[-1]
-        self.hidden = hidden = self._array("hidden", len(to_classes))
-        hidden[:, :-1], hidden[:, -1] = np.tanh(self.units, out=self.units), 1
-
-        of_classes, of_members = self._array("classes", len(self.members)), self._array("members", side)
-        self.runs = [(*own, a, b, of_members[a:b]) for own, a, b in zip(self.members, [0, *ends], ends) if a < b]
-
-        def member_logits() -> np.ndarray:
-            for own, _, _, a, b, logits in self.runs:
-                hidden[a:b].dot(own, logits)
-            return of_members
-
-        self.outputs = (
-            _Softmax(lambda: np.matmul(hidden, to_classes, out=of_classes), classes.take(self.order)),
-            _Softmax(member_logits, (targets - classes * side).take(self.order)),
-        )
+        self.hidden = self._array("hidden", len(to_classes))
+        self.hidden[:, :-1], self.hidden[:, -1] = np.tanh(self.units, out=self.units), 1
+        self.hidden *= _LOG_OF_E
 
     def log_probabilities(self) -> np.ndarray:
         """Those of the last batch, in its sorted `order`."""
-        return sum(output.log_probabilities().astype(np.float64) for output in self.outputs)
+        result = self._among_members().log_probabilities().astype(np.float64)
+        for rows, softmax in self._among_classes():
+            result[rows] += softmax.log_probabilities()
+        return result
 
     def backward(self) -> None:
         """Overwrite `gradient` with that of the last batch."""
         (_, to_hidden, to_classes, _), (_, of_hidden, of_classes, of_members) = self.weights, self.gradients
-        (class_error, class_scale), (_, member_scale) = (output.error() for output in self.outputs)
-        width = self.units.shape[1]
-        scaled, error = self._array("scaled", width + 1), self._array("error", width)
-
-        np.matmul(np.multiply(self.hidden, class_scale, out=scaled).T, class_error, out=of_classes)
-        np.matmul(class_error, to_classes[:-1].T, out=error)
-        error *= class_scale
-
-        np.multiply(self.hidden, member_scale, out=scaled)
-        by_members = self._array("by_members", width)
-        of_members[np.bincount(self.outputs[0].truth, minlength=len(of_members)) == 0] = 0
-        for _, back, change, a, b, member_error in self.runs:
-            scaled[a:b].T.dot(member_error, change)
-            member_error.dot(back, by_members[a:b])
-        by_members *= member_scale
+        examples, width = self.units.shape
+        error, by_members = self._array("error", width), self._array("by_members", width)
+
+        of_classes.fill(0)
+        back, part = to_classes[:-1].T.copy(), np.empty_like(of_classes)
+        for rows, softmax in self._among_classes():
+            class_error, scale = softmax.error(examples)
+            of_classes += _outer_sum(self.hidden[rows] * (scale / _LOG_OF_E), class_error, part)
+            np.multiply(_product(class_error, back, error[rows]), scale, out=error[rows])
+
+        member_error, scale = self._among_members().error(examples)
+        self.hidden *= scale / _LOG_OF_E
+        self.members.backward(self.hidden, member_error, of_members, by_members)
+        by_members *= scale
         error += by_members
 
         error *= np.subtract(1, np.multiply(self.units, self.units, out=self.units), out=self.units)
-        np.matmul(self.inputs.T, error, out=of_hidden[:-1])
+        _outer_sum(self.inputs, error, of_hidden[:-1])
         np.matmul(np.ones(len(error), error.dtype), error, out=of_hidden[-1])
-        self._sum_by_neighbour(np.matmul(error, to_hidden[:-1].T, out=self.inputs))
+        self._sum_by_neighbour(_product(error, to_hidden[:-1].T, self.inputs))
+
+    def _among_classes(self) -> Iterator[tuple[slice, _Softmax]]:
+        """The softmax over classes, for so few rows at a time that their odds never leave the CPU's cache."""
+        to_classes = self.weights[2]
+        room = self._array("classes", to_classes.shape[1])
+        for start in range(0, len(self.order), ODDS_AT_ONCE):
+            rows = slice(start, start + ODDS_AT_ONCE)
+            truth = self.true_classes[rows]
+            yield rows, _Softmax(partial(_product, self.hidden[rows], to_classes, room[: len(truth)]), truth)
+
+    def _among_members(self) -> _Softmax:
+        room = self._array("members", self.network.classes)
+        return _Softmax(partial(self.members.forward, self.hidden, room), self.true_members)
 
     def _sum_by_neighbour(self, errors: np.ndarray) -> None:
-        sums, cells = self._embedding_cells
-        places = self._array("cells", len(self.offsets) * cells.shape[1], np.intp)
-        cells.take(self.neighbours, axis=0, out=places.reshape(len(self.neighbours), -1), mode="clip")
-        self.gradients[0].view(np.uint8).fill(0)
-        np.add.at(sums, places.ravel(), errors.view(sums.dtype).ravel())
-
-    @cached_property
-    def _embedding_cells(self) -> tuple[np.ndarray, np.ndarray]:
-        """The embedding's flat gradient, and each id's places in it. A complex sum adds two numbers at once."""
-        sums = self.gradients[0]
-        if sums.shape[1] % 2 == 0:
-            sums = sums.view(np.result_type(sums, np.complex64))
-        return sums.ravel(), np.arange(sums.size).reshape(sums.shape)
-
-    def _array(self, name: str, width: int, dtype: type | None = None) -> np.ndarray:
+        """Set the embedding's gradient. A complex sum adds two of its columns at once."""
+        sums, errors = self.gradients[0], errors.reshape(len(self.neighbours), -1)
+        sums.view(np.uint8).fill(0)
+        kind = sums.dtype if sums.shape[1] % 2 else np.result_type(sums, np.complex64)
+        for column, values in zip(sums.view(kind).T, errors.view(kind).T):
+            np.add.at(column, self.neighbours, values)
+
+    def _array(self, name: str, width: int) -> np.ndarray:
         """Room for a row per example. It is allocated again only for a batch larger than all before."""
         if len(self._arrays.get(name, ())) < len(self.order):
-            self._arrays[name] = np.empty((len(self.order), width), dtype or self.gradient.dtype)
+            self._arrays[name] = _aligned_zeros((len(self.order), width), self.gradient.dtype)
         return self._arrays[name][: len(self.order)]
 
 
+class _Members:
+    """The layer in which each class has weights of its own.
+
+    A class with more than an even share of a batch takes a matrix product of its own. The many others have so few
+    rows that calling one would cost more than computing it. They are padded to that share and multiplied as one stack.
+    """
+
+    def __init__(self, weights: np.ndarray) -> None:
+        self.weights, self.share = weights, 0
+
+    def arrange(self, classes: np.ndarray) -> np.ndarray:
+        """The order that a batch's rows must take: by class, with the stacked classes first."""
+        groups, inputs, outputs = self.weights.shape
+        if self.share * groups < len(classes):
+            self.share = math.ceil(len(classes) / groups)
+            widths = inputs, outputs, inputs - 1
+            self._stacks = [_aligned_zeros((groups, self.share, width), self.weights.dtype) for width in widths]
+        sizes = np.bincount(classes, minlength=groups)
+        is_large = sizes > self.share
+        self._slots, large = np.flatnonzero(np.arange(self.share) < (sizes * ~is_large)[:, None]), is_large.nonzero()[0]
+        bounds = accumulate(sizes[large].tolist(), initial=len(self._slots))
+        self._runs = [(group, slice(*ends)) for group, ends in zip(large.tolist(), pairwise(bounds))]
+        ranks = (np.arange(groups) + groups * is_large).astype(np.min_scalar_type(2 * groups - 1))
+        return np.argsort(ranks.take(classes), kind="stable")
+
+    def forward(self, hidden: np.ndarray, logits: np.ndarray) -> np.ndarray:
+        inputs, outputs, _ = self._stacks
+        self._unstack(np.matmul(self._stack(hidden, inputs), self.weights, out=outputs), logits)
+        for group, rows in self._runs:
+            _product(hidden[rows], self.weights[group], logits[rows])
+        return logits
+
+    def backward(self, hidden: np.ndarray, error: np.ndarray, gradient: np.ndarray, passed_back: np.ndarray) -> None:
+        """Overwrite the weights' `gradient`, and `passed_back` with the error of the hidden units."""
+        inputs, outputs, units = self._stacks
+        inputs.view(np.uint8).fill(0)
+        np.matmul(self._stack(hidden, inputs).mT, self._stack(error, outputs), out=gradient)
+        self._unstack(np.matmul(outputs, self.weights[:, :-1].mT, out=units), passed_back)
+        for group, rows in self._runs:
+            _outer_sum(hidden[rows], error[rows], gradient[group])
+            _product(error[rows], self.weights[group, :-1].T, passed_back[rows])
+
+    def _stack(self, rows: np.ndarray, stack: np.ndarray) -> np.ndarray:
+        stack.reshape(-1, rows.shape[1])[self._slots] = rows[: len(self._slots)]
+        return stack
+
+    def _unstack(self, stack: np.ndarray, rows: np.ndarray) -> None:
+        stack.reshape(-1, rows.shape[1]).take(self._slots, axis=0, out=rows[: len(self._slots)], mode="clip")
+
+
 class _Softmax:
     """Each row's `odds`, in proportion to its softmax, and their `totals`. They overwrite the logits.
 
@@ -249,11 +309,44 @@ class _Softmax:
     def log_probabilities(self) -> np.ndarray:
         return np.log(np.maximum(self.odds.take(self._true_cells) / self.totals, np.finfo(np.float32).tiny))
 
-    def error(self) -> tuple[np.ndarray, np.ndarray]:
+    def error(self, examples: int) -> tuple[np.ndarray, np.ndarray]:
         """The logits' gradient in place of the odds, but for a factor per row that is cheaper to apply later."""
         self.odds.ravel()[self._true_cells] -= self.totals
-        return self.odds, (1 / (self.totals * len(self.totals)))[:, None]
+        return self.odds, (1 / (self.totals * examples))[:, None]
 
     def _exponentiate(self, logits: np.ndarray) -> None:
-        self.odds = np.exp(logits, out=logits)
+        self.odds = _POWER(logits, out=logits)
         self.totals = self.odds @ np.ones(logits.shape[1], logits.dtype)
+
+
+def _aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """Zeros that begin at a cache line, so that no vector instruction has to touch two lines."""
+    size = math.prod(shape) * dtype.itemsize
+    room = np.zeros(size + CACHE_LINE_BYTES, np.uint8)
+    return room[-room.ctypes.data % CACHE_LINE_BYTES :][:size].view(dtype).reshape(shape)
+
+
+def _tiles(rows: np.ndarray) -> np.ndarray:
+    return rows.reshape(-1, ROWS_PER_TILE, rows.shape[1])
+
+
+def _product(rows: np.ndarray, weights: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """rows @ weights, tile by tile."""
+    if len(rows) < 2 * ROWS_PER_TILE:
+        return rows.dot(weights, out)
+    weights = np.ascontiguousarray(weights)
+    if odd := len(rows) % ROWS_PER_TILE:
+        rows[:odd].dot(weights, out[:odd])
+    np.matmul(_tiles(rows[odd:]), weights, out=_tiles(out[odd:]))
+    return out
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """left.T @ right, tile by tile."""
+    if len(left) < 2 * ROWS_PER_TILE:
+        return left.T.dot(right, out)
+    odd = len(left) % ROWS_PER_TILE
+    np.add.reduce(_tiles(left[odd:]).mT @ _tiles(right[odd:]), out=out)
+    if odd:
+        out += left[:odd].T @ right[:odd]
+    return out

@@ -1,12 +1,14 @@
 import math
 import random
 import tracemalloc
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
+from fieldmarts.llm import masked_lm
 from fieldmarts.llm.masked_lm import END_OF_TOKEN, Training, draw_lots, fit_masked_model, score_documents
 from fieldmarts.llm.window_network import WindowNetwork
 from tests.llm.corpus import frame, listed, odd_rows, with_clashes, without_clashes
@@ -82,6 +84,16 @@ def test_training_is_plain_adam_also_where_batches_lack_classes(weights):
     assert NETWORK.train(weights, tape, batches, 0.02) == pytest.approx(expected, abs=1e-10)
 
 
+def test_a_large_lopsided_batch_gives_what_its_examples_give_one_by_one(weights):
+    chance = np.random.default_rng(4)
+    ids = chance.integers(np.where(chance.random(1300) < 0.5, NETWORK.classes, NETWORK.edge))
+    tape, places = NETWORK.lay_out(ids, np.array([len(ids)]))
+    plain = [plain_log_probability(NETWORK.layers(weights), ids, place) for place in range(len(ids))]
+    assert NETWORK.log_probabilities(weights, tape, places) == pytest.approx(plain, abs=1e-10)
+    singly = [NETWORK.gradient(weights, tape, place) for place in places[:, None]]
+    assert NETWORK.gradient(weights, tape, places) == pytest.approx(np.mean(singly, axis=0), abs=1e-10)
+
+
 def test_later_training_steps_work_in_the_arrays_of_the_first():
     network, chance, allocated = WindowNetwork(), np.random.default_rng(3), []
     weights = network.initial_weights(np.ones(1), chance)
@@ -140,6 +152,20 @@ def test_tail_words_are_told_apart_by_their_counts_and_neighbours(spark):
     assert sorted(row.uses for row in model.tail_counts.collect()) == [1, 90, 90, 90, 90]
 
 
+def test_only_the_rarest_tail_words_wait_for_the_join_and_scores_stay_the_same(spark, monkeypatch):
+    monkeypatch.setattr(masked_lm, "COUNTS_AT_HAND", 2)
+    common = " ".join(f"w{number}" for number in range(25))
+    docs = frame(spark, listed([*[common] * 5, "stone river stone bridge river stone"]))
+    model, probe = fit_masked_model(docs, NETWORK, TRAINING), "w1 stone river bridge stone bridge unseen"
+    (waiting,) = model.score(pa.array([probe])).field("tail").to_pylist()
+    assert [word["times"] for word in waiting] == [2, 1]
+    partly_joined, all_joined = (
+        score_documents(frame(spark, listed([probe])), each).first().log_likelihood
+        for each in (model, replace(model, at_hand=model.at_hand[:, :0]))
+    )
+    assert partly_joined == pytest.approx(all_joined, rel=1e-12)
+
+
 def test_every_position_is_a_training_target_by_default(spark):
     # Each word is the context of a single position, so its embedding moves only if that position is trained.
     docs = frame(spark, listed(f"a{number} b{number}" for number in range(12)))
