@@ -5,7 +5,7 @@ Values are compared exactly: null equals only null, and NaN only NaN.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from fieldmarts.sources.tables import ReadOnce, Source, read_table
 from fieldmarts.sources.workspace import Target, Workspace
 
 CHANGE_LOG = "lake_changes"
+ROWS_PER_TASK = 250_000
 
 _RUN = "lake_resync_run"
 _UNWRITTEN = "lake_resync_unwritten"
@@ -58,7 +59,7 @@ def changed_keys(sides: DataFrame, table: Table) -> DataFrame:
     versions = sides.groupBy("partition_date", *table.columns).agg(
         F.count_if(F.col("side") < 0).alias("old"), F.count_if(F.col("side") > 0).alias("new")
     )
-    keys = versions.groupBy("partition_date", F.col(table.key).cast("string").alias("key_value")).agg(
+    keys = versions.groupBy("partition_date", table.key).agg(
         F.sum("old").alias("rows_before"),
         F.sum("new").alias("rows_after"),
         F.bool_or(F.least("old", "new") > 0).alias("was_there"),
@@ -69,7 +70,8 @@ def changed_keys(sides: DataFrame, table: Table) -> DataFrame:
         .when(~F.col("was_there"), "updated")
         .when(before > 1, "deduplicated")
     )
-    return keys.where(change.isNotNull()).select("partition_date", "key_value", change.alias("change_type"), before)
+    key_value = F.col(table.key).cast("string").alias("key_value")
+    return keys.where(change.isNotNull()).select("partition_date", key_value, change.alias("change_type"), before)
 
 
 def inserted_keys(sides: DataFrame, table: Table) -> DataFrame:
@@ -102,14 +104,19 @@ def lake_resync(spark: SparkSession, source: Source, target: Target = None) -> D
 
     outdated: dict[str, list[str | None]] = {}
     by_status: dict[tuple[str, str], list[str | None]] = defaultdict(list)
+    sizes: Counter[tuple[str, str]] = Counter()
     for folder in lake_audit(spark, source, workspace.root).where("status IN ('stale', 'absent')").collect():
         day = folder.partition_date and str(folder.partition_date)
         outdated.setdefault(folder.table_name, []).append(day)
         by_status[folder.table_name, folder.status].append(day)
+        sizes[folder.table_name, folder.status] += folder.source_rows + folder.lake_rows
 
     def changes(table: Table) -> DataFrame:
         sides = both_sides(spark, source, workspace.lake, table)
-        stale, absent = (sides.where(_in_folders(by_status[table.name, each])) for each in ("stale", "absent"))
+        stale, absent = (
+            _dealt_by_key(sides.where(_in_folders(by_status[table.name, each])), table, sizes[table.name, each])
+            for each in ("stale", "absent")
+        )
         return changed_keys(stale, table).unionByName(inserted_keys(absent, table))
 
     with workspace.tables.release() as release:
@@ -130,6 +137,14 @@ def _write_listed_folders(spark: SparkSession, source: Source, workspace: Worksp
         in_parallel(spark, write, [table for table in RAW_TABLES if table.name in listed])
 
 
+def _dealt_by_key(sides: DataFrame, table: Table, rows: int) -> DataFrame:
+    """One shuffle that serves all grouping by folder and key, into tasks that fit in memory.
+
+    Nearly all keys differ, so merging them before the shuffle would save nothing and spill whole input files.
+    """
+    return sides.repartition(1 + rows // ROWS_PER_TASK, "partition_date", table.key)
+
+
 def _is_listed(time_column: str | None, days: list[str | None]) -> Column:
     """None stands for the one folder of a table without days."""
     return F.lit(True) if None in days else F.col(time_column).cast("date").isin(days)

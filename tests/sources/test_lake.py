@@ -1,4 +1,5 @@
 import math
+import re
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -126,6 +127,27 @@ def test_a_resync_compares_no_rows_of_folders_that_the_lake_lacks(spark, tmp_pat
     assert compared == [1, 1]
 
 
+@pytest.mark.parametrize(("step", "tasks"), [("changed_keys", 7), ("inserted_keys", 4)])
+def test_a_resync_groups_keys_after_one_shuffle_sized_by_their_number(spark, tmp_path, monkeypatch, capsys, step, tasks):
+    current = [{"id": number, "ts": at(24 * (number % 2))} for number in range(200)]
+    source = datasets.write_source(tmp_path / "source", telemetry=current)
+    Lake(tmp_path / "raw").write(readings(spark, dict.fromkeys(range(0, 200, 2), at(1))), TELEMETRY)
+    find_keys = getattr(resync, step)
+
+    def noting(sides, table):
+        if table is TELEMETRY:
+            find_keys(sides, table).explain()
+        return find_keys(sides, table)
+
+    monkeypatch.setattr(resync, step, noting)
+    monkeypatch.setattr(resync, "ROWS_PER_TASK", 30)
+    log = jobs.lake_resync(spark, source, tmp_path)
+    assert_rows(log.groupBy("change_type").count(), [("updated", 100), ("inserted", 100)])
+    plan = capsys.readouterr().out
+    assert re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan) == [str(tasks)]
+    assert "Aggregate" not in plan.split("Exchange")[1]
+
+
 def test_an_append_ignores_the_finished_tasks_of_a_killed_job(spark, lake):
     leftover = Path(lake.path(TELEMETRY), "_temporary/0/task_20250328_0001_m_000000/date=2025-03-28")
     leftover.mkdir(parents=True)
