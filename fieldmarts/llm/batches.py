@@ -23,6 +23,10 @@ _KINDS = np.full(256, _WORD, np.uint8)
 _KINDS[list(string.whitespace.encode())] = _BLANK
 _KINDS[list(string.punctuation.encode())] = _PUNCTUATION
 
+_KEY_BYTES = 8
+# For each length of a token, what fills the rest of its key: a byte that UTF-8 never uses.
+_FILLING = np.frombuffer(b"".join(bytes(size).ljust(_KEY_BYTES, b"\xff") for size in range(_KEY_BYTES + 1)), "<i8")
+
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts end to end, and the offsets at which each begins and the last ends."""
@@ -71,16 +75,15 @@ class Tokens:
     @classmethod
     def of_words(cls, texts: pa.Array) -> Tokens:
         """Runs of ASCII punctuation, and the lower-cased runs between those and ASCII white space."""
-        data, offsets = text_bytes(texts)
-        kinds = _KINDS.take(data)
-        is_start = np.ones(len(data) + 1, bool)
-        is_start[1:-1] = kinds[1:] != kinds[:-1]
-        is_start[offsets] = True
+        data, offsets = text_bytes(pc.utf8_lower(texts))
+        padded = data.tobytes() + b" " * _KEY_BYTES
+        kinds = np.frombuffer(padded.translate(_KINDS), np.uint8, len(data))
+        is_cut = np.ones(len(data) + 1, bool)
+        np.not_equal(kinds[1:], kinds[:-1], out=is_cut[1:-1])
+        is_cut[offsets] = True
         is_kept = kinds != _BLANK
-        is_start = is_start[:-1] & is_kept
-        written = cls.cut(data[is_kept], is_start[is_kept], np.searchsorted(np.flatnonzero(is_start), offsets))
-        lowered = pc.utf8_lower(written.distinct).dictionary_encode()
-        return cls(lowered.dictionary, lowered.indices.to_numpy().take(written.codes), written.bounds)
+        starts, ends = np.flatnonzero(is_cut[:-1] & is_kept), np.flatnonzero(is_cut[1:] & is_kept) + 1
+        return cls(*_dictionary(padded, starts, ends), np.searchsorted(starts, offsets))
 
     @property
     def lengths(self) -> np.ndarray:
@@ -95,3 +98,26 @@ class Tokens:
 def positions_in(values: pa.Array, vocabulary: pa.Array) -> np.ndarray:
     """Each value's position in the vocabulary, or -1."""
     return pc.index_in(values, value_set=vocabulary).fill_null(-1).to_numpy()
+
+
+def _dictionary(padded: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct tokens in order of appearance, and each token's place among them.
+
+    Numbers are told apart much faster than texts, and most tokens fit into one. Only the longer ones are
+    compared as texts. Their keys begin with the filling, as no short token's does.
+    """
+
+    def written(chosen: np.ndarray) -> pa.Array:
+        offsets = np.append(np.stack([starts.take(chosen), ends.take(chosen)], axis=1), len(padded))
+        with_gaps = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(padded))
+        return with_gaps.take(np.arange(0, len(with_gaps), 2))
+
+    sizes = ends - starts
+    keys = np.ndarray(len(padded) - _KEY_BYTES + 1, "<i8", padded, strides=1)[starts]
+    keys |= _FILLING.take(sizes, mode="clip")
+    long = np.flatnonzero(sizes > _KEY_BYTES)
+    keys[long] = written(long).dictionary_encode().indices.to_numpy().astype(np.int64) << 8 | 0xFF
+    codes = pa.array(keys).dictionary_encode().indices.to_numpy()
+    is_first = np.ones(len(codes), bool)
+    is_first[1:] = codes[1:] > np.maximum.accumulate(codes)[:-1]
+    return written(np.flatnonzero(is_first)).cast(pa.string()), codes

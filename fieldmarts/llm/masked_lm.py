@@ -5,18 +5,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from fieldmarts.llm.batches import Tokens, over_texts, positions_in, slices, text_bytes
 from fieldmarts.llm.columns import or_empty
 from fieldmarts.llm.frames import attach, document_key, lookup, numbered
 from fieldmarts.llm.shipping import ship_package
+from fieldmarts.llm.token_hashes import token_hashes
 from fieldmarts.llm.window_network import WindowNetwork
 from fieldmarts.operators.sampling import SEED, lot
 from fieldmarts.session import side_by_side
@@ -25,8 +24,7 @@ from fieldmarts.sources.scratch import materialize, scratch_scope
 END_OF_TOKEN = 256
 WEIGHTS_PER_ROW = 32
 COUNTS_AT_HAND = 262_144
-# The seed of Spark's `xxhash64`, so that tasks and the count table agree on a token's hash.
-SPARK_HASH_SEED = 42
+COUNTED_BYTES_AT_ONCE = 8 << 20
 SCORE_TYPE = "n_tokens long, log_likelihood double, tail array<struct<word long, times int, prior float>>"
 
 
@@ -104,9 +102,7 @@ class MaskedLanguageModel:
 
     def _identify(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each token's id in the network, and its hash."""
-        written = tokens.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh64_intdigest, written, repeat(SPARK_HASH_SEED)), np.uint64).view(np.int64)
-        common = positions_in(tokens, self.vocabulary)
+        hashes, common = token_hashes(tokens), positions_in(tokens, self.vocabulary)
         ids = np.where(common >= 0, common, self.network.common_ids + hashes % self.network.hashed_ids)
         return ids.astype(np.int32), hashes
 
@@ -164,7 +160,8 @@ def fit_masked_model(
     )
     shards = max(training.min_shards, math.ceil(total / training.rounds / training.tokens_per_shard))
     with scratch_scope(spark):
-        dealt = draw_lots(docs, training.seed).withColumn("shard", F.pmod("lot", F.lit(shards * training.rounds)))
+        encoded = draw_lots(docs, training.seed).select("lot", over_texts(model.encode, "binary").alias("ids"))
+        dealt = materialize(encoded).withColumn("shard", F.pmod("lot", F.lit(shards * training.rounds)))
         for number in range(training.rounds):
             model = _train_round(model, dealt.where(F.col("shard") % training.rounds == number), training)
     at_hand = _commonest(tail_counts, COUNTS_AT_HAND, "word").toArrow().sort_by("word")
@@ -208,9 +205,23 @@ def score_documents(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts. Merging some slices' counts here is cheaper than handing each of their rows to Spark."""
+
+    def merged(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        tokens, uses = pa.concat_batches(parts).columns
+        encoded = tokens.dictionary_encode()
+        sums = np.bincount(encoded.indices.to_numpy(), uses.to_numpy())
+        return pa.record_batch({"token": encoded.dictionary, "uses": sums.astype(np.int64)})
+
+    waiting = []
     for batch in batches:
         for tokens in map(Tokens.of_words, slices(batch[0])):
-            yield pa.record_batch({"token": tokens.distinct, "uses": np.bincount(tokens.codes)})
+            waiting.append(pa.record_batch({"token": tokens.distinct, "uses": np.bincount(tokens.codes)}))
+            if sum(part.nbytes for part in waiting) >= COUNTED_BYTES_AT_ONCE:
+                yield merged(waiting)
+                waiting = []
+    if waiting:
+        yield merged(waiting)
 
 
 def _commonest(counts: DataFrame, size: int, tie_break: str) -> DataFrame:
@@ -251,8 +262,7 @@ def _train_round(model: MaskedLanguageModel, dealt: DataFrame, training: Trainin
         values = pa.ListArray.from_arrays(np.append(starts, len(weights)), weights)
         return pa.table({"start": starts, "examples": np.full(len(starts), float(len(masked))), "values": values})
 
-    encoded = dealt.select("shard", "lot", over_texts(model.encode, "binary").alias("ids"))
-    trained = encoded.groupBy("shard").applyInArrow(train_shard, "start long, examples double, values array<float>")
+    trained = dealt.groupBy("shard").applyInArrow(train_shard, "start long, examples double, values array<float>")
     means = [F.sum(F.get("values", i) * F.col("examples")) / F.sum("examples") for i in range(WEIGHTS_PER_ROW)]
     mixed = trained.where("examples > 0").groupBy("start").agg(F.array(*means).alias("values")).toArrow()
     if not mixed.num_rows:

@@ -21,7 +21,7 @@ from numpy.lib.introspect import opt_func_info
 ADAM_DECAYS = (0.9, 0.999)
 SCORED_AT_ONCE = 4096
 # So many weights, with their gradients and moments, stay in the CPU's cache throughout a step of Adam.
-WEIGHTS_AT_ONCE = 24_576
+WEIGHTS_AT_ONCE = 40_960
 # BLAS multiplies so few rows where they lie. More it copies first, which costs narrow layers as much as the product.
 ROWS_PER_TILE = 128
 ODDS_AT_ONCE = 1024
@@ -29,6 +29,7 @@ CACHE_LINE_BYTES = 64
 
 # Odds that add up to a number in this range are far from both ends of single precision.
 _SAFE_TOTALS = (1e-6, 1e18)
+_LEAST_PROBABILITY = np.finfo(np.float32).tiny
 # Logits are taken to base 2 on CPUs for which numpy has vector code for such powers; elsewhere base e is faster.
 _EXP2_CODE = opt_func_info("^exp2$", "float32").get("exp2", {}).get("ff", {}).get("current", "baseline")
 _POWER, _LOG_OF_E = (np.exp, 1.0) if _EXP2_CODE.startswith("baseline") else (np.exp2, math.log2(math.e))
@@ -136,19 +137,21 @@ class WindowNetwork:
         vectors = passes.flat_weights, passes.gradient, *moments
         cuts = range(WEIGHTS_AT_ONCE, len(weights), WEIGHTS_AT_ONCE)
         parts = list(zip(*[np.split(vector, cuts) for vector in vectors]))
-        floor = 1e-6 / math.sqrt(1 - slow)
+        factors = fast, slow, 1e-6 / math.sqrt(1 - slow)
+        sum_decay, square_decay, floor = (np.array(each, weights.dtype) for each in factors)
         for step, places in enumerate(batches, start=1):
             passes.forward(tape, places)
             passes.backward()
             size = rate * math.sqrt((1 - slow**step) / (1 - slow)) * (1 - fast) / (1 - fast**step)
+            size = np.array(size, weights.dtype)
             for own, change, sums, squares in parts:
-                sums *= fast
+                sums *= sum_decay
                 sums += change
-                squares *= slow
-                squares += np.multiply(change, change, out=change)
-                np.sqrt(squares, out=change)
+                squares *= square_decay
+                squares += np.square(change, change)
+                np.sqrt(squares, change)
                 change += floor
-                np.divide(sums, change, out=change)
+                np.divide(sums, change, change)
                 change *= size
                 own -= change
         return passes.flat_weights
@@ -163,7 +166,8 @@ class _Passes:
         self.flat_weights[:] = weights
         self.weights, self.gradients = network.blocks(self.flat_weights), network.blocks(self.gradient)
         self.members = _Members(self.weights[-1])
-        self.offsets = np.array([offset for offset in range(-network.reach, network.reach + 1) if offset])
+        self.offsets = [offset for offset in range(-network.reach, network.reach + 1) if offset]
+        self.ones = np.ones(len(self.weights[-1]), weights.dtype)
 
     def forward(self, tape: np.ndarray, places: np.ndarray) -> None:
         """Take a batch up to the hidden layer."""
@@ -174,7 +178,10 @@ class _Passes:
         self.true_classes = classes.take(self.order)
         self.true_members = targets.take(self.order) - self.true_classes * self.network.classes
 
-        self.neighbours = tape.take(self.offsets[:, None] + places.take(self.order)).T.astype(np.intp, "C").ravel()
+        places, neighbours = places.take(self.order), np.empty((len(places), len(self.offsets)), np.intp)
+        for column, offset in enumerate(self.offsets):
+            neighbours[:, column] = tape.take(places + offset)
+        self.neighbours = neighbours.ravel()
         self.inputs = self._array("inputs", len(to_hidden) - 1)
         embedding.take(self.neighbours, axis=0, out=self.inputs.reshape(len(self.neighbours), -1), mode="clip")
         self.units = _product(self.inputs, to_hidden[:-1], self._array("units", to_hidden.shape[1]))
@@ -209,7 +216,7 @@ class _Passes:
         by_members *= scale
         error += by_members
 
-        error *= np.subtract(1, np.multiply(self.units, self.units, out=self.units), out=self.units)
+        error *= np.subtract(1, np.square(self.units, self.units), self.units)
         _outer_sum(self.inputs, error, of_hidden[:-1])
         np.matmul(np.ones(len(error), error.dtype), error, out=of_hidden[-1])
         self._sum_by_neighbour(_product(error, to_hidden[:-1].T, self.inputs))
@@ -217,15 +224,15 @@ class _Passes:
     def _among_classes(self) -> Iterator[tuple[slice, _Softmax]]:
         """The softmax over classes, for so few rows at a time that their odds never leave the CPU's cache."""
         to_classes = self.weights[2]
-        room = self._array("classes", to_classes.shape[1])
+        room = self._array("odds", to_classes.shape[1])
         for start in range(0, len(self.order), ODDS_AT_ONCE):
             rows = slice(start, start + ODDS_AT_ONCE)
             truth = self.true_classes[rows]
-            yield rows, _Softmax(partial(_product, self.hidden[rows], to_classes, room[: len(truth)]), truth)
+            yield rows, _Softmax(partial(_product, self.hidden[rows], to_classes, room[: len(truth)]), truth, self.ones)
 
     def _among_members(self) -> _Softmax:
-        room = self._array("members", self.network.classes)
-        return _Softmax(partial(self.members.forward, self.hidden, room), self.true_members)
+        room = self._array("odds", self.network.classes)
+        return _Softmax(partial(self.members.forward, self.hidden, room), self.true_members, self.ones)
 
     def _sum_by_neighbour(self, errors: np.ndarray) -> None:
         """Set the embedding's gradient. A complex sum adds two of its columns at once."""
@@ -237,9 +244,10 @@ class _Passes:
 
     def _array(self, name: str, width: int) -> np.ndarray:
         """Room for a row per example. It is allocated again only for a batch larger than all before."""
-        if len(self._arrays.get(name, ())) < len(self.order):
-            self._arrays[name] = _aligned_zeros((len(self.order), width), self.gradient.dtype)
-        return self._arrays[name][: len(self.order)]
+        size = len(self.order) * width
+        if len(self._arrays.get(name, ())) < size:
+            self._arrays[name] = _aligned_zeros((size,), self.gradient.dtype)
+        return self._arrays[name][:size].reshape(-1, width)
 
 
 class _Members:
@@ -261,11 +269,12 @@ class _Members:
             self._stacks = [_aligned_zeros((groups, self.share, width), self.weights.dtype) for width in widths]
         sizes = np.bincount(classes, minlength=groups)
         is_large = sizes > self.share
-        self._slots, large = np.flatnonzero(np.arange(self.share) < (sizes * ~is_large)[:, None]), is_large.nonzero()[0]
+        is_filled = np.arange(self.share) < (sizes * ~is_large)[:, None]
+        (self._slots,), (large,) = is_filled.ravel().nonzero(), is_large.nonzero()
         bounds = accumulate(sizes[large].tolist(), initial=len(self._slots))
         self._runs = [(group, slice(*ends)) for group, ends in zip(large.tolist(), pairwise(bounds))]
         ranks = (np.arange(groups) + groups * is_large).astype(np.min_scalar_type(2 * groups - 1))
-        return np.argsort(ranks.take(classes), kind="stable")
+        return ranks.take(classes).argsort(kind="stable")
 
     def forward(self, hidden: np.ndarray, logits: np.ndarray) -> np.ndarray:
         inputs, outputs, _ = self._stacks
@@ -281,11 +290,13 @@ class _Members:
         np.matmul(self._stack(hidden, inputs).mT, self._stack(error, outputs), out=gradient)
         self._unstack(np.matmul(outputs, self.weights[:, :-1].mT, out=units), passed_back)
         for group, rows in self._runs:
-            _outer_sum(hidden[rows], error[rows], gradient[group])
-            _product(error[rows], self.weights[group, :-1].T, passed_back[rows])
+            own = error[rows]
+            _outer_sum(hidden[rows], own, gradient[group])
+            _product(own, self.weights[group, :-1].T, passed_back[rows])
 
     def _stack(self, rows: np.ndarray, stack: np.ndarray) -> np.ndarray:
-        stack.reshape(-1, rows.shape[1])[self._slots] = rows[: len(self._slots)]
+        whole_row = f"V{rows.shape[1] * rows.itemsize}"
+        stack.view(whole_row).put(self._slots, rows[: len(self._slots)].view(whole_row), mode="clip")
         return stack
 
     def _unstack(self, stack: np.ndarray, rows: np.ndarray) -> None:
@@ -298,26 +309,24 @@ class _Softmax:
     Only where the totals come out extreme are the logits computed again, and shifted by their maximum.
     """
 
-    def __init__(self, logits: Callable[[], np.ndarray], truth: np.ndarray) -> None:
-        with np.errstate(over="ignore", invalid="ignore"):
-            self._exponentiate(logits())
-        if not _SAFE_TOTALS[0] < self.totals.min() <= self.totals.max() < _SAFE_TOTALS[1]:
-            again = logits()
-            self._exponentiate(np.subtract(again, again.max(axis=1, keepdims=True), out=again))
-        self.truth, self._true_cells = truth, np.arange(0, self.odds.size, self.odds.shape[1]) + truth
+    @np.errstate(over="ignore", invalid="ignore")
+    def __init__(self, logits: Callable[[], np.ndarray], truth: np.ndarray, ones: np.ndarray) -> None:
+        odds = logits()
+        totals = _POWER(odds, odds).dot(ones[: odds.shape[1]])
+        if not _SAFE_TOTALS[0] < totals[totals.argmin()] <= totals[totals.argmax()] < _SAFE_TOTALS[1]:
+            odds = logits()
+            odds -= odds.max(axis=1, keepdims=True)
+            totals = _POWER(odds, odds).dot(ones[: odds.shape[1]])
+        self.odds, self.totals, self._true_cells = odds, totals, np.arange(0, odds.size, odds.shape[1]) + truth
 
     def log_probabilities(self) -> np.ndarray:
-        return np.log(np.maximum(self.odds.take(self._true_cells) / self.totals, np.finfo(np.float32).tiny))
+        return np.log(np.maximum(self.odds.take(self._true_cells) / self.totals, _LEAST_PROBABILITY))
 
     def error(self, examples: int) -> tuple[np.ndarray, np.ndarray]:
         """The logits' gradient in place of the odds, but for a factor per row that is cheaper to apply later."""
-        self.odds.ravel()[self._true_cells] -= self.totals
+        self.odds.put(self._true_cells, self.odds.take(self._true_cells) - self.totals)
         return self.odds, (1 / (self.totals * examples))[:, None]
 
-    def _exponentiate(self, logits: np.ndarray) -> None:
-        self.odds = _POWER(logits, out=logits)
-        self.totals = self.odds @ np.ones(logits.shape[1], logits.dtype)
-
 
 def _aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
     """Zeros that begin at a cache line, so that no vector instruction has to touch two lines."""

@@ -52,3 +52,10 @@ def test_slices_hold_every_text_once_and_whole(monkeypatch):
     monkeypatch.setattr(batches, "SLICE_BYTES", 4)
     parts = [part.to_pylist() for part in slices(pa.array(["ab", "", "c", "long text", "d", ""]))]
     assert parts == [["ab", "", "c", "long text"], ["d", ""]]
+
+
+def test_words_that_differ_only_in_their_last_byte_or_length_stay_apart():
+    words = [stem * size + end for stem in "aé" for size in range(1, 12) for end in ("", "b", "c", "\0", "\0\0")]
+    tokens = Tokens.of_words(pa.array([" ".join(words), *map(str.upper, words)]))
+    assert tokens.distinct.to_pylist() == words
+    assert tokens.codes.tolist() == [*range(len(words))] * 2

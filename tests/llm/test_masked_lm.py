@@ -6,10 +6,12 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from fieldmarts.llm import masked_lm
 from fieldmarts.llm.masked_lm import END_OF_TOKEN, Training, draw_lots, fit_masked_model, score_documents
+from fieldmarts.llm.token_hashes import token_hashes
 from fieldmarts.llm.window_network import WindowNetwork
 from tests.llm.corpus import frame, listed, odd_rows, with_clashes, without_clashes
 
@@ -84,6 +86,16 @@ def test_training_is_plain_adam_also_where_batches_lack_classes(weights):
     assert NETWORK.train(weights, tape, batches, 0.02) == pytest.approx(expected, abs=1e-10)
 
 
+def test_training_stays_plain_adam_in_a_long_run(weights):
+    tape, places = NETWORK.lay_out(np.random.default_rng(2).integers(NETWORK.edge, size=6000), np.array([6000]))
+    batches, expected, mean, square = np.split(places, 1500), weights, 0, 0
+    for step, batch in enumerate(batches, start=1):
+        gradient = NETWORK.gradient(expected, tape, batch)
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
+        expected = expected - 0.001 * math.sqrt(1 - 0.999**step) / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-6)
+    assert NETWORK.train(weights, tape, batches, 0.001) == pytest.approx(expected, abs=1e-10)
+
+
 def test_a_large_lopsided_batch_gives_what_its_examples_give_one_by_one(weights):
     chance = np.random.default_rng(4)
     ids = chance.integers(np.where(chance.random(1300) < 0.5, NETWORK.classes, NETWORK.edge))
@@ -176,6 +188,35 @@ def test_every_position_is_a_training_target_by_default(spark):
     assert (after != before)[:24].any(axis=1).sum() == 23
 
 
+def test_more_rounds_do_not_read_the_texts_more_often(spark):
+    def reads(rounds):
+        counter = spark.sparkContext.accumulator(0)
+        text = F.udf(lambda number: counter.add(1) or f"w{number} w{number + 1}", "string")
+        docs = spark.range(20, numPartitions=1).select(F.col("id").alias("doc_id"), text("id").alias("text"))
+        fit_masked_model(docs, NETWORK, replace(TRAINING, rounds=rounds))
+        return counter.value
+
+    assert reads(3) == reads(1)
+
+
+def test_a_task_merges_its_counts_in_bounded_memory(monkeypatch):
+    def counts():
+        batches = [pa.record_batch({"text": [text]}) for text in ("a b a", "", "B c")]
+        return [tuple(row.values()) for batch in masked_lm._count_tokens(batches) for row in batch.to_pylist()]
+
+    assert counts() == [("a", 2), ("b", 2), ("c", 1)]
+    monkeypatch.setattr(masked_lm, "COUNTED_BYTES_AT_ONCE", 0)
+    assert counts() == [("a", 2), ("b", 1), ("b", 1), ("c", 1)]
+
+
+def test_tokens_of_every_length_get_the_hash_that_spark_gives_them(spark):
+    chance = random.Random(7)
+    tokens = ["".join(chance.choices(letters, k=size)) for letters in ("abc\0", "zé語") for size in range(70)]
+    hashed = spark.createDataFrame(pa.table({"token": tokens})).select(F.xxhash64("token"))
+    assert token_hashes(pa.array(["skipped", *tokens])[1:]).tolist() == [row[0] for row in hashed.collect()]
+    assert token_hashes(pa.array([], pa.string())).tolist() == []
+
+
 def test_the_model_ignores_partitioning(docs, model):
     again = fit_masked_model(with_clashes(docs.repartition(2, "text"), "shard"), NETWORK, TRAINING)
     assert np.allclose(again.weights, model.weights, atol=1e-5)
