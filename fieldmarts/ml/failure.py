@@ -15,6 +15,7 @@ from fieldmarts.ml.forest import ForestSize, fit_forest, predict_in_batches
 from fieldmarts.ml.isolation import SCORE, calibrate, grow_forest
 from fieldmarts.ml.regression import Problem
 from fieldmarts.ml.store import save_model, update_metrics, write_report
+from fieldmarts.operators.fan_out import hashed_side
 from fieldmarts.operators.running import running, total
 from fieldmarts.plans.pumps.alarms import with_alarm
 from fieldmarts.plans.pumps.failures import (
@@ -63,7 +64,7 @@ def train_failure_models(
     """
     spark = flagged.sparkSession
     readings = flagged.where(all_finite(PUMP_MEASURES))
-    counted = readings.join(failures.groupBy("pump_id").count(), "pump_id", "left")
+    counted = readings.join(hashed_side(failures.groupBy("pump_id").count(), failures.count()), "pump_id", "left")
     counted = counted.select(*readings.columns, F.coalesce("count", F.lit(1)).cast("int").alias("copies"))
 
     def saved_risk_model() -> PipelineModel:

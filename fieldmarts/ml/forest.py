@@ -69,8 +69,7 @@ def fit_forest(examples: DataFrame, problem: Problem, size: ForestSize) -> Pipel
     )
     numbers = [*problem.features, problem.label]
     needed = examples.select(*problem.key, *problem.categories, *[examples[name].cast("double") for name in numbers])
-    is_small = needed.count() <= MAX_CACHED_EXAMPLES
-    with fixed_layout(needed, problem.key) if is_small else _stored(needed, problem) as rows:
+    with _laid_out(needed, problem) as (rows, is_small):
         described = describe(rows, numbers)
         labels = described.pop(problem.label).buckets
         if not labels:
@@ -138,11 +137,20 @@ def _saved_trees(spark: SparkSession, folder: str) -> Ensemble:
 
 
 @contextmanager
-def _stored(examples: DataFrame, problem: Problem) -> Iterator[DataFrame]:
-    """The examples with a `_lot` in place of their key. Rows that are equal throughout are drawn together."""
+def _laid_out(examples: DataFrame, problem: Problem) -> Iterator[tuple[DataFrame, bool]]:
+    """The examples, ready for many passes, and whether they are few enough to be cached.
+
+    More are stored with a `_lot` in place of their key. Rows that are equal throughout are drawn together.
+    It is the stored rows that are counted, so that a large set is computed only once.
+    """
     with scratch_scope(examples.sparkSession):
         own_lot = lot(F.struct(*examples.columns)).alias("_lot")
-        yield materialize(examples.select(own_lot, *problem.categories, *problem.features, problem.label))
+        stored = materialize(examples.select(own_lot, *problem.categories, *problem.features, problem.label))
+        if stored.count() > MAX_CACHED_EXAMPLES:
+            yield stored, False
+        else:
+            with fixed_layout(examples, problem.key) as cached:
+                yield cached, True
 
 
 def _fit_from_storage(

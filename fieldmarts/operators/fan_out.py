@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import Literal
 
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 
 # Up to this many partners per row, splitting a join by the size of its input is good enough.
 MODEST_FAN_OUT = 16
+# A join's hash table can't spill, so partitions with more rows than this are sorted instead.
+MAX_HASHED_ROWS = 250_000
+
+_LEAST_ROW_BYTES = 8
 
 
 def fan_out_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: Literal["inner", "left"]) -> DataFrame:
@@ -20,14 +25,27 @@ def fan_out_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how:
     parts, each with a copy of those partners. There are fewer such keys than shuffle partitions.
     """
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
-    crowded = partners.groupBy(key_hash).count().where(F.col("count") > max(partners.count() / parts, MODEST_FAN_OUT))
+    key_hash, count = F.xxhash64(*keys), partners.count()
+    crowded = partners.groupBy(key_hash).count().where(F.col("count") > max(count / parts, MODEST_FAN_OUT))
     hashes = [row[0] for row in crowded.collect()]
     if not hashes:
-        return rows.join(partners, list(keys), how)
+        return rows.join(hashed_side(partners, count), list(keys), how)
     is_crowded = key_hash.isin(hashes)
     dealt = rows.where(is_crowded).withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(parts)))
     copied = partners.where(is_crowded).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     # A stated number of partitions keeps Spark from merging them again because their input is small.
     salted = dealt.repartition(4 * parts, *keys, "_salt").join(copied, [*keys, "_salt"], how).drop("_salt")
-    return rows.where(~is_crowded).join(partners.where(~is_crowded), list(keys), how).unionByName(salted)
+    others = hashed_side(partners.where(~is_crowded), count)
+    return rows.where(~is_crowded).join(others, list(keys), how).unionByName(salted)
+
+
+def hashed_side(side: DataFrame, count: int) -> DataFrame:
+    """The smaller side of a join, of at most `count` narrow rows, marked so that the larger one needn't be sorted.
+
+    A side that Spark might broadcast, or whose partitions might not fit into memory, is left to Spark.
+    """
+    conf = side.sparkSession.conf
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", conf.get("spark.sql.autoBroadcastJoinThreshold").lower()).groups()
+    is_beyond_broadcast = count * _LEAST_ROW_BYTES > int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    fits = count <= MAX_HASHED_ROWS * int(conf.get("spark.sql.shuffle.partitions"))
+    return side.hint("shuffle_hash") if is_beyond_broadcast and fits else side

@@ -116,9 +116,11 @@ def describe(df: DataFrame, columns: Sequence[str]) -> dict[str, Distribution]:
     a double bounds their number.
     """
     value = F.col("value")
+    # `log2` gives the same, but takes the logarithm of 2 anew for every value.
+    doublings = F.log(F.abs(value.cast("double"))) / math.log(2)
     histogram = (
         _stacked(df, [(F.lit(series), finite(name)) for series, name in enumerate(columns)])
-        .groupBy("series", F.signum(value), F.floor(F.log2(F.abs(value.cast("double"))) * BUCKETS_PER_DOUBLING))
+        .groupBy("series", F.signum(value), F.floor(doublings * BUCKETS_PER_DOUBLING))
         .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("rows"), *_spread_of("value"))
         .collect()
     )

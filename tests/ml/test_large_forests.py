@@ -25,6 +25,15 @@ def test_a_large_set_is_fitted_without_a_cache_and_saves_like_any_other(spark, t
     assert_rows(scored.select("id", "p"), rows.select("id", "y"))
 
 
+def test_a_large_set_is_computed_only_once(spark, monkeypatch):
+    monkeypatch.setattr(forest, "MAX_CACHED_EXAMPLES", 100)
+    computed = spark.sparkContext.accumulator(0)
+    is_kept = F.udf(lambda _: computed.add(1) is None, "boolean")
+    rows = spark.range(200, numPartitions=1).where(is_kept("id")).selectExpr("id", "id % 7 AS a", "id % 2 AS y")
+    fit_forest(rows, Problem(features=("a",), label="y", prediction="p", key=("id",)), ForestSize(1, 1))
+    assert computed.value == 200
+
+
 def test_every_split_is_the_best_for_the_drawn_rows(spark):
     random = np.random.default_rng(1)
     lots, inputs = random.integers(-(2**63), 2**63 - 1, 600), random.integers(8, size=(2, 600)).astype(float)

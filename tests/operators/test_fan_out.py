@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fieldmarts.operators import fan_out
 from fieldmarts.operators.fan_out import fan_out_join
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 
 @pytest.fixture(scope="module")
@@ -22,3 +23,21 @@ def test_a_crowded_key_s_output_comes_from_several_tasks(sides):
     tasks = fan_out_join(*sides, ["key"], "inner").groupBy(F.spark_partition_id()).count().collect()
     sizes = [task["count"] for task in tasks]
     assert max(sizes) < sum(sizes) / 3
+
+
+@pytest.mark.parametrize(
+    ("threshold", "most_rows", "strategy"),
+    [
+        ("10MB", 1000, "BroadcastHashJoin"),
+        ("1k", 1000, "ShuffledHashJoin"),
+        ("-1", 1000, "ShuffledHashJoin"),
+        ("1k", 1, "SortMergeJoin"),
+    ],
+)
+def test_rows_are_sorted_only_if_partners_may_not_fit_into_memory(spark, monkeypatch, threshold, most_rows, strategy):
+    monkeypatch.setattr(fan_out, "MAX_HASHED_ROWS", most_rows)
+    partners = spark.range(1000).select((F.col("id") % 500).alias("id"), F.col("id").alias("partner"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        joined = fan_out_join(spark.range(600), partners, ["id"], "left")
+        assert strategy in joined._jdf.queryExecution().executedPlan().toString()
+        assert_rows(joined, [(each % 500, each) for each in range(1000)] + [(each, None) for each in range(500, 600)])
