@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmarts.operators.frames import labelled_union, union_all
@@ -23,6 +23,7 @@ ROWS_PER_TASK = 250_000
 
 _RUN = "lake_resync_run"
 _UNWRITTEN = "lake_resync_unwritten"
+_UNLOGGED = "lake_resync_unlogged"
 
 
 def both_sides(spark: SparkSession, source: Source, lake: Lake, table: Table) -> DataFrame:
@@ -96,16 +97,25 @@ def lake_resync(spark: SparkSession, source: Source, target: Target = None) -> D
 
     The log is stored first, together with the list of folders to write. So a run after a stop finishes that
     list without logging it twice, and shows the stopped run's changes with its own.
+
+    A table that is new to the lake has nothing to compare and no old rows to lose. It is exported without
+    being scanned for the audit, ahead of the log, and counts as absent until the log is stored.
     """
     workspace, source = Workspace(spark, target), ReadOnce(source)
     marks = workspace.tables.snapshot().marks
     run = marks.get(_RUN, 0) + (not marks.get(_UNWRITTEN))
     _write_listed_folders(spark, source, workspace)
 
+    new, unlogged = _new_tables(spark, source, workspace.lake), marks.get(_UNLOGGED, [])
+    audit = (
+        lake_audit(spark, source, workspace.root)
+        .where(~F.col("table_name").isin(new))
+        .withColumn("status", F.when(F.col("table_name").isin(unlogged), "absent").otherwise(F.col("status")))
+    )
     outdated: dict[str, list[str | None]] = {}
     by_status: dict[tuple[str, str], list[str | None]] = defaultdict(list)
     sizes: Counter[tuple[str, str]] = Counter()
-    for folder in lake_audit(spark, source, workspace.root).where("status IN ('stale', 'absent')").collect():
+    for folder in audit.where("status IN ('stale', 'absent')").collect():
         day = folder.partition_date and str(folder.partition_date)
         outdated.setdefault(folder.table_name, []).append(day)
         by_status[folder.table_name, folder.status].append(day)
@@ -113,19 +123,39 @@ def lake_resync(spark: SparkSession, source: Source, target: Target = None) -> D
 
     def changes(table: Table) -> DataFrame:
         sides = both_sides(spark, source, workspace.lake, table)
+        if table.name in new:
+            exported = _export_whole(spark, source, workspace.lake, table)
+            return inserted_keys(_dealt_by_key(sides, table, exported), table)
         stale, absent = (
             _dealt_by_key(sides.where(_in_folders(by_status[table.name, each])), table, sizes[table.name, each])
             for each in ("stale", "absent")
         )
         return changed_keys(stale, table).unionByName(inserted_keys(absent, table))
 
+    if new:
+        with workspace.tables.release() as release:
+            release.marks[_UNLOGGED] = sorted({*unlogged, *new})
     with workspace.tables.release() as release:
         release.append(CHANGE_LOG, _by_table(in_parallel(spark, changes, RAW_TABLES)).withColumn("run", F.lit(run)))
-        release.marks.update({_RUN: run, _UNWRITTEN: outdated})
+        release.marks.update({_RUN: run, _UNWRITTEN: outdated, _UNLOGGED: []})
     _write_listed_folders(spark, source, workspace)
     return release.read(CHANGE_LOG).where(F.col("run") == run).drop("run")
 
 
+def _new_tables(spark: SparkSession, source: Source, lake: Lake) -> list[str]:
+    """The names of the tables that have rows in the source but no folder in the lake."""
+    lacking = [table for table in RAW_TABLES if not files.exists(spark, lake.path(table))]
+    first_rows = in_parallel(spark, lambda table: read_table(spark, source, table).select(table.key).take(1), lacking)
+    return [table.name for table, rows in zip(lacking, first_rows) if rows]
+
+
+def _export_whole(spark: SparkSession, source: Source, lake: Lake, table: Table) -> int:
+    """Write a table that isn't empty to the lake, and return the number of its rows, counted on the way."""
+    exported = Observation()
+    lake.write(read_table(spark, source, table).observe(exported, F.count("*").alias("rows")), table)
+    return exported.get["rows"]
+
+
 def _write_listed_folders(spark: SparkSession, source: Source, workspace: Workspace) -> None:
     with workspace.tables.release() as release:
         listed = release.marks.pop(_UNWRITTEN, {})

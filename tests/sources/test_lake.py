@@ -5,12 +5,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fieldmarts import jobs
 from fieldmarts.plans.publishing import resync
-from fieldmarts.schemas import RAW_TABLES, TELEMETRY
+from fieldmarts.schemas import RAW_TABLES, TELEMETRY, WELLS
 from fieldmarts.sources.lake import Lake
 from fieldmarts.sources.tables import check_source
+from fieldmarts.sources.warehouse import Release
 from fieldmarts.sources.workspace import Workspace
 from tests import datasets
 from tests.support import assert_rows, at, table_of
@@ -148,6 +150,65 @@ def test_a_resync_groups_keys_after_one_shuffle_sized_by_their_number(spark, tmp
     assert "Aggregate" not in plan.split("Exchange")[1]
 
 
+def test_a_resync_sizes_the_shuffle_of_a_new_table_without_auditing_it(spark, tmp_path, monkeypatch):
+    current = [{"id": number, "ts": at(number)} for number in range(100)]
+    source = datasets.write_source(tmp_path / "source", telemetry=current)
+    tasks, compare_days, inserted_keys = {}, resync.compare_days, resync.inserted_keys
+
+    def failing_on_any_row(sides, table):
+        return compare_days(sides.where(F.raise_error(F.col(table.key).cast("string")).isNull()), table)
+
+    def noting(sides, table):
+        tasks[table.name] = sides.rdd.getNumPartitions()
+        return inserted_keys(sides, table)
+
+    monkeypatch.setattr(resync, "compare_days", failing_on_any_row)
+    monkeypatch.setattr(resync, "inserted_keys", noting)
+    monkeypatch.setattr(resync, "ROWS_PER_TASK", 30)
+    assert jobs.lake_resync(spark, source, tmp_path).count() == 100
+    assert tasks["telemetry"] == 4
+
+
+def test_a_new_table_keeps_its_odd_rows_and_an_empty_one_gets_no_folder(spark, tmp_path, lake):
+    keyed = [(1, at(0)), (1, at(0)), (1, at(24)), (None, at(0)), (None, at(1)), (2, None)]
+    source = datasets.write_source(tmp_path / "source", telemetry=[{"id": key, "ts": ts} for key, ts in keyed])
+    keys = [(at(0).date(), "1"), (at(24).date(), "1"), (at(0).date(), None), (None, "2")]
+    assert_rows(jobs.lake_resync(spark, source, tmp_path), [("telemetry", *key, "inserted", 0) for key in keys])
+    assert_rows(lake.read(spark, TELEMETRY).select("id", "ts"), keyed)
+    assert [folder.name for folder in Path(lake.root).iterdir()] == ["telemetry"]
+    assert jobs.lake_resync(spark, source, tmp_path).isEmpty()
+
+
+@pytest.mark.parametrize("stops_in", ["telemetry", resync.CHANGE_LOG, "wells"])
+def test_a_stopped_resync_logs_a_new_table_once_also_if_it_has_grown(spark, tmp_path, lake, monkeypatch, stops_in):
+    current = [{"id": number, "ts": at(12 * number)} for number in range(5)]
+    source = datasets.write_source(tmp_path / "then", telemetry=current[:4], wells=[{"well_id": "W1"}])
+    later = datasets.altered_copy(source, tmp_path / "now", telemetry=current)
+    lake.write(table_of(spark, WELLS, [{"well_id": "W1", "depth_m": 1}]), WELLS)
+    write, append = Lake.write, Release.append
+
+    def write_or_stop(self, df, table):
+        write(self, df.limit(1) if table.name == stops_in else df, table)
+        if table.name == stops_in:
+            raise OSError("stopped")
+
+    def append_or_stop(self, name, df):
+        append(self, name, df)
+        if name == stops_in:
+            raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Lake, "write", write_or_stop)
+        patch.setattr(Release, "append", append_or_stop)
+        jobs.lake_resync(spark, source, tmp_path)
+    log = [("telemetry", row["ts"].date(), str(row["id"]), "inserted", 0) for row in current]
+    log.append(("wells", None, "W1", "updated", 1))
+    assert_rows(jobs.lake_resync(spark, later, tmp_path), log)
+    assert ids(lake.read(spark, TELEMETRY)) == [0, 1, 2, 3, 4]
+    assert jobs.lake_resync(spark, later, tmp_path).isEmpty()
+    assert_rows(Workspace(spark, tmp_path).tables.read(resync.CHANGE_LOG).drop("run"), log)
+
+
 def test_an_append_ignores_the_finished_tasks_of_a_killed_job(spark, lake):
     leftover = Path(lake.path(TELEMETRY), "_temporary/0/task_20250328_0001_m_000000/date=2025-03-28")
     leftover.mkdir(parents=True)
