raw_tables_load: count rows and nulls while writing them

Symptom: raw_tables_load read all seven tables back in full right after writing them.
Evidence: On 0.12 GB, 9,446,014 of the 48,146,185 rows read served only the summary's row and null counts.
Fix: Observe both counts on the append itself. Only rows that a table held before the load are still scanned for the summary.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 590 -> 530 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 2.07 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2388 -> 2269 s, shuffle 4.48 -> 4.48 GB, spill 3.43 -> 3.51 GB, read 27.50 -> 12.42 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 1040 -> 1074 MB; with hot keys, at 1 GB of input CPU 576 -> 625 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 2.24 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmarts.functions.numeric import all_of, flag, sum_or_zero
 from fieldmarts.operators.constraints import column_fault, repeated_keys, with_defaults
 from fieldmarts.operators.frames import labelled_union, union_all
 from fieldmarts.schemas import RAW_TABLES, WELLS, Table
-from fieldmarts.session import in_parallel
+from fieldmarts.session import in_parallel, small_frame
 from fieldmarts.sources import catalog, files
 from fieldmarts.sources.files import Location
 from fieldmarts.sources.scratch import materialize
@@ -50,24 +50,32 @@ def screen(
     return _without(rows, rejected, table), rejected
 
 
-def load_table(rows: DataFrame, table: Table, target: Location, namespace: str, wells: DataFrame | None) -> DataFrame:
+def load_table(
+    rows: DataFrame,
+    table: Table,
+    target: Location,
+    namespace: str,
+    wells: DataFrame | None,
+    added: Observation | None = None,
+) -> DataFrame:
     """Append the valid rows to a catalog table, quarantine the others, and return the table.
 
     Both stores are compared with the input first, so a rerun after a stop adds only what is missing.
+    `added` receives the number of appended `rows` and of their `nulls`, counted as they are written.
     """
     spark = rows.sparkSession
     location = files.join(target, _CATALOG, namespace, table.name)
     name = catalog.create_table(spark, namespace, table.name, table.schema, location)
-    reader = spark.read.schema(table.schema)
-    stored = reader.parquet(location) if files.list_names(spark, location) else None
-    valid, rejected = screen(rows, table, wells, stored)
+    valid, rejected = screen(rows, table, wells, _stored_so_far(spark, target, table, namespace))
     with _quarantine(spark, target, table, namespace).release() as quarantine:
         if _REJECTED in quarantine:
             rejected = _not_in(rejected, quarantine.read(_REJECTED), table)
         quarantine.append(_REJECTED, rejected)
+    if added is not None:
+        valid = valid.observe(added, F.count("*").alias("rows"), sum_or_zero(_null_cells(valid)).alias("nulls"))
     files.append_parquet(valid.select(table.columns).write, location)
     spark.catalog.refreshTable(name)
-    return reader.parquet(location)
+    return spark.read.schema(table.schema).parquet(location)
 
 
 def rejected_rows(spark: SparkSession, target: Location, table: Table, namespace: str = "raw") -> DataFrame:
@@ -80,20 +88,30 @@ def raw_tables_load(spark: SparkSession, source: Source, target: Target = None,
     root = Workspace(spark, target).root
     for each in (namespace, "marts"):
         catalog.create_namespace(spark, each, files.join(root, _CATALOG, each))
+    earlier = {table.name: _stored_so_far(spark, root, table, namespace) for table in RAW_TABLES}
+    added = {table.name: Observation() for table in RAW_TABLES}
 
     def load(table: Table, wells: DataFrame | None = None) -> DataFrame:
-        return load_table(read_present_columns(spark, source, table), table, root, namespace, wells)
+        return load_table(read_present_columns(spark, source, table), table, root, namespace, wells, added[table.name])
 
     register = load(WELLS)
 
     def summary(table: Table) -> DataFrame:
-        stored = register if table is WELLS else load(table, register)
-        return _summary(stored, rejected_rows(spark, root, table, namespace))
+        if table is not WELLS:
+            load(table, register)
+        held = earlier[table.name] or small_frame(spark, [], table.schema)
+        return _summary(held, added[table.name].get, rejected_rows(spark, root, table, namespace))
 
     summaries = in_parallel(spark, summary, RAW_TABLES)
     return labelled_union({table.name: each for table, each in zip(RAW_TABLES, summaries)}, "table_name")
 
 
+def _stored_so_far(spark: SparkSession, target: Location, table: Table, namespace: str) -> DataFrame | None:
+    """A scan of the files that the table has now, if any. It doesn't see later appends."""
+    location = files.join(target, _CATALOG, namespace, table.name)
+    return spark.read.schema(table.schema).parquet(location) if files.list_names(spark, location) else None
+
+
 def _quarantine(spark: SparkSession, target: Location, table: Table, namespace: str) -> Warehouse:
     return Warehouse(spark, files.join(target, "quarantine", namespace, table.name))
 
@@ -118,10 +136,15 @@ def _outranked(rows: DataFrame, held: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _summary(stored: DataFrame, rejected: DataFrame) -> DataFrame:
-    nulls = stored.select(sum(flag(F.col(name).isNull()) for name in stored.columns).alias("nulls"))
+def _null_cells(rows: DataFrame) -> Column:
+    return sum(flag(F.col(name).isNull()) for name in rows.columns)
+
+
+def _summary(held: DataFrame, added: dict[str, int], rejected: DataFrame) -> DataFrame:
+    """Counts over the rows that a table `held` before the load, plus those that the load has `added`."""
+    nulls = held.select(_null_cells(held).alias("nulls"))
     return union_all([nulls, rejected.select("reason")]).agg(
-        F.count("nulls").alias("loaded_rows"),
+        (F.count("nulls") + added["rows"]).alias("loaded_rows"),
         F.count("reason").alias("rejected_rows"),
-        sum_or_zero("nulls").alias("null_cells"),
+        (sum_or_zero("nulls") + added["nulls"]).alias("null_cells"),
     )

@@ -241,3 +241,15 @@ def test_the_raw_tables_enforce_their_rules(spark, tmp_path, namespace):
         + [(number, "repeated_well_day") for number in (0, 2)]
         + [(number, "repeated_key") for number in (3, 7, 7)],
     )
+
+
+def test_a_load_counts_its_rows_as_it_writes_and_reads_back_only_earlier_ones(spark, tmp_path, namespace):
+    readings = [{"id": 1, "ts": at(), "power_kw": math.nan}, {"id": 2}, {"id": 3, "ts": at()}]
+    for size, counts in ((2, (1, 1, 5)), (3, (2, 1, 11))):
+        earlier = {file.as_uri() for file in tmp_path.glob("catalog/**/*.parquet")}
+        source = datasets.write_source(tmp_path / f"source{size}", telemetry=readings[:size])
+        summary = jobs.raw_tables_load(spark, source, tmp_path, namespace)
+        assert_rows(
+            summary, [(each.name, *(counts if each is schemas.TELEMETRY else (0, 0, 0))) for each in schemas.RAW_TABLES]
+        )
+        assert {file for file in summary.inputFiles() if "/catalog/" in file} == earlier
