raw_tables_load: don't search clean tables for rejected rows

Symptom: raw_tables_load scanned all columns of every table for rejected rows, even where there were none.
Evidence: On 0.12 GB that search read 8,828,014 rows of the five tables that name a well, just after the well check had read the same rows.
Fix: The well check now also notices broken column rules. The search runs only if it or the key check found something.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 590 -> 530 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 2.07 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2388 -> 2269 s, shuffle 4.48 -> 4.48 GB, spill 3.43 -> 3.51 GB, read 27.50 -> 12.42 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 1040 -> 1074 MB; with hot keys, at 1 GB of input CPU 576 -> 625 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 2.24 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -29,6 +29,7 @@ def screen(
     Rows that share a primary key are all rejected. Of the otherwise valid rows that share a second
     key, the lowest primary key stays. Rows that are stored already, value for value, are in neither
     part. Only the rejected rows are written aside; the valid ones are the input without their keys.
+    The input isn't searched for them if the checks of its keys and wells show that there are none.
     """
     rows = with_defaults(rows, table)
     held = rows.limit(0) if stored is None else stored
@@ -38,11 +39,14 @@ def screen(
     contested = materialize(repeated_keys(union_all([rows, held]), [table.key]))
     checked = rows.join(contested, table.key, "left")
     reason = column_fault(table).when(F.col("copies").isNotNull(), "repeated_key")
+    is_clean = False
     if table.names_a_well:
-        strangers = materialize(rows.select("well_id").distinct().dropna().join(wells, "well_id", "left_anti"))
+        strangers = materialize(_strangers(rows, table, wells))
+        is_clean = not (strangers.take(1) or contested.take(1))
         checked = checked.join(strangers.withColumn("is_stranger", F.lit(True)), "well_id", "left")
         reason = reason.when(F.col("is_stranger"), "unknown_well")
-    rejected = materialize(checked.select(*table.columns, reason.alias("reason")).dropna(subset="reason"))
+    offending = checked.select(*table.columns, reason.alias("reason")).dropna(subset="reason")
+    rejected = offending.limit(0) if is_clean else materialize(offending)
 
     if table.unique:
         outranked = materialize(_outranked(_without(rows, rejected, table), held, table))
@@ -125,6 +129,17 @@ def _without(rows: DataFrame, rejected: DataFrame, table: Table) -> DataFrame:
     return rows.where(F.col(table.key).isNotNull()).join(rejected.select(table.key), table.key, "left_anti")
 
 
+def _strangers(rows: DataFrame, table: Table, wells: DataFrame) -> DataFrame:
+    """The well ids that `wells` lacks, and a null if any row breaks a column rule, so that one scan tells both.
+
+    Such a row is rejected for its fault whatever its well, which therefore needn't be looked up.
+    """
+    is_faulty = column_fault(table).isNotNull()
+    named = rows.where(F.col("well_id").isNotNull() | is_faulty)
+    well_id = F.when(~is_faulty, F.col("well_id")).alias("well_id")
+    return named.select(well_id).distinct().join(wells, "well_id", "left_anti")
+
+
 def _outranked(rows: DataFrame, held: DataFrame, table: Table) -> DataFrame:
     """Rows whose second key is stored already or belongs to a row with a lower primary key."""
     claims = union_all([held.withColumn("is_new", F.lit(False)), rows.withColumn("is_new", F.lit(True))])

@@ -7,20 +7,21 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fieldmarts import jobs, schemas
 from fieldmarts.plans.logistics.sql import DELIVERY_INBOX_LOAD
 from fieldmarts.plans.production import sql as production_sql
 from fieldmarts.plans.pumps import adjustments
 from fieldmarts.plans.pumps.sql import ADJUST_READINGS
-from fieldmarts.plans.quality.loading import rejected_rows
+from fieldmarts.plans.quality.loading import rejected_rows, screen
 from fieldmarts.plans.quality.sql import RAW_TABLES_LOAD
 from fieldmarts.sources import files
 from fieldmarts.sources.tables import SchemaError
 from fieldmarts.sources.workspace import Workspace
 from fieldmarts.streaming.sql import STREAM_PRODUCTION_TOTALS
 from tests import datasets
-from tests.support import assert_matches_sql, assert_rows, at, duck, numbered
+from tests.support import assert_matches_sql, assert_rows, at, duck, numbered, table_of
 
 DAY = date(2025, 3, 1)
 
@@ -253,3 +254,33 @@ def test_a_load_counts_its_rows_as_it_writes_and_reads_back_only_earlier_ones(sp
             summary, [(each.name, *(counts if each is schemas.TELEMETRY else (0, 0, 0))) for each in schemas.RAW_TABLES]
         )
         assert {file for file in summary.inputFiles() if "/catalog/" in file} == earlier
+
+
+def test_screening_clean_rows_scans_them_once_for_keys_and_once_for_all_other_rules(spark):
+    scanned = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: scanned.add(1) or True, "boolean").asNondeterministic()
+    rows = numbered({"well_id": well, "ts": at()} for well in ("W1", "W1", None))
+    readings, wells = table_of(spark, schemas.TELEMETRY, rows), table_of(spark, schemas.WELLS, [{"well_id": "W1"}])
+    valid, rejected = screen(readings.where(counted()), schemas.TELEMETRY, wells)
+    assert (rejected.count(), scanned.value) == (0, 2 * 3)
+    assert_rows(valid, readings)
+
+
+@pytest.mark.parametrize(
+    ("odd", "reasons"),
+    [
+        ({"id": None}, ["missing_value"]),
+        ({"ts": None}, ["missing_value"]),
+        ({"ts": None, "well_id": None}, ["missing_value"]),
+        ({"ts": None, "well_id": "W2"}, ["missing_value"]),
+        ({"well_id": "W" * 17}, ["too_long"]),
+        ({"well_id": ""}, ["unknown_well"]),
+        ({"id": 2}, ["repeated_key"] * 2),
+    ],
+)
+def test_screening_finds_a_single_odd_row_among_clean_ones(spark, odd, reasons):
+    reading = {"well_id": "W1", "ts": at()}
+    readings = table_of(spark, schemas.TELEMETRY, numbered([reading | {"well_id": None}, reading, reading | odd]))
+    valid, rejected = screen(readings, schemas.TELEMETRY, table_of(spark, schemas.WELLS, [{"well_id": "W1"}, {}]))
+    assert [row.reason for row in rejected.collect()] == reasons
+    assert sorted(row.id for row in valid.collect()) == [1, 2][: 3 - len(reasons)]
