telemetry_hourly_grid: shuffle hourly readings once, by well

Symptom: telemetry_hourly_grid shuffled 134 MB for 0.06 GB of input.
Evidence: Grouping by well and hour left 4.29 of 4.79 million rows, which were shuffled for the means (64 MB) and again by well for the carried flow (69 MB).
Fix: Take the means and the carried flow from one shuffle and sort by well, in tasks sized by row count. Wells that report several times an hour are still merged by hour first, so a hot well cannot fill a task.
Effect: at 1 GB of input CPU 365 -> 289 s, shuffle 1.47 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.61 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 470 -> 42 MB; at 6 GB of input CPU 1375 -> 1117 s, shuffle 9.27 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 3.63 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 503 -> 336 MB; with hot keys, at 1 GB of input CPU 322 -> 280 s, shuffle 1.23 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.59 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 403 -> 42 MB.

@@ -1,14 +1,16 @@
 """Each well hour by hour: the regular grid, stoppages and silences.
 
 Readings are first reduced to one row per well and clock hour. The windows that follow therefore
-see at most 24 rows per well and day, however often a well reports.
+see at most 24 rows per well and day, however often a well reports. The grid saves that shuffle for
+wells that report about hourly anyway.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldmarts.functions.numeric import finite
@@ -19,6 +21,8 @@ from fieldmarts.sources.tables import Source, read_table
 
 GRID_START = datetime(2025, 3, 18)
 GRID_END = datetime(2025, 4, 1)
+ROWS_PER_TASK = 250_000
+WELL_BUCKETS = 4096
 
 
 def by_well_hour(telemetry: DataFrame) -> GroupedData:
@@ -30,26 +34,36 @@ def hourly_grid(wells: DataFrame, telemetry: DataFrame, start: datetime, end: da
 
     Each well gets a marker in the hour before the grid, and every row is stretched over the silent
     hours that follow it. So the grid is generated last and never shuffled.
+
+    One shuffle and sort by well serves both the hourly means and the carrying. Only the readings of
+    wells that report several times an hour are merged before it, so that none can crowd a task.
     """
     first, beyond = hour_number_of(start), hour_number_of(end)
     on_grid = telemetry.where((F.col("ts") >= local_time(start)) & (F.col("ts") < local_time(end)))
-    measured = by_well_hour(on_grid).agg(
-        F.count("*").alias("readings"), F.avg(finite("flow_rate_tpd")).alias("avg_flow")
+    tasks, is_frequent = _shuffle_plan(on_grid)
+    flow = finite("flow_rate_tpd")
+    merged = by_well_hour(on_grid.where(is_frequent)).agg(F.count("*").alias("readings"), F.avg(flow).alias("flow"))
+    single = on_grid.where(F.col("well_id").isNotNull() & ~is_frequent).select(
+        "well_id", hour_number("ts").alias("hour"), F.lit(1).alias("readings"), flow.alias("flow")
     )
     markers = wells.select("well_id", F.lit(first - 1).alias("hour"))
     in_order = Window.partitionBy("well_id").orderBy("hour")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    same_hour = in_order.rangeBetween(Window.currentRow, Window.currentRow)
     own_hour = F.col("slot") == F.col("hour")
     return (
-        union_all([measured, markers])
+        union_all([merged, single, markers])
+        .repartition(tasks, "well_id")
         .withColumns(
             {
                 "has_marker": F.first("hour").over(so_far) < first,
                 "next_hour": F.lead("hour", default=beyond).over(in_order),
-                "carried_flow": F.last("avg_flow", ignorenulls=True).over(so_far),
+                "readings": F.sum("readings").over(same_hour),
+                "avg_flow": F.avg("flow").over(same_hour),
             }
         )
-        .where("has_marker")
+        .where(F.col("has_marker") & (F.col("next_hour") > F.col("hour")))
+        .withColumn("carried_flow", F.last("avg_flow", ignorenulls=True).over(so_far))
         .withColumn("slot", F.explode(F.sequence("hour", F.col("next_hour") - 1)))
         .where(F.col("slot") >= first)
         .select(
@@ -107,3 +121,24 @@ def downtime_episodes(spark: SparkSession, source: Source) -> DataFrame:
 def telemetry_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The periods in which a well's gauges sent nothing for more than an hour."""
     return silences(read_table(spark, source, TELEMETRY))
+
+
+def _shuffle_plan(telemetry: DataFrame) -> tuple[int, Column]:
+    """The number of tasks for a shuffle by well, and which readings to merge by hour before it.
+
+    Merging takes a shuffle of its own, so it pays above two readings an hour. Wells are judged in a fixed
+    number of buckets, however many there are. The estimates decide only the route, never the result.
+    """
+    bucket = F.pmod(F.xxhash64("well_id"), WELL_BUCKETS)
+    span = hour_number(F.max("ts")) - hour_number(F.min("ts")) + 1
+    well_hours = F.approx_count_distinct("well_id", rsd=0.15) * span
+    sizes = (
+        telemetry.where(F.col("well_id").isNotNull())
+        .groupBy(bucket.alias("bucket"))
+        .agg(F.count("*").alias("readings"), well_hours.alias("hours"))
+        .collect()
+    )
+    frequent = {size.bucket for size in sizes if size.readings > 2 * size.hours}
+    rows = sum(size.hours if size.bucket in frequent else size.readings for size in sizes)
+    tasks = max(telemetry.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+    return tasks, F.lit(True) if len(frequent) == len(sizes) else bucket.isin(frequent)

@@ -3,6 +3,9 @@
 import math
 from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
+
 from fieldmarts import schemas
 from fieldmarts.plans.logistics import kpis
 from fieldmarts.plans.logistics.inbox import validate_trips
@@ -83,6 +86,21 @@ def test_the_grid_carries_flow_only_from_within_the_grid(spark):
     )
 
 
+@pytest.mark.parametrize("merged_first", [None, False, True])
+def test_the_grid_counts_repeated_readings_but_lists_each_well_once(spark, monkeypatch, merged_first):
+    if merged_first is not None:
+        monkeypatch.setattr(timeline, "_shuffle_plan", lambda _: (2, F.lit(merged_first)))
+    flows = [("W", 1.0), ("W", 1.0), ("W", 4.0), ("W", None), ("W", math.inf), (None, 9.0), ("unlisted", 9.0)]
+    telemetry = rows_of(spark, schemas.TELEMETRY, "well_id flow_rate_tpd", *flows, ts=at(0.5))
+    wells = table_of(spark, schemas.WELLS, [{"well_id": well} for well in ("W", "W", "silent", None)])
+    blank = [(well, at(hour), 0, None, None) for well in ("W", "silent", None) for hour in (0, 1)]
+    assert_rows(
+        timeline.hourly_grid(wells, telemetry, at(0), at(2)),
+        [("W", at(0), 5, 2.0, 2.0), ("W", at(1), 0, None, 2.0), *blank[2:]],
+    )
+    assert_rows(timeline.hourly_grid(wells, telemetry.limit(0), at(0), at(2)), blank)
+
+
 def test_dead_and_stuck_gauges_but_not_zero_flow_are_faults(spark):
     hourly = [(at(hour), float(hour)) for hour in range(48)]
     telemetry = rows_of(spark, schemas.TELEMETRY, "ts power_kw", *hourly, well_id="W", flow_rate_tpd=0, pressure_bar=7)

@@ -13,14 +13,14 @@ from fieldmarts.plans.production.late_reports import invalid_reports, merge_repo
 from fieldmarts.plans.production.targets import flow_labels
 from fieldmarts.plans.production.totals import daily_totals
 from fieldmarts.plans.pumps.failures import read_pump_tables, readings_by_failure, with_failure_label
-from fieldmarts.plans.telemetry import cleaning
+from fieldmarts.plans.telemetry import cleaning, timeline
 from fieldmarts.plans.telemetry.feed import validate_messages
 from fieldmarts.plans.wells.performance import read_flow_dataset, read_well_kpis
 from fieldmarts.sources.scratch import materialize
 from fieldmarts.sources.tables import read_table
 from fieldmarts.streaming.alerts import with_field
 from fieldmarts.streaming.precursors import precursor_pairs
-from tests.support import at, final_plan, settings
+from tests.support import assert_rows, at, final_plan, settings, table_of
 
 # No side may be broadcast, and a few kilobytes make a large partition.
 MINIATURE_CLUSTER = {
@@ -103,3 +103,27 @@ def test_a_task_merges_no_more_readings_as_the_table_grows(spark, monkeypatch, r
     tasks = kept.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("versions")).collect()
     assert sum(task[2] for task in tasks) == rows
     assert max(task[1] for task in tasks) < 1500
+
+
+def test_the_grid_shuffles_hourly_readings_once_and_broadcasts_nothing(spark):
+    hourly = table_of(spark, schemas.TELEMETRY, [{"well_id": well, "ts": at(n)} for well in "AB" for n in range(9)])
+    wells = table_of(spark, schemas.WELLS, [{"well_id": "A"}])
+    plan = final_plan(timeline.hourly_grid(wells, hourly, at(), at(9))).split("== Initial Plan ==")[0]
+    assert re.findall(r"\w*Exchange", plan) == ["Exchange"]
+
+
+def test_the_grid_merges_a_hot_well_first_and_takes_as_many_tasks_as_the_rest_needs(spark, monkeypatch):
+    merged, by_well_hour = [], timeline.by_well_hour
+
+    def noting(readings):
+        merged.extend(row.well_id for row in readings.collect())
+        return by_well_hour(readings)
+
+    monkeypatch.setattr(timeline, "by_well_hour", noting)
+    monkeypatch.setattr(timeline, "ROWS_PER_TASK", 100)
+    telemetry, wells = lopsided(spark, schemas.TELEMETRY, rows=6000), lopsided(spark, schemas.WELLS, rows=3)
+    grid = timeline.hourly_grid(wells, telemetry, at(), at(100))
+    totals = grid.groupBy("well_id").agg(F.count("*"), F.sum("readings"))
+    assert_rows(totals, [("0", 100, 2000), ("1", 100, 1), ("2", 100, 1)])
+    assert merged.count("0") == 2000 and len(merged) < 2100
+    assert grid.rdd.getNumPartitions() > 40
